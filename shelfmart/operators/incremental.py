@@ -1,0 +1,36 @@
+"""Folding a batch into stored state, so that a run reads its own batch instead of all history."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfmart.operators.joins import lookup, present_in
+from shelfmart.operators.rows import union_all
+from shelfmart.sources.scratch import materialize
+
+
+def combine(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    """One row per key. `aggregates` maps each column to "sum", "min" or "max"."""
+    values = [F.expr(f"{how}({name}) AS {name}") for name, how in aggregates.items()]
+    return rows.groupBy(*keys).agg(*values)
+
+
+def accumulate(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]
+) -> DataFrame:
+    """The new state of just the keys that the batch touches. Null is a key like any other."""
+    whole_key = F.struct(*keys).alias("_keys")
+    touched = present_in(stored.select("*", whole_key), batch.select(whole_key), "_keys")
+    return combine(union_all(touched, batch), keys, aggregates)
+
+
+def match_or_wait(details: DataFrame, headers: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split details into those whose header has arrived, with its columns, and those still waiting.
+
+    The headers are first narrowed to the details' keys, so a small batch does not shuffle them.
+    """
+    wanted = present_in(headers, details, key)
+    joined = materialize(lookup(details, wanted, key, found="_arrived"))
+    waiting = joined.where("NOT _arrived").select(*details.columns)
+    return joined.where("_arrived").drop("_arrived"), waiting
