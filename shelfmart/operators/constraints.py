@@ -1,17 +1,25 @@
 """Not-null, unique and foreign key checks, which Parquet does not enforce by itself.
 
-Each check returns rows of `constraint_type`, `table_name`, `column_name`, `violations` and
-`rows_checked`. Rows are counted per key before any join, so a hot key costs nothing extra.
+Keys of the same type are tagged with the number of their check and share one aggregation, so
+dozens of constraints take a handful of shuffles. Rows are counted per key before any join, so a
+hot key costs nothing extra.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.operators.quarantine import any_null
 from shelfmart.operators.rows import union_all
+from shelfmart.sources.tables import Table
+
+_CHECK_NAMES = Table(
+    "checks",
+    {"check": "int", "constraint_type": "string", "table_name": "string", "column_name": "string"},
+)
 
 
 class Tables(Protocol):
@@ -26,8 +34,8 @@ class ConstraintViolation(ValueError):
 class Constraints:
     """What one table must satisfy.
 
-    `unique` maps a key's name in the report to its columns. `foreign_keys` maps a column to its
-    parent, written "table.column"; a null foreign key passes.
+    `unique` maps a key's name in the report to its columns; each row beyond a key's first is a
+    violation. `foreign_keys` maps a column to its parent, written "table.column"; null passes.
     """
 
     not_null: Sequence[str] = ()
@@ -35,93 +43,31 @@ class Constraints:
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
 
 
-def _total(count: Column) -> Column:
-    return F.coalesce(F.sum(count), F.lit(0))
-
-
-def _result(kind: str, table: str, column: str, violations: Column, checked: Column) -> Column:
-    return F.struct(
-        F.lit(kind).alias("constraint_type"),
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        violations.alias("violations"),
-        checked.alias("rows_checked"),
-    )
-
-
-def _report(rows: DataFrame, *results: Column) -> DataFrame:
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
-def check_not_null(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    results = [
-        _result("not_null", table, name, F.count_if(F.isnull(name)), F.count("*"))
-        for name in columns
-    ]
-    return _report(rows, *results)
-
-
-def check_unique(rows: DataFrame, table: str, name: str, columns: Sequence[str]) -> DataFrame:
-    """Counts the rows beyond the first of each key."""
-    copies = F.col("count")
-    result = _result("unique", table, name, _total(copies - 1), _total(copies))
-    return _report(rows.groupBy(*columns).count(), result)
-
-
-def check_foreign_keys(
-    rows: DataFrame, table: str, columns: Sequence[str], parent: DataFrame, parent_key: str
-) -> DataFrame:
-    """Counts dangling values in columns that all refer to one parent, in one pass."""
-    values = rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
-    uses = values.groupBy("value").agg(
-        *[F.count_if(F.col("position") == n).alias(f"uses_{n}") for n in range(len(columns))]
-    )
-    known = parent.select(F.col(parent_key).alias("parent")).distinct()
-    dangling = F.isnotnull("value") & F.isnull("parent")
-    results = [
-        _result(
-            "foreign_key",
-            table,
-            name,
-            _total(F.when(dangling, F.col(f"uses_{n}"))),
-            _total(F.col(f"uses_{n}")),
-        )
-        for n, name in enumerate(columns)
-    ]
-    return _report(uses.join(known, F.col("value") == F.col("parent"), "left"), *results)
-
-
-def constraint_checks(tables: Tables, constraints: Mapping[str, Constraints]) -> list[DataFrame]:
-    """The independent queries that together make up `constraint_report`."""
-    checks = []
-    for table, wanted in constraints.items():
-        rows = tables[table]
-        if wanted.not_null:
-            checks.append(check_not_null(rows, table, wanted.not_null))
-        checks += [check_unique(rows, table, *key) for key in wanted.unique.items()]
-        for parent in dict.fromkeys(wanted.foreign_keys.values()):
-            columns = [name for name, target in wanted.foreign_keys.items() if target == parent]
-            parent_table, parent_key = parent.split(".")
-            checks.append(check_foreign_keys(rows, table, columns, tables[parent_table], parent_key))
-    return checks
+class _Check(NamedTuple):
+    check: int
+    constraint_type: str
+    table_name: str
+    column_name: str
 
 
 def constraint_report(tables: Tables, constraints: Mapping[str, Constraints]) -> DataFrame:
-    """One row per declared constraint, also for those that hold."""
-    return union_all(*constraint_checks(tables, constraints))
-
-
-def failures(report: DataFrame) -> list[str]:
-    """The broken constraints of a report, in words; empty if the data passes."""
-    return sorted(
-        f"{row.constraint_type} {row.table_name}.{row.column_name}: {row.violations} rows"
-        for row in report.where(F.col("violations") > 0).collect()
-    )
+    """One row per constraint, also for those that hold, with `violations` and `rows_checked`."""
+    checks = _checks(constraints)
+    violations = _violations(tables, constraints, checks)
+    names = _CHECK_NAMES.seed(violations.sparkSession, [check._asdict() for check in checks])
+    rows = [tables[name].select(F.lit(name).alias("table_name")) for name in constraints]
+    sizes = union_all(*rows).groupBy("table_name").agg(F.count("*").alias("rows_checked"))
+    report = names.join(violations, "check", "left").join(sizes, "table_name", "left").fillna(0)
+    return report.select(*_Check._fields[1:], "violations", "rows_checked")
 
 
 def enforce(tables: Tables, constraints: Mapping[str, Constraints]) -> None:
-    """Raise `ConstraintViolation` unless every constraint holds."""
-    broken = failures(constraint_report(tables, constraints))
+    """Raise `ConstraintViolation`, naming each broken constraint, unless all of them hold."""
+    checks = _checks(constraints)
+    broken = [
+        "{1} {2}.{3}: {count} rows".format(*checks[number], count=count)
+        for number, count in sorted(_violations(tables, constraints, checks).collect())
+    ]
     if broken:
         raise ConstraintViolation("; ".join(broken))
 
@@ -133,3 +79,88 @@ def ambiguous_members(rows: DataFrame, member: str, parent: str) -> DataFrame:
         F.count("*").alias("row_count"), (F.min(parent) != F.max(parent)).alias("ambiguous")
     )
     return spread.where("ambiguous").drop("ambiguous")
+
+
+def _checks(constraints: Mapping[str, Constraints]) -> list[_Check]:
+    names = [
+        (kind, table, column)
+        for table, wanted in constraints.items()
+        for kind, columns in (
+            ("not_null", wanted.not_null),
+            ("unique", wanted.unique),
+            ("foreign_key", wanted.foreign_keys),
+        )
+        for column in columns
+    ]
+    return [_Check(number, *name) for number, name in enumerate(names)]
+
+
+def _grouped(items: Iterable, key) -> dict:
+    groups = {}
+    for item in items:
+        groups.setdefault(key(item), []).append(item)
+    return groups
+
+
+def _violations(
+    tables: Tables, constraints: Mapping[str, Constraints], checks: Sequence[_Check]
+) -> DataFrame:
+    """`check` and `violations`, for the checks that fail."""
+    kinds = _grouped(checks, lambda check: check.constraint_type)
+    found = [
+        *_nulls(tables, kinds.get("not_null", [])),
+        *_repeats(tables, constraints, kinds.get("unique", [])),
+        *_dangling(tables, constraints, kinds.get("foreign_key", [])),
+    ]
+    return union_all(*found).groupBy("check").agg(F.sum("violations").alias("violations"))
+
+
+def _nulls(tables: Tables, checks: Sequence[_Check]) -> Iterable[DataFrame]:
+    # Filtering first lets Parquet skip every row group whose statistics show no nulls.
+    for table, own in _grouped(checks, lambda check: check.table_name).items():
+        flags = ", ".join(f"{check.check}, `{check.column_name}` IS NULL" for check in own)
+        yield (
+            tables[table]
+            .where(any_null(*[check.column_name for check in own]))
+            .selectExpr(f"stack({len(own)}, {flags}) AS (`check`, is_null)")
+            .where("is_null")
+            .selectExpr("`check`", "1L AS violations")
+        )
+
+
+def _repeats(
+    tables: Tables, constraints: Mapping[str, Constraints], checks: Sequence[_Check]
+) -> Iterable[DataFrame]:
+    def keys(check: _Check) -> DataFrame:
+        columns = constraints[check.table_name].unique[check.column_name]
+        parts = [f"`{name}` AS part_{position}" for position, name in enumerate(columns)]
+        return tables[check.table_name].selectExpr(f"{check.check} AS `check`", *parts)
+
+    for alike in _grouped(map(keys, checks), lambda rows: tuple(rows.dtypes)).values():
+        copies = union_all(*alike).groupBy(*alike[0].columns).count()
+        yield copies.where("count > 1").selectExpr("`check`", "count - 1 AS violations")
+
+
+def _dangling(
+    tables: Tables, constraints: Mapping[str, Constraints], checks: Sequence[_Check]
+) -> Iterable[DataFrame]:
+    def value_type(check: _Check) -> str:
+        return dict(tables[check.table_name].dtypes)[check.column_name]
+
+    def parent(check: _Check) -> str:
+        return constraints[check.table_name].foreign_keys[check.column_name]
+
+    for alike in _grouped(checks, value_type).values():
+        parents = list(dict.fromkeys(map(parent, alike)))
+        known = [
+            tables[table].selectExpr(f"{number} AS parent", f"`{column}` AS value")
+            for number, (table, column) in enumerate(name.split(".") for name in parents)
+        ]
+        used = []
+        for table, own in _grouped(alike, lambda check: check.table_name).items():
+            values = [f"{c.check}, {parents.index(parent(c))}, `{c.column_name}`" for c in own]
+            stacked = f"stack({len(own)}, {', '.join(values)}) AS (`check`, parent, value)"
+            used.append(tables[table].selectExpr(stacked))
+        uses = union_all(*used).dropna().groupBy("check", "parent", "value").count()
+        dangling = uses.join(union_all(*known).distinct(), ["parent", "value"], "left_anti")
+        yield dangling.selectExpr("`check`", "count AS violations")

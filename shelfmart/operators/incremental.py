@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.operators.joins import lookup, present_in
-from shelfmart.operators.rows import union_all
 from shelfmart.sources.scratch import materialize
 
 
@@ -16,15 +15,6 @@ def combine(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str])
     return rows.groupBy(*keys).agg(*values)
 
 
-def accumulate(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]
-) -> DataFrame:
-    """The new state of just the keys that the batch touches. Null is a key like any other."""
-    whole_key = F.struct(*keys).alias("_keys")
-    touched = present_in(stored.select("*", whole_key), batch.select(whole_key), "_keys")
-    return combine(union_all(touched, batch), keys, aggregates)
-
-
 def match_or_wait(details: DataFrame, headers: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split details into those whose header has arrived, with its columns, and those still waiting.
 

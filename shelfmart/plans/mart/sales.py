@@ -16,6 +16,7 @@ from shelfmart.plans import shop
 from shelfmart.plans.mart.conformed import merge_sales_dimensions
 from shelfmart.plans.mart.customers import customer_keys
 from shelfmart.plans.mart.tables import (
+    CALENDAR_START,
     DIM_BOOK,
     DIM_CUSTOMER,
     DIM_DATE,
@@ -80,16 +81,19 @@ def resolve_lines(
     return lookup(resolved, mart.read(DIM_BOOK).select("book_id", "book_sk"), "book_id")
 
 
+def sales_since(facts: DataFrame, day: date) -> DataFrame:
+    """The facts dated on or after the day; older folders and files are not read."""
+    recent = F.col("date_sk") >= date_key(date_literal(day))
+    return facts.where((F.col("order_year") >= day.year) & recent)
+
+
 @writes(FACT_ORDERS, SALES_REJECTS)
-def append_sales(load: Load, resolved: DataFrame, day: date, since: date | None = None) -> None:
+def append_sales(load: Load, resolved: DataFrame, day: date, since: date = CALENDAR_START) -> None:
     """Append the resolved lines that the fact lacks, and quarantine those with a missed lookup.
 
     If no line is dated before `since`, only that end of the stored fact is searched for them.
     """
-    stored = load.before(FACT_ORDERS)
-    if since:
-        recent = F.col("date_sk") >= date_key(date_literal(since))
-        stored = stored.where((F.col("order_year") >= since.year) & recent)
+    stored = sales_since(load.before(FACT_ORDERS), since)
     unseen = resolved.join(stored.select("line_id"), "line_id", "left_anti")
     write_sales(load, unseen, day)
 

@@ -5,3 +5,4 @@ SELECT run_date, table_name,
            ELSE TIMESTAMP '2000-01-01'
        END AS last_load_date
 FROM log_watermarks, unnest(['order_history', 'cust_order', 'customer', 'author', 'book']) AS t(table_name)
+WHERE run_date IN (FROM log_runs)

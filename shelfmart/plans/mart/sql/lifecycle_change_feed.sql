@@ -5,6 +5,7 @@ SELECT run_date, order_id,
            WHEN coalesce(m4, m5, m6) IS NULL THEN 'aged'
        END AS change_type,
        status_id, total_order_days
-FROM (SELECT *, [m1, m2, m3, m4, m5, m6] AS milestones FROM lifecycles_by_run WHERE run_date IS NOT NULL)
+FROM (SELECT *, [m1, m2, m3, m4, m5, m6] AS milestones FROM lifecycles_by_run)
+WHERE run_date IN (FROM log_runs)
 WINDOW runs AS (PARTITION BY order_id ORDER BY run_date)
 QUALIFY change_type IS NOT NULL

@@ -10,9 +10,7 @@ from shelfmart.operators.constraints import (
     Constraints,
     ConstraintViolation,
     ambiguous_members,
-    check_not_null,
     constraint_report,
-    failures,
 )
 from shelfmart.operators.joins import missing_from
 from shelfmart.operators.rows import union_all
@@ -71,7 +69,7 @@ class Verdict(NamedTuple):
 
 def validate_sources(extracts: Extracts, store: Warehouse) -> Verdict:
     report = store.store("constraint_report", constraint_report(extracts, SOURCE_CONSTRAINTS))
-    return Verdict("source constraints", not failures(report), report)
+    return Verdict("source constraints", report.where("violations > 0").isEmpty(), report)
 
 
 def check_constraints(
@@ -83,21 +81,18 @@ def check_constraints(
 
 
 def validate_hierarchies(extracts: Extracts, store: Warehouse) -> Verdict:
-    latest, earliest = extracts.latest(), extracts.earliest()
-    addresses, countries = latest["address"], latest["country"]
-
-    nulls = union_all(
-        check_not_null(addresses, "address", ["city"]),
-        check_not_null(countries, "country", ["country_name"]),
-        check_not_null(latest["book"], "book", ["title"]),
-        check_not_null(earliest["book"], "book", ["publisher_name"]),
-        check_not_null(earliest["shipping_method"], "shipping_method", ["method_name"]),
-    )
-    null_keys = nulls.where("violations > 0").selectExpr(
-        "'null_key' AS problem",
-        "column_name AS attribute",
-        "cast(NULL AS string) AS member",
-        "violations AS row_count",
+    addresses, countries = extracts.latest()["address"], extracts.latest()["country"]
+    captions = [
+        (addresses, ["city"]),
+        (countries, ["country_name"]),
+        (extracts.settled("book", ["publisher_name"]), ["title", "publisher_name"]),
+        (extracts.earliest()["shipping_method"], ["method_name"]),
+    ]
+    null_keys = (
+        union_all(*[rows.unpivot([], names, "attribute", "member") for rows, names in captions])
+        .where(F.isnull("member"))
+        .groupBy(F.lit("null_key").alias("problem"), "attribute", "member")
+        .agg(F.count("*").alias("row_count"))
     )
 
     def findings(problem: str, attribute: str, members: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
--- Holds where every extract delivers orders or events, so that the runs are those of the log.
+-- Every row that the mart ever holds, with the runs during which it does, counted per run.
 WITH runs AS (
     SELECT run_date, lag(run_date, 1, DATE '2000-01-01') OVER (ORDER BY run_date) AS watermark
-    FROM log_runs
+    FROM mart_runs
 ), loaded_lines AS (
     SELECT line_id, revenue, min(run_date) AS loaded_on
     FROM sales s

@@ -1,5 +1,6 @@
 """Table declarations: a name, typed columns and a key."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -59,11 +60,7 @@ class Table:
         """A few literal rows; a column that a row omits takes its default, else null."""
         if not rows:
             return self.empty(spark)
-
-        def record(row: Mapping[str, object]):
-            values = {**(defaults or {}), **row}
-            texts = {name: str(value) for name, value in values.items() if value is not None}
-            return F.struct(*[F.lit(texts.get(name)).alias(name) for name in self.columns])
-
-        single_row = spark.range(1, numPartitions=1)
-        return self.conform(single_row.select(F.inline(F.array(*map(record, rows)))))
+        records = json.dumps([{**(defaults or {}), **row} for row in rows], default=str)
+        as_text = ", ".join(f"`{name}`: string" for name in self.columns)
+        parsed = F.inline(F.from_json(F.lit(records), f"array<struct<{as_text}>>"))
+        return self.conform(spark.range(1, numPartitions=1).select(parsed))
