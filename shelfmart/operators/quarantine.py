@@ -89,19 +89,23 @@ def quarantine(
     return rows.where(passes(rules)), rejects.withColumn(QUARANTINE_DATE, time_literal(as_of))
 
 
-def screen_values(rows: DataFrame, checks: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    """Add `findings`: every value of the row that fails its column's check, not just the first.
+def screen_values(
+    rows: DataFrame, checks: Mapping[str, Callable[[Column], Column]]
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows into clean ones and those with a bad value, which get all their `findings`.
 
-    A check maps a value to the reason for rejecting it, or to null. Each finding is a struct of
-    `column_name`, `bad_value` and `reject_reason`.
+    A check maps its column's value to the reason for rejecting it, or to null. Each finding is a
+    struct of `column_name`, `bad_value` and `reject_reason`.
     """
+    reasons = {name: check(F.col(name)) for name, check in checks.items()}
     candidates = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.col(name).cast("string").alias("bad_value"),
-            check(F.col(name)).alias(REASON),
+            reason.alias(REASON),
         )
-        for name, check in checks.items()
+        for name, reason in reasons.items()
     ]
     findings = F.filter(F.array(*candidates), lambda finding: finding[REASON].isNotNull())
-    return rows.withColumn(FINDINGS, findings)
+    is_clean = F.coalesce(*reasons.values()).isNull()
+    return rows.where(is_clean), rows.where(~is_clean).withColumn(FINDINGS, findings)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,19 +61,14 @@ class Feed:
 
 
 def backfill(
-    extracts: Extracts,
-    names: Sequence[str],
-    store: Warehouse,
-    follow: Callable[[str], Feed],
-    arrival: Sequence[date] | None = None,
+    extracts: Extracts, names: Sequence[str], store: Warehouse, follow: Callable[[str], Feed]
 ) -> None:
     """Deliver stored extracts of these tables one by one, and drain the feed after each.
 
-    `follow` builds the feed for a landing folder. `arrival` is the order of delivery, by default
-    that of the calendar. Every drain starts anew from the stored progress.
+    `follow` builds the feed for a landing folder. Every drain starts anew from the stored progress.
     """
     landing = Landing(store.spark, store.folder.path("_landing"))
-    for day in arrival or extracts.run_dates(*names):
+    for day in extracts.run_dates(*names):
         delivery = extracts.on(day)
         concurrently(store.spark, *[partial(landing.land, name, delivery[name]) for name in names])
         follow(landing.folder.root).drain()

@@ -1,10 +1,12 @@
 import os
+import shutil
 
 import pytest
 
+from shelfmart.plans.mart.refresh import refresh
 from shelfmart.session import build_session
 from shelfmart.sources.warehouse import Warehouse
-from tests.shop_data import hostile_shop, tidy_shop, write_source
+from tests.shop_data import FEBRUARY, JANUARY, hostile_shop, tidy_shop, write_source
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +58,22 @@ def tidy_source(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("tidy"), **tidy_shop())
 
 
+@pytest.fixture(scope="session")
+def january_mart(spark, tidy_source, tmp_path_factory):
+    """The tidy shop's mart after its first extract. Tests that change it work on a copy."""
+    folder = str(tmp_path_factory.mktemp("january") / "mart")
+    refresh(spark, tidy_source, folder, JANUARY)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def tidy_mart(spark, tidy_source, january_mart, tmp_path_factory):
+    """The tidy shop's mart after both extracts."""
+    folder = str(shutil.copytree(january_mart, tmp_path_factory.mktemp("february") / "mart"))
+    refresh(spark, tidy_source, folder, FEBRUARY)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def hostile_source(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("hostile"), **hostile_shop(seed=1))

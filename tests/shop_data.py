@@ -181,7 +181,10 @@ def hostile_shop(seed: int) -> dict[str, list[tuple]]:
         ),
         "book_author": credits + credits[:9],
         "shop_customer": master(
-            range(1, 21), few_texts, few_texts, [*_EMAILS, "a@x.example", " A@x.example", "b@x.io"]
+            range(1, 21),
+            few_texts,
+            [*few_texts, "📚" * 100, "x" * 101],
+            [*_EMAILS, "a@x.example", " A@x.example", "b@x.example"],
         ),
         "address": master(range(1, 16), [None, "1"], _TEXTS, few_texts, [None, 1, 2, 3, 4, 5, 99]),
         "customer_address": links + links[:9],
