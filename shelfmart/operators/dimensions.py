@@ -77,51 +77,46 @@ def keep_versions(
     stored: DataFrame, delivery: DataFrame, rules: Versioning, as_of: datetime
 ) -> DataFrame:
     """Type 2: the whole dimension after the delivery. A member gains at most one version."""
-    now = time_literal(as_of).cast(stored.schema[END].dataType)
-    versions = union_all(
-        _revised_versions(stored, delivery, rules, now),
-        _new_versions(stored, delivery, rules, now).withColumn(START, date_literal(as_of.date())),
+    delivered = [name for name in stored.columns if name in delivery.columns]
+    incoming = delivery.select(
+        *rules.keys,
+        F.struct(*delivered).alias("_new"),
+        F.expr(rules.active).eqNullSafe(True).alias("_active"),
     )
-    if rules.current_flag:
-        versions = versions.withColumn(rules.current_flag, F.isnull(END).cast("int"))
-    return assign_keys(versions.select(*stored.columns), rules.surrogate, rules.keys)
-
-
-def _has_changed(rules: Versioning, other: str) -> Column:
-    return differs((name, F.col(other)[name]) for name in rules.versioned)
-
-
-def _revised_versions(
-    stored: DataFrame, delivery: DataFrame, rules: Versioning, now: Column
-) -> DataFrame:
-    values = F.struct(*rules.versioned, *rules.overwritten).alias("_new")
-    joined = stored.join(delivery.select(*rules.keys, values), list(rules.keys), "left")
-
-    delivered, is_open = F.isnotnull("_new"), F.isnull(END)
-    closes = delivered & is_open & _has_changed(rules, "_new")
-    corrected = delivered if rules.overwrite_history else delivered & is_open & ~closes
+    # A member has at most one version per delivery, which bounds the window.
+    newest = F.max(rules.surrogate).over(Window.partitionBy(*rules.keys))
+    ranked = stored.withColumn("_is_newest", F.col(rules.surrogate) == newest)
 
-    edits = {name: F.when(corrected, F.col("_new")[name]) for name in rules.overwritten}
-    edits |= {name: F.when(closes, value) for name, value in {END: now, **rules.on_close}.items()}
-    revised = joined.withColumns({name: edit.otherwise(F.col(name)) for name, edit in edits.items()})
-    return revised.drop("_new")
-
-
-def _new_versions(
-    stored: DataFrame, delivery: DataFrame, rules: Versioning, now: Column
-) -> DataFrame:
-    newest = stored.groupBy(*rules.keys).agg(
-        F.max_by(F.struct(*rules.versioned, END), rules.surrogate).alias("_newest")
-    )
-    active = F.expr(rules.active).eqNullSafe(True)
+    now = time_literal(as_of).cast(stored.schema[END].dataType)
+    is_stored, is_delivered, is_open = F.isnotnull(rules.surrogate), F.isnotnull("_new"), F.isnull(END)
+    changed = differs((name, f"_new.{name}") for name in rules.versioned)
+    closes = is_delivered & is_open & changed
+    corrects = is_delivered if rules.overwrite_history else is_delivered & is_open & ~changed
     # A closed version is repeated only when its member comes back, not on every delivery.
-    returns = active & F.col("_newest")[END].isNotNull()
-    return (
-        delivery.join(newest, list(rules.keys), "left")
-        .where(F.isnull("_newest") | _has_changed(rules, "_newest") | returns)
-        .withColumn(END, F.when(~active, now))
-        .drop("_newest")
+    returns = F.col("_active") & ~is_open
+    opens = is_delivered & (~is_stored | F.col("_is_newest") & (changed | returns))
+
+    kept = {name: F.col(name) for name in stored.columns}
+    for name in rules.overwritten:
+        kept[name] = F.when(corrects, F.col(f"_new.{name}")).otherwise(kept[name])
+    for name, value in {END: now, **rules.on_close}.items():
+        kept[name] = F.when(closes, value).otherwise(kept[name])
+    opened = {name: F.col(f"_new.{name}") for name in delivered}
+    opened |= {START: date_literal(as_of.date()), END: F.when(~F.col("_active"), now)}
+
+    def version(values: Mapping[str, Column]) -> Column:
+        return F.struct(*[values.get(name, F.lit(None)).alias(name) for name in stored.columns])
+
+    outcomes = F.array(F.when(is_stored, version(kept)), F.when(opens, version(opened)))
+    versions = (
+        ranked.join(incoming, list(rules.keys), "full")
+        .select(F.explode(outcomes).alias("version"))
+        .where(F.isnotnull("version"))
+        .select("version.*")
     )
+    if rules.current_flag:
+        versions = versions.withColumn(rules.current_flag, is_open.cast("int"))
+    return assign_keys(versions, rules.surrogate, rules.keys)
 
 
 def versions_from_snapshots(

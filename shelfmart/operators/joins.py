@@ -103,9 +103,9 @@ def lookup_roles(
     one exchange of the table.
     """
     for role, sought in roles.items():
-        members = table.select(key, F.col(value).alias(role))
-        rows = lookup(rows.withColumn("_sought", sought), members, {"_sought": key})
-    return rows.drop("_sought")
+        members = table.selectExpr(f"`{key}` AS `_key_{role}`", f"`{value}` AS `{role}`")
+        rows = rows.join(members, sought == F.col(f"_key_{role}"), "left")
+    return rows.drop(*[f"_key_{role}" for role in roles])
 
 
 def _distinct_keys(table: DataFrame, on: Keys) -> DataFrame:

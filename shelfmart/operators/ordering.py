@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions import ColumnOrName
 from shelfmart.operators.joins import lookup
+from shelfmart.operators.rows import union_all
 from shelfmart.sources.scratch import materialize
 
 _RANGE = "_range"
@@ -69,23 +70,18 @@ def previous_event(
     """Add `prev_<column>`: the value in the same key's event directly before, else null.
 
     `order` must tell a key's events apart; nulls sort first, and null keys form one sequence.
-    A long sequence spans several ranges. Each event is passed to the position after its own, and
-    the last of a range to the start of the next one.
+    A long sequence spans several ranges, so each range is lent the last event of the one before.
     """
     ranges = _sorted_ranges(events, [key, *order])
-    event = F.struct(*dict.fromkeys([key, *columns]))
-
+    last = [F.max_by(name, _POSITION).alias(name) for name in dict.fromkeys([key, *columns])]
     # One row per range, so this window is as small as the number of shuffle partitions.
-    range_ends = ranges.groupBy(_RANGE).agg(F.max_by(event, _POSITION).alias("_last"))
-    carried = range_ends.select(
-        _RANGE, F.lag("_last").over(Window.orderBy(_RANGE)).alias("_carried")
-    )
+    next_range = F.lead(_RANGE).over(Window.orderBy(_RANGE))
+    lent = ranges.groupBy(_RANGE).agg(*last).withColumns({_RANGE: next_range, _POSITION: F.lit(-1)})
 
-    within_range = F.lag(event).over(Window.partitionBy(_RANGE, key).orderBy(_POSITION))
-    linked = lookup(ranges.withColumn("_before", within_range), carried, _RANGE)
-    continues = F.col("_carried")[key].eqNullSafe(F.col(key))
-    before = F.coalesce("_before", F.when(continues, F.col("_carried")))
-    return linked.select(*events.columns, *[before[name].alias(f"prev_{name}") for name in columns])
+    within_range = Window.partitionBy(_RANGE, key).orderBy(_POSITION)
+    previous = {f"prev_{name}": F.lag(name).over(within_range) for name in columns}
+    linked = union_all(ranges, lent).withColumns(previous)
+    return linked.where(F.col(_POSITION) >= 0).drop(_RANGE, _POSITION)
 
 
 def rank_descending(

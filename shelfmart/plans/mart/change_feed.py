@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import date_literal, midnight, to_day
-from shelfmart.operators.incremental import combine
-from shelfmart.operators.rows import differs, route, union_all
+from shelfmart.operators.rows import differs, route
 from shelfmart.plans import status_log
 from shelfmart.session import concurrently
 from shelfmart.sources.extracts import Extracts
@@ -46,19 +45,19 @@ def _news(extracts: Extracts, previous: date | None, day: date) -> DataFrame:
         events = events.where(arrived | status_log.is_future(midnight(previous)))
         orders = orders.where(arrived)
     headers = orders.select("order_id", "order_date", F.lit(True).alias("has_order"))
-    return union_all(events.groupBy("order_id").agg(*status_log.latest_times()), headers)
+    times = events.groupBy("order_id").agg(*status_log.latest_times())
+    return times.join(headers, "order_id", "full").select("order_id", F.struct(*_KNOWN).alias("news"))
 
 
 @writes(ORDER_PROGRESS, ORDER_CHANGES)
 def apply_order_news(load: Load, extracts: Extracts, previous: date | None, day: date) -> None:
     """Update the orders that have news or are still open, and leave all others as they are."""
-    news, stored = _news(extracts, previous, day), load.before(ORDER_PROGRESS)
-    touched = news.select("order_id", F.lit(True).alias("touched")).distinct()
-    affected = stored.join(touched, "order_id", "left").where("touched OR is_open")
-    known = combine(
-        union_all(affected.withColumnRenamed("milestones", "before"), news),
-        ["order_id"],
-        dict.fromkeys([*_KNOWN, "before"], "max"),
+    known = (
+        load.before(ORDER_PROGRESS)
+        .select("order_id", *_KNOWN, "is_open", F.col("milestones").alias("before"))
+        .join(_news(extracts, previous, day), "order_id", "full")
+        .where("news IS NOT NULL OR is_open")
+        .withColumns({name: F.greatest(name, f"news.{name}") for name in _KNOWN})
     )
 
     valid = status_log.drop_early_milestones(known.withColumn("known", F.struct(*_KNOWN)))

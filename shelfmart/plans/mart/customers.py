@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfmart.functions.dates import midnight
 from shelfmart.operators.dimensions import END, Versioning, keep_versions
 from shelfmart.operators.joins import lookup, one_per_key
-from shelfmart.operators.quarantine import Rule, quarantine, unresolved
+from shelfmart.operators.quarantine import Rule, passes, quarantine, unresolved
 from shelfmart.plans import shop
 from shelfmart.plans.mart.dimensions import merge_countries
 from shelfmart.plans.mart.tables import (
@@ -22,6 +22,7 @@ from shelfmart.plans.mart.tables import (
 from shelfmart.session import concurrently
 from shelfmart.sources.extracts import Extracts
 from shelfmart.sources.schemas import EXTRACT_DATE
+from shelfmart.sources.scratch import materialize
 from shelfmart.sources.tables import Table
 from shelfmart.sources.warehouse import Load, Warehouse, writes
 
@@ -41,21 +42,23 @@ PER_CUSTOMER = replace(
 )
 
 
-def customer_feed(load: Load, masters: Extracts, day: date) -> tuple[DataFrame, DataFrame]:
-    """A delivery's address links with person, place and country key; and those lacking one."""
+def _links(load: Load, masters: Extracts) -> DataFrame:
+    """A delivery's address links, each once, with their person, place and country key."""
     countries = load.read(DIM_COUNTRY).select("country_id", "country_sk")
     places = lookup(masters["address"].drop(EXTRACT_DATE), countries, "country_id")
     people = masters["shop_customer"].drop(EXTRACT_DATE)
 
     links = masters["customer_address"].drop(EXTRACT_DATE).distinct()
     links = lookup(links, people, "customer_id", found="has_customer")
-    links = lookup(links, places, "address_id", found="has_address")
-    rules = [
+    return lookup(links, places, "address_id", found="has_address")
+
+
+def _link_rules() -> list[Rule]:
+    return [
         Rule("customer", ~F.col("has_customer"), "Customer missing from the extract"),
         Rule("address", ~F.col("has_address"), "Address missing from the extract"),
         unresolved("country_sk", "country"),
     ]
-    return quarantine(links, rules, midnight(day))
 
 
 def _apply(load: Load, table: Table, feed: DataFrame, rules: Versioning, day: date) -> None:
@@ -66,7 +69,7 @@ def _apply(load: Load, table: Table, feed: DataFrame, rules: Versioning, day: da
 def merge_customers(load: Load, masters: Extracts, day: date) -> None:
     """Countries, then the customers who need their keys."""
     merge_countries(load, masters)
-    feed, rejected = customer_feed(load, masters, day)
+    feed, rejected = quarantine(materialize(_links(load, masters)), _link_rules(), midnight(day))
     concurrently(
         load.spark,
         lambda: _apply(load, DIM_CUSTOMER, feed, PER_ADDRESS, day),
@@ -77,14 +80,14 @@ def merge_customers(load: Load, masters: Extracts, day: date) -> None:
 @writes(DIM_CUSTOMER_FLAGGED)
 def merge_flagged_customers(load: Load, masters: Extracts, day: date) -> None:
     merge_countries(load, masters)
-    feed, _ = customer_feed(load, masters, day)
+    feed = _links(load, masters).where(passes(_link_rules()))
     _apply(load, DIM_CUSTOMER_FLAGGED, feed, PER_ADDRESS_FLAGGED, day)
 
 
 @writes(DIM_CUSTOMER_SINGLE)
 def merge_single_address_customers(load: Load, masters: Extracts, day: date) -> None:
     merge_countries(load, masters)
-    feed, _ = customer_feed(load, masters, day)
+    feed = _links(load, masters).where(passes(_link_rules()))
     active = feed.where(F.col("status_id") == shop.ACTIVE)
     first_address = one_per_key(active, ["customer_id"], least="address_id")
     _apply(load, DIM_CUSTOMER_SINGLE, first_address, PER_CUSTOMER, day)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmart.functions.dates import date_literal, midnight
+from shelfmart.functions.dates import SENTINEL_DATE, date_literal, midnight
 from shelfmart.functions.text import UNKNOWN
 from shelfmart.operators.calendar import date_dimension, days_between, days_covering
 from shelfmart.operators.dimensions import insert_only, overwrite_changes
@@ -31,6 +31,7 @@ from shelfmart.plans.mart.tables import (
 from shelfmart.session import concurrently
 from shelfmart.sources.extracts import Extracts
 from shelfmart.sources.schemas import EXTRACT_DATE
+from shelfmart.sources.scratch import materialize
 from shelfmart.sources.tables import Table
 from shelfmart.sources.warehouse import Load, Warehouse, writes
 
@@ -44,17 +45,18 @@ def ensure_calendar(load: Load, holidays: DataFrame | None = None) -> None:
         load.replace(DIM_DATE, date_dimension(days, holidays))
 
 
+def calendar_keys(mart: Load | Warehouse) -> DataFrame:
+    """The key of each day. At most 11,324 rows, which makes it safe to broadcast."""
+    day = F.col("calendar_date")
+    days = mart.read(DIM_DATE).where(day.between(CALENDAR_START, CALENDAR_END) | (day == SENTINEL_DATE))
+    return F.broadcast(days.select(day, "date_sk"))
+
+
 def _append_unseen(load: Load, table: Table, delivery: DataFrame, key: str) -> None:
     after = load.warehouse.last_key(table)
     load.append(table, insert_only(load.before(table), delivery, [key], table.keys[0], after))
 
 
-def _overwritten(
-    load: Load, table: Table, delivery: DataFrame, key: str, tracked: list[str]
-) -> DataFrame:
-    return overwrite_changes(load.before(table), delivery, [key], table.keys[0], tracked)
-
-
 @writes(DIM_LANGUAGE)
 def merge_languages(load: Load, masters: Extracts) -> None:
     _append_unseen(load, DIM_LANGUAGE, masters["book_language"], "language_id")
@@ -67,14 +69,16 @@ def merge_shipping_methods(load: Load, masters: Extracts) -> None:
 
 @writes(DIM_COUNTRY)
 def merge_countries(load: Load, masters: Extracts) -> None:
-    countries = _overwritten(load, DIM_COUNTRY, masters["country"], "country_id", ["country_name"])
+    stored, delivery = load.before(DIM_COUNTRY), masters["country"]
+    countries = overwrite_changes(stored, delivery, ["country_id"], "country_sk", ["country_name"])
     load.replace(DIM_COUNTRY, countries)
 
 
 @writes(DIM_AUTHOR)
 def merge_authors(load: Load, masters: Extracts) -> None:
-    named = masters["author"].fillna(UNKNOWN, ["author_name"])
-    load.replace(DIM_AUTHOR, _overwritten(load, DIM_AUTHOR, named, "author_id", ["author_name"]))
+    stored, delivery = load.before(DIM_AUTHOR), masters["author"].fillna(UNKNOWN, ["author_name"])
+    authors = overwrite_changes(stored, delivery, ["author_id"], "author_sk", ["author_name"])
+    load.replace(DIM_AUTHOR, authors)
 
 
 @writes(DIM_BOOK)
@@ -92,7 +96,7 @@ def merge_bridge(load: Load, masters: Extracts, day: date) -> None:
     pairs = lookup(pairs, load.read(DIM_BOOK).select("book_id", "book_sk"), "book_id")
     pairs = lookup(pairs, load.read(DIM_AUTHOR).select("author_id", "author_sk"), "author_id")
     rules = [unresolved("book_sk", "book"), unresolved("author_sk", "author")]
-    resolved, rejected = quarantine(pairs, rules, midnight(day))
+    resolved, rejected = quarantine(materialize(pairs), rules, midnight(day))
     unseen = resolved.join(load.before(AUTHOR_BOOK), list(AUTHOR_BOOK.keys), "left_anti")
     concurrently(
         load.spark,

@@ -15,11 +15,11 @@ from shelfmart.operators.quarantine import Rule, passes, quarantine, unresolved
 from shelfmart.plans import shop
 from shelfmart.plans.mart.conformed import merge_sales_dimensions
 from shelfmart.plans.mart.customers import customer_keys
+from shelfmart.plans.mart.dimensions import calendar_keys
 from shelfmart.plans.mart.tables import (
     CALENDAR_START,
     DIM_BOOK,
     DIM_CUSTOMER,
-    DIM_DATE,
     DIM_SHIPPING_METHOD,
     FACT_ORDERS,
     SALES_REJECTS,
@@ -69,11 +69,10 @@ def resolve_lines(
     """
     customers = customer_keys(mart.read(DIM_CUSTOMER), open_customers_only)
     methods = mart.read(DIM_SHIPPING_METHOD).select("method_id", "shipping_sk")
-    calendar = mart.read(DIM_DATE).select("calendar_date", "date_sk")
 
     headers = orders.drop(EXTRACT_DATE).withColumn("found_order_id", F.col("order_id"))
     headers = lookup(headers, methods, {"shipping_method_id": "method_id"})
-    headers = lookup(headers, calendar, {"order_date": "calendar_date"})
+    headers = lookup(headers, calendar_keys(mart), {"order_date": "calendar_date"})
     headers = lookup(headers, customers, "customer_id")
 
     on_miss = "null" if keep_orphans else "drop"

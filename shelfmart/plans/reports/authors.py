@@ -22,12 +22,15 @@ def top_authors_by_revenue(spark: SparkSession, source_dir: str, n: int = 10) ->
 
 def top_authors_by_country(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """Rank the n authors with the highest revenue among the buyers of each country."""
-    country = {"country_id": "customer.country_id", "country_name": "customer.country"}
-    author = {"author_id": "author.id", "author_name": "author.name"}
-    cells = sales_cube(LiveStar.at(spark, source_dir)).query(["revenue"], country | author)
-    earning = cells.dropna(subset="revenue")
-    best = top_n(earning, "revenue", n, "author_id", "revenue_rank", by=["country_id"])
-    return best.select(*country, "revenue_rank", *author, "revenue")
+    star = LiveStar.at(spark, source_dir)
+    by = {"country_id": "customer.country_id", "author_id": "author.id"}
+    cells = sales_cube(star).query(["revenue"], by).dropna(subset="revenue")
+    best = top_n(cells, "revenue", n, "author_id", "revenue_rank", by=["country_id"])
+    # Names are joined to the few winners, rather than carried through the shuffles.
+    named = best.join(shop.author_names(star.extracts), "author_id")
+    return named.join(shop.countries(star.extracts), "country_id", "left").select(
+        "country_id", "country_name", "revenue_rank", "author_id", "author_name", "revenue"
+    )
 
 
 def sales_by_author_with_totals(spark: SparkSession, source_dir: str) -> DataFrame:

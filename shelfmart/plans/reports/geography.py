@@ -69,12 +69,14 @@ def top_languages_by_country(spark: SparkSession, source_dir: str, n: int = 3) -
     """Rank the n book languages with the highest revenue in each country."""
     star = LiveStar.at(spark, source_dir)
     measures = {"quantity": "priced_quantity", "revenue": "revenue"}
-    country = {"country_id": "customer.country_id", "country_name": "customer.country"}
-    cells = sales_cube(star).query(measures, {**country, "language_id": "book.language_id"})
+    by = {"country_id": "customer.country_id", "language_id": "book.language_id"}
+    cells = sales_cube(star).query(measures, by).dropna(subset="revenue")
     languages = star.extracts.earliest()["book_language"].select("language_id", "language_name")
-    known = lookup(cells.dropna(subset="revenue"), languages, "language_id", on_miss="drop")
+    known = cells.join(languages, "language_id")
     best = top_n(known, "revenue", n, "language_id", "revenue_rank", by=["country_id"])
-    return best.select(*country, "revenue_rank", "language_id", "language_name", *measures)
+    return best.join(shop.countries(star.extracts), "country_id", "left").select(
+        "country_id", "country_name", "revenue_rank", "language_id", "language_name", *measures
+    )
 
 
 def residences(extracts: Extracts) -> DataFrame:

@@ -56,11 +56,15 @@ def order_totals(extracts: Extracts, how: str = "inner") -> DataFrame:
     return orders(extracts).join(line_totals(extracts["order_line"], "order_id"), "order_id", how)
 
 
+def author_names(extracts: Extracts) -> DataFrame:
+    return extracts.latest()["author"].select("author_id", "author_name").fillna(UNKNOWN)
+
+
 def authorship(extracts: Extracts) -> DataFrame:
     """Every pair of a known book and a known author that any extract lists, once, with the name."""
     pairs = extracts["book_author"].select("book_id", "author_id").distinct()
-    authors = extracts.latest()["author"].select("author_id", "author_name").fillna(UNKNOWN)
-    return lookup(present_in(pairs, extracts["book"], "book_id"), authors, "author_id", "drop")
+    pairs = present_in(pairs, extracts["book"], "book_id")
+    return lookup(pairs, author_names(extracts), "author_id", on_miss="drop")
 
 
 def countries(extracts: Extracts) -> DataFrame:

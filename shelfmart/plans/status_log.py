@@ -153,11 +153,10 @@ def with_durations(rows: DataFrame, today: date) -> DataFrame:
 
 
 def stage_milestones(clean_log: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per order of a cleaned log, with the id of its last 'Order Received' event."""
+    """The orders of a cleaned log, with milestones, status and the greatest id of a receipt."""
     receipt = F.max(F.when(F.col("status_id") == shop.RECEIVED, F.col("history_id")))
     pivoted = clean_log.groupBy("order_id").agg(receipt.alias("history_id"), *latest_times())
-    headers = orders.select("order_id", "customer_id", "shipping_method_id")
-    return with_status(headers.join(pivoted, "order_id"))
+    return with_status(orders.join(pivoted, "order_id"))
 
 
 def order_milestones(events: DataFrame, orders: DataFrame, as_of: datetime) -> DataFrame:
