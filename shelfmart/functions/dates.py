@@ -45,6 +45,10 @@ def date_key(moment: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(SENTINEL_KEY))
 
 
+def key_to_date(key: str) -> Column:
+    return F.expr(f"make_date({key} div 10000, {key} div 100 % 100, {key} % 100)")
+
+
 def whole_seconds(moment: ColumnOrName) -> Column:
     """Wall-clock seconds since 1970, without the fraction."""
     days = F.unix_date(to_day(moment)).cast("bigint")

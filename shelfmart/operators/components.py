@@ -65,7 +65,10 @@ def _representatives(graph: DataFrame, seed: int) -> DataFrame:
 
     best = graph.groupBy("a").agg(F.min_by("b", luck("b")).alias("b"))
     winner = F.when(luck("b") < luck("a"), F.col("b")).otherwise(F.col("a"))
-    return best.select(F.col("a").alias("node"), winner.alias("merged_into"))
+    choices = best.select(F.col("a").alias("node"), winner.alias("merged_into"))
+    # Following the choice one step further halves the passes that a long chain needs.
+    onward = lookup(choices.withColumnRenamed("merged_into", "via"), choices, {"via": "node"})
+    return onward.drop("via")
 
 
 def _contract(graph: DataFrame, merge: DataFrame) -> DataFrame:

@@ -1,18 +1,18 @@
 """Folding a batch into stored state, so that a run reads its own batch instead of all history."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.operators.joins import lookup, present_in
+from shelfmart.operators.rows import union_all
 from shelfmart.sources.scratch import materialize
 
 
-def combine(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
-    """One row per key. `aggregates` maps each column to "sum", "min" or "max"."""
-    values = [F.expr(f"{how}({name}) AS {name}") for name, how in aggregates.items()]
-    return rows.groupBy(*keys).agg(*values)
+def add_up(parts: Sequence[DataFrame], keys: Iterable[str], measures: Iterable[str]) -> DataFrame:
+    """Merge partial sums, such as the stored ones and a batch's, into one row per key."""
+    return union_all(*parts).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
 
 
 def match_or_wait(details: DataFrame, headers: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

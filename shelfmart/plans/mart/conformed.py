@@ -27,3 +27,13 @@ def merge_sales_dimensions(load: Load, masters: Extracts, day: date) -> None:
         partial(merge_order_dimensions, load, masters, day),
         partial(dimensions.merge_books, load, masters),
     )
+
+
+def merge_all_dimensions(load: Load, masters: Extracts, day: date) -> None:
+    """Every dimension and the bridge, each after those whose keys it needs."""
+
+    def catalogue() -> None:
+        dimensions.merge_languages(load, masters)
+        dimensions.merge_authorship(load, masters, day)
+
+    concurrently(load.spark, partial(merge_order_dimensions, load, masters, day), catalogue)

@@ -1,14 +1,12 @@
 """The sales fact: one row per order line, appended once and never updated."""
 
-import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.functions.amounts import line_revenue, sum_amount
+from shelfmart.functions.amounts import line_revenue
 from shelfmart.functions.dates import date_key, date_literal, midnight
-from shelfmart.functions.text import label
 from shelfmart.operators.joins import lookup
 from shelfmart.operators.ordering import assign_keys
 from shelfmart.operators.quarantine import Rule, passes, quarantine, unresolved
@@ -31,8 +29,6 @@ from shelfmart.sources.tables import Table
 from shelfmart.sources.warehouse import Load, Warehouse, writes
 from shelfmart.sources.watermarks import INITIAL_WATERMARK, Watermarks, data_watermark
 
-log = logging.getLogger(__name__)
-
 LOOKBACK_DAYS = 30
 
 # Each lookup of the load: the value that is sought, and the column that is null if it is missed.
@@ -51,7 +47,7 @@ LINE_KEYS = Table(
 )
 
 
-def _lookup_rules() -> list[Rule]:
+def lookup_rules() -> list[Rule]:
     return [unresolved(key, name) for name, (_, key) in LOOKUPS.items()]
 
 
@@ -99,7 +95,7 @@ def append_sales(load: Load, resolved: DataFrame, day: date, since: date = CALEN
 
 def write_sales(load: Load, unseen: DataFrame, day: date) -> None:
     """Key and append resolved lines that are not in the fact. Keys and files follow the date."""
-    rules = _lookup_rules()
+    rules = lookup_rules()
     after = load.warehouse.last_key(FACT_ORDERS)
     keyed = assign_keys(unseen, "order_line_sk", ["date_sk", "line_id"], after, where=passes(rules))
     accepted, rejected = quarantine(keyed, rules, midnight(day))
@@ -220,64 +216,6 @@ def load_sales_fact_full(
     return sales_with_ids(mart).drop("loaded_on")
 
 
-def sales_lookup_gate(
-    spark: SparkSession,
-    source_dir: str,
-    target_dir: str | None = None,
-    as_of: datetime = shop.AS_OF,
-) -> DataFrame:
-    """Load all sales only if every lookup of every line succeeds; return the misses.
-
-    Matched and unmatched lines are stored in separate folders of `sales_gate_lines` either way.
-    """
-    extracts, mart = open_sales_mart(spark, source_dir, target_dir, as_of)
-    resolved = resolve_lines(mart, extracts["order_line"], extracts["cust_order"])
-    resolved = resolved.withColumn("matched", passes(_lookup_rules()))
-    lines = mart.store("sales_gate_lines", resolved, "matched")
-
-    outcomes = [
-        F.struct(
-            F.lit(name).alias("lookup_name"),
-            F.col(sought).cast("string").alias("missing_value"),
-            F.isnull(key).alias("missed"),
-        )
-        for name, (sought, key) in LOOKUPS.items()
-    ]
-    # Without an order there is no customer, method or date to look up.
-    tried = F.isnotnull("found_order_id") | F.col("lookup_name").isin("order", "book")
-    results = lines.where("NOT matched").select("*", F.inline(F.array(*outcomes)))
-    misses = results.where(tried & F.col("missed")).select("line_id", "lookup_name", "missing_value")
-    misses = mart.store("sales_gate_misses", misses)
-
-    if misses.isEmpty():
-        mart.run(f"sales_gated-{as_of.date()}", append_sales, lines, as_of.date())
-        Watermarks(mart).advance(cust_order=as_of)
-    else:
-        log.warning("sales were not published, because some dimension lookups missed")
-    return misses
-
-
-def audit_watermark_losses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure the lines and revenue that arrive too late for the clock watermark to load them."""
-    extracts = Extracts.at(spark, source_dir)
-    runs = extracts.run_dates("cust_order", "order_line")
-    watermark_of_run = dict(zip(runs, [INITIAL_WATERMARK.date(), *runs]))
-
-    orders = extracts["cust_order"].selectExpr("order_id", "order_date", f"{EXTRACT_DATE} AS seen_on")
-    sales = lookup(extracts["order_line"], orders, "order_id", on_miss="drop")
-    days = sales.groupBy(F.greatest(EXTRACT_DATE, "seen_on").alias("visible_on"), "order_date").agg(
-        F.count("*").alias("lines"), F.sum(line_revenue()).alias("amount")
-    )
-    watermark = label("visible_on", watermark_of_run).cast("date")
-    missed = F.isnull("order_date") | (F.col("order_date") <= watermark)
-    return days.groupBy("visible_on", F.trunc("order_date", "month").alias("order_month")).agg(
-        F.sum("lines").alias("line_count"),
-        sum_amount("amount").alias("revenue"),
-        F.sum(F.when(missed, F.col("lines")).otherwise(0)).alias("missed_lines"),
-        sum_amount(F.when(missed, F.col("amount"))).alias("missed_revenue"),
-    )
-
-
 @writes(LINE_KEYS)
 def append_line_keys(load: Load, extracts: Extracts, day: date) -> None:
     """A line is delivered once, so only keys stored for the same extract can belong to it."""

@@ -29,7 +29,7 @@ _REQUIRED = {
     "order_line": ["order_id", "book_id"],
     "cust_order": ["order_date"],
 }
-_PARENTS = {
+SOURCE_PARENTS = {
     "order_line": {"order_id": "cust_order.order_id", "book_id": "book.book_id"},
     "order_history": {"order_id": "cust_order.order_id"},
     "cust_order": {
@@ -48,7 +48,7 @@ SOURCE_CONSTRAINTS = {
     name: Constraints(
         not_null=_REQUIRED.get(name, ()),
         unique={"*": (*table.keys, EXTRACT_DATE) if table in MASTER_TABLES else table.keys},
-        foreign_keys=_PARENTS.get(name, {}),
+        foreign_keys=SOURCE_PARENTS.get(name, {}),
     )
     for name, table in SOURCE_TABLES.items()
 }

@@ -53,8 +53,9 @@ def precedes_order(moment: str = "status_date") -> Column:
     return F.col(moment) < F.col("order_date").cast("timestamp_ntz")
 
 
-def is_future(as_of: datetime) -> Column:
-    return F.col("status_date") > time_literal(as_of)
+def is_future(as_of: datetime | None) -> Column:
+    """After `as_of`; a running stream passes None, for the time of each batch."""
+    return F.col("status_date") > (time_literal(as_of) if as_of else F.localtimestamp())
 
 
 def with_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def clean_events(events: DataFrame, orders: DataFrame, as_of: datetime) -> DataF
     return valid_events(first_copies, orders, as_of)
 
 
-def plausible_events(events: DataFrame, as_of: datetime) -> DataFrame:
+def plausible_events(events: DataFrame, as_of: datetime | None) -> DataFrame:
     """The events that are valid as far as can be told without their order."""
     return events.where(F.isnotnull("order_id") & has_defined_status() & ~is_future(as_of))
 

@@ -4,9 +4,9 @@ Parquet has no UPDATE, and overwriting a table in place shows readers half of it
 touches existing files. It writes a new subfolder for each table it changes, then creates one empty
 marker file, which makes all of them visible at once:
 
-    dim_book/load=000002.2025-10-01.replace.3f9c2a71/part-*.parquet
-    fact_orders/load=000002.2025-10-01.append.b04e77d3/order_year=2025/part-*.parquet
-    _loads/000002.2025-10-01.published
+    dim_book/load=000000002.2025-10-01.replace.3f9c2a71/part-*.parquet
+    fact_orders/load=000000002.2025-10-01.append.b04e77d3/order_year=2025/part-*.parquet
+    _loads/000000002.2025-10-01.published
 
 A load that stopped midway is resumed by beginning it again under the same label; a load that was
 published is never applied twice. A warehouse takes one load at a time.
@@ -107,6 +107,16 @@ class Warehouse:
         load.publish()
         return {name: self.read(table) for name, table in tables.items()}
 
+    def obsolete_folders(self, table: Table) -> list[str]:
+        """Subfolders that neither the published table nor an open load needs any more.
+
+        The library deletes nothing. A retention job may remove these once old readers are done.
+        """
+        open_from = f"{_LOAD}={self._next_number():09d}"
+        current = {write.folder for write in self._writes(table, self._published())}
+        closed = [f"{table.name}/{n}" for n in self.folder.names(table.name) if n < open_from]
+        return [self.folder.path(folder) for folder in closed if folder not in current]
+
     def _next_number(self) -> int:
         return len(self.folder.names(_MARKERS))
 
@@ -154,7 +164,7 @@ class Load:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self._number = number
-        self._id = f"{number:06d}.{label}"
+        self._id = f"{number:09d}.{label}"
 
     def before(self, table: Table) -> DataFrame:
         """The table as this load found it."""

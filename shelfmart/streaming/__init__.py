@@ -1,7 +1,8 @@
 """The loads as Structured Streaming jobs that follow a landing area.
 
 A `follow_*` function returns a `Feed`, which is started to run continuously or drained on a
-schedule. The `stream_*` job of the same subject backfills it from stored extracts.
+schedule. It judges each batch at the time of that batch, unless `as_of` fixes one. The `stream_*`
+job of the same subject backfills the feed from stored extracts.
 
 Rows can arrive months late and must still count, so no stream sets an event-time watermark.
 """

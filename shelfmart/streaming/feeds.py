@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmart.operators.joins import present_in
 from shelfmart.session import concurrently
-from shelfmart.sources.extracts import Extracts, source_path
+from shelfmart.sources.extracts import Extracts, read_source, source_path
 from shelfmart.sources.landing import Landing
 from shelfmart.sources.schemas import SOURCE_TABLES
 from shelfmart.sources.scratch import materialize
@@ -25,6 +27,16 @@ def read_stream(
     return reader.parquet(source_path(landing_dir, name))
 
 
+def batch_time(spark: SparkSession, as_of: datetime | None) -> datetime:
+    """The time to judge a batch by: `as_of` if it is fixed, else the clock in the session's zone."""
+    return as_of or spark.sql("SELECT localtimestamp()").first()[0]
+
+
+def orders_of(batch: DataFrame, orders_dir: str) -> DataFrame:
+    """The orders that a batch names, read afresh so that a running stream sees new extracts."""
+    return present_in(read_source(batch.sparkSession, orders_dir, "cust_order"), batch, "order_id")
+
+
 @dataclass(frozen=True)
 class Feed:
     """A stream, and the load step that applies each of its batches to a warehouse.

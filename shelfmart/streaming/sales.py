@@ -1,12 +1,12 @@
 """Order lines as a stream: into the sales fact, and into live daily totals."""
 
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmart.operators.incremental import combine, match_or_wait
-from shelfmart.operators.joins import new_rows, present_in
+from shelfmart.operators.incremental import add_up, match_or_wait
+from shelfmart.operators.joins import new_rows
 from shelfmart.operators.rows import union_all
 from shelfmart.plans import shop
 from shelfmart.plans.mart.sales import open_sales_mart, resolve_lines, sales_with_ids, write_sales
@@ -15,22 +15,24 @@ from shelfmart.session import concurrently
 from shelfmart.sources.extracts import Extracts
 from shelfmart.sources.tables import Table
 from shelfmart.sources.warehouse import Load, Warehouse
-from shelfmart.streaming.feeds import Feed, backfill, read_stream
+from shelfmart.streaming.feeds import Feed, backfill, batch_time, orders_of, read_stream
 
 _DAY = {"order_date": "date", "shipping_method_id": "bigint"}
-_SUMS = dict.fromkeys(shop.SALES_TOTALS, "sum")
 
 DAILY_SALES = Table("daily_sales", {**_DAY, **shop.SALES_TOTALS})
 ORDERS_SEEN = Table("daily_sales_orders", {"order_id": "bigint", **_DAY})
 WAITING_LINES = Table("daily_sales_waiting", {"order_id": "bigint", **shop.SALES_TOTALS})
 
 
-def follow_order_lines(mart: Warehouse, orders: DataFrame, day: date, landing_dir: str) -> Feed:
+def follow_order_lines(
+    mart: Warehouse, landing_dir: str, orders_dir: str, as_of: datetime | None = None
+) -> Feed:
     """Append arriving lines to the sales fact of a mart whose dimensions are loaded."""
 
     def append(load: Load, lines: DataFrame) -> None:
         unseen = new_rows(lines, load.before(FACT_ORDERS), ["line_id"])
-        write_sales(load, resolve_lines(load, unseen, present_in(orders, lines, "order_id")), day)
+        resolved = resolve_lines(load, unseen, orders_of(lines, orders_dir))
+        write_sales(load, resolved, batch_time(load.spark, as_of).date())
 
     return Feed("sales", read_stream(mart.spark, landing_dir, "order_line"), mart, append)
 
@@ -43,7 +45,7 @@ def stream_sales_fact(
 ) -> DataFrame:
     """Stream the order lines into the sales fact, each exactly once and however late."""
     extracts, mart = open_sales_mart(spark, source_dir, target_dir, as_of)
-    follow = partial(follow_order_lines, mart, extracts["cust_order"], as_of.date())
+    follow = partial(follow_order_lines, mart, orders_dir=source_dir, as_of=as_of)
     backfill(extracts, ["order_line"], mart, follow)
     return sales_with_ids(mart).drop("address_id", "loaded_on")
 
@@ -52,8 +54,9 @@ def _add_daily_sales(load: Load, batch: DataFrame) -> None:
     orders = ORDERS_SEEN.conform(batch.where("line_id IS NULL"))
     lines = shop.line_totals(batch.where("line_id IS NOT NULL"), "order_id")
     pending = union_all(load.before(WAITING_LINES), lines)
-    matched, waiting = match_or_wait(pending, union_all(load.before(ORDERS_SEEN), orders), "order_id")
-    days = combine(union_all(load.before(DAILY_SALES), matched), list(_DAY), _SUMS)
+    headers = union_all(load.before(ORDERS_SEEN), orders)
+    matched, waiting = match_or_wait(pending, headers, "order_id")
+    days = add_up([load.before(DAILY_SALES), matched], _DAY, shop.SALES_TOTALS)
     concurrently(
         load.spark,
         lambda: load.append(ORDERS_SEEN, orders),

@@ -1,12 +1,20 @@
 """Status events as a stream: into a clean log, the order lifecycle, and alerts on stuck orders."""
 
-from datetime import datetime
-from functools import partial
+import operator
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.functions.dates import date_key, day_diff, time_literal
+from shelfmart.functions.dates import (
+    SENTINEL_KEY,
+    date_key,
+    date_literal,
+    day_diff,
+    key_to_date,
+    time_literal,
+)
 from shelfmart.operators.joins import lookup, present_in
 from shelfmart.operators.quarantine import CLEAN, VERDICT, flag_repeats, quarantine
 from shelfmart.operators.rows import conditional_split, union_all
@@ -16,13 +24,14 @@ from shelfmart.plans.quality.cleaning import CLEAN_LOG, QUARANTINE
 from shelfmart.plans.quality.diagnostics import STUCK_AFTER_DAYS
 from shelfmart.plans.status_log import EVENT_COLUMNS, EVENT_KEY, MILESTONE_KEYS
 from shelfmart.session import concurrently
-from shelfmart.sources.extracts import Extracts
+from shelfmart.sources.extracts import Extracts, read_source
 from shelfmart.sources.scratch import materialize
 from shelfmart.sources.tables import Table
 from shelfmart.sources.warehouse import Load, Warehouse
-from shelfmart.streaming.feeds import Feed, backfill, read_stream
+from shelfmart.streaming.feeds import Feed, backfill, batch_time, orders_of, read_stream
 
 LIVE_LIFECYCLE = Table("live_lifecycle", {"order_id": "bigint", **LIFECYCLE_COLUMNS}, ("order_id",))
+UNMOVED_ORDERS = Table("unmoved_orders", {"order_id": "bigint", "received_at": "timestamp_ntz"})
 ALERTS = Table(
     "stuck_order_alerts",
     {
@@ -41,7 +50,7 @@ def _events(store: Warehouse, landing_dir: str) -> DataFrame:
 
 
 def follow_status_log(
-    store: Warehouse, orders: DataFrame, as_of: datetime, landing_dir: str
+    store: Warehouse, landing_dir: str, orders_dir: str, as_of: datetime | None = None
 ) -> Feed:
     """Append each arriving event to either the clean log or the quarantine.
 
@@ -49,14 +58,13 @@ def follow_status_log(
     """
 
     def sort_events(load: Load, events: DataFrame) -> None:
-        inspected = status_log.with_orders(
-            flag_repeats(events, EVENT_KEY, "history_id", "repeats_in_batch"),
-            present_in(orders, events, "order_id"),
-        )
+        now = batch_time(load.spark, as_of)
+        inspected = flag_repeats(events, EVENT_KEY, "history_id", "repeats_in_batch")
+        inspected = status_log.with_orders(inspected, orders_of(events, orders_dir))
         logged = present_in(load.before(CLEAN_LOG).select(*EVENT_KEY), events, EVENT_KEY)
         inspected = lookup(inspected, logged, EVENT_KEY, found="is_logged")
         inspected = inspected.withColumn("is_repeat", F.expr("repeats_in_batch OR is_logged"))
-        clean, rejected = quarantine(materialize(inspected), status_log.cleaning_rules(as_of), as_of)
+        clean, rejected = quarantine(materialize(inspected), status_log.cleaning_rules(now), now)
         concurrently(
             load.spark,
             lambda: load.append(CLEAN_LOG, clean),
@@ -74,13 +82,15 @@ def stream_clean_order_history(
 ) -> DataFrame:
     """Validate and deduplicate the status log as a stream; count the verdicts on each event."""
     extracts, store = Extracts.at(spark, source_dir), Warehouse(spark, target_dir)
-    follow = partial(follow_status_log, store, extracts["cust_order"], as_of)
+    follow = partial(follow_status_log, store, orders_dir=source_dir, as_of=as_of)
     backfill(extracts, ["order_history"], store, follow)
     events = union_all(store.read(CLEAN_LOG), store.read(QUARANTINE)).fillna(CLEAN, [VERDICT])
     return events.groupBy(*EVENT_KEY, VERDICT).agg(F.count("*").alias("event_count"))
 
 
-def follow_lifecycle(store: Warehouse, orders: DataFrame, as_of: datetime, landing_dir: str) -> Feed:
+def follow_lifecycle(
+    store: Warehouse, landing_dir: str, orders_dir: str, as_of: datetime | None = None
+) -> Feed:
     """Keep one lifecycle row per order current.
 
     Spark's state holds six times per order. They are maxima, so late, repeated and out-of-order
@@ -90,15 +100,24 @@ def follow_lifecycle(store: Warehouse, orders: DataFrame, as_of: datetime, landi
     latest = events.groupBy("order_id").agg(*status_log.latest_times())
 
     def upsert(load: Load, touched: DataFrame) -> None:
-        placed = touched.join(orders.select("order_id", "order_date"), "order_id")
+        today = batch_time(load.spark, as_of).date()
+        placed = touched.join(read_source(load.spark, orders_dir, "cust_order"), "order_id")
         received = status_log.drop_early_milestones(placed).dropna(subset="order_received_date")
-        rows = status_log.with_durations(status_log.with_status(received), as_of.date())
+        rows = status_log.with_durations(status_log.with_status(received), today)
         keys = {key: date_key(milestone) for milestone, key in MILESTONE_KEYS.items()}
         load.upsert(LIVE_LIFECYCLE, rows.withColumns(keys))
 
     return Feed(LIVE_LIFECYCLE.name, latest, store, upsert, stateful=True)
 
 
+def current_lifecycle(store: Warehouse, today: date) -> DataFrame:
+    """The streamed lifecycle with open orders aged to `today`, as they age without any event."""
+    endings = [F.col(key) == SENTINEL_KEY for key in ("delivered_sk", "cancelled_sk", "returned_sk")]
+    age = day_diff(key_to_date("order_received_sk"), date_literal(today))
+    days = F.when(reduce(operator.and_, endings), age).otherwise(F.col("total_order_days"))
+    return store.read(LIVE_LIFECYCLE).withColumn("total_order_days", days)
+
+
 def stream_lifecycle_fact(
     spark: SparkSession,
     source_dir: str,
@@ -107,16 +126,19 @@ def stream_lifecycle_fact(
 ) -> DataFrame:
     """Stream the status log into one lifecycle row per order; no event is too late."""
     extracts, store = Extracts.at(spark, source_dir), Warehouse(spark, target_dir)
-    follow = partial(follow_lifecycle, store, extracts["cust_order"], as_of)
+    follow = partial(follow_lifecycle, store, orders_dir=source_dir, as_of=as_of)
     backfill(extracts, ["order_history"], store, follow)
-    return store.read(LIVE_LIFECYCLE)
+    return current_lifecycle(store, as_of.date())
 
 
-def follow_stuck_orders(store: Warehouse, as_of: datetime, days: int, landing_dir: str) -> Feed:
+def follow_stuck_orders(
+    store: Warehouse, landing_dir: str, as_of: datetime | None = None, days: int = STUCK_AFTER_DAYS
+) -> Feed:
     """Raise an alert for each order that waits more than `days` after its receipt.
 
     The alert is resolved once the order moves, and withdrawn if a late event shows that the order
-    did not wait so long after all.
+    did not wait so long after all. A stuck order sends no events, so every batch also looks again
+    at all orders that have not moved yet.
     """
     is_receipt, moment = F.col("status_id") == shop.RECEIVED, F.col("status_date")
     waits = (
@@ -129,15 +151,21 @@ def follow_stuck_orders(store: Warehouse, as_of: datetime, days: int, landing_di
     )
 
     def revise(load: Load, touched: DataFrame) -> None:
-        touched = touched.withColumns(
+        now = time_literal(batch_time(load.spark, as_of))
+        silent = load.before(UNMOVED_ORDERS).join(touched, "order_id", "left_anti")
+        watched = union_all(touched, silent).withColumns(
             {
-                "days_waiting": day_diff("received_at", F.coalesce("moved_at", time_literal(as_of))),
+                "days_waiting": day_diff("received_at", F.coalesce("moved_at", now)),
                 "alert_state": F.when(F.isnull("moved_at"), "open").otherwise("resolved"),
             }
         )
-        orders = conditional_split(touched, {"overdue": F.col("days_waiting") > days}, "in_time")
+        orders = conditional_split(watched, {"overdue": F.col("days_waiting") > days}, "in_time")
         withdrawn = orders["in_time"].join(load.before(ALERTS), "order_id", "left_semi")
-        load.upsert(ALERTS, orders["overdue"], delete=withdrawn)
+        concurrently(
+            load.spark,
+            lambda: load.upsert(ALERTS, orders["overdue"], delete=withdrawn),
+            lambda: load.replace(UNMOVED_ORDERS, watched.where(F.isnull("moved_at"))),
+        )
 
     return Feed(ALERTS.name, waits, store, revise, stateful=True)
 
@@ -151,5 +179,6 @@ def stream_stuck_order_alerts(
 ) -> DataFrame:
     """Stream the status log into a table of alerts on orders left at 'Order Received'."""
     extracts, store = Extracts.at(spark, source_dir), Warehouse(spark, target_dir)
-    backfill(extracts, ["order_history"], store, partial(follow_stuck_orders, store, as_of, days))
+    follow = partial(follow_stuck_orders, store, as_of=as_of, days=days)
+    backfill(extracts, ["order_history"], store, follow)
     return store.read(ALERTS)
