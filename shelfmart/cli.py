@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,10 @@ from shelfmart.plans.olap.cubes import CUBES, open_cube
 from shelfmart.plans.olap.stars import LiveStar, StoredStar
 from shelfmart.plans.shop import AS_OF
 from shelfmart.session import build_session
+from shelfmart.sources.database import SourceDatabase, extract_database
+from shelfmart.sources.landing import Landing
 from shelfmart.sources.warehouse import Warehouse
+from shelfmart.sources.watermarks import Watermarks
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -30,6 +35,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--source", required=True, help="folder of the source extracts")
     run.add_argument("--target", dest="target_dir", help="folder for the job's stored tables")
 
+    extract = commands.add_parser("extract", help="land an extract of the operational database")
+    extract.add_argument("--database", required=True, help="JSON file of SourceDatabase fields")
+    extract.add_argument("--landing", required=True, help="folder of the landing area")
+    extract.add_argument("--date", required=True, type=date.fromisoformat, help="today's date")
+    extract.add_argument("--mart", help="take only orders and events past this mart's watermarks")
+
     load = commands.add_parser("refresh", help="bring the mart up to one extract")
     load.add_argument("--source", required=True, help="folder of the source extracts")
     load.add_argument("--mart", required=True, help="folder of the mart")
@@ -81,6 +92,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None
         raise SystemExit(str(error)) from None
 
 
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    database = SourceDatabase(**json.loads(Path(options.database).read_text()))
+    watermarks = Watermarks(Warehouse(spark, options.mart)).read() if options.mart else None
+    extract_database(database, Landing(spark, options.landing), options.date, watermarks)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh(spark, options.source, options.mart, options.date)
 
@@ -95,7 +112,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfmart").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(local_cores=options.cores)
-    result = {"run": _run, "query": _query, "refresh": _refresh}[options.command](spark, options)
+    commands = {"run": _run, "extract": _extract, "refresh": _refresh, "query": _query}
+    result = commands[options.command](spark, options)
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:

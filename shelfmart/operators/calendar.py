@@ -24,7 +24,8 @@ def days_between(spark: SparkSession, first: date, last: date) -> DataFrame:
 def days_covering(rows: DataFrame, column: str) -> DataFrame:
     """Every day of the whole years that the column's dates span, and the sentinel."""
     years = rows.agg(F.year(F.min(column)).alias("first"), F.year(F.max(column)).alias("last"))
-    return _with_sentinel(years, F.expr("sequence(make_date(first, 1, 1), make_date(last, 12, 31))"))
+    span = F.expr("sequence(make_date(first, 1, 1), make_date(last, 12, 31))")
+    return _with_sentinel(years, span)
 
 
 def _with_sentinel(single_row: DataFrame, days: Column) -> DataFrame:

@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, member: str) -> DataFrame:
         if merges and graph.isEmpty():
             break
         merges.append(materialize(_representatives(graph, seed)))
-        graph = _contract(graph, merges[-1])
+        graph = _merged_edges(graph, merges[-1])
 
     roots = merges.pop()
     for earlier in reversed(merges):
@@ -52,7 +52,8 @@ def connected_components(edges: DataFrame, member: str) -> DataFrame:
     summary = roots.groupBy("merged_into").agg(
         F.min("node").alias("lowest"), F.count("*").alias("size")
     )
-    return lookup(roots, summary, "merged_into").select(F.col("node").alias(member), "lowest", "size")
+    members = lookup(roots, summary, "merged_into")
+    return members.select(F.col("node").alias(member), "lowest", "size")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def _representatives(graph: DataFrame, seed: int) -> DataFrame:
     return onward.drop("via")
 
 
-def _contract(graph: DataFrame, merge: DataFrame) -> DataFrame:
+def _merged_edges(graph: DataFrame, merge: DataFrame) -> DataFrame:
     edges = graph.where("a < b")
     for end in ("a", "b"):
         edges = lookup(edges, merge, {end: "node"}).drop(end).withColumnRenamed("merged_into", end)

@@ -99,18 +99,20 @@ class Cube:
         where: Mapping[str, object] | None = None,
         totals: Totals = None,
         unknown: str | None = None,
+        empty_total: bool = False,
     ) -> DataFrame:
         """One row per occupied cell.
 
-        measures: names, or a mapping from output column to name.
-        by:       attributes, or a mapping from output column to attribute. Without a mapping,
-                  "date.year" comes out as `date_year`.
-        where:    per attribute a value, a collection of values, or a function from its column to
-                  a condition. None stands for the Unknown member.
-        totals:   "rollup" or "cube" add subtotal rows, and a bit mask `totalled` whose highest bit
-                  is the first attribute. A mapping from level name to output columns gives just
-                  those levels, and a `level_name` column.
-        unknown:  the caption that replaces null in text attributes.
+        measures:    names, or a mapping from output column to name.
+        by:          attributes, or a mapping from output column to attribute. Without a mapping,
+                     "date.year" comes out as `date_year`.
+        where:       per attribute a value, a collection of values, or a function from its column
+                     to a condition. None stands for the Unknown member.
+        totals:      "rollup" or "cube" add subtotal rows, and a bit mask `totalled` whose highest
+                     bit is the first attribute. A mapping from level name to output columns gives
+                     just those levels, and a `level_name` column.
+        unknown:     the caption that replaces null in text attributes.
+        empty_total: among subtotals, show the grand total even if no fact occupies it.
 
         Under a many-to-many attribute a fact counts once in every cell that it belongs to, and
         once in each total, so such cells need not add up to their totals.
@@ -120,7 +122,8 @@ class Cube:
             raise ValueError("a query needs at least one measure")
         axes = self._axes(by)
         slices = {self._attribute(path): kept for path, kept in (where or {}).items()}
-        request = _Request(self, self._aggregates(wanted.values()), axes, slices, unknown)
+        aggregates = self._aggregates(wanted.values())
+        request = _Request(self, aggregates, axes, slices, unknown, empty_total)
         cells = request.cells(_levels(list(axes), totals))
 
         marker = []
@@ -196,6 +199,7 @@ class _Request:
     axes: Mapping[str, _Attribute]
     slices: Mapping[_Attribute, object]
     unknown: str | None
+    empty_total: bool
 
     def cells(self, levels: Sequence[tuple[str, ...]]) -> DataFrame:
         facts = self._facts(has_subtotals=len(levels) > 1)
@@ -269,8 +273,7 @@ class _Request:
             return rows.groupBy(*shown).agg(*values).withColumn(TOTALLED, mask)
         for column in shown:
             mask += F.grouping(column) * _bit(list(self.axes), column)
-        sets = rows.groupingSets([list(level) for level in levels], *shown)
-        return sets.agg(*values, mask.alias(TOTALLED))
+        return subtotals(rows, levels, [*values, mask.alias(TOTALLED)], self.empty_total)
 
     def _is_bridged(self, attribute: _Attribute) -> bool:
         name = attribute.joined_from
@@ -291,6 +294,24 @@ class _Request:
         return rows
 
 
+def subtotals(
+    rows: DataFrame, levels: Sequence[Sequence[str]], values: Sequence[Column], empty_total: bool
+) -> DataFrame:
+    """Aggregate by each set of columns in `levels`, with aggregates that skip nulls.
+
+    Spark gives no grand total for no rows. With `empty_total`, a row of nulls ensures one.
+    """
+    columns = list(dict.fromkeys(column for level in levels for column in level))
+    sets = [list(level) for level in levels]
+    if not empty_total:
+        return rows.groupingSets(sets, *columns).agg(*values)
+    nothing = rows.sparkSession.sql("SELECT false AS _occupied")
+    padded = union_all(rows.withColumn("_occupied", F.lit(True)), nothing)
+    is_shown = F.max("_occupied") | (F.grouping_id() == (1 << len(columns)) - 1)
+    cells = padded.groupingSets(sets, *columns).agg(*values, is_shown.alias("_is_shown"))
+    return cells.where("_is_shown").drop("_is_shown")
+
+
 def _by_dimension(attributes: Iterable[_Attribute]) -> dict[str, list[_Attribute]]:
     groups = {}
     for attribute in dict.fromkeys(attributes):
@@ -314,7 +335,10 @@ def _per_fact(measure: Measure) -> str:
 
 
 def _combined(column: str, measure: Measure) -> Column:
-    special = {"count": f"coalesce(sum({column}), 0)", "count_distinct": f"count(DISTINCT {column})"}
+    special = {
+        "count": f"coalesce(sum({column}), 0)",
+        "count_distinct": f"count(DISTINCT {column})",
+    }
     return F.expr(special.get(measure.aggregate, f"{measure.aggregate}({column})")).alias(column)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import date_literal, time_literal
 from shelfmart.operators.ordering import assign_keys
-from shelfmart.operators.rows import differs, union_all
+from shelfmart.operators.rows import differs
 
 START = "start_date"
 END = "end_date"
@@ -88,7 +88,8 @@ def keep_versions(
     ranked = stored.withColumn("_is_newest", F.col(rules.surrogate) == newest)
 
     now = time_literal(as_of).cast(stored.schema[END].dataType)
-    is_stored, is_delivered, is_open = F.isnotnull(rules.surrogate), F.isnotnull("_new"), F.isnull(END)
+    is_stored, is_delivered = F.isnotnull(rules.surrogate), F.isnotnull("_new")
+    is_open = F.isnull(END)
     changed = differs((name, f"_new.{name}") for name in rules.versioned)
     closes = is_delivered & is_open & changed
     corrects = is_delivered if rules.overwrite_history else is_delivered & is_open & ~changed

@@ -46,7 +46,8 @@ def _news(extracts: Extracts, previous: date | None, day: date) -> DataFrame:
         orders = orders.where(arrived)
     headers = orders.select("order_id", "order_date", F.lit(True).alias("has_order"))
     times = events.groupBy("order_id").agg(*status_log.latest_times())
-    return times.join(headers, "order_id", "full").select("order_id", F.struct(*_KNOWN).alias("news"))
+    news = times.join(headers, "order_id", "full")
+    return news.select("order_id", F.struct(*_KNOWN).alias("news"))
 
 
 @writes(ORDER_PROGRESS, ORDER_CHANGES)

@@ -38,7 +38,10 @@ PER_ADDRESS = Versioning(
 )
 PER_ADDRESS_FLAGGED = replace(PER_ADDRESS, active="true", current_flag="is_current")
 PER_CUSTOMER = replace(
-    PER_ADDRESS, keys=("customer_id",), overwrite_history=False, on_close={"status_id": shop.INACTIVE}
+    PER_ADDRESS,
+    keys=("customer_id",),
+    overwrite_history=False,
+    on_close={"status_id": shop.INACTIVE},
 )
 
 

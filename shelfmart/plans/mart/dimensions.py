@@ -48,7 +48,8 @@ def ensure_calendar(load: Load, holidays: DataFrame | None = None) -> None:
 def calendar_keys(mart: Load | Warehouse) -> DataFrame:
     """The key of each day. At most 11,324 rows, which makes it safe to broadcast."""
     day = F.col("calendar_date")
-    days = mart.read(DIM_DATE).where(day.between(CALENDAR_START, CALENDAR_END) | (day == SENTINEL_DATE))
+    is_covered = day.between(CALENDAR_START, CALENDAR_END) | (day == SENTINEL_DATE)
+    days = mart.read(DIM_DATE).where(is_covered)
     return F.broadcast(days.select(day, "date_sk"))
 
 
@@ -107,7 +108,11 @@ def merge_bridge(load: Load, masters: Extracts, day: date) -> None:
 
 def merge_authorship(load: Load, masters: Extracts, day: date) -> None:
     """Books and authors, then the bridge that needs the keys of both."""
-    concurrently(load.spark, lambda: merge_books(load, masters), lambda: merge_authors(load, masters))
+    concurrently(
+        load.spark,
+        lambda: merge_books(load, masters),
+        lambda: merge_authors(load, masters),
+    )
     merge_bridge(load, masters, day)
 
 
@@ -141,7 +146,12 @@ def load_dim_shipping_method(
 ) -> DataFrame:
     """Insert new shipping methods; later names and costs are ignored."""
     return _load_dimension(
-        spark, source_dir, target_dir, "shipping_method", merge_shipping_methods, DIM_SHIPPING_METHOD
+        spark,
+        source_dir,
+        target_dir,
+        "shipping_method",
+        merge_shipping_methods,
+        DIM_SHIPPING_METHOD,
     )
 
 
@@ -187,7 +197,7 @@ def build_dim_date(
 def route_book_changes(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Route each delivered book row to insert, update or unchanged, with a folder for each route."""
+    """Route each delivered book row to insert, update or unchanged; each route gets a folder."""
     # A book has one row per extract, which bounds the window.
     in_time = Window.partitionBy("book_id").orderBy(EXTRACT_DATE)
     changes = [F.when(differs([(name, F.lag(name).over(in_time))]), name) for name in BOOK_TRACKED]

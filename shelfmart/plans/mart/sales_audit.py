@@ -54,7 +54,7 @@ def sales_lookup_gate(
     # Without an order there is no customer, method or date to look up.
     tried = F.isnotnull("found_order_id") | F.col("lookup_name").isin("order", "book")
     results = lines.where("NOT matched").select("*", F.inline(F.array(*outcomes)))
-    misses = results.where(tried & F.col("missed")).select("line_id", "lookup_name", "missing_value")
+    misses = results.where(tried).where("missed").select("line_id", "lookup_name", "missing_value")
     misses = mart.store("sales_gate_misses", misses)
 
     if misses.isEmpty():
@@ -71,7 +71,7 @@ def audit_watermark_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     runs = extracts.run_dates("cust_order", "order_line")
     watermark_of_run = dict(zip(runs, [INITIAL_WATERMARK.date(), *runs]))
 
-    orders = extracts["cust_order"].selectExpr("order_id", "order_date", f"{EXTRACT_DATE} AS seen_on")
+    orders = extracts["cust_order"].withColumnRenamed(EXTRACT_DATE, "seen_on")
     sales = lookup(extracts["order_line"], orders, "order_id", on_miss="drop")
     days = sales.groupBy(F.greatest(EXTRACT_DATE, "seen_on").alias("visible_on"), "order_date").agg(
         F.count("*").alias("lines"), F.sum(line_revenue()).alias("amount")

@@ -20,7 +20,8 @@ FEATURES = ["method", "country", "dispatch_month"]
 
 
 def _deliveries(extracts: Extracts, as_of: datetime, cutoff: date) -> DataFrame:
-    events = extracts["order_history"].where(F.col("status_id").isin(shop.IN_PROGRESS, shop.DELIVERED))
+    on_the_road = F.col("status_id").isin(shop.IN_PROGRESS, shop.DELIVERED)
+    events = extracts["order_history"].where(on_the_road)
     orders = status_log.order_milestones(events, shop.orders(extracts), as_of)
     return (
         lookup(orders, shop.homes(extracts), "customer_id")

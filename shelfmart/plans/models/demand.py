@@ -82,7 +82,8 @@ def forecast_daily_orders(
     days = methods.join(usage, "method_id", "left").select(
         "*", _each_day(history[1] + timedelta(days=1), until)
     )
-    expected = _expected_totals(known, days, history).join(daily, ["method_id", "order_date"], "left")
+    expected = _expected_totals(known, days, history)
+    expected = expected.join(daily, ["method_id", "order_date"], "left")
     forecast = expected.select(
         "method_id",
         F.col("order_date").alias("forecast_date"),

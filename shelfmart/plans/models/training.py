@@ -9,6 +9,8 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.functions import ColumnOrName, as_column
+from shelfmart.functions.text import UNKNOWN
 from shelfmart.sources.scratch import materialize
 from shelfmart.sources.warehouse import Warehouse
 
@@ -21,9 +23,9 @@ TRAINING_ENDS = date(2025, 7, 1)
 _FEATURE_SLOTS = 1 << 13
 
 
-def category(column: str | Column) -> Column:
+def category(column: ColumnOrName) -> Column:
     """A value as a categorical feature, in which null is a category too."""
-    return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(-1)).cast("string")
+    return F.coalesce(as_column(column).cast("string"), F.lit(UNKNOWN))
 
 
 def train(

@@ -89,7 +89,8 @@ def hold_or_release(load: Load, extracts: Extracts, day: date) -> None:
     arrived = extracts.on(day)["order_history"].select(*EVENT_COLUMNS)
     arrived = arrived.dropna(subset=EVENT_KEY).where(status_log.has_defined_status())
     waiting = load.before(HELD_EVENTS).where(F.isnull("released_on"))
-    events = status_log.with_orders(union_all(waiting, arrived), extracts.through(day)["cust_order"])
+    orders = extracts.through(day)["cust_order"]
+    events = status_log.with_orders(union_all(waiting, arrived), orders)
     events = materialize(events.withColumn("is_valid", passes(status_log.validity_rules(as_of))))
 
     reason = route({"orphan": ~F.col("has_order"), "future": status_log.is_future(as_of)})

@@ -66,7 +66,8 @@ def duplicate_status_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_without_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the orders that have no event, not even a defective one."""
     orders = _orders(spark, source_dir).select("order_id", "order_date", "customer_id")
-    return orders.join(_log(spark, source_dir).select("order_id").distinct(), "order_id", "left_anti")
+    logged = _log(spark, source_dir).select("order_id").distinct()
+    return orders.join(logged, "order_id", "left_anti")
 
 
 def status_regressions(spark: SparkSession, source_dir: str) -> DataFrame:

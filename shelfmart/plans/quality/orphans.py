@@ -15,7 +15,7 @@ from shelfmart.sources.warehouse import Warehouse
 
 
 def dangling_ids(extracts: Extracts) -> DataFrame:
-    """Each `id` that a `foreign_key`, written "table.column", holds although its parent does not."""
+    """Each `id` that a `foreign_key`, written "table.column", holds but its parent lacks."""
     found = []
     for table, parents in SOURCE_PARENTS.items():
         for column, parent in parents.items():

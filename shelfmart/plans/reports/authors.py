@@ -64,9 +64,9 @@ def author_book_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the books of each author, the authors of each book, and all pairs."""
     author = {"author_id": "author.id", "author_name": "author.name"}
     book = {"book_id": "book.id", "title": "book.title"}
-    counts = authorship_cube(LiveStar.at(spark, source_dir)).query(
-        ["pair_count"], author | book, totals={"author": [*author], "book": [*book], "all": []}
-    )
+    levels = {"author": [*author], "book": [*book], "all": []}
+    cube = authorship_cube(LiveStar.at(spark, source_dir))
+    counts = cube.query(["pair_count"], author | book, totals=levels, empty_total=True)
     return counts.select(
         "level_name",
         F.coalesce("author_id", "book_id").alias("member_id"),

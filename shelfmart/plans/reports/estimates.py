@@ -17,7 +17,7 @@ from shelfmart.sources.extracts import Extracts
 # 2^13 HyperLogLog buckets give a standard error of 1.2%.
 _BUYER_SKETCH_BITS = 13
 # A percentile's position is off by at most 1 / accuracy of the rows.
-_PERCENTILE_ACCURACY = 2000
+_RANK_ACCURACY = 2000
 _PERCENTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 # A frequent-items sketch that tracks k items misses a count by less than 4 / k of the rows.
 _TRACKED_BOOKS = 10_000
@@ -61,7 +61,7 @@ def approx_lead_time_percentiles(
         .agg(
             label(F.grouping_id(), {0: "method", 1: "all"}).alias("level_name"),
             F.count("*").alias("order_count"),
-            F.percentile_approx("seconds", [*_PERCENTILES.values()], _PERCENTILE_ACCURACY).alias("at"),
+            F.percentile_approx("seconds", [*_PERCENTILES.values()], _RANK_ACCURACY).alias("at"),
         )
     )
     values = [F.col("at")[position].alias(name) for position, name in enumerate(_PERCENTILES)]
@@ -75,10 +75,10 @@ def approx_bestsellers(spark: SparkSession, source_dir: str, share: float = 0.00
     """
     if share <= 2 * _BESTSELLER_ERROR:
         raise ValueError(f"share must exceed {2 * _BESTSELLER_ERROR}")
-    candidates = math.ceil(1 / (share - 2 * _BESTSELLER_ERROR))
+    candidates = min(math.ceil(1 / (share - 2 * _BESTSELLER_ERROR)), _TRACKED_BOOKS)
     lines = Extracts.at(spark, source_dir)["order_line"].where(F.isnotnull("book_id"))
     summary = lines.agg(
-        F.expr(f"approx_top_k(book_id, {min(candidates, _TRACKED_BOOKS)}, {_TRACKED_BOOKS}) AS top"),
+        F.expr(f"approx_top_k(book_id, {candidates}, {_TRACKED_BOOKS}) AS top"),
         F.count("*").alias("total_lines"),
     )
     books = summary.select(F.inline("top").alias("book_id", "approx_lines"), "total_lines")

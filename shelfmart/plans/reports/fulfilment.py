@@ -1,6 +1,6 @@
 """How long orders take and how they end, from the valid events of the status log."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfmart.functions.amounts import ratio
 from shelfmart.functions.dates import SENTINEL_DATE, date_or_sentinel, day_diff, to_day
 from shelfmart.functions.text import UNKNOWN
-from shelfmart.operators.cube import TOTALLED, Cube
+from shelfmart.operators.cube import TOTALLED, Cube, subtotals
 from shelfmart.operators.joins import lookup
 from shelfmart.operators.ordering import top_n
 from shelfmart.plans import status_log
@@ -38,6 +38,11 @@ def _averages(duration: str) -> Mapping[str, str]:
     }
 
 
+def _monthly_and_overall(cube: Cube, measures: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    by = {"received_month": "received.month"}
+    return cube.query(measures, by, totals="rollup", empty_total=True).drop(TOTALLED)
+
+
 def lifecycle_cube_subtotals(
     spark: SparkSession, source_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -50,8 +55,7 @@ def lifecycle_cube_subtotals(
 def pending_time(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Measure the days from receipt to 'Pending Delivery', per month and, under null, overall."""
     measures = {**_averages("days_pending"), "max_days": "max_days_pending"}
-    by = {"received_month": "received.month"}
-    return _cube(spark, source_dir, as_of).query(measures, by, totals="rollup").drop(TOTALLED)
+    return _monthly_and_overall(_cube(spark, source_dir, as_of), measures)
 
 
 def shipping_time(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -64,16 +68,18 @@ def shipping_time(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF)
         F.trunc(to_day("order_received_date"), "quarter").alias("received_quarter"),
         day_diff(*PHASES["days_to_ship"]).alias("days"),
     ).count()
-    order_count = F.sum("count")
-    reached = F.sum(F.when(F.isnotnull("days"), F.col("count")).otherwise(0))
-    days = F.sum(F.zeroifnull("days") * F.col("count"))
-    return histogram.rollup("received_quarter").agg(
+    frequency = F.zeroifnull("count")
+    order_count = F.sum(frequency)
+    reached = F.sum(F.when(F.isnotnull("days"), frequency).otherwise(0))
+    days = F.sum(F.zeroifnull("days") * frequency)
+    measures = [
         order_count.alias("order_count"),
         reached.alias("reached_orders"),
         ratio(days, order_count).alias("avg_days_all"),
         ratio(days, reached).alias("avg_days_reached"),
-        F.percentile("days", 0.5, F.col("count")).alias("median_days_reached"),
-    )
+        F.percentile("days", 0.5, frequency).alias("median_days_reached"),
+    ]
+    return subtotals(histogram, [["received_quarter"], []], measures, empty_total=True)
 
 
 def shipping_method_delays(
@@ -81,7 +87,8 @@ def shipping_method_delays(
 ) -> DataFrame:
     """Rank the shipping methods by their average days to ship and deliver, the slowest first."""
     by = {"method_id": "shipping.id", "method_name": "shipping.name"}
-    methods = _cube(spark, source_dir, as_of).query(_averages("days_under_way"), by, unknown=UNKNOWN)
+    cube = _cube(spark, source_dir, as_of)
+    methods = cube.query(_averages("days_under_way"), by, unknown=UNKNOWN)
     # One row per known method and one for all others, so the window is tiny.
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("avg_days_reached")))
     return methods.withColumn("delay_rank", F.when(F.isnotnull("avg_days_reached"), rank))
@@ -90,8 +97,7 @@ def shipping_method_delays(
 def order_cancellations(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Count cancelled orders and their rate, per month and, under null, overall."""
     measures = ["order_count", "cancelled_orders", "cancellation_rate"]
-    by = {"received_month": "received.month"}
-    return _cube(spark, source_dir, as_of).query(measures, by, totals="rollup").drop(TOTALLED)
+    return _monthly_and_overall(_cube(spark, source_dir, as_of), measures)
 
 
 def delivery_time_by_country(
@@ -169,4 +175,5 @@ def open_order_backlog(spark: SparkSession, source_dir: str, as_of: datetime = A
     )
     # A method has one row per day, which bounds the window.
     so_far = Window.partitionBy("method_id").orderBy("backlog_date")
-    return days.withColumn("open_orders", F.sum(F.expr("opened_orders - closed_orders")).over(so_far))
+    growth = F.col("opened_orders") - F.col("closed_orders")
+    return days.withColumn("open_orders", F.sum(growth).over(so_far))

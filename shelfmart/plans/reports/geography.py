@@ -33,7 +33,8 @@ def sales_by_customer_hierarchy(spark: SparkSession, source_dir: str) -> DataFra
 def revenue_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank countries, and cities across countries, by revenue, with their share of the total."""
     cube = sales_cube(LiveStar.at(spark, source_dir))
-    places = materialize(cube.drill("customer", ["revenue"], down_to="city").dropna(subset="revenue"))
+    places = cube.drill("customer", ["revenue"], down_to="city")
+    places = materialize(places.dropna(subset="revenue"))
     total = places.where(F.col(LEVEL) == "all").select("revenue").scalar()
     ranked = rank_descending(places, "revenue", LEVEL, "revenue_rank")
     return lookup(ranked, shop.countries(Extracts.at(spark, source_dir)), "country_id").select(

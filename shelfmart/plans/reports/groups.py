@@ -37,7 +37,8 @@ def duplicate_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame
         links_by_shared_value(accounts, "customer_id", ["email"]),
         links_by_shared_value(residents, "customer_id", ["first_name", "last_name", "address_id"]),
     )
-    return accounts.join(connected_components(matches, "customer_id"), "customer_id", "left").select(
+    groups = connected_components(matches, "customer_id")
+    return accounts.join(groups, "customer_id", "left").select(
         "customer_id",
         F.coalesce("lowest", "customer_id").alias("master_customer_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
@@ -51,7 +52,8 @@ def coauthor_group_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     extracts = Extracts.at(spark, source_dir)
     pairs = materialize(shop.authorship(extracts).select("book_id", "author_id"))
-    groups = connected_components(links_by_shared_value(pairs, "author_id", ["book_id"]), "author_id")
+    coauthors = links_by_shared_value(pairs, "author_id", ["book_id"])
+    groups = connected_components(coauthors, "author_id")
 
     books = pairs.groupBy("book_id").agg(F.min("author_id").alias("author_id"))
     books = books.join(shop.line_totals(shop.sales(extracts), "book_id"), "book_id", "left")

@@ -92,7 +92,7 @@ def valid_events(events: DataFrame, orders: DataFrame, as_of: datetime) -> DataF
 
 
 def clean_events(events: DataFrame, orders: DataFrame, as_of: datetime) -> DataFrame:
-    """The events that break no cleaning rule; cheaper than judging all when rejects are not kept."""
+    """The events that break no cleaning rule, found more cheaply than by judging every event."""
     candidates = plausible_events(events, as_of)
     first_copies = candidates.groupBy(*EVENT_KEY).agg(F.min("history_id").alias("history_id"))
     return valid_events(first_copies, orders, as_of)

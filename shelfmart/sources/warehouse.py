@@ -100,7 +100,7 @@ class Warehouse:
         return self.read(table)
 
     def store_all(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Like `store` for several tables, which are written side by side and published together."""
+        """Like `store` for several tables, written side by side and published together."""
         tables = {name: Table.like(name, rows) for name, rows in outputs.items()}
         load = self.begin(uuid.uuid4().hex)
         concurrently(self.spark, *[partial(load.replace, tables[n], outputs[n]) for n in outputs])

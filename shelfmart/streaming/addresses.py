@@ -30,7 +30,8 @@ ADDRESS_HISTORY = Table(
 def _merge_addresses(load: Load, batch: DataFrame) -> None:
     touched = batch.select("address_id")
     earlier = load.before(SIGHTINGS).join(touched, "address_id", "left_semi")
-    rebuilt = versions_from_snapshots(union_all(earlier, batch), ["address_id"], PLACE, EXTRACT_DATE)
+    sightings = union_all(earlier, batch)
+    rebuilt = versions_from_snapshots(sightings, ["address_id"], PLACE, EXTRACT_DATE)
     untouched = load.before(ADDRESS_HISTORY).join(touched, "address_id", "left_anti")
     concurrently(
         load.spark,

@@ -28,7 +28,7 @@ def read_stream(
 
 
 def batch_time(spark: SparkSession, as_of: datetime | None) -> datetime:
-    """The time to judge a batch by: `as_of` if it is fixed, else the clock in the session's zone."""
+    """The time to judge a batch by: `as_of` if given, else the clock in the session's zone."""
     return as_of or spark.sql("SELECT localtimestamp()").first()[0]
 
 

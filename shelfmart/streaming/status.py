@@ -1,8 +1,7 @@
 """Status events as a stream: into a clean log, the order lifecycle, and alerts on stuck orders."""
 
-import operator
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,9 +111,10 @@ def follow_lifecycle(
 
 def current_lifecycle(store: Warehouse, today: date) -> DataFrame:
     """The streamed lifecycle with open orders aged to `today`, as they age without any event."""
-    endings = [F.col(key) == SENTINEL_KEY for key in ("delivered_sk", "cancelled_sk", "returned_sk")]
+    endings = ("delivered_sk", "cancelled_sk", "returned_sk")
+    is_open = F.expr(" AND ".join(f"{key} = {SENTINEL_KEY}" for key in endings))
     age = day_diff(key_to_date("order_received_sk"), date_literal(today))
-    days = F.when(reduce(operator.and_, endings), age).otherwise(F.col("total_order_days"))
+    days = F.when(is_open, age).otherwise(F.col("total_order_days"))
     return store.read(LIVE_LIFECYCLE).withColumn("total_order_days", days)
 
 

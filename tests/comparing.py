@@ -51,10 +51,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     )
 
 
-def assert_matches_sql(result: DataFrame, source_dir: str, statement: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(source_dir, statement))
-
-
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, (result.select(*columns) if columns else result).collect())

@@ -118,7 +118,7 @@ def hostile_shop(seed: int) -> dict[str, list[tuple]]:
     extracts = [date(2025, 3, 1), date(2025, 9, 15), date(2026, 1, 1)]
     with_extra = sorted([*extracts, date(2025, 6, 1)])
 
-    def reference(count: int) -> int | None:
+    def some_id(count: int) -> int | None:
         return dice.randint(1, count) if dice.random() < 0.9 else pick([None, -5, 9_000_000_000])
 
     def master(keys, *choices, days=extracts) -> list[tuple]:
@@ -139,10 +139,10 @@ def hostile_shop(seed: int) -> dict[str, list[tuple]]:
             return pick(_STRAY_DATES)
         return pick(extracts) + timedelta(days=pick([-365, -90, -31, -30, -9, -1, 0, 1, 40]))
 
-    orders = [(n, order_date(), reference(20), reference(4), pick(extracts)) for n in range(1, 151)]
+    orders = [(n, order_date(), some_id(20), some_id(4), pick(extracts)) for n in range(1, 151)]
 
     def event(number: int) -> tuple:
-        order = pick([reference(150), reference(150), reference(150), 1])
+        order = pick([some_id(150), some_id(150), some_id(150), 1])
         placed = orders[order - 1][1] if order and 1 <= order <= 150 else None
         start = placed if placed and dice.random() < 0.9 else pick(extracts)
         offset = timedelta(
@@ -160,7 +160,7 @@ def hostile_shop(seed: int) -> dict[str, list[tuple]]:
         "cust_order": orders,
         "order_history": [event(number) for number in range(1, 1000)],
         "order_line": [
-            (n * 11 % 701, reference(140), reference(18), pick(prices), quantity, pick(extracts))
+            (n * 11 % 701, some_id(140), some_id(18), pick(prices), quantity, pick(extracts))
             for n, quantity in enumerate(dice.choices([None, -1, 0, 1, 1, 2], k=700), start=1)
         ],
         "country": master(range(1, 6), few_texts, days=with_extra),

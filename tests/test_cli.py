@@ -21,7 +21,8 @@ def test_query_reads_a_mart(spark, tidy_source, tidy_mart, target):
     main(["refresh", "--source", tidy_source, "--mart", tidy_mart, "--date", "2024-02-29"])
     request = "--measures revenue --by author.name --where date.year 2023 2024 --totals rollup"
     main(["query", "sales", "--mart", tidy_mart, *request.split(), "--output", target])
-    assert rows_of(spark.read.parquet(target)) == [(0, "Xena", 150), (0, "Yuri", 100), (1, None, 170)]
+    cells = rows_of(spark.read.parquet(target))
+    assert cells == [(0, "Xena", 150), (0, "Yuri", 100), (1, None, 170)]
 
 
 def test_mistakes_are_explained(tidy_source, target):

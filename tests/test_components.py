@@ -31,7 +31,8 @@ def sparse_graph_with_hub():
 )
 def test_components_equal_brute_force(spark, edges):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-    graph = spark.createDataFrame(pa.Table.from_pylist([{"a": a, "b": b} for a, b in edges], schema))
+    rows = pa.Table.from_pylist([{"a": a, "b": b} for a, b in edges], schema)
+    graph = spark.createDataFrame(rows)
     assert rows_of(connected_components(graph, "node")) == brute_force(edges)
 
 

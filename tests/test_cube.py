@@ -27,6 +27,12 @@ def test_a_filter_on_several_authors_counts_a_shared_book_once(star):
     assert rows_of(cube.query(["revenue"], ["author.id"], {"author.name": "Yuri"})) == [(2, 100)]
 
 
+def test_a_grand_total_of_nothing_appears_only_on_request(star):
+    request = (["line_count", "revenue"], ["date.year"], {"book.id": 99}, "rollup")
+    assert rows_of(sales_cube(star).query(*request)) == []
+    assert rows_of(sales_cube(star).query(*request, empty_total=True)) == [(1, None, 0, None)]
+
+
 def test_cities_of_one_name_stay_apart(star):
     cells = sales_cube(star).query(["revenue", "average_price"], ["customer.city"])
     assert cells.columns == ["customer_country_id", "customer_city", "revenue", "average_price"]
@@ -34,7 +40,8 @@ def test_cities_of_one_name_stay_apart(star):
 
 
 def test_drilling_stops_at_the_level_asked_for(star):
-    levels = sales_cube(star).drill("date", ["quantity"], down_to="quarter", where={"book.id": [1, 3]})
+    cube = sales_cube(star)
+    levels = cube.drill("date", ["quantity"], down_to="quarter", where={"book.id": [1, 3]})
     assert rows_of(levels) == [
         ("all", None, None, 3),
         ("quarter", 2024, date(2024, 1, 1), 3),
@@ -43,7 +50,8 @@ def test_drilling_stops_at_the_level_asked_for(star):
 
 
 def test_an_unreached_milestone_lies_in_the_sentinel_year(star):
-    cells = lifecycle_cube(star).query(["order_count"], ["order.id", "received.month", "delivered.year"])
+    by = ["order.id", "received.month", "delivered.year"]
+    cells = lifecycle_cube(star).query(["order_count"], by)
     assert rows_of(cells) == [(1, date(2024, 1, 1), 2024, 1), (2, date(2024, 2, 1), 1900, 1)]
 
 
@@ -55,7 +63,7 @@ def test_every_measure_and_attribute_can_be_asked_for(star, name):
 
 def test_only_the_named_dimensions_are_read(star):
     files = sales_cube(star).query(["revenue"], ["shipping.name"]).inputFiles()
-    assert not [path for path in files if any(name in path for name in ("book", "author", "country"))]
+    assert not [path for path in files for name in ("book", "author", "country") if name in path]
 
 
 def test_facts_without_a_member_fall_under_unknown(spark, hostile_source):

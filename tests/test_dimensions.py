@@ -53,7 +53,8 @@ def deliver(spark, rules, deliveries):
     for day, values in enumerate(deliveries, start=1):
         row = spark.sql(f"VALUES (1, {values}) AS t(id, city, name, status)")
         versions = keep_versions(versions, row, rules, datetime(2024, 1, day))
-    return rows_of(versions.selectExpr("sk", "city", "name", "status", "day(start_date)", "day(end_date)"))
+    short_form = ["sk", "city", "name", "status", "day(start_date)", "day(end_date)"]
+    return rows_of(versions.selectExpr(*short_form))
 
 
 def test_a_move_opens_a_version_and_a_rename_rewrites_history(spark):

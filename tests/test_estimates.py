@@ -21,7 +21,8 @@ GROUP BY CUBE (publisher, placed)
 
 LEAD_TIMES = """
 WITH orders AS (
-    SELECT method_id, max(second) FILTER (status_id = 4) - max(second) FILTER (status_id = 1) AS lead
+    SELECT method_id,
+           max(second) FILTER (status_id = 4) - max(second) FILTER (status_id = 1) AS lead
     FROM (SELECT *, floor(epoch(status_date))::BIGINT AS second FROM order_history)
     JOIN cust_order USING (order_id)
     LEFT JOIN (SELECT DISTINCT method_id FROM shipping_method) ON method_id = shipping_method_id

@@ -47,12 +47,17 @@ def test_existence_tests_ignore_repeats_and_nulls_in_the_table(facts, codes):
 def test_one_table_resolves_several_roles(facts, codes):
     roles = {"own": F.col("code"), "double": F.col("code") * 2}
     resolved = joins.lookup_roles(facts.where("id > 1"), codes, "code", "name", roles)
-    assert rows_of(resolved, "id", *roles) == [(2, "ten", "twenty"), (3, None, None), (4, None, None)]
+    assert rows_of(resolved) == [
+        (2, 10, "ten", "twenty"),
+        (3, 99, None, None),
+        (4, None, None, None),
+    ]
 
 
 def test_one_per_key_takes_whole_rows(spark):
     rows = spark.sql("VALUES (1, 1, 'a'), (1, 2, NULL), (2, 5, 'b') AS t(key, version, value)")
-    assert rows_of(joins.one_per_key(rows, ["key"], greatest="version")) == [(1, 2, None), (2, 5, "b")]
+    newest = joins.one_per_key(rows, ["key"], greatest="version")
+    assert rows_of(newest) == [(1, 2, None), (2, 5, "b")]
     assert rows_of(joins.one_per_key(rows, ["key"], least="version")) == [(1, 1, "a"), (2, 5, "b")]
 
 

@@ -51,7 +51,8 @@ def test_distributed_rank_equals_a_window(spark):
 
 
 def test_top_n_breaks_ties_by_id(spark):
-    rows = spark.sql("VALUES (1, 'a', 5), (2, 'a', 9), (3, 'a', 5), (4, 'b', 1) AS t(id, kind, score)")
+    values = "(1, 'a', 5), (2, 'a', 9), (3, 'a', 5), (4, 'b', 1)"
+    rows = spark.sql(f"VALUES {values} AS t(id, kind, score)")
     assert rows_of(top_n(rows, "score", 2, "id", "rank"), "rank", "id") == [(1, 2), (2, 1)]
     per_kind = top_n(rows, "score", 2, "id", "rank", by=["kind"])
     assert rows_of(per_kind, "id", "rank") == [(1, 2), (2, 1), (4, 1)]

@@ -13,7 +13,11 @@ from shelfmart.plans.reports import authors, fulfilment, sales
 from shelfmart.sources.extracts import Extracts, incremental_scan
 from shelfmart.sources.warehouse import Warehouse
 
-REPORTS = {n: job for n, job in jobs().items() if "target_dir" not in inspect.signature(job).parameters}
+REPORTS = {
+    name: job
+    for name, job in jobs().items()
+    if "target_dir" not in inspect.signature(job).parameters
+}
 
 
 def plan_of(rows) -> str:
@@ -31,7 +35,7 @@ def nothing_is_small(configure):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_forces_a_broadcast_a_product_or_python(spark, tidy_source, nothing_is_small, name):
+def test_no_forced_broadcast_product_or_python(spark, tidy_source, nothing_is_small, name):
     plan = plan_of(REPORTS[name](spark, tidy_source))
     assert not re.findall("Broadcast|Cartesian|Python|InPandas|InArrow", plan)
 
@@ -43,7 +47,8 @@ def test_the_watermark_reaches_the_scan(spark, tidy_source):
 
 
 def test_reports_read_only_the_columns_they_need(spark, tidy_source):
-    scans = re.findall("ReadSchema: (.*)", plan_of(authors.top_authors_by_revenue(spark, tidy_source)))
+    plan = plan_of(authors.top_authors_by_revenue(spark, tidy_source))
+    scans = re.findall("ReadSchema: (.*)", plan)
     assert {"struct<order_id:bigint>", "struct<book_id:bigint>"} <= set(scans)
     assert not [scan for scan in scans if "line_id" in scan or "title" in scan]
 

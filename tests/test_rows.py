@@ -36,7 +36,8 @@ def test_update_overwrites_only_the_named_columns_of_matching_rows(spark, rows):
 
 
 def test_delete_and_union(spark, rows):
-    remaining = edits.delete_by_key(rows, spark.sql("VALUES (1), (1), (3), (NULL) AS t(id)"), ["id"])
+    unwanted = spark.sql("VALUES (1), (1), (3), (NULL) AS t(id)")
+    remaining = edits.delete_by_key(rows, unwanted, ["id"])
     together = edits.union_all(remaining, spark.sql("SELECT 7 AS id"))
     assert rows_of(together) == [(2, "b", 50), (7, None, None)]
 

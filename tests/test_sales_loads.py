@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from shelfmart.plans.mart import sales, tables
+from shelfmart.plans.mart.sales_audit import sales_lookup_gate
 from shelfmart.plans.shop import AS_OF
 from shelfmart.sources.extracts import Extracts
 from shelfmart.sources.watermarks import INITIAL_WATERMARK, Watermarks
@@ -48,13 +49,13 @@ def test_every_line_is_either_loaded_or_rejected(spark, hostile_source, store, t
 
 
 def test_the_gate_publishes_nothing_after_a_miss(spark, hostile_source, store, target):
-    assert not sales.sales_lookup_gate(spark, hostile_source, target).isEmpty()
+    assert not sales_lookup_gate(spark, hostile_source, target).isEmpty()
     assert store.read(tables.FACT_ORDERS).isEmpty()
     assert Watermarks(store).read()["cust_order"] == INITIAL_WATERMARK
 
 
 def test_the_gate_publishes_sound_sales(spark, tidy_source, store, target):
-    assert sales.sales_lookup_gate(spark, tidy_source, target).isEmpty()
+    assert sales_lookup_gate(spark, tidy_source, target).isEmpty()
     assert store.read(tables.FACT_ORDERS).count() == 3
     assert Watermarks(store).read()["cust_order"] == AS_OF
 

@@ -69,7 +69,8 @@ def test_durations_and_status(spark, tmp_path):
     ]
     extracts = Extracts.at(spark, source_with(tmp_path, events))
     orders = status_log.lifecycle(extracts["order_history"], extracts["cust_order"], NOW)
-    assert rows_of(orders, "order_id", *status_log.PHASES, "total_order_days", "current_status") == [
+    columns = ["order_id", *status_log.PHASES, "total_order_days", "current_status"]
+    assert rows_of(orders, *columns) == [
         (order, *expected) for order, expected in enumerate(cases.values(), start=1) if expected
     ]
 
@@ -91,7 +92,7 @@ def test_the_shortcut_to_a_clean_log_agrees_with_the_rules(hostile_log):
     assert rejected_again.isEmpty()
 
 
-def test_released_events_reach_the_clean_log_once(spark, hostile_source, hostile_log, store, target):
+def test_released_events_are_logged_once(spark, hostile_source, hostile_log, store, target):
     trail = cleaning.release_quarantined_events(spark, hostile_source, target)
     assert not trail.where("released_on IS NOT NULL").isEmpty()
     valid = status_log.valid_events(*hostile_log, AS_OF)

@@ -1,5 +1,6 @@
 """Arrival order, restarts and replayed batches must not change what a stream ends up with."""
 
+import time
 from dataclasses import replace
 from itertools import count
 
@@ -7,11 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfmart.expected import expected_sql
+from shelfmart.functions.dates import midnight
 from shelfmart.session import concurrently
 from shelfmart.sources.extracts import Extracts
+from shelfmart.sources.landing import Landing
 from shelfmart.streaming import addresses, sales, status
 from shelfmart.streaming.feeds import Feed
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.shop_data import FEBRUARY, JANUARY, MARCH
 
 STREAMS = [
     sales.stream_sales_fact,
@@ -72,3 +76,39 @@ def test_a_troubled_stream_ends_like_a_smooth_one(troubled_results, hostile_sour
         assert sorted(result["order_line_sk"].to_pylist()) == list(range(1, len(result) + 1))
         result, expected = (table.drop_columns("order_line_sk") for table in (result, expected))
     assert_same_table(result, expected)
+
+
+@pytest.fixture
+def landing(spark, tidy_source, tmp_path):
+    """A landing area with January's events."""
+    landing = Landing(spark, str(tmp_path / "landing"))
+    landing.land("order_history", Extracts.at(spark, tidy_source).on(JANUARY)["order_history"])
+    return landing
+
+
+def test_an_order_that_stays_silent_raises_an_alert_in_time(spark, tidy_source, landing, store):
+    status.follow_stuck_orders(store, landing.folder.root, midnight(JANUARY)).drain()
+    assert store.read(status.ALERTS).isEmpty()
+
+    other_order = Extracts.at(spark, tidy_source)["order_history"].where("order_id = 2")
+    landing.land("order_history", other_order)
+    status.follow_stuck_orders(store, landing.folder.root, midnight(FEBRUARY)).drain()
+    alerts = rows_of(store.read(status.ALERTS), "order_id", "days_waiting", "alert_state")
+    assert alerts == [(1, 50, "open")]
+
+
+def test_a_running_stream_follows_the_clock_and_new_files(spark, tidy_source, landing, store):
+    def days_at(today):
+        return rows_of(status.current_lifecycle(store, today), "order_id", "total_order_days")
+
+    query = status.follow_lifecycle(store, landing.folder.root, tidy_source).start()
+    try:
+        query.processAllAvailable()
+        assert days_at(JANUARY) == [(1, 21)]
+        landing.land("order_history", Extracts.at(spark, tidy_source)["order_history"])
+        deadline = time.monotonic() + 120
+        while len(store.labels()) < 2 and time.monotonic() < deadline:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert days_at(MARCH) == [(1, 23), (2, 50)]

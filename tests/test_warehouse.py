@@ -17,7 +17,7 @@ NOTES = Table("notes", ITEMS.columns, ("id",))
 
 @pytest.fixture
 def items(spark):
-    return lambda name, *ids: spark.range(9).where(F.col("id").isin(*ids)).withColumn("name", F.lit(name))
+    return lambda name, *ids: ITEMS.seed(spark, [{"id": n} for n in ids], {"name": name})
 
 
 def test_a_load_becomes_visible_all_at_once(store, items):
@@ -81,6 +81,17 @@ def test_upserts_and_deletes_survive_compaction(store, target, items, monkeypatc
     assert modes == ["replace", "upsert", "upsert", "upsert", "replace", "upsert"]
 
 
+def test_only_superseded_and_abandoned_folders_are_obsolete(store, items):
+    store.run("superseded", Load.append, ITEMS, items("a", 1))
+    store.run("current", Load.replace, ITEMS, items("b", 1))
+    abandoned = store.begin("abandoned")
+    abandoned.append(ITEMS, items("c", 2))
+    abandoned.abandon()
+    store.begin("open").append(ITEMS, items("d", 2))
+    labels = [Path(folder).name.split(".")[1] for folder in store.obsolete_folders(ITEMS)]
+    assert labels == ["superseded", "abandoned"]
+
+
 def test_the_last_key_looks_past_empty_appends(store, items):
     assert store.last_key(ITEMS) == 0
     store.run("first", Load.append, ITEMS, items("a", 1, 2))
