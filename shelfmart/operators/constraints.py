@@ -115,52 +115,59 @@ def _violations(
     return union_all(*found).groupBy("check").agg(F.sum("violations").alias("violations"))
 
 
+def _types(tables: Tables, check: _Check, columns: Sequence[str]) -> tuple[str, ...]:
+    schema = tables[check.table_name].schema
+    return tuple(schema[name].dataType.simpleString() for name in columns)
+
+
+def _stacked(tables: Tables, values: Mapping[_Check, list[str]], names: list[str]) -> DataFrame:
+    """A row per check and table row, with the check's `values` under `names`; one scan a table."""
+    parts = []
+    for table, own in _grouped(values, lambda check: check.table_name).items():
+        cells = ", ".join(cell for check in own for cell in (str(check.check), *values[check]))
+        stack = f"stack({len(own)}, {cells}) AS (`check`, {', '.join(names)})"
+        parts.append(tables[table].selectExpr(stack))
+    return union_all(*parts)
+
+
 def _nulls(tables: Tables, checks: Sequence[_Check]) -> Iterable[DataFrame]:
     # Filtering first lets Parquet skip every row group whose statistics show no nulls.
-    for table, own in _grouped(checks, lambda check: check.table_name).items():
-        flags = ", ".join(f"{check.check}, `{check.column_name}` IS NULL" for check in own)
-        yield (
-            tables[table]
-            .where(any_null(*[check.column_name for check in own]))
-            .selectExpr(f"stack({len(own)}, {flags}) AS (`check`, is_null)")
-            .where("is_null")
-            .selectExpr("`check`", "1L AS violations")
-        )
+    suspects = {
+        table: tables[table].where(any_null(*[check.column_name for check in own]))
+        for table, own in _grouped(checks, lambda check: check.table_name).items()
+    }
+    if suspects:
+        counts = {check: [f"bigint(`{check.column_name}` IS NULL)"] for check in checks}
+        yield _stacked(suspects, counts, ["violations"]).where("violations > 0")
 
 
 def _repeats(
     tables: Tables, constraints: Mapping[str, Constraints], checks: Sequence[_Check]
 ) -> Iterable[DataFrame]:
-    def keys(check: _Check) -> DataFrame:
-        columns = constraints[check.table_name].unique[check.column_name]
-        parts = [f"`{name}` AS part_{position}" for position, name in enumerate(columns)]
-        return tables[check.table_name].selectExpr(f"{check.check} AS `check`", *parts)
+    def columns(check: _Check) -> Sequence[str]:
+        return constraints[check.table_name].unique[check.column_name]
 
-    for alike in _grouped(map(keys, checks), lambda rows: tuple(rows.dtypes)).values():
-        copies = union_all(*alike).groupBy(*alike[0].columns).count()
+    for types, alike in _grouped(checks, lambda c: _types(tables, c, columns(c))).items():
+        parts = [f"part_{position}" for position in range(len(types))]
+        keys = _stacked(tables, {c: [f"`{name}`" for name in columns(c)] for c in alike}, parts)
+        copies = keys.groupBy("check", *parts).count()
         yield copies.where("count > 1").selectExpr("`check`", "count - 1 AS violations")
 
 
 def _dangling(
     tables: Tables, constraints: Mapping[str, Constraints], checks: Sequence[_Check]
 ) -> Iterable[DataFrame]:
-    def value_type(check: _Check) -> str:
-        return dict(tables[check.table_name].dtypes)[check.column_name]
-
     def parent(check: _Check) -> str:
         return constraints[check.table_name].foreign_keys[check.column_name]
 
-    for alike in _grouped(checks, value_type).values():
+    for alike in _grouped(checks, lambda c: _types(tables, c, [c.column_name])).values():
         parents = list(dict.fromkeys(map(parent, alike)))
         known = [
             tables[table].selectExpr(f"{number} AS parent", f"`{column}` AS value")
             for number, (table, column) in enumerate(name.split(".") for name in parents)
         ]
-        used = []
-        for table, own in _grouped(alike, lambda check: check.table_name).items():
-            values = [f"{c.check}, {parents.index(parent(c))}, `{c.column_name}`" for c in own]
-            stacked = f"stack({len(own)}, {', '.join(values)}) AS (`check`, parent, value)"
-            used.append(tables[table].selectExpr(stacked))
-        uses = union_all(*used).dropna().groupBy("check", "parent", "value").count()
+        values = {c: [str(parents.index(parent(c))), f"`{c.column_name}`"] for c in alike}
+        used = _stacked(tables, values, ["parent", "value"]).where("value IS NOT NULL")
+        uses = used.groupBy("check", "parent", "value").count()
         dangling = uses.join(union_all(*known).distinct(), ["parent", "value"], "left_anti")
         yield dangling.selectExpr("`check`", "count AS violations")

@@ -1,10 +1,8 @@
 """Setting bad rows aside with a reason, instead of deleting them or failing the load."""
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +31,7 @@ class Rule:
 
 
 def any_null(*columns: str) -> Column:
-    return reduce(operator.or_, map(F.isnull, columns))
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
 
 
 def unresolved(key: str, what: str) -> Rule:

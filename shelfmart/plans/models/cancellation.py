@@ -94,7 +94,7 @@ def predict_cancellation(
     orders = _features(Extracts.at(spark, source_dir), as_of, cutoff)
     examples = orders.where("is_example").groupBy(*FEATURES, "is_cancelled").count()
     learner = LogisticRegression(
-        labelCol="is_cancelled", weightCol="count", regParam=0.001, standardization=False, tol=1e-4
+        labelCol="is_cancelled", weightCol="count", regParam=0.01, tol=1e-5
     )
     model = train(store, NAME, learner, FEATURES, examples)
 

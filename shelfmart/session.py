@@ -36,6 +36,8 @@ def build_session(
     if local_cores:
         conf.setMaster(f"local[{local_cores}]")
         conf.set("spark.sql.shuffle.partitions", str(local_cores))
+        # Local files open cheaply, so even a few megabytes are worth splitting among the cores.
+        conf.set("spark.sql.files.openCostInBytes", "256k")
     conf.setAll(list((settings or {}).items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
 

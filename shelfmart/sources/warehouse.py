@@ -51,6 +51,7 @@ class Warehouse:
         """Open the warehouse at `root`, or an empty one in the session's shared storage."""
         self.spark = spark
         self.folder = Folder(spark, output_folder(spark, root))
+        self._last_read: dict[str, tuple[Table, list[_Write], DataFrame]] = {}
 
     def read(self, table: Table) -> DataFrame:
         """The table as published now; later loads do not change what this DataFrame returns."""
@@ -145,6 +146,13 @@ class Warehouse:
         )
 
     def _rows(self, table: Table, writes: list[_Write]) -> DataFrame:
+        """Written folders never change, so their files need to be listed only once."""
+        last = self._last_read.get(table.name)
+        if last is None or last[:2] != (table, writes):
+            last = self._last_read[table.name] = table, writes, self._merged(table, writes)
+        return last[2]
+
+    def _merged(self, table: Table, writes: list[_Write]) -> DataFrame:
         if not writes:
             return table.empty(self.spark)
         modes = [write.mode for write in writes]

@@ -1,6 +1,7 @@
 """Running a stream into a warehouse exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -37,6 +38,20 @@ def orders_of(batch: DataFrame, orders_dir: str) -> DataFrame:
     return present_in(read_source(batch.sparkSession, orders_dir, "cust_order"), batch, "order_id")
 
 
+@contextmanager
+def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
+    """Spark never merges a stream's partitions, and its default of 200 swamps a local session."""
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    is_untuned = context.master.startswith("local") and not spark.conf.get(setting, None)
+    if is_untuned:
+        spark.conf.set(setting, context.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_untuned:
+            spark.conf.unset(setting)
+
+
 @dataclass(frozen=True)
 class Feed:
     """A stream, and the load step that applies each of its batches to a warehouse.
@@ -58,7 +73,8 @@ class Feed:
             .option("checkpointLocation", self.store.folder.path(f"_progress/{self.name}"))
             .foreachBatch(self.apply_once)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_sized_for_one_machine(self.store.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> None:
         """Process all that has arrived, then stop."""
