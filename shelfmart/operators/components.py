@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.operators.joins import lookup
-from shelfmart.sources.scratch import materialize
+from shelfmart.sources.warehouse import Warehouse
 
 
 def links_by_shared_value(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFrame:
@@ -33,14 +33,15 @@ def links_by_shared_value(rows: DataFrame, member: str, shared: Sequence[str]) -
 
 def connected_components(edges: DataFrame, member: str) -> DataFrame:
     """For each node of the edges `a`, `b`: `member`, its component's `lowest` node and `size`."""
-    merges = []
-    graph = edges.select("a", "b").where("a <> b")
+    # Written tables rather than checkpoints: a checkpoint keeps its plan's size estimate, which
+    # every join multiplies, until after a dozen passes Spark spends minutes on the number alone.
+    work, merges = Warehouse(edges.sparkSession), []
     for seed in count():
-        graph = materialize(_both_ways(graph).distinct())
+        graph = work.store("graph", _undirected(edges))
         if merges and graph.isEmpty():
             break
-        merges.append(materialize(_representatives(graph, seed)))
-        graph = _merged_edges(graph, merges[-1])
+        merges.append(work.store("merges", _representatives(graph, seed)))
+        edges = _merged_edges(graph, merges[-1])
 
     roots = merges.pop()
     for earlier in reversed(merges):
@@ -48,7 +49,7 @@ def connected_components(edges: DataFrame, member: str) -> DataFrame:
         roots = lookup(earlier, later, {"merged_into": "node"}).select(
             "node", F.coalesce("_root", "merged_into").alias("merged_into")
         )
-    roots = materialize(roots)
+    roots = work.store("roots", roots)
     summary = roots.groupBy("merged_into").agg(
         F.min("node").alias("lowest"), F.count("*").alias("size")
     )
@@ -56,15 +57,16 @@ def connected_components(edges: DataFrame, member: str) -> DataFrame:
     return members.select(F.col("node").alias(member), "lowest", "size")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+def _undirected(edges: DataFrame) -> DataFrame:
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _representatives(graph: DataFrame, seed: int) -> DataFrame:
     def luck(node: str):
         return F.xxhash64(F.lit(seed), node)
 
-    best = graph.groupBy("a").agg(F.min_by("b", luck("b")).alias("b"))
+    both_ways = graph.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    best = both_ways.groupBy("a").agg(F.min_by("b", luck("b")).alias("b"))
     winner = F.when(luck("b") < luck("a"), F.col("b")).otherwise(F.col("a"))
     choices = best.select(F.col("a").alias("node"), winner.alias("merged_into"))
     # Following the choice one step further halves the passes that a long chain needs.
@@ -72,8 +74,7 @@ def _representatives(graph: DataFrame, seed: int) -> DataFrame:
     return onward.drop("via")
 
 
-def _merged_edges(graph: DataFrame, merge: DataFrame) -> DataFrame:
-    edges = graph.where("a < b")
+def _merged_edges(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, merge, {end: "node"}).drop(end).withColumnRenamed("merged_into", end)
-    return edges.where("a <> b")
+    return edges

@@ -36,6 +36,12 @@ def test_components_equal_brute_force(spark, edges):
     assert rows_of(connected_components(graph, "node")) == brute_force(edges)
 
 
+def test_a_chain_that_needs_many_passes_is_one_component(spark):
+    chain = spark.range(100_000).selectExpr("id AS a", "id + 1 AS b")
+    groups = connected_components(chain, "node").groupBy("lowest", "size").count()
+    assert rows_of(groups) == [(0, 100_001, 100_001)]
+
+
 def test_a_shared_value_links_its_members_without_pairing_them_all(spark):
     rows = spark.range(1000).selectExpr("id", "if(id < 600, 'shared', NULL) AS value")
     assert rows_of(links_by_shared_value(rows, "id", ["value"])) == [(n, 0) for n in range(1, 600)]
