@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 Keys = str | Sequence[str] | Mapping[str, str]
 
 _FOUND = "_found"
+# Each role spells its key differently, so that a join does not inherit the partitioning of another.
+_KEY_COPIES = {"enriched": 2, "filtered": 3, "searched": 4}
 
 
 def key_pairs(on: Keys) -> dict[str, str]:
@@ -26,14 +28,15 @@ def key_pairs(on: Keys) -> dict[str, str]:
     return {name: name for name in ([on] if isinstance(on, str) else on)}
 
 
-def _splittable(name: str) -> str:
+def _splittable(name: str, role: str) -> str:
     """The key's own value, written so that the join gets shuffles of its own.
 
     Adaptive execution splits a hot partition only if both join inputs come straight from a
     shuffle and nothing downstream relies on the join's partitioning. A bare key fails that test
-    whenever an aggregation by the same key precedes or follows the join, as it usually does.
+    whenever an aggregation or another join by the same key comes before or after, as one usually
+    does. Spark does not see that `least(key, key)` is the key, and so reuses no partitioning.
     """
-    return f"(CASE WHEN `{name}` IS NOT NULL THEN `{name}` END)"
+    return f"least({', '.join([f'`{name}`'] * _KEY_COPIES[role])})"
 
 
 def balanced_join(
@@ -45,8 +48,9 @@ def balanced_join(
     """
     pairs = key_pairs(on)
     hidden = {name: f"_key_{name}" for name in pairs.values()}
+    role = "filtered" if how in ("left_semi", "left_anti") else "enriched"
     conditions = [
-        F.expr(f"{_splittable(ours)} = {_splittable(hidden[theirs])}")
+        F.expr(f"{_splittable(ours, role)} = {_splittable(hidden[theirs], 'searched')}")
         for ours, theirs in pairs.items()
     ]
     if where is not None:
@@ -91,7 +95,7 @@ def lookup(
 
 def lookup_split(rows: DataFrame, table: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame]:
     """The matched rows with the table's columns, and the unmatched rows as they were."""
-    return lookup(rows, table, on, on_miss="drop"), missing_from(rows, table, on)
+    return lookup(rows, table, on, on_miss="drop"), new_rows(rows, table, on)
 
 
 def lookup_roles(
@@ -122,10 +126,11 @@ def missing_from(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
     return balanced_join(rows, _distinct_keys(table, on), on, "left_anti")
 
 
-def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def new_rows(batch: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:
     """`missing_from` for a batch that is much smaller than the stored table.
 
     An anti-join alone would shuffle the whole stored table. Narrowing that to the batch's keys
     first lets Spark broadcast a small batch and merely scan the table.
     """
-    return missing_from(batch, present_in(stored.select(*keys), batch, keys), keys)
+    backwards = {theirs: ours for ours, theirs in key_pairs(on).items()}
+    return missing_from(batch, present_in(stored, batch, backwards), on)

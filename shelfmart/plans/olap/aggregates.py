@@ -3,11 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfmart.functions.amounts import line_revenue
 from shelfmart.functions.dates import date_literal
-from shelfmart.operators.incremental import add_up, match_or_wait
-from shelfmart.operators.joins import lookup
-from shelfmart.operators.rows import union_all
+from shelfmart.operators.joins import lookup, lookup_split
+from shelfmart.operators.rows import add_up, union_all
 from shelfmart.plans import shop
 from shelfmart.session import concurrently
 from shelfmart.sources.extracts import Extracts
@@ -29,11 +30,12 @@ LANGUAGE_SALES = Table(
 @writes(MONTHLY_SALES, UNPLACED_SALES)
 def merge_monthly_sales(load: Load, extracts: Extracts, day: date) -> None:
     """Add the day's lines to the stored sums. Lines that came ahead of their order wait for it."""
-    arrived = shop.line_totals(extracts.on(day)["order_line"], "order_id", "book_id")
+    lines = extracts.on(day)["order_line"]
+    arrived = lines.withColumns({"line_count": F.lit(1), "revenue": line_revenue()})
     orders = extracts.through(day)["cust_order"]
     months = orders.selectExpr("order_id", "trunc(order_date, 'month') AS order_month")
     pending = union_all(load.before(UNPLACED_SALES), arrived)
-    entering, waiting = match_or_wait(pending, months, "order_id")
+    entering, waiting = lookup_split(pending, months, "order_id")
     stored = load.before(MONTHLY_SALES)
     merged = add_up([stored, entering], ["order_month", "book_id"], shop.SALES_TOTALS)
     concurrently(

@@ -5,9 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmart.operators.incremental import add_up, match_or_wait
-from shelfmart.operators.joins import new_rows
-from shelfmart.operators.rows import union_all
+from shelfmart.operators.joins import lookup_split, new_rows
+from shelfmart.operators.rows import add_up, union_all
 from shelfmart.plans import shop
 from shelfmart.plans.mart.sales import open_sales_mart, resolve_lines, sales_with_ids, write_sales
 from shelfmart.plans.mart.tables import FACT_ORDERS
@@ -55,7 +54,7 @@ def _add_daily_sales(load: Load, batch: DataFrame) -> None:
     lines = shop.line_totals(batch.where("line_id IS NOT NULL"), "order_id")
     pending = union_all(load.before(WAITING_LINES), lines)
     headers = union_all(load.before(ORDERS_SEEN), orders)
-    matched, waiting = match_or_wait(pending, headers, "order_id")
+    matched, waiting = lookup_split(pending, headers, "order_id")
     days = add_up([load.before(DAILY_SALES), matched], _DAY, shop.SALES_TOTALS)
     concurrently(
         load.spark,

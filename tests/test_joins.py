@@ -61,10 +61,10 @@ def test_one_per_key_takes_whole_rows(spark):
     assert rows_of(joins.one_per_key(rows, ["key"], least="version")) == [(1, 1, "a"), (2, 5, "b")]
 
 
-def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, store, configure):
+@pytest.fixture
+def skewed(spark, store, configure):
+    """Rows of which a third share one key, in a session to which they look large."""
     rows = spark.range(90_000, numPartitions=8)
-    facts = store.store("facts", rows.selectExpr("if(id % 3 = 0, 1, id % 5000) AS key", "id"))
-    members = facts.groupBy("key").agg(F.lit(2).alias("weight"))
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -73,6 +73,24 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, store,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
-    totals = joins.lookup(facts, members, "key").groupBy("key").agg(F.expr("sum(id * weight)"))
+    return store.store("facts", rows.selectExpr("if(id % 3 = 0, 1, id % 5000) AS key", "id"))
+
+
+def split_joins(result) -> int:
+    return result._jdf.queryExecution().executedPlan().toString().count("skew=true")
+
+
+def test_a_hot_key_is_split_between_aggregations_by_that_key(skewed):
+    members = skewed.groupBy("key").agg(F.lit(2).alias("weight"))
+    totals = joins.lookup(skewed, members, "key").groupBy("key").agg(F.expr("sum(id * weight)"))
     assert sum(total for _, total in totals.collect()) == 90_000 * 89_999
-    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+    assert split_joins(totals) == 1
+
+
+def test_a_hot_key_is_split_in_successive_joins_by_that_key(spark, skewed):
+    members = spark.range(6000).selectExpr("id AS key", "id AS weight")
+    known = joins.present_in(skewed, members, "key")
+    used = joins.present_in(members, skewed, "key")
+    total = joins.lookup(known, used, "key").agg(F.expr("sum(id + weight - key)"))
+    assert total.collect()[0][0] == 90_000 * 89_999 // 2
+    assert split_joins(total) == 2

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmart.operators import rows as edits
-from shelfmart.operators.incremental import match_or_wait
 from shelfmart.sources.tables import SchemaMismatch, Table
 from tests.comparing import rows_of
 
@@ -51,10 +50,9 @@ def test_conversion_fails_rather_than_cutting_or_blanking(rows):
         edits.convert_columns(rows, {"name": "int"}).collect()
 
 
-def test_details_wait_for_their_header(spark, rows):
-    matched, waiting = match_or_wait(rows, spark.sql("SELECT 2 AS id, 'here' AS header"), "id")
-    assert rows_of(matched) == [(2, "b", 50, "here")]
-    assert rows_of(waiting) == [(1, "a", 5), (3, "ccc", None)]
+def test_partial_sums_add_up_and_stay_null_without_values(rows):
+    totals = edits.add_up([rows, rows.where("id > 1")], ["id"], ["size"])
+    assert rows_of(totals) == [(1, 5), (2, 100), (3, None)]
 
 
 def test_seeded_rows_take_defaults(spark):
