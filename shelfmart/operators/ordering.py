@@ -5,6 +5,7 @@ key that holds much of one. These operators cut the sorted rows into ranges of s
 inside each range, and correct the result with one summary row per range.
 """
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -59,7 +60,7 @@ def assign_keys(
     last = max([after, *(greatest or 0 for _, _, greatest in summaries)])
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=last + 1)
 
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})[{_RANGE}]")
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col(_RANGE)]
     numbered = F.when(due, start + F.col(_POSITION)).otherwise(F.col(key))
     return ranges.withColumn(key, numbered).drop(_RANGE, _POSITION)
 

@@ -1,6 +1,7 @@
 """An incremental order lifecycle, whose runs read only new events and emit only what changed."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +40,10 @@ ORDER_CHANGES = Table(
 def _news(extracts: Extracts, previous: date | None, day: date) -> DataFrame:
     """Per order, what this run adds: events that arrived or came due since, and new headers."""
     events = status_log.plausible_events(extracts.through(day)["order_history"], midnight(day))
-    orders = extracts.through(day)["cust_order"]
     if previous:
         arrived = F.col(EXTRACT_DATE) > date_literal(previous)
         events = events.where(arrived | status_log.is_future(midnight(previous)))
-        orders = orders.where(arrived)
+    orders = extracts.between(previous, day)["cust_order"]
     headers = orders.select("order_id", "order_date", F.lit(True).alias("has_order"))
     times = events.groupBy("order_id").agg(*status_log.latest_times())
     news = times.join(headers, "order_id", "full")
@@ -95,7 +95,6 @@ def lifecycle_change_feed(
 ) -> DataFrame:
     """List, per run, the orders that are new, changed by events, or still open and ageing."""
     extracts, store = Extracts.at(spark, source_dir), Warehouse(spark, target_dir)
-    runs = extracts.run_dates("cust_order", "order_history")
-    for previous, day in zip([None, *runs], runs):
+    for previous, day in pairwise([None, *extracts.run_dates("cust_order", "order_history")]):
         store.run(f"{ORDER_CHANGES.name}-{day}", apply_order_news, extracts, previous, day)
     return store.read(ORDER_CHANGES)

@@ -1,15 +1,17 @@
 """The sales fact: one row per order line, appended once and never updated."""
 
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.functions.amounts import line_revenue
-from shelfmart.functions.dates import date_key, date_literal, midnight
-from shelfmart.operators.joins import lookup
+from shelfmart.functions.dates import date_key, date_literal, midnight, time_literal
+from shelfmart.operators.joins import lookup, new_rows
 from shelfmart.operators.ordering import assign_keys
-from shelfmart.operators.quarantine import Rule, passes, quarantine, unresolved
+from shelfmart.operators.quarantine import QUARANTINE_DATE, Rule, passes, quarantine, unresolved
+from shelfmart.operators.rows import union_all
 from shelfmart.plans import shop
 from shelfmart.plans.mart.conformed import merge_sales_dimensions
 from shelfmart.plans.mart.customers import customer_keys
@@ -20,6 +22,7 @@ from shelfmart.plans.mart.tables import (
     DIM_CUSTOMER,
     DIM_SHIPPING_METHOD,
     FACT_ORDERS,
+    LINES_AWAITING_ORDER,
     SALES_REJECTS,
 )
 from shelfmart.session import concurrently
@@ -113,12 +116,31 @@ def write_sales(load: Load, unseen: DataFrame, day: date) -> None:
     )
 
 
-def append_sales_after(load: Load, extracts: Extracts, day: date, watermark: datetime) -> None:
-    """Append the lines delivered by `day` whose order is dated strictly after the watermark."""
-    delivered = extracts.through(day)
-    orders = incremental_scan(delivered["cust_order"], "order_date", watermark)
-    resolved = resolve_lines(load, delivered["order_line"], orders, keep_orphans=False)
-    append_sales(load, resolved, day, since=watermark.date())
+@writes(FACT_ORDERS, SALES_REJECTS, LINES_AWAITING_ORDER)
+def append_sales_after(
+    load: Load, extracts: Extracts, previous: date | None, day: date, watermark: datetime
+) -> None:
+    """Append the lines delivered by `day` whose order is dated strictly after the watermark.
+
+    Watermarks only rise, so of the lines that the `previous` run saw, just two kinds can still
+    load: those that it rejected and those whose order had not arrived. Both are stored, and a run
+    reads them and its own delivery instead of all lines ever delivered.
+    """
+    lines = extracts.between(previous, day)["order_line"]
+    if previous:
+        rejected = F.col(QUARANTINE_DATE) == time_literal(midnight(previous))
+        retries = LINES_AWAITING_ORDER.conform(load.before(SALES_REJECTS).where(rejected))
+        lines = union_all(lines, retries.union(load.before(LINES_AWAITING_ORDER)).distinct())
+
+    orders = extracts.through(day)["cust_order"]
+    newer = incremental_scan(orders, "order_date", watermark)
+    resolved = resolve_lines(load, lines, newer, keep_orphans=False)
+    early = new_rows(lines.dropna(subset="order_id"), orders, "order_id")
+    concurrently(
+        load.spark,
+        lambda: append_sales(load, resolved, day, since=watermark.date()),
+        lambda: load.replace(LINES_AWAITING_ORDER, early),
+    )
 
 
 def sales_with_ids(mart: Warehouse) -> DataFrame:
@@ -170,8 +192,9 @@ def load_sales_fact(
     """
     extracts, mart = open_sales_mart(spark, source_dir, target_dir, as_of)
     watermarks = Watermarks(mart)
-    for day in extracts.run_dates("cust_order", "order_line"):
-        mart.run(f"sales-{day}", append_sales_after, extracts, day, watermarks.read()["cust_order"])
+    for previous, day in pairwise([None, *extracts.run_dates("cust_order", "order_line")]):
+        watermark = watermarks.read()["cust_order"]
+        mart.run(f"sales-{day}", append_sales_after, extracts, previous, day, watermark)
         watermarks.advance(cust_order=midnight(day))
     return sales_with_ids(mart)
 
@@ -190,10 +213,10 @@ def load_sales_fact_lookback(
     """
     extracts, mart = open_sales_mart(spark, source_dir, target_dir, as_of)
     watermarks = Watermarks(mart)
-    for day in extracts.run_dates("cust_order", "order_line"):
+    for previous, day in pairwise([None, *extracts.run_dates("cust_order", "order_line")]):
         watermark = watermarks.read()["cust_order"]
-        day_before_window = watermark - timedelta(days=lookback_days + 1)
-        mart.run(f"sales_lookback-{day}", append_sales_after, extracts, day, day_before_window)
+        too_old = watermark - timedelta(days=lookback_days + 1)
+        mart.run(f"sales_lookback-{day}", append_sales_after, extracts, previous, day, too_old)
         placed = extracts.through(day)["cust_order"].where(F.col("order_date") <= date_literal(day))
         watermarks.advance(cust_order=data_watermark(placed, "order_date", watermark))
     return sales_with_ids(mart).drop("order_line_sk", "address_id", "price", "quantity")

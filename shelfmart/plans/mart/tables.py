@@ -111,6 +111,15 @@ FACT_ORDERS = Table(
     partition_by=("order_year",),
 )
 
+LINES_AWAITING_ORDER = _table(
+    "lines_awaiting_order",
+    line_id="bigint",
+    order_id="bigint",
+    book_id="bigint",
+    price="decimal(10,2)",
+    quantity="int",
+)
+
 LIFECYCLE_COLUMNS = {
     **dict.fromkeys([*MILESTONE_KEYS.values(), *PHASES, "total_order_days"], "int"),
     "current_status": "string",

@@ -30,7 +30,7 @@ LANGUAGE_SALES = Table(
 @writes(MONTHLY_SALES, UNPLACED_SALES)
 def merge_monthly_sales(load: Load, extracts: Extracts, day: date) -> None:
     """Add the day's lines to the stored sums. Lines that came ahead of their order wait for it."""
-    lines = extracts.on(day)["order_line"]
+    lines = extracts.on(day)["order_line"].dropna(subset="order_id")
     arrived = lines.withColumns({"line_count": F.lit(1), "revenue": line_revenue()})
     orders = extracts.through(day)["cust_order"]
     months = orders.selectExpr("order_id", "trunc(order_date, 'month') AS order_month")

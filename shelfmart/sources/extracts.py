@@ -51,6 +51,11 @@ class Extracts:
         """Everything delivered up to and including that day."""
         return self._where(F.col(EXTRACT_DATE) <= date_literal(day))
 
+    def between(self, previous: date | None, day: date) -> "Extracts":
+        """What was delivered after the previous run, if there was one, and by that day."""
+        delivered = self.through(day)
+        return delivered._where(F.col(EXTRACT_DATE) > previous) if previous else delivered
+
     def latest(self) -> "Extracts":
         """One row per key, from the last extract that holds it."""
         return Extracts(self.settled)
