@@ -58,7 +58,7 @@ class Warehouse:
         return self._rows(table, self._writes(table, self._published()))
 
     def has(self, table: Table) -> bool:
-        return bool(self._writes(table, self._published()))
+        return bool(self.labels(table))
 
     def last_key(self, table: Table) -> int:
         """The greatest surrogate key of the table, or 0 if it is empty.
@@ -75,9 +75,12 @@ class Warehouse:
                 return greatest
         return 0
 
-    def labels(self) -> list[str]:
-        """The labels of the published loads, oldest first."""
-        return [load_id.split(".")[1] for load_id in self._published()]
+    def labels(self, table: Table | None = None) -> list[str]:
+        """The labels of the published loads, or of those that make up a table, oldest first."""
+        load_ids = self._published()
+        if table:
+            load_ids = [write.load_id for write in self._writes(table, load_ids)]
+        return [load_id.split(".")[1] for load_id in load_ids]
 
     def begin(self, label: str) -> "Load":
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):

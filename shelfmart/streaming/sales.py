@@ -26,14 +26,20 @@ WAITING_LINES = Table("daily_sales_waiting", {"order_id": "bigint", **shop.SALES
 def follow_order_lines(
     mart: Warehouse, landing_dir: str, orders_dir: str, as_of: datetime | None = None
 ) -> Feed:
-    """Append arriving lines to the sales fact of a mart whose dimensions are loaded."""
+    """Append arriving lines to the sales fact of a mart whose dimensions are loaded.
+
+    The stream delivers each line once, so the fact is searched for a batch's lines only if
+    another job has loaded sales too.
+    """
+    name = "sales_stream"
 
     def append(load: Load, lines: DataFrame) -> None:
-        unseen = new_rows(lines, load.before(FACT_ORDERS), ["line_id"])
-        resolved = resolve_lines(load, unseen, orders_of(lines, orders_dir))
-        write_sales(load, resolved, batch_time(load.spark, as_of).date())
+        orders = orders_of(lines, orders_dir)
+        if not all(label.startswith(name) for label in mart.labels(FACT_ORDERS)):
+            lines = new_rows(lines, load.before(FACT_ORDERS), "line_id")
+        write_sales(load, resolve_lines(load, lines, orders), batch_time(load.spark, as_of).date())
 
-    return Feed("sales", read_stream(mart.spark, landing_dir, "order_line"), mart, append)
+    return Feed(name, read_stream(mart.spark, landing_dir, "order_line"), mart, append)
 
 
 def stream_sales_fact(

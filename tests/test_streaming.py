@@ -1,5 +1,6 @@
 """Arrival order, restarts and replayed batches must not change what a stream ends up with."""
 
+import shutil
 import time
 from dataclasses import replace
 from itertools import count
@@ -78,6 +79,12 @@ def test_a_troubled_stream_ends_like_a_smooth_one(troubled_results, hostile_sour
     assert_same_table(result, expected)
 
 
+def test_a_stream_adds_no_line_that_a_refresh_has_loaded(spark, tidy_source, january_mart, target):
+    shutil.copytree(january_mart, target)
+    facts = sales.stream_sales_fact(spark, tidy_source, target)
+    assert rows_of(facts, "order_line_sk", "line_id") == [(1, 1), (2, 2), (3, 3)]
+
+
 @pytest.fixture
 def landing(spark, tidy_source, tmp_path):
     """A landing area with January's events."""
