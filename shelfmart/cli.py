@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.catalog import jobs
 from shelfmart.functions.text import UNKNOWN
-from shelfmart.operators.cube import UnknownName
+from shelfmart.operators.cube import UnknownName, drill_across
 from shelfmart.plans.mart.refresh import refresh
-from shelfmart.plans.olap.cubes import CUBES, open_cube
+from shelfmart.plans.olap.cubes import DATE_ROLES, open_cubes
 from shelfmart.plans.olap.stars import LiveStar, StoredStar
 from shelfmart.plans.shop import AS_OF
 from shelfmart.session import build_session
@@ -46,17 +46,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--mart", required=True, help="folder of the mart")
     load.add_argument("--date", required=True, type=date.fromisoformat, help="the extract's date")
 
-    query = commands.add_parser("query", help="query a cube")
-    query.add_argument("cube", choices=CUBES)
+    query = commands.add_parser("query", help="query the cubes")
     star = query.add_mutually_exclusive_group(required=True)
     star.add_argument("--mart", help="read a loaded mart")
     star.add_argument("--source", help="read the source extracts")
-    query.add_argument("--measures", nargs="+", help="without this, list what the cube offers")
+    query.add_argument("--measures", nargs="+", help="without this, list what the cubes offer")
     query.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
     query.add_argument(
         "--where", nargs="+", action="append", default=[], metavar=("ATTRIBUTE", "VALUE")
     )
     query.add_argument("--totals", choices=["rollup", "cube"])
+    query.add_argument("--date-role", choices=DATE_ROLES, default="received")
 
     for command in (run, query):
         command.add_argument("--as-of", type=datetime.fromisoformat, help="the time taken as now")
@@ -80,14 +80,15 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None
             raise SystemExit(f"no mart is published in {options.mart}")
     else:
         star = LiveStar.at(spark, options.source, options.as_of or AS_OF)
-    cube = open_cube(star, options.cube)
+    cubes = open_cubes(star, options.date_role)
     if not options.measures:
-        print("measures:", *cube.measures)
-        print("attributes:", *cube.attribute_names())
+        for name, cube in cubes.items():
+            print("measures:", *[f"{name}.{measure}" for measure in cube.measures])
+            print("by:", *cube.attribute_names(), end="\n\n")
         return None
     where = {attribute: values or None for attribute, *values in options.where}
     try:
-        return cube.query(options.measures, options.by, where, options.totals, unknown=UNKNOWN)
+        return drill_across(cubes, options.measures, options.by, where, options.totals, UNKNOWN)
     except UnknownName as error:
         raise SystemExit(str(error)) from None
 

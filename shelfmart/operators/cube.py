@@ -190,6 +190,34 @@ class Cube:
         return F.col(f"__{name}").cast(measure.type)
 
 
+def drill_across(
+    cubes: Mapping[str, Cube],
+    measures: Sequence[str],
+    by: Sequence[str] | Mapping[str, str] = (),
+    where: Mapping[str, object] | None = None,
+    totals: Totals = None,
+    unknown: str | None = None,
+) -> DataFrame:
+    """Measures of one or more cubes side by side, by attributes that those cubes share.
+
+    "sales.revenue" comes out as `sales_revenue`, and is null in a cell that only another cube
+    occupies. Each cube is aggregated on its own, so one fact never multiplies another.
+    """
+    if not measures:
+        raise ValueError("a query needs at least one measure")
+    wanted = {}
+    for path in measures:
+        name, _, measure = path.partition(".")
+        choose(choose(cubes, name, "cube").measures, measure, "measure")
+        wanted.setdefault(name, {})[f"{name}_{measure}"] = measure
+    parts = [cubes[name].query(own, by, where, totals, unknown) for name, own in wanted.items()]
+    if len(parts) == 1:
+        return parts[0]
+    values = dict.fromkeys(path.replace(".", "_") for path in measures)
+    cell = [column for column in parts[0].columns if column not in values]
+    return union_all(*parts).groupBy(*cell).agg(*[F.max(name).alias(name) for name in values])
+
+
 @dataclass(frozen=True)
 class _Request:
     """A query whose names are resolved: its measures, its axes by output column, its filters."""

@@ -1,4 +1,4 @@
-"""An incremental order lifecycle, whose runs read only new events and emit only what changed."""
+"""An incremental order lifecycle, whose runs take only new events and emit only what changed."""
 
 from datetime import date
 from itertools import pairwise

@@ -1,13 +1,15 @@
 """The mart's cubes, and the entry point that queries any of them by name."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.functions.amounts import TOTAL_AMOUNT
 from shelfmart.functions.text import UNKNOWN
-from shelfmart.operators.cube import Cube, Dimension, Measure, Ratio, Totals, choose
+from shelfmart.operators.cube import Cube, Dimension, Measure, Ratio, Totals, choose, drill_across
 from shelfmart.plans.olap.stars import LiveStar, Star
+from shelfmart.plans.shop import AS_OF
 from shelfmart.plans.status_log import MILESTONES, PHASES
 
 # The roles that the calendar plays in the lifecycle cube, with the milestone behind each.
@@ -18,6 +20,15 @@ DATE_ROLES = dict(
     )
 )
 
+OVERVIEW_MEASURES = (
+    "sales.quantity",
+    "sales.revenue",
+    "lifecycle.order_count",
+    "lifecycle.cancellation_rate",
+    "lifecycle.avg_days_to_deliver_reached",
+)
+OVERVIEW_ATTRIBUTES = ("date.year", "shipping.name", "customer.country")
+
 _AUTHOR_ATTRIBUTES = {"id": "author_id", "name": "author_name"}
 
 
@@ -97,8 +108,11 @@ def _duration(star: Star, name: str, days: str, ends: Sequence[str]) -> dict[str
     }
 
 
-def lifecycle_cube(star: Star) -> Cube:
-    """Orders by six milestone dates, customer and shipping method, down to the single order."""
+def lifecycle_cube(star: Star, date_role: str = "received") -> Cube:
+    """Orders by six milestone dates, customer and shipping method, down to the single order.
+
+    Each of the `DATE_ROLES` is a dimension, and `date` is a second name for `date_role`.
+    """
     measures = {
         "order_count": Measure("1", "count"),
         "cancelled_orders": Measure("is_cancelled"),
@@ -112,9 +126,10 @@ def lifecycle_cube(star: Star) -> Cube:
     measures |= _duration(star, "days_under_way", "days_to_ship + days_to_deliver", list(under_way))
 
     own = {"id": "order_id", "status": "current_status", **star.order_attributes}
-    for name in {"order_id", "history_id"} & set(own.values()):
+    for name in sorted({"order_id", "history_id"} & set(own.values())):
         measures[f"{name}_sum"] = Measure(f"cast({name} AS decimal(19,0))", type="decimal(38,0)")
     dimensions = {
+        "date": star.milestone_calendar(choose(DATE_ROLES, date_role, "date role")),
         **{role: star.milestone_calendar(milestone) for role, milestone in DATE_ROLES.items()},
         **order_dimensions(star),
         "order": Dimension(from_fact=own),
@@ -128,25 +143,28 @@ def authorship_cube(star: Star) -> Cube:
     return Cube(star.authorship, {"pair_count": Measure("1", "count")}, dimensions)
 
 
-CUBES = {"sales": sales_cube, "lifecycle": lifecycle_cube, "authorship": authorship_cube}
-
-
-def open_cube(star: Star, name: str) -> Cube:
-    return choose(CUBES, name, "cube")(star)
+def open_cubes(star: Star, date_role: str = "received") -> dict[str, Cube]:
+    return {
+        "sales": sales_cube(star),
+        "lifecycle": lifecycle_cube(star, date_role),
+        "authorship": authorship_cube(star),
+    }
 
 
 def ad_hoc_cube_query(
     spark: SparkSession,
     source_dir: str,
-    cube: str = "sales",
-    measures: Sequence[str] | Mapping[str, str] = ("line_count", "quantity", "revenue"),
-    by: Sequence[str] | Mapping[str, str] = ("date.year", "shipping.name", "author.name"),
+    measures: Sequence[str] = OVERVIEW_MEASURES,
+    by: Sequence[str] | Mapping[str, str] = OVERVIEW_ATTRIBUTES,
     where: Mapping[str, object] | None = None,
     totals: Totals = "rollup",
+    date_role: str = "received",
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Ask any cube for any measures by any attributes; see `Cube.query` for the arguments.
+    """Ask for any measures of any cubes by any attributes; by default, an overview of both facts.
 
-    An unknown name raises `UnknownName`, which lists the valid ones, before any data is read.
+    Measures are written "cube.measure"; `Cube.query` describes `by`, `where` and `totals`. An
+    unknown name raises `UnknownName`, which lists the valid ones.
     """
-    star = LiveStar.at(spark, source_dir)
-    return open_cube(star, cube).query(measures, by, where, totals, unknown=UNKNOWN)
+    cubes = open_cubes(LiveStar.at(spark, source_dir, as_of), date_role)
+    return drill_across(cubes, measures, by, where, totals, unknown=UNKNOWN)

@@ -1,15 +1,20 @@
-WITH facts AS (
-    SELECT book_id, order_year AS date_year, coalesce(method_name, 'Unknown') AS shipping_name,
-           quantity, revenue
-    FROM sales LEFT JOIN first_methods ON method_id = shipping_method_id
+SELECT grouping(date_year, shipping_name, customer_country)::INT AS totalled,
+       date_year, shipping_name, customer_country,
+       sum(quantity)::BIGINT AS sales_quantity, sum(revenue)::DECIMAL(26, 2) AS sales_revenue,
+       nullif(count(is_cancelled), 0) AS lifecycle_order_count,
+       avg(is_cancelled) AS lifecycle_cancellation_rate,
+       avg(days) AS lifecycle_avg_days_to_deliver_reached
+FROM (
+    SELECT *, coalesce(method_name, 'Unknown') AS shipping_name,
+           coalesce(country_name, 'Unknown') AS customer_country
+    FROM (
+        SELECT order_year AS date_year, customer_id, shipping_method_id, quantity, revenue FROM sales
+        UNION ALL BY NAME
+        SELECT year(m1)::INT AS date_year, customer_id, shipping_method_id, is_cancelled, m4 - m3 AS days
+        FROM lifecycles
+    )
+    LEFT JOIN homes USING (customer_id)
+    LEFT JOIN first_methods ON method_id = shipping_method_id
 )
-SELECT 0 AS totalled, date_year, shipping_name, author_name, count(*) AS line_count,
-       sum(quantity)::BIGINT AS quantity, sum(revenue)::DECIMAL(26, 2) AS revenue
-FROM facts JOIN (SELECT DISTINCT book_id, author_name FROM authorship) USING (book_id)
-GROUP BY date_year, shipping_name, author_name
-UNION ALL
-SELECT (grouping(date_year, shipping_name) * 2 + 1)::INT, date_year, shipping_name, NULL, count(*),
-       sum(quantity)::BIGINT, sum(revenue)::DECIMAL(26, 2)
-FROM facts
-GROUP BY ROLLUP (date_year, shipping_name)
+GROUP BY ROLLUP (date_year, shipping_name, customer_country)
 HAVING count(*) > 0

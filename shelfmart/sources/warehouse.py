@@ -111,6 +111,10 @@ class Warehouse:
         load.publish()
         return {name: self.read(table) for name, table in tables.items()}
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table into one subfolder, after a stream has left it many small ones."""
+        self.run(None, Load.replace, table, self.read(table))
+
     def obsolete_folders(self, table: Table) -> list[str]:
         """Subfolders that neither the published table nor an open load needs any more.
 

@@ -93,7 +93,8 @@ def follow_lifecycle(
     """Keep one lifecycle row per order current.
 
     Spark's state holds six times per order. They are maxima, so late, repeated and out-of-order
-    events need no care, and a batch hands over only the orders that it touched.
+    events need no care, and a batch hands over only the orders that it touched. Events that come
+    ahead of their order stay in the state, and show with its first event after it has arrived.
     """
     events = status_log.plausible_events(_events(store, landing_dir), as_of)
     latest = events.groupBy("order_id").agg(*status_log.latest_times())

@@ -19,16 +19,16 @@ def test_run_writes_a_result(spark, tidy_source, target):
 
 def test_query_reads_a_mart(spark, tidy_source, tidy_mart, target):
     main(["refresh", "--source", tidy_source, "--mart", tidy_mart, "--date", "2024-02-29"])
-    request = "--measures revenue --by author.name --where date.year 2023 2024 --totals rollup"
-    main(["query", "sales", "--mart", tidy_mart, *request.split(), "--output", target])
+    request = "--measures sales.revenue --by author.name --where date.year 2023 2024".split()
+    main(["query", "--mart", tidy_mart, *request, "--totals", "rollup", "--output", target])
     cells = rows_of(spark.read.parquet(target))
     assert cells == [(0, "Xena", 150), (0, "Yuri", 100), (1, None, 170)]
 
 
 def test_mistakes_are_explained(tidy_source, target):
     with pytest.raises(SystemExit, match="unknown measure 'profit'"):
-        main(["query", "sales", "--source", tidy_source, "--measures", "profit"])
+        main(["query", "--source", tidy_source, "--measures", "sales.profit"])
     with pytest.raises(SystemExit, match="no mart"):
-        main(["query", "sales", "--mart", target, "--measures", "revenue"])
+        main(["query", "--mart", target, "--measures", "sales.revenue"])
     with pytest.raises(SystemExit, match="takes no target_dir"):
         main(["run", "funnel_integrity", "--source", tidy_source, "--target", target])

@@ -2,8 +2,8 @@ from datetime import date
 
 import pytest
 
-from shelfmart.operators.cube import UnknownName
-from shelfmart.plans.olap.cubes import CUBES, ad_hoc_cube_query, lifecycle_cube, sales_cube
+from shelfmart.operators.cube import UnknownName, drill_across
+from shelfmart.plans.olap.cubes import ad_hoc_cube_query, lifecycle_cube, open_cubes, sales_cube
 from shelfmart.plans.olap.stars import LiveStar, StoredStar
 from shelfmart.sources.warehouse import Warehouse
 from tests.comparing import rows_of
@@ -55,9 +55,15 @@ def test_an_unreached_milestone_lies_in_the_sentinel_year(star):
     assert rows_of(cells) == [(1, date(2024, 1, 1), 2024, 1), (2, date(2024, 2, 1), 1900, 1)]
 
 
-@pytest.mark.parametrize("name", CUBES)
+def test_two_facts_share_their_cells_under_a_date_role(star):
+    cubes = open_cubes(star, date_role="delivered")
+    cells = drill_across(cubes, ["sales.revenue", "lifecycle.order_count"], ["date.year"])
+    assert rows_of(cells) == [(1900, None, 1), (2024, 170, 1)]
+
+
+@pytest.mark.parametrize("name", ["sales", "lifecycle", "authorship"])
 def test_every_measure_and_attribute_can_be_asked_for(star, name):
-    cube = CUBES[name](star)
+    cube = open_cubes(star)[name]
     assert not cube.query(list(cube.measures), cube.attribute_names()).isEmpty()
 
 
@@ -78,8 +84,9 @@ def test_facts_without_a_member_fall_under_unknown(spark, hostile_source):
 @pytest.mark.parametrize(
     "request_",
     [
-        {"cube": "stock"},
-        {"measures": ["profit"]},
+        {"measures": ["stock.quantity"]},
+        {"measures": ["sales.revenue", "lifecycle.profit"]},
+        {"date_role": "paid"},
         {"by": ["store.name"]},
         {"by": ["book.colour"]},
         {"where": {"date.decade": 2020}},

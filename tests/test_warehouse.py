@@ -92,6 +92,14 @@ def test_only_superseded_and_abandoned_folders_are_obsolete(store, items):
     assert labels == ["superseded", "abandoned"]
 
 
+def test_compacting_keeps_the_rows(store, items):
+    for number in (1, 2):
+        store.run(None, Load.append, ITEMS, items("a", number))
+    store.compact(ITEMS)
+    assert rows_of(store.read(ITEMS)) == [(1, "a"), (2, "a")]
+    assert (len(store.labels(ITEMS)), store.last_key(ITEMS)) == (1, 2)
+
+
 def test_the_last_key_looks_past_empty_appends(store, items):
     assert store.last_key(ITEMS) == 0
     store.run("first", Load.append, ITEMS, items("a", 1, 2))
