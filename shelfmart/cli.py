@@ -15,6 +15,7 @@ from shelfmart.functions.text import UNKNOWN
 from shelfmart.operators.cube import UnknownName, drill_across
 from shelfmart.plans.mart.refresh import refresh
 from shelfmart.plans.olap.cubes import DATE_ROLES, open_cubes
+from shelfmart.plans.olap.processing import store_lifecycle_cells, store_sales_cells
 from shelfmart.plans.olap.stars import LiveStar, StoredStar
 from shelfmart.plans.shop import AS_OF
 from shelfmart.session import build_session
@@ -46,6 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--mart", required=True, help="folder of the mart")
     load.add_argument("--date", required=True, type=date.fromisoformat, help="the extract's date")
 
+    process = commands.add_parser("process", help="store the cube cells of a loaded mart")
+    process.add_argument("--mart", required=True, help="folder of the mart")
+
     query = commands.add_parser("query", help="query the cubes")
     star = query.add_mutually_exclusive_group(required=True)
     star.add_argument("--mart", help="read a loaded mart")
@@ -73,11 +77,22 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job(spark, options.source, **given)
 
 
+def _published_mart(spark: SparkSession, folder: str) -> Warehouse:
+    mart = Warehouse(spark, folder)
+    if not mart.labels():
+        raise SystemExit(f"no mart is published in {folder}")
+    return mart
+
+
+def _process(spark: SparkSession, options: argparse.Namespace) -> None:
+    mart = _published_mart(spark, options.mart)
+    store_sales_cells(mart)
+    store_lifecycle_cells(mart)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.mart:
-        star = StoredStar(Warehouse(spark, options.mart))
-        if not star.mart.labels():
-            raise SystemExit(f"no mart is published in {options.mart}")
+        star = StoredStar(_published_mart(spark, options.mart))
     else:
         star = LiveStar.at(spark, options.source, options.as_of or AS_OF)
     cubes = open_cubes(star, options.date_role)
@@ -88,9 +103,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None
         return None
     where = {attribute: values or None for attribute, *values in options.where}
     try:
-        return drill_across(cubes, options.measures, options.by, where, options.totals, UNKNOWN)
+        cells = drill_across(cubes, options.measures, options.by, where, options.totals, UNKNOWN)
     except UnknownName as error:
         raise SystemExit(str(error)) from None
+    return cells if options.output else cells.orderBy(*cells.columns)
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,6 +119,15 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh(spark, options.source, options.mart, options.date)
 
 
+_COMMANDS = {
+    "run": _run,
+    "extract": _extract,
+    "refresh": _refresh,
+    "process": _process,
+    "query": _query,
+}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
@@ -113,8 +138,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfmart").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(local_cores=options.cores)
-    commands = {"run": _run, "extract": _extract, "refresh": _refresh, "query": _query}
-    result = commands[options.command](spark, options)
+    result = _COMMANDS[options.command](spark, options)
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:

@@ -81,6 +81,8 @@ class _Attribute(NamedTuple):
 
 @dataclass(frozen=True)
 class Cube:
+    """A fact with its measures and dimensions. `fact` is called only once a query is valid."""
+
     fact: Callable[[], DataFrame]
     measures: Mapping[str, Measure | Ratio]
     dimensions: Mapping[str, Dimension]

@@ -38,6 +38,8 @@ def _date_attributes(day: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class LiveStar:
+    """Facts and dimensions as views over the extracts, joined by the shop's own ids."""
+
     extracts: Extracts
     as_of: datetime = shop.AS_OF
 
@@ -87,6 +89,8 @@ class LiveStar:
 
 @dataclass(frozen=True)
 class StoredStar:
+    """Facts and dimensions as a mart has published them, joined by surrogate keys."""
+
     mart: Warehouse
 
     book_key: ClassVar = {"book_sk": "book_sk"}

@@ -68,6 +68,7 @@ class Verdict(NamedTuple):
 
 
 def validate_sources(extracts: Extracts, store: Warehouse) -> Verdict:
+    """Store `constraint_report`; the sources pass if no constraint has a violation."""
     report = store.store("constraint_report", constraint_report(extracts, SOURCE_CONSTRAINTS))
     return Verdict("source constraints", report.where("violations > 0").isEmpty(), report)
 
@@ -81,6 +82,7 @@ def check_constraints(
 
 
 def validate_hierarchies(extracts: Extracts, store: Warehouse) -> Verdict:
+    """Store `hierarchy_findings`; cube processing may go ahead only if there are none."""
     addresses, countries = extracts.latest()["address"], extracts.latest()["country"]
     captions = [
         (addresses, ["city"]),

@@ -14,6 +14,8 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Table:
+    """`columns` maps each name to its Spark SQL type; `partition_by` columns become subfolders."""
+
     name: str
     columns: Mapping[str, str]
     keys: tuple[str, ...] = ()

@@ -12,6 +12,7 @@ A load that stopped midway is resumed by beginning it again under the same label
 published is never applied twice. A warehouse takes one load at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Mapping
@@ -29,6 +30,8 @@ from shelfmart.sources.files import Folder
 from shelfmart.sources.scratch import output_folder
 from shelfmart.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # An upsert stores only the rows it changes. After this many, the next one rewrites the table.
 MAX_STACKED_UPSERTS = 8
 
@@ -47,6 +50,8 @@ class _Write(NamedTuple):
 
 
 class Warehouse:
+    """The published tables of one folder, and the way to start loads into it."""
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the warehouse at `root`, or an empty one in the session's shared storage."""
         self.spark = spark
@@ -106,9 +111,12 @@ class Warehouse:
     def store_all(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Like `store` for several tables, written side by side and published together."""
         tables = {name: Table.like(name, rows) for name, rows in outputs.items()}
-        load = self.begin(uuid.uuid4().hex)
-        concurrently(self.spark, *[partial(load.replace, tables[n], outputs[n]) for n in outputs])
-        load.publish()
+
+        def write_all(load: Load) -> None:
+            jobs = [partial(load.replace, tables[name], rows) for name, rows in outputs.items()]
+            concurrently(self.spark, *jobs)
+
+        self.run(None, write_all)
         return {name: self.read(table) for name, table in tables.items()}
 
     def compact(self, table: Table) -> None:
@@ -226,6 +234,7 @@ class Load:
         if self.warehouse._next_number() != self._number:
             raise RuntimeError(f"another load finished while {self._id} was running")
         self.warehouse.folder.touch(f"{_MARKERS}/{self._id}.{outcome}")
+        log.info("load %s %s in %s", self._id, outcome, self.warehouse.folder.root)
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         if self.has_written(table):
@@ -237,6 +246,7 @@ class Load:
         )
         # Some clusters switch Spark's own marker off.
         files.touch(f"{folder}/{_COMPLETE}")
+        log.info("load %s wrote %s (%s)", self._id, table.name, mode)
 
 
 def writes(*tables: Table):
