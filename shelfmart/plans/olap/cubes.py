@@ -115,7 +115,7 @@ def lifecycle_cube(star: Star, date_role: str = "received") -> Cube:
     """
     measures = {
         "order_count": Measure("1", "count"),
-        "cancelled_orders": Measure("is_cancelled"),
+        "cancelled_orders": Measure("nullif(is_cancelled, 0)", "count"),
         "cancellation_rate": Ratio("cancelled_orders", "order_count"),
         "total_order_days": Measure("total_order_days"),
         "avg_total_order_days": Ratio("total_order_days", "order_count"),

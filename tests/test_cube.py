@@ -5,8 +5,10 @@ import pytest
 from shelfmart.operators.cube import UnknownName, drill_across
 from shelfmart.plans.olap.cubes import ad_hoc_cube_query, lifecycle_cube, open_cubes, sales_cube
 from shelfmart.plans.olap.stars import LiveStar, StoredStar
+from shelfmart.plans.reports import authors, fulfilment
 from shelfmart.sources.warehouse import Warehouse
 from tests.comparing import rows_of
+from tests.shop_data import write_source
 
 
 @pytest.fixture(params=["live", "stored"])
@@ -33,6 +35,19 @@ def test_a_grand_total_of_nothing_appears_only_on_request(star):
     assert rows_of(sales_cube(star).query(*request, empty_total=True)) == [(1, None, 0, None)]
 
 
+@pytest.mark.parametrize(
+    "report, total",
+    [
+        (fulfilment.order_cancellations, (None, 0, 0, None)),
+        (fulfilment.pending_time, (None, 0, 0, None, None, None)),
+        (fulfilment.shipping_time, (None, 0, 0, None, None, None)),
+        (authors.author_book_counts, ("all", None, None, 0)),
+    ],
+)
+def test_an_empty_shop_still_has_its_overall_row(spark, tmp_path, report, total):
+    assert rows_of(report(spark, write_source(tmp_path))) == [total]
+
+
 def test_cities_of_one_name_stay_apart(star):
     cells = sales_cube(star).query(["revenue", "average_price"], ["customer.city"])
     assert cells.columns == ["customer_country_id", "customer_city", "revenue", "average_price"]
