@@ -1,4 +1,4 @@
-"""The library's jobs by name."""
+"""The mart's jobs by name."""
 
 import importlib
 import inspect
@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import shelfmart
+from shelfmart import plans, sources, streaming
 
 
 def _is_job(function: Callable) -> bool:
@@ -23,9 +23,8 @@ def _is_job(function: Callable) -> bool:
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
-    for entry in pkgutil.walk_packages(shelfmart.__path__, f"{shelfmart.__name__}."):
-        if not entry.name.endswith("__main__"):
-            module = importlib.import_module(entry.name)
-            functions = inspect.getmembers(module, inspect.isfunction)
+    for package in (plans, sources, streaming):
+        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
             found |= {n: f for n, f in functions if f.__module__ == entry.name and _is_job(f)}
     return found
