@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.operators.joins import balanced_join
 from shelfmart.sources.scratch import materialize, output_folder
 
 BROADCAST_IDS = 1_000_000
@@ -27,12 +26,18 @@ def settled(rows: DataFrame) -> DataFrame:
     return result
 
 
-def with_ids(rows: DataFrame, wanted: DataFrame, key: str, limit: int = BROADCAST_IDS) -> DataFrame:
-    """The rows whose key occurs in `wanted`, a table that is cheap to read twice.
+def with_ids(documents: DataFrame, listed: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
+    """The documents whose `doc_id` occurs in `listed`, a table that is cheap to read twice."""
+    return _filtered(documents, listed, "left_semi", limit)
 
-    Up to `limit` ids are broadcast, so that wide rows stay where they are; more are shuffled.
-    """
-    ids = wanted.select(key)
-    if ids.count() <= limit:
-        return rows.join(F.broadcast(ids), key, "left_semi")
-    return balanced_join(rows, ids.distinct(), key, "left_semi")
+
+def without_ids(documents: DataFrame, listed: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
+    """The documents that `with_ids` leaves out, those with a null id among them."""
+    return _filtered(documents, listed, "left_anti", limit)
+
+
+def _filtered(documents: DataFrame, listed: DataFrame, how: str, limit: int) -> DataFrame:
+    """Up to `limit` ids are broadcast, so that the texts stay where they are; more are shuffled."""
+    ids = listed.select("doc_id")
+    ids = F.broadcast(ids) if ids.count() <= limit else ids.distinct()
+    return documents.join(ids, "doc_id", how).to(documents.schema)
