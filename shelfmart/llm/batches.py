@@ -70,6 +70,21 @@ def map_texts(
     return map_batches(rows, lambda batches: map(function, pieces(batches, piece_bytes)), schema)
 
 
+def text_function(function: Callable[[pa.RecordBatch], Sequence], kind: str) -> Callable:
+    """A column function of a text, from one that gives a value for each row of a piece.
+
+    Other columns stay in the JVM, so a table of any shape can be filtered or rewritten in place.
+    """
+    layout = to_arrow_schema(StructType.fromDDL(f"value {kind}")).field(0).type
+
+    @F.arrow_udf(kind)
+    def apply(texts: pa.Array) -> pa.Array:
+        parts = map(function, pieces([pa.record_batch({"text": texts})]))
+        return pa.chunked_array([pa.array(part, layout) for part in parts], layout).combine_chunks()
+
+    return lambda column: apply(utf8(column))
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
