@@ -3,9 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmart.llm.decontamination import contamination
+from shelfmart.llm.embedding_duplicates import embedding_duplicate_groups
+from shelfmart.llm.html_extraction import extract_main_text, learn_weights
+from shelfmart.llm.labelled import in_fold
+from shelfmart.llm.language_model import score_language, train_language_model
 from shelfmart.llm.mixing import mix_report
+from shelfmart.llm.near_duplicates import near_duplicate_groups
+from shelfmart.llm.quality import score_quality
 from shelfmart.llm.repeated_passages import remove_repeated_passages
 from shelfmart.llm.secret_scan import BASE_RULES, find_secrets
+from shelfmart.llm.toxicity import score_toxicity, train_toxicity
+from shelfmart.llm.unigrams import count_words, score_unigrams
 from shelfmart.sources.extracts import source_path
 
 
@@ -14,6 +23,25 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(source_path(source_dir, name))
 
 
+def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page: the text of its article, by weights that are learned from the pages themselves."""
+    pages = read_table(spark, source_dir, "pages")
+    return extract_main_text(pages, learn_weights(pages))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its log10 chance by context mixing and by word counts; a seventh is held out."""
+    documents, held_out = read_table(spark, source_dir, "documents"), in_fold(7, 2)
+    training = documents.where(~held_out)
+    base = score_unigrams(documents, count_words(training)).withColumnRenamed("doc_id", "_id")
+    scores = score_language(documents, train_language_model(training))
+    return scores.join(base, F.expr("doc_id <=> _id")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"],
+    )
+
+
 def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: how many secrets each base rule finds, their digest, and all spans."""
 
@@ -33,6 +61,17 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: the chance that it is good; the labels of a fifth are held out.
+
+    Documents have no URL, so a source stands for a host and its languages for the host's paths.
+    """
+    documents, held_out = read_table(spark, source_dir, "documents"), in_fold(5, 0)
+    labels = read_table(spark, source_dir, "labels").where(~held_out)
+    scores = score_quality(documents, labels, host=F.col("source"), path=F.col("lang"))
+    return scores.withColumn("held_out", held_out)
+
+
 def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: how much is covered by 100 bytes that occur earlier; a digest of the rest."""
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
@@ -45,6 +84,36 @@ def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.93 within its label, and its group."""
+    return embedding_duplicate_groups(read_table(spark, source_dir, "embeddings"), threshold=0.93)
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: the words that a mix of the corpus's own size takes, at weights 1, 2, 3."""
     return mix_report(read_table(spark, source_dir, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its group, linked by 80% similarity of two-word shingles."""
+    return near_duplicate_groups(read_table(spark, source_dir, "documents"), words=2, percent=80)
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: whether and where it holds passages of the benchmark."""
+    documents = read_table(spark, source_dir, "documents")
+    return contamination(documents, read_table(spark, source_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: the chance that it is toxic, and where; the labels of a fifth are held out."""
+    documents, held_out = read_table(spark, source_dir, "documents"), in_fold(5, 0)
+    model = train_toxicity(documents, read_table(spark, source_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "toxic_words",
+        "spans",
+    )

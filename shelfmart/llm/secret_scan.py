@@ -11,12 +11,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.llm.arrays import offsets_of
 from shelfmart.llm.automaton import SEPARATOR, Automaton, matcher, start_finder
-from shelfmart.llm.batches import map_texts, pieces, texts_of
+from shelfmart.llm.batches import map_texts, text_function, texts_of
 
 MASK = "[SECRET]"
 
@@ -136,27 +136,24 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     return map_texts(texts_of(documents), scan, schema)
 
 
-def masked_secrets(text: Column, rules: Sequence[Rule] = RULES, mask: str = MASK) -> Column:
-    """The text with each stretch that `find_secrets` reports replaced by `mask`.
+def mask_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, mask: str = MASK) -> DataFrame:
+    """The documents with each stretch of `text` that `find_secrets` reports replaced by `mask`.
 
-    Overlapping findings become one mask. A text without findings, or a null, stays as it is.
+    Overlapping findings become one mask. A null text and all other columns stay as they are.
     """
     scanner = _scanner(tuple(rules))
 
-    def masked(original: bytes | None, found: list[tuple[int, int, int]]) -> bytes | None:
+    def masked(text: bytes, found: list[tuple[int, int, int]]) -> bytes | None:
         kept, at = [], 0
         for start, _, end in found:
             if start >= at:
-                kept.append(original[at:start])
+                kept.append(text[at:start])
             at = max(at, end)
-        return mask.encode().join([*kept, original[at:]]) if found else original
+        return mask.encode().join([*kept, text[at:]]) if found else None
 
-    @F.arrow_udf("binary")
-    def mask_texts(texts: pa.Array) -> pa.Array:
-        parts = [texts[:0]]
-        for piece in pieces([pa.record_batch({"text": texts.fill_null(b""), "given": texts})]):
-            findings = scanner.scan(piece["text"].to_pylist())
-            parts.append(pa.array(map(masked, piece["given"].to_pylist(), findings), texts.type))
-        return pa.concat_arrays(parts)
+    def changed_texts(piece: pa.RecordBatch) -> list[bytes | None]:
+        texts = piece["text"].to_pylist()
+        return list(map(masked, texts, scanner.scan(texts)))
 
-    return mask_texts(text.cast("string").cast("binary")).cast("string")
+    changed = text_function(changed_texts, "binary")("text").cast("string")
+    return documents.withColumn("text", F.coalesce(changed, "text"))
