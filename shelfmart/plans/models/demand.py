@@ -22,8 +22,6 @@ HORIZON_ENDS = date(2025, 12, 31)
 # Methods come and go, so in their shares an order counts half for every so many days of age.
 _SHARE_HALF_LIFE_DAYS = 30
 _BASELINE_DAYS = 365
-# A day with a bulk import is no season, so it counts as at most this many typical days.
-_OUTLIER_FACTOR = 6
 
 
 def _each_day(first: date, last: date) -> Column:
@@ -45,8 +43,6 @@ def _expected_totals(known: DataFrame, days: DataFrame, history: tuple[date, dat
     calendar = known.sparkSession.range(1, numPartitions=1).select(_each_day(*history))
     totals = known.groupBy("order_date").agg(F.sum("orders").alias("label"))
     examples = calendar.join(totals, "order_date", "left").fillna(0, ["label"])
-    ceiling = totals.agg(F.median("label") * _OUTLIER_FACTOR).scalar()
-    examples = examples.withColumn("label", F.least("label", ceiling))
     learner = GeneralizedLinearRegression(family="poisson", regParam=0.001, tol=1e-4)
     model = learner.fit(materialize(_with_calendar_features(examples, history[1])))
     return model.transform(_with_calendar_features(days, history[1]))
