@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--database", required=True, help="JSON file of SourceDatabase fields")
     extract.add_argument("--landing", required=True, help="folder of the landing area")
     extract.add_argument("--date", required=True, type=date.fromisoformat, help="today's date")
-    extract.add_argument("--mart", help="take only orders and events past this mart's watermarks")
+    extract.add_argument("--mart", help="take only orders and lines past this mart's watermark")
 
     load = commands.add_parser("refresh", help="bring the mart up to one extract")
     load.add_argument("--source", required=True, help="folder of the source extracts")
