@@ -8,7 +8,7 @@ Null keys match nothing.
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
@@ -39,8 +39,16 @@ def _splittable(name: str, role: str) -> str:
     return f"least({', '.join([f'`{name}`'] * _KEY_COPIES[role])})"
 
 
+def _has_key(names: Iterable[str]) -> str:
+    return " AND ".join(f"`{name}` IS NOT NULL" for name in names)
+
+
 def balanced_join(
-    left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", where: Column | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    where: Column | None = None,
 ) -> DataFrame:
     """An equi-join whose hot keys are split across tasks; `where` is a further join condition.
 
@@ -53,6 +61,10 @@ def balanced_join(
         F.expr(f"{_splittable(ours, role)} = {_splittable(hidden[theirs], 'searched')}")
         for ours, theirs in pairs.items()
     ]
+    # Spark cannot tell from the rewritten keys that nulls never match, so they are filtered here.
+    right = right.where(_has_key(pairs.values()))
+    if how in ("inner", "left_semi"):
+        left = left.where(_has_key(pairs))
     if where is not None:
         conditions.append(where)
     joined = left.join(right.withColumnsRenamed(hidden), reduce(operator.and_, conditions), how)
@@ -107,9 +119,9 @@ def lookup_roles(
     one exchange of the table.
     """
     for role, sought in roles.items():
-        members = table.selectExpr(f"`{key}` AS `_key_{role}`", f"`{value}` AS `{role}`")
-        rows = rows.join(members, sought == F.col(f"_key_{role}"), "left")
-    return rows.drop(*[f"_key_{role}" for role in roles])
+        members = table.selectExpr(f"`{key}` AS _sought", f"`{value}` AS `{role}`")
+        rows = lookup(rows.withColumn("_sought", sought), members, "_sought")
+    return rows.drop("_sought")
 
 
 def _distinct_keys(table: DataFrame, on: Keys) -> DataFrame:
@@ -134,3 +146,14 @@ def new_rows(batch: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:
     """
     backwards = {theirs: ours for ours, theirs in key_pairs(on).items()}
     return missing_from(batch, present_in(stored, batch, backwards), on)
+
+
+def within_span_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose value lies between the batch's least and greatest.
+
+    The bounds reach the scan, which skips every file and row group outside them. Tables grow by
+    one folder per load, so for times and rising ids that is nearly all of the past.
+    """
+    ends = batch.selectExpr(*[f"cast({end}(`{column}`) AS string)" for end in ("min", "max")])
+    low, high = (F.lit(end).cast(stored.schema[column].dataType) for end in ends.first())
+    return stored.where(F.col(column).between(low, high))

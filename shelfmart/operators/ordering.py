@@ -21,6 +21,8 @@ _RANGE = "_range"
 _POSITION = "_position"
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
+# Spark cuts rankings of up to this many rows before it shuffles them.
+_GROUP_LIMIT = 1000
 
 
 def _sorted_ranges(
@@ -40,7 +42,7 @@ def assign_keys(
     rows: DataFrame,
     key: str,
     order: Sequence[ColumnOrName],
-    after: int = 0,
+    after: int | Column = 0,
     where: Column | None = None,
 ) -> DataFrame:
     """Give dense surrogate keys, ascending in `order`, to the rows that have none.
@@ -57,10 +59,11 @@ def assign_keys(
 
     summaries = ranges.groupBy(_RANGE).agg(F.count_if(due), F.max(key)).collect()
     sizes = {number: size for number, size, _ in summaries}
-    last = max([after, *(greatest or 0 for _, _, greatest in summaries)])
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=last + 1)
+    greatest = max((greatest or 0 for _, _, greatest in summaries), default=0)
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
 
-    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col(_RANGE)]
+    last = F.greatest(F.lit(after), F.lit(greatest))
+    start = last + F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col(_RANGE)]
     numbered = F.when(due, start + F.col(_POSITION)).otherwise(F.col(key))
     return ranges.withColumn(key, numbered).drop(_RANGE, _POSITION)
 
@@ -113,15 +116,36 @@ def rank_descending(
     return lookup(rows, ranks, [by, measure])
 
 
+def number_within(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], number: str
+) -> DataFrame:
+    """Number the rows of each group from 1 in `order`, for groups of any size.
+
+    Rows with a null in `by` get no number.
+    """
+    numbered = assign_keys(rows, number, [*by, *order])
+    if not by:
+        return numbered
+    starts = numbered.groupBy(*by).agg((F.min(number) - 1).alias("_before"))
+    placed = lookup(numbered, starts, by)
+    return placed.withColumn(number, F.col(number) - F.col("_before")).drop("_before")
+
+
 def top_n(
     rows: DataFrame, measure: str, n: int, tie_break: str, rank: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """The n rows with the greatest measure, overall or per group, numbered from 1 in `rank`.
 
-    Spark keeps only n rows per group in each task before it shuffles, so a large group is safe.
+    Only n rows per group leave each task, so a large group is safe.
     """
     order = [F.desc(measure), F.asc(tie_break)]
+
+    def leaders(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn(rank, position).where(F.col(rank) <= n)
+
     if not by:
         rows = rows.orderBy(*order).limit(n)
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= n)
+    elif n > _GROUP_LIMIT:
+        rows = leaders(rows.withColumn(_RANGE, F.spark_partition_id()), [*by, _RANGE]).drop(_RANGE)
+    return leaders(rows, by)
