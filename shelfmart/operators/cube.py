@@ -6,7 +6,7 @@ A fact without a member is kept and has null attributes, so totals never lose a
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import combinations
+from itertools import chain, combinations
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -60,7 +60,7 @@ class Dimension:
     from_fact:    attributes computed from the fact row itself, which need no join.
     levels:       the hierarchy from the top down, as level name to attribute.
     within:       attributes that identify a member only together with their parent, as a city
-                  does with its country. Grouping by one groups by the parent too.
+                  does with its country. The parent is shown wherever the attribute is.
     many_to_many: `members` is a bridge, and a fact belongs in full to each of its members.
     """
 
@@ -73,6 +73,18 @@ class Dimension:
     many_to_many: bool = False
 
 
+@dataclass(frozen=True)
+class Header:
+    """What several facts share, such as the order of some lines; a fact without it does not count.
+
+    The named `dimensions` are joined to these fewer rows, so the facts are shuffled only once.
+    """
+
+    rows: Callable[[], DataFrame]
+    on: str
+    dimensions: Sequence[str]
+
+
 class _Attribute(NamedTuple):
     column: str
     value: str
@@ -86,6 +98,7 @@ class Cube:
     fact: Callable[[], DataFrame]
     measures: Mapping[str, Measure | Ratio]
     dimensions: Mapping[str, Dimension]
+    header: Header | None = None
 
     def attribute_names(self) -> list[str]:
         return [
@@ -122,15 +135,17 @@ class Cube:
         wanted = dict(measures) if isinstance(measures, Mapping) else {m: m for m in measures}
         if not wanted:
             raise ValueError("a query needs at least one measure")
-        axes = self._axes(by)
+        paths = dict(by) if isinstance(by, Mapping) else {p.replace(".", "_"): p for p in by}
+        axes = self._axes(paths, paths)
         slices = {self._attribute(path): kept for path, kept in (where or {}).items()}
         aggregates = self._aggregates(wanted.values())
-        request = _Request(self, aggregates, axes, slices, unknown, empty_total)
-        cells = request.cells(_levels(list(axes), totals))
+        request = _Request(self, aggregates, list(paths), axes, slices, unknown, empty_total)
+        levels = [tuple(self._axes(paths, level)) for level in _levels(list(paths), totals)]
+        cells = request.cells(levels)
 
         marker = []
         if isinstance(totals, Mapping):
-            names = {_mask(list(axes), level): name for name, level in totals.items()}
+            names = {_mask(list(paths), level): name for name, level in totals.items()}
             marker = [label(TOTALLED, names).alias(LEVEL)]
         elif totals:
             marker = [TOTALLED]
@@ -162,12 +177,12 @@ class Cube:
         value = choose({**dimension.attributes, **dimension.from_fact}, name, f"{owner} attribute")
         return _Attribute(f"_{owner}_{name}", value, None if name in dimension.from_fact else owner)
 
-    def _axes(self, by: Sequence[str] | Mapping[str, str]) -> dict[str, _Attribute]:
-        paths = dict(by) if isinstance(by, Mapping) else {p.replace(".", "_"): p for p in by}
+    def _axes(self, paths: Mapping[str, str], columns: Iterable[str]) -> dict[str, _Attribute]:
+        """These of the requested columns, each after its parent unless that is requested too."""
         axes = {}
-        for column, path in paths.items():
-            attribute = self._attribute(path)
-            owner, _, name = path.partition(".")
+        for column in columns:
+            attribute = self._attribute(paths[column])
+            owner, _, name = paths[column].partition(".")
             parent = self.dimensions[owner].within.get(name)
             if parent and f"{owner}.{parent}" not in paths.values():
                 axes[f"{owner}_{parent}"] = self._attribute(f"{owner}.{parent}")
@@ -226,6 +241,7 @@ class _Request:
 
     cube: Cube
     aggregates: Mapping[str, Measure]
+    requested: Sequence[str]
     axes: Mapping[str, _Attribute]
     slices: Mapping[_Attribute, object]
     unknown: str | None
@@ -249,7 +265,12 @@ class _Request:
         local = [attribute for attribute in used if not attribute.joined_from]
         joins = _by_dimension(a for a in used if a.joined_from and not self._is_bridged(a))
 
-        rows = self.cube.fact().selectExpr(
+        rows, resolved, header = self.cube.fact(), list(local), self.cube.header
+        if header:
+            shared = {name: joins.pop(name) for name in header.dimensions if name in joins}
+            rows = lookup(rows, self._joined(header.rows(), shared), header.on, on_miss="drop")
+            resolved += chain(*shared.values())
+        rows = rows.selectExpr(
             "*",
             *[f"{attribute.value} AS {attribute.column}" for attribute in local],
             *[f"{_per_fact(measure)} AS {column}" for column, measure in self.aggregates.items()],
@@ -262,16 +283,20 @@ class _Request:
         # With one dimension to join, and no filter on it, sum per member before the join.
         sum_first = len(joins) == 1 and not any(a.joined_from in joins for a in self.slices)
         if sum_first:
-            rows = self._summed(rows, resolved=local)
-        for name, attributes in joins.items():
-            rows = lookup(rows, self._members(name, attributes), self.cube.dimensions[name].on)
-            rows = self._sliced(rows, attributes)
+            rows = self._summed(rows, resolved)
+        rows = self._joined(rows, joins)
 
         # Bridges and subtotals multiply rows, so give them cells to multiply rather than facts.
         if any(map(self._is_bridged, self.axes.values())) or (has_subtotals and not sum_first):
             rows = self._summed(rows, resolved=[a for a in used if not self._is_bridged(a)])
         return rows
 
+    def _joined(self, rows: DataFrame, joins: Mapping[str, Sequence[_Attribute]]) -> DataFrame:
+        for name, attributes in joins.items():
+            rows = lookup(rows, self._members(name, attributes), self.cube.dimensions[name].on)
+            rows = self._sliced(rows, attributes)
+        return rows
+
     def _summed(self, rows: DataFrame, resolved: Sequence[_Attribute]) -> DataFrame:
         """Aggregate by the resolved axes, and by the foreign keys that lead to the others."""
         keys, values = [], []
@@ -298,11 +323,12 @@ class _Request:
         shown = [column for column in self.axes if any(column in level for level in levels)]
         rows = rows.select(*[F.col(self.axes[c].column).alias(c) for c in shown], *self.aggregates)
         values = [_combined(column, measure) for column, measure in self.aggregates.items()]
-        mask = F.lit(_mask(list(self.axes), shown))
+        mask = F.lit(_mask(self.requested, shown))
         if len(levels) == 1:
             return rows.groupBy(*shown).agg(*values).withColumn(TOTALLED, mask)
-        for column in shown:
-            mask += F.grouping(column) * _bit(list(self.axes), column)
+        for column in self.requested:
+            if column in shown:
+                mask += F.grouping(column) * _bit(self.requested, column)
         return subtotals(rows, levels, [*values, mask.alias(TOTALLED)], self.empty_total)
 
     def _is_bridged(self, attribute: _Attribute) -> bool:
@@ -320,7 +346,10 @@ class _Request:
             rows = rows.fillna(self.unknown, [attribute.column for attribute in attributes])
         for attribute in attributes:
             if attribute in self.slices:
-                rows = rows.where(_condition(F.col(attribute.column), self.slices[attribute]))
+                is_text = dict(rows.dtypes)[attribute.column] == "string"
+                caption = self.unknown if is_text else None
+                kept = _condition(F.col(attribute.column), self.slices[attribute], caption)
+                rows = rows.where(kept)
         return rows
 
 
@@ -349,12 +378,12 @@ def _by_dimension(attributes: Iterable[_Attribute]) -> dict[str, list[_Attribute
     return groups
 
 
-def _condition(attribute: Column, kept: object) -> Column:
+def _condition(attribute: Column, kept: object, unknown: str | None) -> Column:
     if callable(kept):
         return kept(attribute)
     values = list(kept) if isinstance(kept, (list, tuple, set, frozenset)) else [kept]
     named = attribute.isin([value for value in values if value is not None])
-    return named | attribute.isNull() if None in values else named
+    return named | attribute.eqNullSafe(unknown) if None in values else named
 
 
 def _per_fact(measure: Measure) -> str:

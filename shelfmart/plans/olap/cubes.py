@@ -57,7 +57,7 @@ def order_dimensions(star: Star) -> dict[str, Dimension]:
         },
         from_fact=star.customer_from_fact,
         levels={"country": "country_id", "city": "city", "customer": "id"},
-        within={"city": "country_id"},
+        within={"city": "country_id", "country": "country_id"},
     )
     methods = {"id": "method_id", "name": "method_name", "cost": "cost"}
     return {
@@ -88,7 +88,7 @@ def sales_cube(star: Star) -> Cube:
         "author": Dimension(star.authorship, star.book_key, _AUTHOR_ATTRIBUTES, many_to_many=True),
         "order": Dimension(from_fact={"id": "order_id", "line_id": "line_id"}),
     }
-    return Cube(star.sales, measures, dimensions)
+    return Cube(star.lines, measures, dimensions, star.line_header())
 
 
 def _duration(star: Star, name: str, days: str, ends: Sequence[str]) -> dict[str, Measure | Ratio]:

@@ -12,7 +12,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.functions.dates import SENTINEL_DATE, SENTINEL_KEY
-from shelfmart.operators.cube import Dimension
+from shelfmart.operators.cube import Dimension, Header
 from shelfmart.operators.joins import lookup
 from shelfmart.plans import shop, status_log
 from shelfmart.plans.mart import tables
@@ -57,6 +57,12 @@ class LiveStar:
     def sales(self) -> DataFrame:
         return shop.sales(self.extracts)
 
+    def lines(self) -> DataFrame:
+        return shop.lines(self.extracts)
+
+    def line_header(self) -> Header:
+        return Header(lambda: shop.orders(self.extracts), "order_id", ["shipping", "customer"])
+
     def lifecycle(self) -> DataFrame:
         events = self.extracts["order_history"]
         return status_log.lifecycle(events, shop.orders(self.extracts), self.as_of)
@@ -101,9 +107,12 @@ class StoredStar:
         name: name for name in ("history_sk", "history_id", *MILESTONE_KEYS.values())
     }
 
-    def sales(self) -> DataFrame:
+    def lines(self) -> DataFrame:
         return self.mart.read(tables.FACT_ORDERS).withColumnRenamed("total_revenue", "revenue")
 
+    def line_header(self) -> None:
+        """A stored line carries all its keys itself."""
+
     def lifecycle(self) -> DataFrame:
         return self.mart.read(tables.FACT_ORDER_HISTORY)
 

@@ -36,10 +36,13 @@ def orders(extracts: Extracts) -> DataFrame:
     return extracts["cust_order"].drop(EXTRACT_DATE)
 
 
+def lines(extracts: Extracts) -> DataFrame:
+    return extracts["order_line"].drop(EXTRACT_DATE).withColumn("revenue", line_revenue())
+
+
 def sales(extracts: Extracts) -> DataFrame:
     """The order lines whose order exists, with the order's columns and their `revenue`."""
-    lines = extracts["order_line"].drop(EXTRACT_DATE).withColumn("revenue", line_revenue())
-    return lookup(lines, orders(extracts), "order_id", on_miss="drop")
+    return lookup(lines(extracts), orders(extracts), "order_id", on_miss="drop")
 
 
 def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
