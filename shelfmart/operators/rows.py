@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions import ColumnOrName, as_column
-from shelfmart.operators.joins import lookup, missing_from
+from shelfmart.operators.joins import lookup
 
 
 def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
@@ -61,8 +61,8 @@ def update_by_key(
 
 
 def delete_by_key(target: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target without the rows whose key occurs in `unwanted`."""
-    return missing_from(target, unwanted, keys)
+    """The target, which has one row per key, without the rows whose key occurs in `unwanted`."""
+    return target.join(unwanted.select(*keys), list(keys), "left_anti").select(*target.columns)
 
 
 def convert_columns(

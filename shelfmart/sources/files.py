@@ -8,7 +8,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._strings = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils")
         self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, relative: str) -> str:
@@ -21,8 +23,10 @@ class Folder:
         """The sorted names inside a subfolder; none if it does not exist."""
         if not self.exists(relative):
             return []
-        entries = self._files.listStatus(self._at(relative))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # The paths cross from the JVM as one text, instead of by several calls each.
+        paths = self._file_util.stat2Paths(self._files.listStatus(self._at(relative)))
+        listing = self._strings.join(paths, "\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def touch(self, relative: str) -> None:
         """Create an empty file, unless it exists."""

@@ -16,6 +16,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from copy import copy
 from dataclasses import replace
 from functools import partial, wraps
 from typing import NamedTuple
@@ -57,11 +58,17 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, output_folder(spark, root))
         self._last_read: dict[str, tuple[Table, list[_Write], DataFrame]] = {}
+        self._complete: set[str] = set()
+        self._pinned_markers: list[str] | None = None
 
     def read(self, table: Table) -> DataFrame:
         """The table as published now; later loads do not change what this DataFrame returns."""
         return self._rows(table, self._writes(table, self._published()))
 
+    def last_written(self, table: Table) -> DataFrame:
+        """The rows that the table's newest load inserted or overwrote."""
+        return self._newest_rows(table, self._published())
+
     def has(self, table: Table) -> bool:
         return bool(self.labels(table))
 
@@ -90,15 +97,16 @@ class Warehouse:
     def begin(self, label: str) -> "Load":
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a label holds only letters, digits, - and _, not {label!r}")
-        return Load(self, self._next_number(), label)
+        return Load(self._pinned(), label)
 
     def run(self, label: str | None, work: Callable[..., object], *args: object) -> None:
         """Call `work(load, *args)` and publish what it wrote, unless that label is published.
 
         A load without a label always runs.
         """
-        if label not in self.labels():
-            load = self.begin(label or uuid.uuid4().hex)
+        found = self._pinned()
+        if label not in found.labels():
+            load = found.begin(label or uuid.uuid4().hex)
             work(load, *args)
             load.publish()
 
@@ -133,11 +141,20 @@ class Warehouse:
         closed = [f"{table.name}/{n}" for n in self.folder.names(table.name) if n < open_from]
         return [self.folder.path(folder) for folder in closed if folder not in current]
 
+    def _pinned(self) -> "Warehouse":
+        """A view of what is published now, which lists the markers no more."""
+        view = copy(self)
+        view._pinned_markers = self._markers()
+        return view
+
+    def _markers(self) -> list[str]:
+        return self.folder.names(_MARKERS) if self._pinned_markers is None else self._pinned_markers
+
     def _next_number(self) -> int:
-        return len(self.folder.names(_MARKERS))
+        return len(self._markers())
 
     def _published(self) -> list[str]:
-        markers = [name.rsplit(".", 1) for name in self.folder.names(_MARKERS)]
+        markers = [name.rsplit(".", 1) for name in self._markers()]
         return [load_id for load_id, outcome in markers if outcome == "published"]
 
     def _writes(self, table: Table, load_ids: Collection[str]) -> list[_Write]:
@@ -146,13 +163,23 @@ class Warehouse:
         for name in reversed(self.folder.names(table.name)):
             load_id, mode, _attempt = name.removeprefix(f"{_LOAD}=").rsplit(".", 2)
             folder = f"{table.name}/{name}"
-            if load_id in wanted and self.folder.exists(f"{folder}/{_COMPLETE}"):
+            if load_id in wanted and self._is_complete(folder):
                 wanted.remove(load_id)
                 writes.insert(0, _Write(folder, load_id, mode))
                 if mode == "replace":
                     break
         return writes
 
+    def _is_complete(self, folder: str) -> bool:
+        if folder not in self._complete and self.folder.exists(f"{folder}/{_COMPLETE}"):
+            self._complete.add(folder)
+        return folder in self._complete
+
+    def _newest_rows(self, table: Table, load_ids: Collection[str]) -> DataFrame:
+        if newest := self._writes(table, load_ids)[-1:]:
+            return table.conform(self._scan(table, newest).where(F.isnull(_DELETED)))
+        return table.empty(self.spark)
+
     def _scan(self, table: Table, writes: list[_Write]) -> DataFrame:
         return (
             self.spark.read.schema(f"{table.ddl}, {_DELETED} boolean, {_LOAD} string")
@@ -175,19 +202,24 @@ class Warehouse:
             return table.conform(self._scan(table, writes))
         first_upsert = modes.index("upsert")
         patches = self._scan(table, writes[first_upsert:])
-        newest = one_per_key(patches, table.keys, greatest=_LOAD)
+        is_stacked = first_upsert < len(writes) - 1
+        newest = one_per_key(patches, table.keys, greatest=_LOAD) if is_stacked else patches
         untouched = delete_by_key(self._scan(table, writes[:first_upsert]), patches, table.keys)
         return table.conform(union_all(untouched, newest.where(F.isnull(_DELETED))))
 
 
 class Load:
-    """Changes to several tables, at most one per table, that become visible together."""
+    """Changes to several tables, at most one per table, that become visible together.
+
+    `warehouse` shows the tables as the load found them. A label's first word is the load's kind.
+    """
 
-    def __init__(self, warehouse: Warehouse, number: int, label: str):
+    def __init__(self, warehouse: Warehouse, label: str):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self._number = number
-        self._id = f"{number:09d}.{label}"
+        self._kind = label.partition("-")[0]
+        self._number = warehouse._next_number()
+        self._id = f"{self._number:09d}.{label}"
 
     def before(self, table: Table) -> DataFrame:
         """The table as this load found it."""
@@ -198,6 +230,14 @@ class Load:
         store = self.warehouse
         return store._rows(table, store._writes(table, [*store._published(), self._id]))
 
+    def last_written(self, table: Table) -> DataFrame:
+        """The rows that this load has inserted or overwritten so far."""
+        return self.warehouse._newest_rows(table, [self._id])
+
+    def owns(self, table: Table) -> bool:
+        """Whether the stored rows come from loads of this kind alone."""
+        return all(label.partition("-")[0] == self._kind for label in self.warehouse.labels(table))
+
     def has_written(self, table: Table) -> bool:
         return bool(self.warehouse._writes(table, [self._id]))
 
@@ -231,7 +271,7 @@ class Load:
         self._close("abandoned")
 
     def _close(self, outcome: str) -> None:
-        if self.warehouse._next_number() != self._number:
+        if len(self.warehouse.folder.names(_MARKERS)) != self._number:
             raise RuntimeError(f"another load finished while {self._id} was running")
         self.warehouse.folder.touch(f"{_MARKERS}/{self._id}.{outcome}")
         log.info("load %s %s in %s", self._id, outcome, self.warehouse.folder.root)
