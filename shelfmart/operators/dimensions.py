@@ -2,6 +2,7 @@
 
 A delivery holds one row per business key. Members that it lacks are left alone, surrogate keys
 never change once given, and applying the same delivery twice changes nothing the second time.
+Only new and changed rows are sorted and numbered; the others pass straight through.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import date_literal, time_literal
 from shelfmart.operators.ordering import assign_keys
-from shelfmart.operators.rows import differs
+from shelfmart.operators.rows import delete_by_key, differs
 
 START = "start_date"
 END = "end_date"
@@ -27,6 +28,14 @@ def insert_only(
     return assign_keys(unseen, surrogate, keys, after).select(*stored.columns)
 
 
+def _with_changes(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], surrogate: str
+) -> DataFrame:
+    """The stored rows with the changed ones replaced, and the new ones keyed and added."""
+    keyed = assign_keys(changes, surrogate, keys, after=stored.agg(F.max(surrogate)).scalar())
+    return delete_by_key(stored, keyed, [surrogate]).unionByName(keyed)
+
+
 def overwrite_changes(
     stored: DataFrame,
     delivery: DataFrame,
@@ -40,15 +49,14 @@ def overwrite_changes(
     """
     attributes = [name for name in stored.columns if name not in (surrogate, *keys)]
     incoming = delivery.select(*keys, F.struct(*attributes).alias("_new"))
-    delivered, is_new = F.isnotnull("_new"), F.isnull(surrogate)
+    is_new = F.isnull(surrogate)
     values = {
-        name: F.when(delivered if name in tracked else is_new, F.col("_new")[name]).otherwise(
-            F.col(name)
-        )
+        name: F.when(is_new | (name in tracked), F.col("_new")[name]).otherwise(F.col(name))
         for name in attributes
     }
-    merged = stored.join(incoming, list(keys), "full").withColumns(values)
-    return assign_keys(merged.select(*stored.columns), surrogate, keys)
+    changed = differs((name, f"_new.{name}") for name in tracked)
+    changes = incoming.join(stored, list(keys), "left").where(is_new | changed).withColumns(values)
+    return _with_changes(stored, changes.select(*stored.columns), keys, surrogate)
 
 
 @dataclass(frozen=True)
@@ -76,7 +84,10 @@ class Versioning:
 def keep_versions(
     stored: DataFrame, delivery: DataFrame, rules: Versioning, as_of: datetime
 ) -> DataFrame:
-    """Type 2: the whole dimension after the delivery. A member gains at most one version."""
+    """Type 2: the whole dimension after the delivery.
+
+    A member gains at most one version a day: a second change on that day amends the version.
+    """
     delivered = [name for name in stored.columns if name in delivery.columns]
     incoming = delivery.select(
         *rules.keys,
@@ -88,14 +99,17 @@ def keep_versions(
     ranked = stored.withColumn("_is_newest", F.col(rules.surrogate) == newest)
 
     now = time_literal(as_of).cast(stored.schema[END].dataType)
-    is_stored, is_delivered = F.isnotnull(rules.surrogate), F.isnotnull("_new")
-    is_open = F.isnull(END)
+    today = date_literal(as_of.date())
+    is_stored, is_open = F.isnotnull(rules.surrogate), F.isnull(END)
     changed = differs((name, f"_new.{name}") for name in rules.versioned)
-    closes = is_delivered & is_open & changed
-    corrects = is_delivered if rules.overwrite_history else is_delivered & is_open & ~changed
+    closes = is_open & changed
+    corrects = differs((name, f"_new.{name}") for name in rules.overwritten)
+    if not rules.overwrite_history:
+        corrects &= is_open & ~changed
     # A closed version is repeated only when its member comes back, not on every delivery.
     returns = F.col("_active") & ~is_open
-    opens = is_delivered & (~is_stored | F.col("_is_newest") & (changed | returns))
+    opens = ~is_stored | F.col("_is_newest") & (changed | returns)
+    amends = opens & F.col(START).eqNullSafe(today)
 
     kept = {name: F.col(name) for name in stored.columns}
     for name in rules.overwritten:
@@ -103,21 +117,23 @@ def keep_versions(
     for name, value in {END: now, **rules.on_close}.items():
         kept[name] = F.when(closes, value).otherwise(kept[name])
     opened = {name: F.col(f"_new.{name}") for name in delivered}
-    opened |= {START: date_literal(as_of.date()), END: F.when(~F.col("_active"), now)}
+    opened |= {START: today, END: F.when(~F.col("_active"), now)}
+    opened[rules.surrogate] = F.when(amends, F.col(rules.surrogate))
 
     def version(values: Mapping[str, Column]) -> Column:
         return F.struct(*[values.get(name, F.lit(None)).alias(name) for name in stored.columns])
 
-    outcomes = F.array(F.when(is_stored, version(kept)), F.when(opens, version(opened)))
+    is_edited = is_stored & (closes | corrects) & ~amends
+    outcomes = F.array(F.when(is_edited, version(kept)), F.when(opens, version(opened)))
     versions = (
-        ranked.join(incoming, list(rules.keys), "full")
+        incoming.join(ranked, list(rules.keys), "left")
         .select(F.explode(outcomes).alias("version"))
         .where(F.isnotnull("version"))
         .select("version.*")
     )
     if rules.current_flag:
         versions = versions.withColumn(rules.current_flag, is_open.cast("int"))
-    return assign_keys(versions, rules.surrogate, rules.keys)
+    return _with_changes(stored, versions, rules.keys, rules.surrogate)
 
 
 def versions_from_snapshots(
