@@ -10,7 +10,7 @@ class Folder:
         self.root = str(root).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        self._strings = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils")
+        self._arrays = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils")
         self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, relative: str) -> str:
@@ -25,8 +25,10 @@ class Folder:
             return []
         # The paths cross from the JVM as one text, instead of by several calls each.
         paths = self._file_util.stat2Paths(self._files.listStatus(self._at(relative)))
-        listing = self._strings.join(paths, "\0")
-        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+        if not len(paths):
+            return []
+        listing = "," + self._arrays.toString(paths).removeprefix("{").removesuffix("}")
+        return sorted(listing.split(f",{paths[0].getParent()}/")[1:])
 
     def touch(self, relative: str) -> None:
         """Create an empty file, unless it exists."""
