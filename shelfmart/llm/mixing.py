@@ -24,7 +24,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 def document_sizes(documents: DataFrame) -> DataFrame:
     """`doc_id`, `source` and `size` in words of each document; a null text has none.
 
-    Rows that repeat an id are one document, the largest of them. Rows with a null id cannot be
+    Rows that repeat an id are taken for copies of one document. Rows with a null id cannot be
     named in a mix and are left out. The result is materialized, so the texts are read once.
     """
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(_WORD)), F.lit(0))
@@ -129,12 +129,9 @@ def mix_documents(
     """
     _, _, queue = _plan(documents, weights, budget, max_epochs, seed)
     rows = documents.where("doc_id IS NOT NULL").drop("epoch", "finish_time", "word_offset")
-    largest_first = Window.partitionBy("doc_id").orderBy(
-        F.desc("size"), F.desc("row.source"), F.desc("row.text")
-    )
-    size = F.regexp_count(F.col("text").cast("string"), F.lit(_WORD)).alias("size")
-    packed = rows.select("doc_id", size, F.struct("*").alias("row"))
-    single = packed.withColumn("place", F.row_number().over(largest_first)).where("place = 1")
+    packed = rows.select("doc_id", F.xxhash64("source", "text").alias("hash"), F.struct("*").alias("row"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("hash"))
+    single = packed.withColumn("place", place).where("place = 1")
     return single.join(queue, "doc_id").select("row.*", "epoch", "finish_time", "word_offset")
 
 
