@@ -11,7 +11,7 @@ that have none.
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby, product
+from itertools import groupby, product, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -112,11 +112,19 @@ def _count_traits(batches: Batches) -> Iterator[list]:
     yield [list(column) for column in zip(*rows)]
 
 
+def _flows_on(scored: tuple[int, Traits, int]) -> bool:
+    _, (_, kind, shape), _ = scored
+    return kind not in ("box", "item") and shape not in ("links", "furniture")
+
+
 def _main_text(html: str, weights: Mapping[Traits, float]) -> str:
     tokens, article = read_page(html)
     scored = list(_scored(tokens, article))
     run = best_run([weights[traits] * count for _, traits, count in scored])
-    chosen = {tokens[at].block for at, _, _ in scored[run.start : run.stop]}
+    # Blocks that only a paragraph break parts from the run, such as a headline, belong to it.
+    before, after = reversed(scored[: run.start]), scored[run.stop :]
+    fringe = [*takewhile(_flows_on, before), *takewhile(_flows_on, after)] if run else []
+    chosen = {tokens[at].block for at, _, _ in scored[run.start : run.stop] + fringe}
     content = (token for token in tokens if token.block in chosen and not token.furniture)
     blocks = (
         " ".join("".join(token.text for token in parts).split())
