@@ -8,6 +8,8 @@ from shelfmart.llm.arrays import SPREAD, scrambled
 from shelfmart.llm.words import SPACE, folded_characters
 
 STEM_LENGTH = 5
+# A word's hash shares these bits with that of its stem, so related words can be told from it.
+STEM_BITS = np.uint64(0xFFFFFF << 40)
 
 _SLOT_BITS = 18
 _TEMPLATES = 6
@@ -52,6 +54,7 @@ def tokens_of(texts: list[str]) -> Tokens:
         words[longer] = scrambled(words[longer] ^ further)
         done += 4
         longer = longer[lengths[longer] > done]
+    words = stems & STEM_BITS | words & ~STEM_BITS
 
     first = np.diff(rows, prepend=-1) != 0
     before, after = np.roll(words, 1) * ~first, np.roll(words * ~first, -1)

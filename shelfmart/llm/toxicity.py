@@ -8,6 +8,7 @@ document's score. Only the text is an input of a score.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.llm.arrays import run_starts, runs, scrambled
 from shelfmart.llm.batches import decoded, map_texts, text_function, texts_of
-from shelfmart.llm.crf import Tagger, Tokens, fit_tagger, tokens_of
+from shelfmart.llm.crf import STEM_BITS, Tagger, Tokens, fit_tagger, tokens_of
 from shelfmart.llm.labelled import labelled_sample
 from shelfmart.llm.logistic import Logistic, fit_logistic, sigmoid
 from shelfmart.llm.staging import settled
@@ -95,23 +96,28 @@ def label_spans(examples: DataFrame) -> DataFrame:
 def fit_toxicity(examples: DataFrame, max_passages: int = 6_000) -> ToxicityModel:
     """Learn from a bounded sample of `doc_id`, `text`, `label` and the `spans` of toxic words.
 
-    The field is fitted on up to `max_passages` short passages with a span and twice as many
-    without; the calibration is fitted on three numbers for each example.
+    The field is fitted on short passages, up to `max_passages` of each of three kinds: those with a
+    span, those with a harmless word of the same stem as a toxic one, and others. The calibration
+    is fitted on three numbers for each example.
     """
-    passages = settled(
-        map_texts(texts_of(examples, "spans"), _passages, "passage string, tags array<boolean>")
-        .withColumn("toxic", F.array_contains("tags", True))
-        .where(F.length("passage") <= _PASSAGE_CHARACTERS)
-    )
-    drawn = [
-        passages.where(F.col("toxic") == toxic).distinct().orderBy(F.xxhash64("passage", "tags"))
-        for toxic in (True, False)
-    ]
-    sample = pa.concat_tables(
-        [drawn[0].limit(max_passages).toArrow(), drawn[1].limit(2 * max_passages).toArrow()]
-    )
-    tags = np.array(sample["tags"].combine_chunks().flatten(), bool)
-    tagger = fit_tagger(tokens_of(sample["passage"].to_pylist()), tags)
+
+    def drawn(stems: np.ndarray, kinds: list[str]) -> pa.Table:
+        schema = "kind string, passage string, tags array<boolean>"
+        passages = map_texts(texts_of(examples, "spans"), partial(_passages, stems), schema)
+        passages = passages.where(F.col("kind").isin(kinds))
+        passages = settled(passages.where(F.length("passage") <= _PASSAGE_CHARACTERS).distinct())
+        shuffled = passages.orderBy(F.xxhash64("passage", "tags"))
+        parts = [shuffled.where(F.col("kind") == kind).limit(max_passages) for kind in kinds]
+        return pa.concat_tables(part.toArrow() for part in parts)
+
+    def tagged(passages: pa.Table) -> tuple[Tokens, np.ndarray]:
+        tags = np.array(passages["tags"].combine_chunks().flatten(), bool)
+        return tokens_of(passages["passage"].to_pylist()), tags
+
+    toxic = drawn(np.empty(0, np.uint64), ["toxic"])
+    tokens, tags = tagged(toxic)
+    harmless = drawn(np.unique(tokens.stems[tags]), ["alike", "other"])
+    tagger = fit_tagger(*tagged(pa.concat_tables([toxic, harmless])))
 
     def summarise(piece: pa.RecordBatch) -> list:
         tokens = tokens_of(decoded(piece))
@@ -151,21 +157,22 @@ def _by_text(tokens: Tokens) -> list[tuple[int, slice]]:
     return [(tokens.rows[at], slice(at, at + size)) for at, size in zip(*runs(tokens.rows))]
 
 
-def _passages(piece: pa.RecordBatch) -> list:
-    """Each text's passages with a span, and one more chosen by its words, with the words' tags."""
+def _passages(stems: np.ndarray, piece: pa.RecordBatch) -> list:
+    """Each text's passages with a span or one of the stems, and one more chosen by its words."""
     texts, spans = decoded(piece), piece["spans"].to_pylist()
-    tokens, passages, tags = tokens_of(texts), [], []
+    tokens, found = tokens_of(texts), []
+    alike = np.isin(tokens.stems, stems)
     for row, own in _by_text(tokens):
         starts, ends = tokens.starts[own], tokens.ends[own]
         inside = np.zeros(len(starts), bool)
         for span in spans[row] or []:
             inside[ends.searchsorted(span["start"], "right") : starts.searchsorted(span["end"])] = 1
-        chosen = np.append(np.flatnonzero(inside), int(tokens.words[own].sum()) % len(starts))
-        for at in np.unique(chosen // _PASSAGE_WORDS) * _PASSAGE_WORDS:
+        chosen = [*np.flatnonzero(inside | alike[own]), int(tokens.words[own].sum()) % len(starts)]
+        for at in {word - word % _PASSAGE_WORDS for word in chosen}:
             part = slice(at, at + _PASSAGE_WORDS)
-            passages.append(texts[row][starts[at] : ends[part][-1]])
-            tags.append(inside[part])
-    return [passages, tags]
+            kind = "toxic" if inside[part].any() else "alike" if alike[own][part].any() else "other"
+            found.append((kind, texts[row][starts[at] : ends[part][-1]], inside[part]))
+    return [list(column) for column in zip(*found)]
 
 
 def _vocabularies(piece: pa.RecordBatch) -> list:
@@ -193,6 +200,7 @@ def _cues(examples: DataFrame) -> np.ndarray:
 
     Near copies count once, or all their rare words would look toxic. Terms that stand out among
     all documents are cues, and so are those that stand out among the documents left unexplained.
+    A word with the stem of several cues needs less evidence, as few words compete with it.
     """
     schema = "doc_id long, label int, family long, terms array<long>"
     texts = map_texts(texts_of(examples, "label"), _vocabularies, schema)
@@ -220,11 +228,14 @@ def _cues(examples: DataFrame) -> np.ndarray:
     owners, holders = families.value_parent_indices().to_numpy(), families.flatten().to_numpy()
     chance = np.log(max(counts.count(), 2))
 
-    chosen = _evidence(np.bincount(owners), clean, base_rate) >= chance
+    terms = candidates["term"].to_numpy().view(np.uint64)
+    overall = _evidence(np.bincount(owners), clean, base_rate)
+    chosen = overall >= chance
     while (left := n_toxic - len(explained := np.unique(holders[chosen[owners]]))) and len(clean):
         toxic = np.bincount(owners[~np.isin(holders, explained)], minlength=len(clean))
         evidence = _evidence(toxic, clean, left / (left + n_clean)) * (toxic > 1)
         if evidence.max() < 0.75 * chance:
             break
         chosen[evidence.argmax()] = True
-    return candidates["term"].to_numpy()[chosen].view(np.uint64)
+    stems, cues = np.unique(terms[chosen] & STEM_BITS, return_counts=True)
+    return terms[chosen | np.isin(terms & STEM_BITS, stems[cues > 1]) & (overall >= chance / 3)]
