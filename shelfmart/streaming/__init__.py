@@ -4,5 +4,6 @@ A `follow_*` function returns a `Feed`, which is started to run continuously or
 schedule. It judges each batch at the time of that batch, unless `as_of` fixes one. The `stream_*`
 job of the same subject backfills the feed from stored extracts.
 
-Rows can arrive months late and must still count, so no stream sets an event-time watermark.
+Rows can arrive months late and must still count, so no stream sets an event-time watermark, and
+none keeps state in Spark: what must be remembered is in the stored tables.
 """

@@ -3,16 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmart.operators.dimensions import END, START, versions_from_snapshots
-from shelfmart.operators.rows import union_all
+from shelfmart.operators.rows import differs, union_all
 from shelfmart.plans.mart.customers import PLACE
 from shelfmart.session import concurrently
 from shelfmart.sources.extracts import Extracts
 from shelfmart.sources.schemas import EXTRACT_DATE, SOURCE_TABLES
+from shelfmart.sources.scratch import materialize
 from shelfmart.sources.tables import Table
 from shelfmart.sources.warehouse import Load, Warehouse
-from shelfmart.streaming.feeds import Feed, backfill, read_stream
+from shelfmart.streaming.feeds import Feed, backfill, read_stream, rows_named_by
 
 SIGHTINGS = Table("address_sightings", SOURCE_TABLES["address"].columns)
 ADDRESS_HISTORY = Table(
@@ -24,19 +26,26 @@ ADDRESS_HISTORY = Table(
         **dict.fromkeys(PLACE, "string"),
         "country_id": "bigint",
     },
+    ("address_id", START),
 )
 
 
 def _merge_addresses(load: Load, batch: DataFrame) -> None:
-    touched = batch.select("address_id")
-    earlier = load.before(SIGHTINGS).join(touched, "address_id", "left_semi")
-    sightings = union_all(earlier, batch)
-    rebuilt = versions_from_snapshots(sightings, ["address_id"], PLACE, EXTRACT_DATE)
-    untouched = load.before(ADDRESS_HISTORY).join(touched, "address_id", "left_anti")
+    """Write just the versions that the batch adds, changes or makes void."""
+
+    def versions(sightings: DataFrame, name: str) -> DataFrame:
+        rows = versions_from_snapshots(sightings, ["address_id"], PLACE, EXTRACT_DATE)
+        return rows.select(*ADDRESS_HISTORY.keys, F.struct(*ADDRESS_HISTORY.columns).alias(name))
+
+    earlier = rows_named_by(batch, load.before(SIGHTINGS), "address_id")
+    old, new = versions(earlier, "old"), versions(union_all(earlier, batch), "new")
+    compared = old.join(new, list(ADDRESS_HISTORY.keys), "full")
+    changes = materialize(compared.where(differs([("old", "new")])))
+    current, void = changes.where("new IS NOT NULL").select("new.*"), changes.where("new IS NULL")
     concurrently(
         load.spark,
-        lambda: load.append(SIGHTINGS, batch),
-        lambda: load.replace(ADDRESS_HISTORY, union_all(untouched, rebuilt)),
+        lambda: load.append(SIGHTINGS, batch.sortWithinPartitions("address_id")),
+        lambda: load.upsert(ADDRESS_HISTORY, current, delete=void),
     )
 
 

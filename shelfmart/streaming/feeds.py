@@ -1,7 +1,6 @@
 """Running a stream into a warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -9,14 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmart.operators.joins import present_in
+from shelfmart.operators.joins import present_in, within_span_of
 from shelfmart.session import concurrently
 from shelfmart.sources.extracts import Extracts, read_source, source_path
 from shelfmart.sources.landing import Landing
 from shelfmart.sources.schemas import SOURCE_TABLES
-from shelfmart.sources.scratch import materialize
+from shelfmart.sources.tables import Table
 from shelfmart.sources.warehouse import Load, Warehouse
 
+_CLOCK = Table("batch_clock", {"now": "timestamp_ntz"})
+
 
 def read_stream(
     spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None
@@ -28,28 +29,26 @@ def read_stream(
     return reader.parquet(source_path(landing_dir, name))
 
 
-def batch_time(spark: SparkSession, as_of: datetime | None) -> datetime:
-    """The time to judge a batch by: `as_of` if given, else the clock in the session's zone."""
-    return as_of or spark.sql("SELECT localtimestamp()").first()[0]
+def batch_time(load: Load, as_of: datetime | None) -> datetime:
+    """The time to judge a batch by: `as_of` if given, else the clock in the session's zone.
+
+    The clock's reading is stored with the load, so a resumed batch agrees with what it has written.
+    """
+    if as_of:
+        return as_of
+    load.replace(_CLOCK, load.spark.sql("SELECT localtimestamp() AS now"))
+    return load.read(_CLOCK).first().now
 
 
 def orders_of(batch: DataFrame, orders_dir: str) -> DataFrame:
     """The orders that a batch names, read afresh so that a running stream sees new extracts."""
-    return present_in(read_source(batch.sparkSession, orders_dir, "cust_order"), batch, "order_id")
+    orders = read_source(batch.sparkSession, orders_dir, "cust_order")
+    return rows_named_by(batch, orders, "order_id")
 
 
-@contextmanager
-def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
-    """Spark never merges a stream's partitions, and its default of 200 swamps a local session."""
-    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
-    is_untuned = context.master.startswith("local") and not spark.conf.get(setting, None)
-    if is_untuned:
-        spark.conf.set(setting, context.defaultParallelism)
-    try:
-        yield
-    finally:
-        if is_untuned:
-            spark.conf.unset(setting)
+def rows_named_by(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The stored rows with one of the batch's keys; files outside its span are not read."""
+    return present_in(within_span_of(stored, batch, key), batch, key)
 
 
 @dataclass(frozen=True)
@@ -57,35 +56,42 @@ class Feed:
     """A stream, and the load step that applies each of its batches to a warehouse.
 
     After a failure Spark delivers the unfinished batch again, under the same number. That number
-    labels the batch's load, so a load that was cut short resumes and a published one is skipped.
+    and the query's id label the batch's load, so a load that was cut short resumes and a published
+    one is skipped. All other state lies in the warehouse's tables. A feed that `holds` rows until
+    their time or their order comes looks at them again in every batch.
     """
 
     name: str
     rows: DataFrame
     store: Warehouse
     apply: Callable[[Load, DataFrame], None]
-    stateful: bool = False
+    holds: bool = False
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start from the stored progress, with a trigger such as processingTime="1 minute"."""
-        writer = (
-            self.rows.writeStream.outputMode("update")
-            .option("checkpointLocation", self.store.folder.path(f"_progress/{self.name}"))
-            .foreachBatch(self.apply_once)
-        )
-        with _state_sized_for_one_machine(self.store.spark):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        progress = self.store.folder.path(f"_progress/{self.name}")
+        writer = self.rows.writeStream.option("checkpointLocation", progress)
+        writer = writer.foreachBatch(self.apply_once)
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> None:
-        """Process all that has arrived, then stop."""
+        """Process all that has arrived, then stop. Held rows are retried even if nothing has."""
+        loads = self.store.labels()
         self.start(availableNow=True).awaitTermination()
+        if self.holds and self.store.labels() == loads:
+            self.store.run(None, self.apply, Table.like(self.name, self.rows).empty(self.store.spark))
 
     def apply_once(self, batch: DataFrame, number: int) -> None:
-        if self.stateful:
-            # Spark saves a stream's state as the batch is computed. That must happen once and in
-            # full, however often or little the load reads the batch.
-            batch = materialize(batch)
-        self.store.run(f"{self.name}-batch-{number}", self.apply, batch)
+        query = self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        feed, own = f"{self.name}-batch-", f"{self.name}-batch-{query}-"
+
+        def apply(load: Load) -> None:
+            earlier = (name for name in load.warehouse.labels() if name.startswith(feed))
+            if not all(name.startswith(own) for name in earlier):
+                raise RuntimeError(f"the progress of {self.name} was lost; restore it, or start anew")
+            self.apply(load, batch)
+
+        self.store.run(f"{own}{number}", apply)
 
 
 def backfill(

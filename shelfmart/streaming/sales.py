@@ -5,13 +5,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmart.operators.joins import lookup_split, new_rows
+from shelfmart.operators.joins import lookup, new_rows, within_span_of
 from shelfmart.operators.rows import add_up, union_all
 from shelfmart.plans import shop
-from shelfmart.plans.mart.sales import open_sales_mart, resolve_lines, sales_with_ids, write_sales
+from shelfmart.plans.mart.sales import (
+    RECOVERY,
+    active_customers,
+    open_sales_mart,
+    resolve_lines,
+    sales_with_ids,
+    write_sales,
+)
 from shelfmart.plans.mart.tables import FACT_ORDERS
 from shelfmart.session import concurrently
 from shelfmart.sources.extracts import Extracts
+from shelfmart.sources.scratch import materialize
 from shelfmart.sources.tables import Table
 from shelfmart.sources.warehouse import Load, Warehouse
 from shelfmart.streaming.feeds import Feed, backfill, batch_time, orders_of, read_stream
@@ -34,10 +42,11 @@ def follow_order_lines(
     name = "sales_stream"
 
     def append(load: Load, lines: DataFrame) -> None:
-        orders = orders_of(lines, orders_dir)
-        if not all(label.startswith(name) for label in mart.labels(FACT_ORDERS)):
+        orders, writers = orders_of(lines, orders_dir), load.warehouse.labels(FACT_ORDERS)
+        if not all(label.startswith((name, RECOVERY)) for label in writers):
             lines = new_rows(lines, load.before(FACT_ORDERS), "line_id")
-        write_sales(load, resolve_lines(load, lines, orders), batch_time(load.spark, as_of).date())
+        resolved = resolve_lines(load, lines, orders, active_customers(load.warehouse))
+        write_sales(load, resolved, batch_time(load, as_of).date())
 
     return Feed(name, read_stream(mart.spark, landing_dir, "order_line"), mart, append)
 
@@ -58,13 +67,15 @@ def stream_sales_fact(
 def _add_daily_sales(load: Load, batch: DataFrame) -> None:
     orders = ORDERS_SEEN.conform(batch.where("line_id IS NULL"))
     lines = shop.line_totals(batch.where("line_id IS NOT NULL"), "order_id")
+    # Lines that wait already can only be waiting for one of the batch's own orders.
+    headers = union_all(within_span_of(load.before(ORDERS_SEEN), batch, "order_id"), orders)
     pending = union_all(load.before(WAITING_LINES), lines)
-    headers = union_all(load.before(ORDERS_SEEN), orders)
-    matched, waiting = lookup_split(pending, headers, "order_id")
+    placed = materialize(lookup(pending, headers, "order_id", found="has_order"))
+    matched, waiting = placed.where("has_order"), placed.where("NOT has_order")
     days = add_up([load.before(DAILY_SALES), matched], _DAY, shop.SALES_TOTALS)
     concurrently(
         load.spark,
-        lambda: load.append(ORDERS_SEEN, orders),
+        lambda: load.append(ORDERS_SEEN, orders.sortWithinPartitions("order_id")),
         lambda: load.replace(WAITING_LINES, waiting),
         lambda: load.replace(DAILY_SALES, days),
     )

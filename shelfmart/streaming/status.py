@@ -6,15 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.functions.dates import (
-    SENTINEL_KEY,
-    date_key,
-    date_literal,
-    day_diff,
-    key_to_date,
-    time_literal,
-)
-from shelfmart.operators.joins import lookup, present_in
+from shelfmart.functions.dates import date_key, day_diff, time_literal
+from shelfmart.operators.joins import lookup, present_in, within_span_of
 from shelfmart.operators.quarantine import CLEAN, VERDICT, flag_repeats, quarantine
 from shelfmart.operators.rows import conditional_split, union_all
 from shelfmart.plans import shop, status_log
@@ -23,14 +16,28 @@ from shelfmart.plans.quality.cleaning import CLEAN_LOG, QUARANTINE
 from shelfmart.plans.quality.diagnostics import STUCK_AFTER_DAYS
 from shelfmart.plans.status_log import EVENT_COLUMNS, EVENT_KEY, MILESTONE_KEYS
 from shelfmart.session import concurrently
-from shelfmart.sources.extracts import Extracts, read_source
+from shelfmart.sources.extracts import Extracts
 from shelfmart.sources.scratch import materialize
 from shelfmart.sources.tables import Table
 from shelfmart.sources.warehouse import Load, Warehouse
-from shelfmart.streaming.feeds import Feed, backfill, batch_time, orders_of, read_stream
+from shelfmart.streaming.feeds import (
+    Feed,
+    backfill,
+    batch_time,
+    orders_of,
+    read_stream,
+    rows_named_by,
+)
+
+_TIMES = {"order_id": "bigint", **dict.fromkeys(MILESTONE_KEYS, "timestamp_ntz")}
+LIVE_LIFECYCLE = Table("live_lifecycle", {**_TIMES, **LIFECYCLE_COLUMNS}, ("order_id",))
+WAITING_ORDERS = Table("live_lifecycle_waiting", _TIMES)
+EARLY_MILESTONES = Table("live_lifecycle_future", CLEAN_LOG.columns)
 
-LIVE_LIFECYCLE = Table("live_lifecycle", {"order_id": "bigint", **LIFECYCLE_COLUMNS}, ("order_id",))
-UNMOVED_ORDERS = Table("unmoved_orders", {"order_id": "bigint", "received_at": "timestamp_ntz"})
+_RECEIPT = {"order_id": "bigint", "received_at": "timestamp_ntz"}
+UNMOVED_ORDERS = Table("unmoved_orders", _RECEIPT)
+MOVED_ORDERS = Table("moved_orders", {**_RECEIPT, "moved_at": "timestamp_ntz"}, ("order_id",))
+EARLY_MOVES = Table("stuck_order_future", CLEAN_LOG.columns)
 ALERTS = Table(
     "stuck_order_alerts",
     {
@@ -48,6 +55,13 @@ def _events(store: Warehouse, landing_dir: str) -> DataFrame:
     return read_stream(store.spark, landing_dir, "order_history").select(*EVENT_COLUMNS)
 
 
+def _due_events(load: Load, held: Table, batch: DataFrame, now: datetime) -> DataFrame:
+    """The batch's and the held events whose time has come; the future ones are held on."""
+    events = union_all(load.before(held), batch)
+    load.replace(held, events.where(status_log.is_future(now)))
+    return status_log.plausible_events(events, now)
+
+
 def follow_status_log(
     store: Warehouse, landing_dir: str, orders_dir: str, as_of: datetime | None = None
 ) -> Feed:
@@ -57,16 +71,18 @@ def follow_status_log(
     """
 
     def sort_events(load: Load, events: DataFrame) -> None:
-        now = batch_time(load.spark, as_of)
+        now = batch_time(load, as_of)
         inspected = flag_repeats(events, EVENT_KEY, "history_id", "repeats_in_batch")
         inspected = status_log.with_orders(inspected, orders_of(events, orders_dir))
-        logged = present_in(load.before(CLEAN_LOG).select(*EVENT_KEY), events, EVENT_KEY)
+        plausible = status_log.plausible_events(events, now)
+        logged = within_span_of(load.before(CLEAN_LOG), plausible, "status_date")
+        logged = present_in(logged.select(*EVENT_KEY), plausible, EVENT_KEY)
         inspected = lookup(inspected, logged, EVENT_KEY, found="is_logged")
         inspected = inspected.withColumn("is_repeat", F.expr("repeats_in_batch OR is_logged"))
         clean, rejected = quarantine(materialize(inspected), status_log.cleaning_rules(now), now)
         concurrently(
             load.spark,
-            lambda: load.append(CLEAN_LOG, clean),
+            lambda: load.append(CLEAN_LOG, clean.sortWithinPartitions("status_date")),
             lambda: load.append(QUARANTINE, rejected),
         )
 
@@ -92,31 +108,38 @@ def follow_lifecycle(
 ) -> Feed:
     """Keep one lifecycle row per order current.
 
-    Spark's state holds six times per order. They are maxima, so late, repeated and out-of-order
-    events need no care, and a batch hands over only the orders that it touched. Events that come
-    ahead of their order stay in the state, and show with its first event after it has arrived.
+    The stored row holds the order's six milestone times. They are maxima, so late, repeated and
+    out-of-order events need no care, and a batch rewrites only the orders that it touches. An
+    order whose header or receipt has not come yet waits in a small table, and an event from the
+    future in another; every batch tries both again.
     """
-    events = status_log.plausible_events(_events(store, landing_dir), as_of)
-    latest = events.groupBy("order_id").agg(*status_log.latest_times())
-
-    def upsert(load: Load, touched: DataFrame) -> None:
-        today = batch_time(load.spark, as_of).date()
-        placed = touched.join(read_source(load.spark, orders_dir, "cust_order"), "order_id")
-        received = status_log.drop_early_milestones(placed).dropna(subset="order_received_date")
-        rows = status_log.with_durations(status_log.with_status(received), today)
+
+    def upsert(load: Load, batch: DataFrame) -> None:
+        now = batch_time(load, as_of)
+        events = _due_events(load, EARLY_MILESTONES, batch, now)
+        times = events.groupBy("order_id").agg(*status_log.latest_times())
+        news = materialize(union_all(load.before(WAITING_ORDERS), times))
+        known = union_all(news, rows_named_by(news, load.before(LIVE_LIFECYCLE), "order_id"))
+        known = known.groupBy("order_id").agg(*[F.max(at).alias(at) for at in MILESTONE_KEYS])
+        placed = status_log.with_orders(known, orders_of(news, orders_dir))
+        placed = materialize(status_log.drop_early_milestones(placed))
+
+        is_ready = F.col("has_order") & F.isnotnull("order_received_date")
+        rows = status_log.with_durations(status_log.with_status(placed.where(is_ready)), now.date())
         keys = {key: date_key(milestone) for milestone, key in MILESTONE_KEYS.items()}
-        load.upsert(LIVE_LIFECYCLE, rows.withColumns(keys))
+        concurrently(
+            load.spark,
+            lambda: load.upsert(LIVE_LIFECYCLE, rows.withColumns(keys)),
+            lambda: load.replace(WAITING_ORDERS, placed.where(~is_ready)),
+        )
 
-    return Feed(LIVE_LIFECYCLE.name, latest, store, upsert, stateful=True)
+    return Feed(LIVE_LIFECYCLE.name, _events(store, landing_dir), store, upsert, holds=True)
 
 
 def current_lifecycle(store: Warehouse, today: date) -> DataFrame:
     """The streamed lifecycle with open orders aged to `today`, as they age without any event."""
-    endings = ("delivered_sk", "cancelled_sk", "returned_sk")
-    is_open = F.expr(" AND ".join(f"{key} = {SENTINEL_KEY}" for key in endings))
-    age = day_diff(key_to_date("order_received_sk"), date_literal(today))
-    days = F.when(is_open, age).otherwise(F.col("total_order_days"))
-    return store.read(LIVE_LIFECYCLE).withColumn("total_order_days", days)
+    aged = status_log.with_durations(store.read(LIVE_LIFECYCLE), today)
+    return aged.select("order_id", *LIFECYCLE_COLUMNS)
 
 
 def stream_lifecycle_fact(
@@ -139,24 +162,22 @@ def follow_stuck_orders(
 
     The alert is resolved once the order moves, and withdrawn if a late event shows that the order
     did not wait so long after all. A stuck order sends no events, so every batch also looks again
-    at all orders that have not moved yet.
+    at all orders that have not moved yet. An event from the future is held until its time.
     """
     is_receipt, moment = F.col("status_id") == shop.RECEIVED, F.col("status_date")
-    waits = (
-        status_log.plausible_events(_events(store, landing_dir), as_of)
-        .groupBy("order_id")
-        .agg(
-            F.max(F.when(is_receipt, moment)).alias("received_at"),
-            F.min(F.when(~is_receipt, moment)).alias("moved_at"),
-        )
-    )
 
-    def revise(load: Load, touched: DataFrame) -> None:
-        now = time_literal(batch_time(load.spark, as_of))
-        silent = load.before(UNMOVED_ORDERS).join(touched, "order_id", "left_anti")
-        watched = union_all(touched, silent).withColumns(
+    def waits(rows: DataFrame) -> DataFrame:
+        ends = F.max("received_at").alias("received_at"), F.min("moved_at").alias("moved_at")
+        return materialize(rows.groupBy("order_id").agg(*ends))
+
+    def revise(load: Load, batch: DataFrame) -> None:
+        now = batch_time(load, as_of)
+        times = {"received_at": F.when(is_receipt, moment), "moved_at": F.when(~is_receipt, moment)}
+        news = waits(_due_events(load, EARLY_MOVES, batch, now).withColumns(times))
+        moved = rows_named_by(news, load.before(MOVED_ORDERS), "order_id")
+        watched = waits(union_all(news, moved, load.before(UNMOVED_ORDERS))).withColumns(
             {
-                "days_waiting": day_diff("received_at", F.coalesce("moved_at", now)),
+                "days_waiting": day_diff("received_at", F.coalesce("moved_at", time_literal(now))),
                 "alert_state": F.when(F.isnull("moved_at"), "open").otherwise("resolved"),
             }
         )
@@ -166,9 +187,10 @@ def follow_stuck_orders(
             load.spark,
             lambda: load.upsert(ALERTS, orders["overdue"], delete=withdrawn),
             lambda: load.replace(UNMOVED_ORDERS, watched.where(F.isnull("moved_at"))),
+            lambda: load.upsert(MOVED_ORDERS, watched.where(F.isnotnull("moved_at"))),
         )
 
-    return Feed(ALERTS.name, waits, store, revise, stateful=True)
+    return Feed(ALERTS.name, _events(store, landing_dir), store, revise, holds=True)
 
 
 def stream_stuck_order_alerts(
