@@ -1,39 +1,75 @@
-"""The groups of dimensions that must be loaded before each fact."""
+"""The groups of dimensions that must be loaded before each fact, and the check of their keys."""
 
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, datetime
 from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfmart.operators.constraints import enforce
+from shelfmart.operators.dimensions import Versioning
 from shelfmart.plans.mart import dimensions
-from shelfmart.plans.mart.customers import merge_customers
+from shelfmart.plans.mart.customers import CURRENT_STATE, PER_ADDRESS, merge_customers
+from shelfmart.plans.mart.tables import MART_CONSTRAINTS, MART_TABLES
 from shelfmart.session import concurrently
 from shelfmart.sources.extracts import Extracts
-from shelfmart.sources.warehouse import Load
+from shelfmart.sources.warehouse import Load, Warehouse
+
+# The master tables behind the dimensions that both facts share, and behind those of the sales.
+ORDER_MASTERS = ("shipping_method", "country", "shop_customer", "address", "customer_address")
+SALES_MASTERS = (*ORDER_MASTERS, "book")
 
 
-def merge_order_dimensions(load: Load, masters: Extracts, day: date) -> None:
+def merge_order_dimensions(
+    load: Load, masters: Extracts, day: date, versioning: Versioning = PER_ADDRESS
+) -> None:
     """The dimensions that both facts share: calendar, shipping method, country and customer."""
     concurrently(
         load.spark,
         partial(dimensions.ensure_calendar, load),
         partial(dimensions.merge_shipping_methods, load, masters),
-        partial(merge_customers, load, masters, day),
+        partial(merge_customers, load, masters, day, versioning),
     )
 
 
-def merge_sales_dimensions(load: Load, masters: Extracts, day: date) -> None:
+def merge_sales_dimensions(
+    load: Load, masters: Extracts, day: date, versioning: Versioning = PER_ADDRESS
+) -> None:
     """The dimensions that the sales fact refers to."""
     concurrently(
         load.spark,
-        partial(merge_order_dimensions, load, masters, day),
+        partial(merge_order_dimensions, load, masters, day, versioning),
         partial(dimensions.merge_books, load, masters),
     )
 
 
-def merge_all_dimensions(load: Load, masters: Extracts, day: date) -> None:
+def merge_all_dimensions(
+    load: Load, masters: Extracts, day: date, versioning: Versioning = PER_ADDRESS
+) -> None:
     """Every dimension and the bridge, each after those whose keys it needs."""
 
     def catalogue() -> None:
         dimensions.merge_languages(load, masters)
         dimensions.merge_authorship(load, masters, day)
 
-    concurrently(load.spark, partial(merge_order_dimensions, load, masters, day), catalogue)
+    orders = partial(merge_order_dimensions, load, masters, day, versioning)
+    concurrently(load.spark, orders, catalogue)
+
+
+def open_current_mart(
+    spark: SparkSession, source_dir: str, target_dir: str | None, as_of: datetime, books: bool
+) -> tuple[Extracts, Warehouse]:
+    """The extracts, and a mart whose order dimensions, and books if asked, are up to date."""
+    extracts, mart = Extracts.at(spark, source_dir), Warehouse(spark, target_dir)
+    label = extracts.load_label("dimensions", as_of, SALES_MASTERS if books else ORDER_MASTERS)
+    merge = merge_sales_dimensions if books else merge_order_dimensions
+    mart.run(label, merge, dimensions.current_masters(extracts), as_of.date(), CURRENT_STATE)
+    return extracts, mart
+
+
+def check_keys(mart: Load | Warehouse, rows: Mapping[str, DataFrame]) -> None:
+    """Raise `ConstraintViolation` if these rows of mart tables break the mart's constraints."""
+    wanted = {name: MART_CONSTRAINTS[name] for name in rows}
+    references = {key for constraints in wanted.values() for key in constraints.foreign_keys.values()}
+    parents = {name: mart.read(MART_TABLES[name]) for name, _ in (r.split(".") for r in references)}
+    enforce({**parents, **rows}, wanted)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ PER_ADDRESS = Versioning(
     overwritten=PERSON,
     active=f"status_id = {shop.ACTIVE}",
 )
+# For loads that go by each link's latest state, in which a new status or country must show too.
+CURRENT_STATE = replace(PER_ADDRESS, versioned=(*PLACE, "country_sk", "status_id"))
 PER_ADDRESS_FLAGGED = replace(PER_ADDRESS, active="true", current_flag="is_current")
 PER_CUSTOMER = replace(
     PER_ADDRESS,
@@ -69,13 +72,15 @@ def _apply(load: Load, table: Table, feed: DataFrame, rules: Versioning, day: da
 
 
 @writes(DIM_CUSTOMER, CUSTOMER_REJECTS)
-def merge_customers(load: Load, masters: Extracts, day: date) -> None:
+def merge_customers(
+    load: Load, masters: Extracts, day: date, versioning: Versioning = PER_ADDRESS
+) -> None:
     """Countries, then the customers who need their keys."""
     merge_countries(load, masters)
     feed, rejected = quarantine(materialize(_links(load, masters)), _link_rules(), midnight(day))
     concurrently(
         load.spark,
-        lambda: _apply(load, DIM_CUSTOMER, feed, PER_ADDRESS, day),
+        lambda: _apply(load, DIM_CUSTOMER, feed, versioning, day),
         lambda: load.append(CUSTOMER_REJECTS, rejected),
     )
 
@@ -96,19 +101,27 @@ def merge_single_address_customers(load: Load, masters: Extracts, day: date) ->
     _apply(load, DIM_CUSTOMER_SINGLE, first_address, PER_CUSTOMER, day)
 
 
-def customer_keys(versions: DataFrame, open_only: bool) -> DataFrame:
+def customer_keys(versions: DataFrame, choice: Literal["open", "open_first", "any"]) -> DataFrame:
     """The one `customer_sk` that a fact gets for each `customer_id`.
 
     An order names no address, yet the dimension has a row per address and version. Facts take the
-    newest version of the lowest address, so that the choice is the same in every run.
+    newest version of the lowest address, so that the choice is the same in every run. They choose
+    among the open versions, among the closed ones only if none is open, or among all.
     """
-    if open_only:
+    if choice == "open":
         versions = versions.where(F.isnull(END))
-    preference = F.struct("address_id", -F.col("customer_sk"))
+    rank = F.isnotnull(END) if choice == "open_first" else F.lit(False)
+    preference = F.struct(rank, "address_id", -F.col("customer_sk"))
     chosen = F.min_by("customer_sk", preference).alias("customer_sk")
     return versions.groupBy("customer_id").agg(chosen)
 
 
+def located_versions(mart: Load | Warehouse) -> DataFrame:
+    """The customer versions, less those of the links that the newest delivery could not place."""
+    unplaced = mart.last_written(CUSTOMER_REJECTS)
+    return mart.read(DIM_CUSTOMER).join(unplaced, list(PER_ADDRESS.keys), "left_anti")
+
+
 def _load_versions(
     spark: SparkSession, source_dir: str, target_dir: str | None, step, table: Table
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmart.functions.dates import SENTINEL_DATE, date_literal, midnight
+from shelfmart.functions.dates import date_literal, midnight
 from shelfmart.functions.text import UNKNOWN
 from shelfmart.operators.calendar import date_dimension, days_between, days_covering
 from shelfmart.operators.dimensions import insert_only, overwrite_changes
@@ -39,23 +39,35 @@ from shelfmart.sources.warehouse import Load, Warehouse, writes
 BOOK_TRACKED = ["title", "isbn13", "num_pages", "publication_date"]
 
 
+def current_masters(extracts: Extracts) -> Extracts:
+    """All extracts as one delivery: each member's latest values, but its first where those stay."""
+
+    def current(name: str) -> DataFrame:
+        if name in ("book_language", "shipping_method"):
+            return extracts.earliest()[name]
+        return extracts.settled(name, ["language_id", "publisher_name"] if name == "book" else [])
+
+    return Extracts(current)
+
+
 def ensure_calendar(load: Load, holidays: DataFrame | None = None) -> None:
-    if not load.warehouse.has(DIM_DATE):
+    """Store the calendar if it is missing, or anew if `holidays` are given."""
+    if holidays is not None or not load.warehouse.has(DIM_DATE):
         days = days_between(load.spark, CALENDAR_START, CALENDAR_END)
         load.replace(DIM_DATE, date_dimension(days, holidays))
 
 
 def calendar_keys(mart: Load | Warehouse) -> DataFrame:
-    """The key of each day. At most 11,324 rows, which makes it safe to broadcast."""
-    day = F.col("calendar_date")
-    is_covered = day.between(CALENDAR_START, CALENDAR_END) | (day == SENTINEL_DATE)
-    days = mart.read(DIM_DATE).where(is_covered)
-    return F.broadcast(days.select(day, "date_sk"))
+    """The key of each real day, not of the sentinel. At most 11,323 rows, so it is broadcast."""
+    days = mart.read(DIM_DATE).where(F.col("calendar_date").between(CALENDAR_START, CALENDAR_END))
+    return F.broadcast(days.select("calendar_date", "date_sk"))
 
 
 def _append_unseen(load: Load, table: Table, delivery: DataFrame, key: str) -> None:
-    after = load.warehouse.last_key(table)
-    load.append(table, insert_only(load.before(table), delivery, [key], table.keys[0], after))
+    stored, (surrogate,) = load.before(table), table.keys
+    if not load.warehouse.has(table) or not delivery.join(stored, key, "left_anti").isEmpty():
+        after = load.warehouse.last_key(table)
+        load.append(table, insert_only(stored, delivery, [key], surrogate, after))
 
 
 @writes(DIM_LANGUAGE)
@@ -97,8 +109,8 @@ def merge_bridge(load: Load, masters: Extracts, day: date) -> None:
     pairs = lookup(pairs, load.read(DIM_BOOK).select("book_id", "book_sk"), "book_id")
     pairs = lookup(pairs, load.read(DIM_AUTHOR).select("author_id", "author_sk"), "author_id")
     rules = [unresolved("book_sk", "book"), unresolved("author_sk", "author")]
-    resolved, rejected = quarantine(materialize(pairs), rules, midnight(day))
-    unseen = resolved.join(load.before(AUTHOR_BOOK), list(AUTHOR_BOOK.keys), "left_anti")
+    pairs = pairs.join(load.before(AUTHOR_BOOK), list(AUTHOR_BOOK.keys), "left_anti")
+    unseen, rejected = quarantine(materialize(pairs), rules, midnight(day))
     concurrently(
         load.spark,
         lambda: load.append(AUTHOR_BOOK, unseen.withColumn("loaded_on", date_literal(day))),

@@ -1,41 +1,47 @@
 """Building the whole mart in one load, for a first start or after late rows have piled up."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmart.functions.dates import midnight
 from shelfmart.operators.constraints import constraint_report
-from shelfmart.plans import shop
-from shelfmart.plans.mart.conformed import merge_all_dimensions
+from shelfmart.plans.mart.conformed import check_keys, merge_all_dimensions
+from shelfmart.plans.mart.customers import CURRENT_STATE, customer_keys, located_versions
+from shelfmart.plans.mart.dimensions import current_masters
 from shelfmart.plans.mart.lifecycle import upsert_lifecycle
-from shelfmart.plans.mart.refresh import table_sizes
-from shelfmart.plans.mart.sales import append_sales, resolve_lines
+from shelfmart.plans.mart.refresh import REBUILD, advance_watermarks, refreshed_dates, table_sizes
+from shelfmart.plans.mart.sales import load_all_sales, resolve_lines
 from shelfmart.plans.mart.tables import MART_CONSTRAINTS, MART_TABLES
 from shelfmart.plans.quality.cleaning import CLEAN_LOG, clean_log
 from shelfmart.session import concurrently
 from shelfmart.sources.extracts import Extracts
+from shelfmart.sources.schemas import SOURCE_TABLES
 from shelfmart.sources.warehouse import Load, Warehouse
+from shelfmart.sources.watermarks import Watermarks
 
 
-def _load_everything(load: Load, extracts: Extracts, as_of: datetime) -> None:
-    day, orders = as_of.date(), extracts["cust_order"]
+def _load_everything(load: Load, extracts: Extracts, day: date) -> None:
     concurrently(
         load.spark,
-        partial(clean_log, load, extracts, as_of),
-        partial(merge_all_dimensions, load, extracts.latest(), day),
+        partial(clean_log, load, extracts, midnight(day)),
+        partial(merge_all_dimensions, load, current_masters(extracts), day, CURRENT_STATE),
     )
-    lines = resolve_lines(load, extracts["order_line"], orders, open_customers_only=False)
+    orders, versions = extracts["cust_order"], located_versions(load)
+    buyers, holders = customer_keys(versions, "open_first"), customer_keys(versions, "any")
+    lines = resolve_lines(load, extracts["order_line"], orders, buyers)
     concurrently(
         load.spark,
-        partial(append_sales, load, lines, day),
-        partial(upsert_lifecycle, load, load.read(CLEAN_LOG), orders, day),
+        partial(load_all_sales, load, lines, day),
+        partial(upsert_lifecycle, load, load.read(CLEAN_LOG), orders, holders, day),
     )
+    check_keys(load, {name: load.read(table) for name, table in MART_TABLES.items()})
 
 
 def audit_mart(mart: Warehouse) -> DataFrame:
-    """Check every key of every published row; a refresh checks only the sales that it may touch."""
+    """Check every key of every published row; a refresh checks only the rows that it may touch."""
     tables = {name: mart.read(table) for name, table in MART_TABLES.items()}
     return constraint_report(tables, MART_CONSTRAINTS)
 
@@ -44,13 +50,22 @@ def rebuild_mart(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: datetime = shop.AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Load the mart from all extracts at once; return each table's size and broken constraints.
 
-    Unlike run-by-run refreshes this takes every line however late, but it keeps no address history.
+    Unlike run-by-run refreshes this takes every line however late, under a closed customer version
+    if none is open, but it adds no address history. Like a refresh, it runs at the time of the
+    newest extract, or of the newest until `as_of`, and later refreshes continue from it.
     """
     extracts, mart = Extracts.at(spark, source_dir), Warehouse(spark, target_dir)
-    mart.run(f"rebuild-{as_of.date()}", _load_everything, extracts, as_of)
+    if as_of:
+        extracts = extracts.through(as_of.date())
+    for day in extracts.run_dates(*SOURCE_TABLES)[-1:]:
+        if day < max(refreshed_dates(mart), default=day):
+            raise ValueError(f"the mart is past {day} and cannot go back")
+        label = extracts.load_label(REBUILD, midnight(day), SOURCE_TABLES)
+        mart.run(f"{label}-{day}", _load_everything, extracts, day)
+        advance_watermarks(mart, Watermarks(mart), day)
     broken = audit_mart(mart).groupBy("table_name").agg(F.sum("violations").alias("violations"))
     return table_sizes(mart).join(broken, "table_name")

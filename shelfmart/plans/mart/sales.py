@@ -13,8 +13,8 @@ from shelfmart.operators.ordering import assign_keys
 from shelfmart.operators.quarantine import QUARANTINE_DATE, Rule, passes, quarantine, unresolved
 from shelfmart.operators.rows import union_all
 from shelfmart.plans import shop
-from shelfmart.plans.mart.conformed import merge_sales_dimensions
-from shelfmart.plans.mart.customers import customer_keys
+from shelfmart.plans.mart.conformed import SALES_MASTERS, open_current_mart
+from shelfmart.plans.mart.customers import customer_keys, located_versions
 from shelfmart.plans.mart.dimensions import calendar_keys
 from shelfmart.plans.mart.tables import (
     CALENDAR_START,
@@ -33,6 +33,8 @@ from shelfmart.sources.warehouse import Load, Warehouse, writes
 from shelfmart.sources.watermarks import Watermarks, data_watermark
 
 LOOKBACK_DAYS = 30
+RECOVERY = "sales_recovery"
+SALES_SOURCES = (*SALES_MASTERS, "cust_order", "order_line")
 
 # Each lookup of the load: the value that is sought, and the column that is null if it is missed.
 LOOKUPS = {
@@ -54,19 +56,28 @@ def lookup_rules() -> list[Rule]:
     return [unresolved(key, name) for name, (_, key) in LOOKUPS.items()]
 
 
+def open_customers(mart: Load | Warehouse) -> DataFrame:
+    """The customer keys that sales take in a refresh."""
+    return customer_keys(mart.read(DIM_CUSTOMER), "open")
+
+
+def active_customers(mart: Load | Warehouse) -> DataFrame:
+    """The customer keys that sales take in a load that goes by the masters' latest state."""
+    return customer_keys(located_versions(mart), "open")
+
+
 def resolve_lines(
     mart: Load | Warehouse,
     lines: DataFrame,
     orders: DataFrame,
-    open_customers_only: bool = True,
+    customers: DataFrame,
     keep_orphans: bool = True,
 ) -> DataFrame:
     """Order lines with their order and their dimension keys; a missed lookup leaves a null.
 
     Three of the four keys depend only on the order, so they are resolved before the join, on a
-    fraction of the rows.
+    fraction of the rows. `customers` comes from `customer_keys`.
     """
-    customers = customer_keys(mart.read(DIM_CUSTOMER), open_customers_only)
     methods = mart.read(DIM_SHIPPING_METHOD).select("method_id", "shipping_sk")
 
     headers = orders.drop(EXTRACT_DATE).withColumn("found_order_id", F.col("order_id"))
@@ -96,29 +107,55 @@ def append_sales(load: Load, resolved: DataFrame, day: date, since: date = CALEN
     write_sales(load, unseen, day)
 
 
-def write_sales(load: Load, unseen: DataFrame, day: date) -> None:
-    """Key and append resolved lines that are not in the fact. Keys and files follow the date."""
+def _keyed_sales(resolved: DataFrame, day: date, after: int) -> tuple[DataFrame, DataFrame]:
+    """The facts among resolved lines, and the rejects. Keys and files follow the date."""
     rules = lookup_rules()
-    after = load.warehouse.last_key(FACT_ORDERS)
-    keyed = assign_keys(unseen, "order_line_sk", ["date_sk", "line_id"], after, where=passes(rules))
+    keyed = assign_keys(resolved, "order_line_sk", ["date_sk", "line_id"], after, passes(rules))
     accepted, rejected = quarantine(keyed, rules, midnight(day))
-    facts = accepted.withColumns(
-        {
-            "total_revenue": line_revenue(),
-            "loaded_on": date_literal(day),
-            "order_year": F.year("order_date"),
-        }
-    )
+    derived = {
+        "total_revenue": line_revenue(),
+        "loaded_on": date_literal(day),
+        "order_year": F.year("order_date"),
+    }
+    return accepted.withColumns(derived), rejected
+
+
+def write_sales(load: Load, unseen: DataFrame, day: date, anew: bool = False) -> None:
+    """Append resolved lines that are not in the fact, or replace the fact by them."""
+    after, write = (0, load.replace) if anew else (load.warehouse.last_key(FACT_ORDERS), load.append)
+    facts, rejected = _keyed_sales(unseen, day, after)
     concurrently(
-        load.spark,
-        lambda: load.append(FACT_ORDERS, facts),
-        lambda: load.append(SALES_REJECTS, rejected),
+        load.spark, lambda: write(FACT_ORDERS, facts), lambda: write(SALES_REJECTS, rejected)
     )
 
 
+@writes(FACT_ORDERS, SALES_REJECTS)
+def load_all_sales(load: Load, resolved: DataFrame, day: date) -> None:
+    """Replace the fact by all resolved lines. Sales that other jobs loaded are only added to."""
+    if load.owns(FACT_ORDERS):
+        write_sales(load, resolved, day, anew=True)
+    else:
+        append_sales(load, resolved, day)
+
+
+@writes(FACT_ORDERS)
+def recover_sales(load: Load, orders: DataFrame, customers: DataFrame, day: date) -> None:
+    """Append the rejected lines whose lookups succeed by now; their rejections stay on record."""
+    rejected = LINES_AWAITING_ORDER.conform(load.before(SALES_REJECTS)).distinct()
+    missing = new_rows(rejected, load.before(FACT_ORDERS), "line_id")
+    resolved = resolve_lines(load, missing, orders, customers, keep_orphans=False)
+    healed = resolved.where(passes(lookup_rules()))
+    load.append(FACT_ORDERS, _keyed_sales(healed, day, load.warehouse.last_key(FACT_ORDERS))[0])
+
+
 @writes(FACT_ORDERS, SALES_REJECTS, LINES_AWAITING_ORDER)
 def append_sales_after(
-    load: Load, extracts: Extracts, previous: date | None, day: date, watermark: datetime
+    load: Load,
+    extracts: Extracts,
+    customers: DataFrame,
+    previous: date | None,
+    day: date,
+    watermark: datetime,
 ) -> None:
     """Append the lines delivered by `day` whose order is dated strictly after the watermark.
 
@@ -134,7 +171,7 @@ def append_sales_after(
 
     orders = extracts.through(day)["cust_order"]
     newer = incremental_scan(orders, "order_date", watermark)
-    resolved = resolve_lines(load, lines, newer, keep_orphans=False)
+    resolved = resolve_lines(load, lines, newer, customers, keep_orphans=False)
     early = new_rows(lines.dropna(subset="order_id"), orders, "order_id")
     concurrently(
         load.spark,
@@ -172,10 +209,19 @@ def sales_with_ids(mart: Warehouse) -> DataFrame:
 def open_sales_mart(
     spark: SparkSession, source_dir: str, target_dir: str | None, as_of: datetime
 ) -> tuple[Extracts, Warehouse]:
-    """The extracts, and a mart whose sales dimensions hold every member's latest state."""
-    extracts, mart = Extracts.at(spark, source_dir), Warehouse(spark, target_dir)
-    day = as_of.date()
-    mart.run(f"sales_dimensions-{day}", merge_sales_dimensions, extracts.latest(), day)
+    """The extracts, and a mart that is ready for an incremental load of their sales.
+
+    Its dimensions hold the masters' latest state, and lines that were rejected before new extracts
+    came have had another try.
+    """
+    extracts, mart = open_current_mart(spark, source_dir, target_dir, as_of, books=True)
+    label = extracts.load_label(RECOVERY, as_of, [*SALES_MASTERS, "cust_order"])
+
+    def recover(load: Load) -> None:
+        if load.warehouse.has(SALES_REJECTS):
+            recover_sales(load, extracts["cust_order"], active_customers(mart), as_of.date())
+
+    mart.run(label, recover)
     return extracts, mart
 
 
@@ -191,10 +237,10 @@ def load_sales_fact(
     `audit_watermark_losses` measures that, and `load_sales_fact_lookback` lessens it.
     """
     extracts, mart = open_sales_mart(spark, source_dir, target_dir, as_of)
-    watermarks = Watermarks(mart)
+    watermarks, customers = Watermarks(mart), active_customers(mart)
     for previous, day in pairwise([None, *extracts.run_dates("cust_order", "order_line")]):
         watermark = watermarks.read()["cust_order"]
-        mart.run(f"sales-{day}", append_sales_after, extracts, previous, day, watermark)
+        mart.run(f"sales-{day}", append_sales_after, extracts, customers, previous, day, watermark)
         watermarks.advance(cust_order=midnight(day))
     return sales_with_ids(mart)
 
@@ -212,11 +258,12 @@ def load_sales_fact_lookback(
     run does not move the watermark.
     """
     extracts, mart = open_sales_mart(spark, source_dir, target_dir, as_of)
-    watermarks = Watermarks(mart)
+    watermarks, customers = Watermarks(mart), active_customers(mart)
     for previous, day in pairwise([None, *extracts.run_dates("cust_order", "order_line")]):
         watermark = watermarks.read()["cust_order"]
         too_old = watermark - timedelta(days=lookback_days + 1)
-        mart.run(f"sales_lookback-{day}", append_sales_after, extracts, previous, day, too_old)
+        label = f"sales_lookback-{day}"
+        mart.run(label, append_sales_after, extracts, customers, previous, day, too_old)
         placed = extracts.through(day)["cust_order"].where(F.col("order_date") <= date_literal(day))
         watermarks.advance(cust_order=data_watermark(placed, "order_date", watermark))
     return sales_with_ids(mart).drop("order_line_sk", "address_id", "price", "quantity")
@@ -232,10 +279,11 @@ def load_sales_fact_full(
 
     Old orders may belong to customers who no longer have an active address, so any version counts.
     """
-    extracts, mart = open_sales_mart(spark, source_dir, target_dir, as_of)
-    lines, orders = extracts["order_line"], extracts["cust_order"]
-    resolved = resolve_lines(mart, lines, orders, open_customers_only=False)
-    mart.run(f"sales_full-{as_of.date()}", append_sales, resolved, as_of.date())
+    extracts, mart = open_current_mart(spark, source_dir, target_dir, as_of, books=True)
+    customers = customer_keys(located_versions(mart), "any")
+    resolved = resolve_lines(mart, extracts["order_line"], extracts["cust_order"], customers)
+    label = extracts.load_label("sales_full", as_of, SALES_SOURCES)
+    mart.run(label, load_all_sales, resolved, as_of.date())
     return sales_with_ids(mart).drop("loaded_on")
 
 

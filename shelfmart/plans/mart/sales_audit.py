@@ -11,12 +11,14 @@ from shelfmart.functions.text import label
 from shelfmart.operators.joins import lookup, one_per_key
 from shelfmart.operators.quarantine import QUARANTINE_DATE, REASON, passes
 from shelfmart.plans import shop
+from shelfmart.plans.mart.conformed import open_current_mart
 from shelfmart.plans.mart.sales import (
     LOOKUPS,
-    append_sales,
+    SALES_SOURCES,
+    active_customers,
+    load_all_sales,
     load_sales_fact,
     lookup_rules,
-    open_sales_mart,
     resolve_lines,
 )
 from shelfmart.plans.mart.tables import FACT_ORDERS, SALES_REJECTS
@@ -38,8 +40,9 @@ def sales_lookup_gate(
 
     Matched and unmatched lines are stored in separate folders of `sales_gate_lines` either way.
     """
-    extracts, mart = open_sales_mart(spark, source_dir, target_dir, as_of)
-    resolved = resolve_lines(mart, extracts["order_line"], extracts["cust_order"])
+    extracts, mart = open_current_mart(spark, source_dir, target_dir, as_of, books=True)
+    customers = active_customers(mart)
+    resolved = resolve_lines(mart, extracts["order_line"], extracts["cust_order"], customers)
     resolved = resolved.withColumn("matched", passes(lookup_rules()))
     lines = mart.store("sales_gate_lines", resolved, "matched")
 
@@ -58,7 +61,8 @@ def sales_lookup_gate(
     misses = mart.store("sales_gate_misses", misses)
 
     if misses.isEmpty():
-        mart.run(f"sales_gated-{as_of.date()}", append_sales, lines, as_of.date())
+        run = extracts.load_label("sales_gated", as_of, SALES_SOURCES)
+        mart.run(run, load_all_sales, lines, as_of.date())
         Watermarks(mart).advance(cust_order=as_of)
     else:
         log.warning("sales were not published, because some dimension lookups missed")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.amounts import percent
 from shelfmart.functions.dates import date_literal, midnight
+from shelfmart.operators.joins import present_in
 from shelfmart.operators.quarantine import REJECT_COLUMNS, VERDICT, judge, passes, quarantine
-from shelfmart.operators.rows import route, union_all
+from shelfmart.operators.rows import differs, route, union_all
 from shelfmart.plans import shop, status_log
 from shelfmart.plans.status_log import EVENT_COLUMNS, EVENT_KEY
 from shelfmart.session import concurrently
@@ -46,6 +47,29 @@ def clean_log(load: Load, extracts: Extracts, as_of: datetime) -> None:
     )
 
 
+@writes(CLEAN_LOG, QUARANTINE)
+def clean_new_events(load: Load, extracts: Extracts, previous: date, day: date) -> None:
+    """Bring a log that was cleaned on `previous` to what `clean_log` would make of it on `day`.
+
+    Only three kinds of event need a verdict: new ones, earlier copies of those, and ones that are
+    held for a missing order or a future time. A reject keeps the date of its last judgement.
+    """
+    arrived = extracts.between(previous, day)["order_history"].select(*EVENT_COLUMNS)
+    copies = present_in(extracts.through(previous)["order_history"], arrived, EVENT_KEY)
+    held = load.before(QUARANTINE).where(F.col(VERDICT).isin("orphan", "future"))
+    earlier = union_all(held, copies).groupBy(*EVENT_COLUMNS).agg(F.max(VERDICT).alias("held_as"))
+    events = union_all(arrived, earlier.withColumn("is_stored", F.lit(True)))
+
+    inspected = materialize(status_log.inspect_log(events, extracts.through(day)["cust_order"]))
+    clean, rejected = quarantine(inspected, status_log.cleaning_rules(midnight(day)), midnight(day))
+    rejected = rejected.where(differs([(VERDICT, "held_as")]))
+    concurrently(
+        load.spark,
+        lambda: load.upsert(QUARANTINE, rejected, delete=clean.where("is_stored")),
+        lambda: load.upsert(CLEAN_LOG, clean, delete=rejected.where("is_stored")),
+    )
+
+
 def clean_order_history(
     spark: SparkSession,
     source_dir: str,
@@ -54,13 +78,13 @@ def clean_order_history(
 ) -> DataFrame:
     """Back up the status log, then split it into a clean log and a quarantine.
 
-    Returns both tables as written; clean events have no reason. Each `as_of` gets a backup of its
-    own, and none is ever overwritten.
+    Returns both tables as written; clean events have no reason. Each new `as_of` or extract gets
+    a backup of its own, and none is ever overwritten.
     """
     extracts, store = Extracts.at(spark, source_dir), Warehouse(spark, target_dir)
-    run = f"{as_of:%Y-%m-%dT%H%M%S}"
+    run = extracts.load_label("clean", as_of, ["order_history"])
     store.run(f"backup-{run}", Load.replace, BACKUP, extracts["order_history"])
-    store.run(f"clean-{run}", clean_log, extracts, as_of)
+    store.run(run, clean_log, extracts, as_of)
     return union_all(store.read(CLEAN_LOG), store.read(QUARANTINE).drop(VERDICT))
 
 

@@ -25,6 +25,8 @@ MILESTONES = {
     shop.RETURNED: "returned_date",
 }
 MILESTONE_KEYS = {column: column.replace("_date", "_sk") for column in MILESTONES.values()}
+# The milestones that close an order, in order of precedence.
+ENDINGS = ("delivered_date", "cancelled_date", "returned_date")
 
 # Each duration runs from the first milestone to the second.
 PHASES = {
@@ -143,7 +145,7 @@ def with_status(rows: DataFrame) -> DataFrame:
 
 def closing_time() -> Column:
     """When an order ended; null while it is open. A return does not prolong a delivered order."""
-    return F.coalesce("delivered_date", "cancelled_date", "returned_date")
+    return F.coalesce(*ENDINGS)
 
 
 def with_durations(rows: DataFrame, today: date) -> DataFrame:
@@ -153,11 +155,15 @@ def with_durations(rows: DataFrame, today: date) -> DataFrame:
     return rows.withColumns({**days, "total_order_days": day_diff("order_received_date", last_day)})
 
 
-def stage_milestones(clean_log: DataFrame, orders: DataFrame) -> DataFrame:
-    """The orders of a cleaned log, with milestones, status and the greatest id of a receipt."""
+def pivot_events(clean_log: DataFrame) -> DataFrame:
+    """One row per order, with its milestones and the greatest id of a receipt."""
     receipt = F.max(F.when(F.col("status_id") == shop.RECEIVED, F.col("history_id")))
-    pivoted = clean_log.groupBy("order_id").agg(receipt.alias("history_id"), *latest_times())
-    return with_status(orders.join(pivoted, "order_id"))
+    return clean_log.groupBy("order_id").agg(receipt.alias("history_id"), *latest_times())
+
+
+def stage_milestones(clean_log: DataFrame, orders: DataFrame) -> DataFrame:
+    """The orders of a cleaned log, with the columns of `pivot_events` and their status."""
+    return with_status(orders.join(pivot_events(clean_log), "order_id"))
 
 
 def order_milestones(events: DataFrame, orders: DataFrame, as_of: datetime) -> DataFrame:

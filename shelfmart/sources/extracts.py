@@ -1,5 +1,6 @@
 """The source tables as the loads see them: whole, by extract, or by each key's latest state."""
 
+import hashlib
 from collections.abc import Callable, Collection
 from datetime import date, datetime
 from functools import cache, reduce
@@ -81,5 +82,12 @@ class Extracts:
         days = reduce(DataFrame.union, [self[name].select(EXTRACT_DATE) for name in names])
         return sorted(row[0] for row in days.distinct().collect())
 
+    def load_label(self, kind: str, as_of: datetime, names: Collection[str]) -> str:
+        """A label for a load of these tables as a whole, which changes with each new extract."""
+        tagged = [self[name].select(F.lit(name), EXTRACT_DATE) for name in names]
+        delivered = sorted(map(tuple, reduce(DataFrame.union, tagged).distinct().collect()))
+        digest = hashlib.sha256(repr(delivered).encode()).hexdigest()[:12]
+        return f"{kind}-{as_of:%Y-%m-%dT%H%M%S}-{digest}"
+
     def _where(self, condition: Column) -> "Extracts":
         return Extracts(lambda name: self[name].where(condition))

@@ -24,6 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmart.operators.constraints import ConstraintViolation
 from shelfmart.operators.joins import one_per_key
 from shelfmart.operators.rows import delete_by_key, union_all
 from shelfmart.session import concurrently
@@ -102,12 +103,17 @@ class Warehouse:
     def run(self, label: str | None, work: Callable[..., object], *args: object) -> None:
         """Call `work(load, *args)` and publish what it wrote, unless that label is published.
 
-        A load without a label always runs.
+        A load without a label always runs. One that breaks a constraint is abandoned, since
+        resuming it would only find the same rows again.
         """
         found = self._pinned()
         if label not in found.labels():
             load = found.begin(label or uuid.uuid4().hex)
-            work(load, *args)
+            try:
+                work(load, *args)
+            except ConstraintViolation:
+                load.abandon()
+                raise
             load.publish()
 
     def store(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:

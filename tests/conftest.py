@@ -50,6 +50,8 @@ def many_partitions(configure):
 @pytest.fixture(scope="session")
 def sample():
     """The folder of the sample tables of a given scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

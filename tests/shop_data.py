@@ -100,8 +100,8 @@ _TEXTS = [
 _EMAILS = [None, "", " ", "none@shop.invalid", " NONE@shop.invalid", "É@x.example", "é@x.example"]
 _STRAY_DATES = [
     None,
-    date(1970, 1, 1),
-    date(1999, 12, 20),
+    date(1900, 1, 1),
+    date(1999, 12, 31),
     date(2000, 1, 1),
     date(2030, 12, 31),
     date(2031, 1, 1),
