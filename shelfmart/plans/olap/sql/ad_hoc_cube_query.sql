@@ -1,5 +1,5 @@
 SELECT grouping(date_year, shipping_name, customer_country)::INT AS totalled,
-       date_year, shipping_name, customer_country,
+       date_year, shipping_name, country_id AS customer_country_id, customer_country,
        sum(quantity)::BIGINT AS sales_quantity, sum(revenue)::DECIMAL(26, 2) AS sales_revenue,
        nullif(count(is_cancelled), 0) AS lifecycle_order_count,
        avg(is_cancelled) AS lifecycle_cancellation_rate,
@@ -16,5 +16,5 @@ FROM (
     LEFT JOIN homes USING (customer_id)
     LEFT JOIN first_methods ON method_id = shipping_method_id
 )
-GROUP BY ROLLUP (date_year, shipping_name, customer_country)
+GROUP BY ROLLUP (date_year, shipping_name, (country_id, customer_country))
 HAVING count(*) > 0

@@ -1,23 +1,5 @@
 -- Every row that the mart ever holds, with the runs during which it does, counted per run.
-WITH runs AS (
-    SELECT run_date, lag(run_date, 1, DATE '2000-01-01') OVER (ORDER BY run_date) AS watermark
-    FROM mart_runs
-), loaded_lines AS (
-    SELECT line_id, revenue, min(run_date) AS loaded_on
-    FROM sales s
-    JOIN runs ON visible_on <= run_date AND order_date > watermark
-    JOIN first_books b ON b.book_id = s.book_id AND b.extract_date <= run_date
-    JOIN first_methods m ON m.method_id = s.shipping_method_id AND m.extract_date <= run_date
-    JOIN customer_versions c ON c.customer_id = s.customer_id AND c.start_date <= run_date
-    WHERE order_year <= 2030 AND coalesce(c.end_date > run_date, true)
-    GROUP BY ALL
-), upserts AS (
-    SELECT DISTINCT order_id, run_date, total_order_days
-    FROM lifecycles_by_run o
-    JOIN first_methods m ON m.method_id = o.method_id AND m.extract_date <= run_date
-    JOIN customer_versions c ON c.customer_id = o.customer_id AND c.start_date <= run_date
-    WHERE is_in_calendar
-), clean AS (
+WITH clean AS (
     SELECT run_date, min(history_id) AS history_id
     FROM valid_events_by_run GROUP BY run_date, order_id, status_id, status_date
 ), stored(table_name, since, until, measure) AS (
@@ -30,14 +12,14 @@ WITH runs AS (
     UNION ALL SELECT 'dim_book', extract_date, NULL, NULL FROM first_books
     UNION ALL SELECT 'dim_customer', start_date, NULL, NULL FROM customer_versions
     UNION ALL SELECT 'author_book', loaded_on, NULL, NULL FROM bridge_pairs
-    UNION ALL SELECT 'fact_orders', loaded_on, NULL, revenue FROM loaded_lines
+    UNION ALL SELECT 'fact_orders', loaded_on, NULL, revenue FROM mart_sales
     UNION ALL
     SELECT 'fact_order_history', run_date, lead(run_date) OVER (PARTITION BY order_id ORDER BY run_date),
            total_order_days
-    FROM upserts
+    FROM mart_upserts
     UNION ALL
     SELECT 'order_history_quarantine', run_date, run_date + 1, NULL
-    FROM order_history JOIN runs ON extract_date <= run_date ANTI JOIN clean USING (run_date, history_id)
+    FROM order_history JOIN mart_runs ON extract_date <= run_date ANTI JOIN clean USING (run_date, history_id)
 )
 SELECT run_date, t.table_name, count(s.table_name) AS row_count,
        sum(measure)::DECIMAL(26, 2) AS measure_total
@@ -46,7 +28,7 @@ FROM (
         'dim_date', 'dim_country', 'dim_language', 'dim_shipping_method', 'dim_author', 'dim_book',
         'dim_customer', 'author_book', 'fact_orders', 'fact_order_history', 'order_history_quarantine'
     ]) AS table_name
-    FROM runs
+    FROM mart_runs
 ) t
 LEFT JOIN stored s
   ON s.table_name = t.table_name AND since <= run_date AND run_date < coalesce(until, DATE '9999-12-31')
