@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmart.catalog import jobs
 from shelfmart.functions.text import UNKNOWN
 from shelfmart.operators.cube import UnknownName, drill_across
-from shelfmart.plans.mart.refresh import refresh
+from shelfmart.plans.mart.recovery import recover_rejected_sales
+from shelfmart.plans.mart.refresh import refresh, refreshed_dates
 from shelfmart.plans.olap.cubes import DATE_ROLES, open_cubes
 from shelfmart.plans.olap.processing import store_lifecycle_cells, store_sales_cells
 from shelfmart.plans.olap.stars import LiveStar, StoredStar
 from shelfmart.plans.shop import AS_OF
 from shelfmart.session import build_session
 from shelfmart.sources.database import SourceDatabase, extract_database
+from shelfmart.sources.extracts import Extracts
 from shelfmart.sources.landing import Landing
 from shelfmart.sources.warehouse import Warehouse
 from shelfmart.sources.watermarks import Watermarks
@@ -42,10 +44,13 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--date", required=True, type=date.fromisoformat, help="today's date")
     extract.add_argument("--mart", help="take only orders and lines past this mart's watermark")
 
-    load = commands.add_parser("refresh", help="bring the mart up to one extract")
+    load = commands.add_parser("refresh", help="load every extract that the mart lacks")
     load.add_argument("--source", required=True, help="folder of the source extracts")
     load.add_argument("--mart", required=True, help="folder of the mart")
-    load.add_argument("--date", required=True, type=date.fromisoformat, help="the extract's date")
+    load.add_argument("--date", required=True, type=date.fromisoformat, help="up to this date")
+    load.add_argument("--screen", action="store_true", help="quarantine unfit master rows")
+    load.add_argument("--holidays", help="CSV file with calendar_date and holiday_name")
+    load.add_argument("--recover", action="store_true", help="then retry rejected order lines")
 
     process = commands.add_parser("process", help="store the cube cells of a loaded mart")
     process.add_argument("--mart", required=True, help="folder of the mart")
@@ -116,7 +121,13 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    refresh(spark, options.source, options.mart, options.date)
+    holidays = options.holidays and spark.read.csv(
+        options.holidays, "calendar_date date, holiday_name string", header=True, mode="FAILFAST"
+    )
+    source, mart = options.source, Warehouse(spark, options.mart)
+    refresh(spark, source, options.mart, options.date, screen=options.screen, holidays=holidays)
+    if options.recover:
+        recover_rejected_sales(Extracts.at(spark, source), mart, refreshed_dates(mart)[-1])
 
 
 _COMMANDS = {

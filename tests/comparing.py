@@ -3,6 +3,8 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
@@ -55,3 +57,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, (result.select(*columns) if columns else result).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def side_by_side(run: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
+    """The finished run of each case. Several go at a time, as small jobs mostly wait."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {case: pool.submit(run, case) for case in cases}

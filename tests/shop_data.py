@@ -33,6 +33,11 @@ def write_source(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def until(day: date, shop: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The shop's extracts up to that day."""
+    return {name: [row for row in rows if row[-1] <= day] for name, rows in shop.items()}
+
+
 def tidy_shop() -> dict[str, list[tuple]]:
     """Two extracts of a shop without defects.
 

@@ -5,10 +5,11 @@ import pytest
 from shelfmart.operators.cube import UnknownName, drill_across
 from shelfmart.plans.olap.cubes import ad_hoc_cube_query, lifecycle_cube, open_cubes, sales_cube
 from shelfmart.plans.olap.stars import LiveStar, StoredStar
-from shelfmart.plans.reports import authors, fulfilment
+from shelfmart.plans.reports import authors, fulfilment, geography
+from shelfmart.plans.reports import sales as reports
 from shelfmart.sources.warehouse import Warehouse
 from tests.comparing import rows_of
-from tests.shop_data import write_source
+from tests.shop_data import JANUARY, hostile_shop, tidy_shop, write_source
 
 
 @pytest.fixture(params=["live", "stored"])
@@ -112,3 +113,36 @@ def test_facts_without_a_member_fall_under_unknown(spark, hostile_source):
 def test_unknown_names_are_refused_before_anything_is_read(spark, tmp_path, request_):
     with pytest.raises(UnknownName, match="choose from"):
         ad_hoc_cube_query(spark, str(tmp_path / "absent"), **request_)
+
+
+def test_none_selects_the_unknown_member_under_its_caption_too(spark, hostile_source):
+    def lines(where) -> int:
+        return ad_hoc_cube_query(spark, hostile_source, ["sales.line_count"], [], where, None).first()[0]
+
+    assert lines({"shipping.name": None}) == lines({"shipping.name": "Unknown"})
+    assert lines({"shipping.name": [None]}) >= lines({"shipping.id": None}) > 0
+
+
+def test_countries_of_one_name_stay_apart(spark, tmp_path):
+    shop = tidy_shop() | {"country": [(1, "Twin", JANUARY), (2, "Twin", JANUARY)]}
+    measures = ["sales.revenue", "lifecycle.order_count"]
+    cells = ad_hoc_cube_query(spark, write_source(tmp_path, **shop), measures, ["customer.country"])
+    assert rows_of(cells) == [(0, 1, "Twin", 100, 1), (0, 2, "Twin", 70, 1), (1, None, None, 170, 2)]
+
+
+@pytest.mark.parametrize(
+    ("report", "level"),
+    [
+        (reports.sales_by_date_hierarchy, "level_name"),
+        (reports.sales_cube_subtotals, "totalled"),
+        (geography.sales_by_customer_hierarchy, "level_name"),
+        (geography.revenue_by_geography, "level_name"),
+    ],
+)
+def test_every_level_of_a_report_adds_up_to_all_sales(spark, hostile_source, report, level):
+    shop = hostile_shop(seed=1)
+    orders = {order[0] for order in shop["cust_order"]}
+    lines = [line for line in shop["order_line"] if line[1] in orders]
+    total = sum((price or 0) * (quantity or 0) for _, _, _, price, quantity, _ in lines)
+    levels = report(spark, hostile_source).groupBy(level).sum("revenue")
+    assert {revenue for _, revenue in levels.collect()} == {total}

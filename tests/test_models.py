@@ -12,7 +12,7 @@ from shelfmart.plans.models.delivery import predict_delivery_days
 from shelfmart.plans.models.demand import forecast_daily_orders
 from shelfmart.plans.models.training import TRAINING_ENDS
 from shelfmart.session import concurrently
-from tests.comparing import run_sql
+from tests.comparing import rows_of, run_sql
 from tests.shop_data import hostile_shop, write_source
 
 ORDERS = """
@@ -135,3 +135,12 @@ def test_orders_are_scored_even_without_any_to_learn_from(spark, tidy_source):
 def test_orders_are_scored_even_if_none_was_ever_cancelled(spark, tidy_source):
     [score] = predict_cancellation(spark, tidy_source, cutoff=date(2024, 2, 1)).collect()
     assert 0 <= score.cancel_probability < 0.5
+
+
+def test_the_forecast_keeps_a_yearly_peak_at_its_full_height(spark, tmp_path):
+    days = [date(2023, 1, 1) + timedelta(days=n) for n in range(1004)]
+    placed = [day for day in days for _ in range(20 if day.month == 12 else 1)]
+    orders = [(n, day, 1, 1, days[-1]) for n, day in enumerate(placed)]
+    source = write_source(tmp_path, cust_order=orders, shipping_method=[(1, "Post", None, days[-1])])
+    december = forecast_daily_orders(spark, source).where("month(forecast_date) = 12")
+    assert all(18 < orders < 22 for (orders,) in rows_of(december, "predicted_orders"))

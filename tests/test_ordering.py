@@ -2,7 +2,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfmart.operators.ordering import assign_keys, previous_event, rank_descending, top_n
+from shelfmart.operators.ordering import (
+    assign_keys,
+    number_within,
+    previous_event,
+    rank_descending,
+    top_n,
+)
 from tests.comparing import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -56,3 +62,12 @@ def test_top_n_breaks_ties_by_id(spark):
     assert rows_of(top_n(rows, "score", 2, "id", "rank"), "rank", "id") == [(1, 2), (2, 1)]
     per_kind = top_n(rows, "score", 2, "id", "rank", by=["kind"])
     assert rows_of(per_kind, "id", "rank") == [(1, 2), (2, 1), (4, 1)]
+
+
+def test_long_rankings_are_whole(spark, many_partitions):
+    rows = spark.range(3000, numPartitions=4).selectExpr("id", "id % 2 AS side", "id AS points")
+    best = top_n(rows, "points", 1200, "id", "place", by=["side"])
+    numbered = number_within(rows, ["side"], [F.desc("points")], "place")
+    places = [(n, 1500 - n // 2) for n in range(3000)]
+    assert rows_of(numbered, "id", "place") == places
+    assert rows_of(best, "id", "place") == places[600:]

@@ -3,13 +3,14 @@
 import inspect
 import re
 from datetime import datetime
+from itertools import takewhile
 
 import pytest
 
 from shelfmart.catalog import jobs
 from shelfmart.plans.olap.cubes import sales_cube
 from shelfmart.plans.olap.stars import StoredStar
-from shelfmart.plans.reports import authors, fulfilment, sales
+from shelfmart.plans.reports import authors, fulfilment, geography, sales
 from shelfmart.sources.extracts import Extracts, incremental_scan
 from shelfmart.sources.warehouse import Warehouse
 
@@ -72,3 +73,32 @@ def test_rankings_are_cut_before_the_shuffle(spark, tidy_source):
 def test_a_calendar_filter_skips_folders_of_the_sales_fact(spark, tidy_mart):
     cube = sales_cube(StoredStar(Warehouse(spark, tidy_mart)))
     assert "dynamicpruning" in plan_of(cube.query(["revenue"], where={"date.year": 2024}))
+
+
+def exchanges_of_single_lines(plan: str) -> int:
+    """The most shuffles that lie between a scan of the order lines and their first aggregation."""
+    above, counts = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [node for node in above if node[0] < depth] + [(depth, line)]
+        if re.search(r"FileScan parquet \[[^]]*price", line):
+            unsummed = takewhile(lambda node: "Aggregate" not in node[1], reversed(above))
+            counts.append(sum("Exchange" in text for _, text in unsummed))
+    return max(counts)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        sales.best_books_by_period,
+        sales.sales_cube_subtotals,
+        authors.top_authors_by_country,
+        geography.top_languages_by_country,
+    ],
+)
+def test_single_lines_are_shuffled_once_and_without_null_keys(
+    spark, tidy_source, nothing_is_small, job
+):
+    plan = plan_of(job(spark, tidy_source))
+    assert exchanges_of_single_lines(plan) == 1
+    assert re.search(r"price.*PushedFilters: \[[^]]*IsNotNull\(order_id\)", plan)

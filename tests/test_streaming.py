@@ -13,8 +13,9 @@ from shelfmart.functions.dates import midnight
 from shelfmart.session import concurrently
 from shelfmart.sources.extracts import Extracts
 from shelfmart.sources.landing import Landing
+from shelfmart.sources.warehouse import Warehouse
 from shelfmart.streaming import addresses, sales, status
-from shelfmart.streaming.feeds import Feed
+from shelfmart.streaming.feeds import Feed, read_stream
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.shop_data import FEBRUARY, JANUARY, MARCH
 
@@ -119,3 +120,39 @@ def test_a_running_stream_follows_the_clock_and_new_files(spark, tidy_source, la
     finally:
         query.stop()
     assert days_at(MARCH) == [(1, 23), (2, 50)]
+
+
+def test_events_show_once_their_order_and_their_time_have_come(spark, tidy_source, landing, store):
+    def drained_at(day):
+        status.follow_lifecycle(store, landing.folder.root, landing.folder.root, midnight(day)).drain()
+        return rows_of(store.read(status.LIVE_LIFECYCLE), "order_id", "current_status")
+
+    extracts = Extracts.at(spark, tidy_source)
+    landing.land("order_history", extracts["order_history"])
+    landing.land("cust_order", extracts.on(FEBRUARY)["cust_order"])
+    assert drained_at(JANUARY) == []
+    assert drained_at(FEBRUARY) == [(2, "Order Received")]
+    landing.land("cust_order", extracts["cust_order"])
+    assert drained_at(FEBRUARY) == [(1, "Delivered"), (2, "Order Received")]
+    assert store.read(status.WAITING_ORDERS).isEmpty()
+    assert not store.folder.exists(f"_progress/{status.LIVE_LIFECYCLE.name}/state")
+
+
+def test_a_future_event_resolves_an_alert_when_its_time_comes(spark, tidy_source, landing, store):
+    landing.land("order_history", Extracts.at(spark, tidy_source)["order_history"])
+    for day, expected in {JANUARY: [(1, 21, "open")], FEBRUARY: [(1, 23, "resolved")]}.items():
+        status.follow_stuck_orders(store, landing.folder.root, midnight(day), days=20).drain()
+        alerts = rows_of(store.read(status.ALERTS), "order_id", "days_waiting", "alert_state")
+        assert alerts == expected
+
+
+def test_a_stream_whose_progress_is_lost_stops(spark, landing, store, tmp_path):
+    def feed(target: Warehouse) -> Feed:
+        events = read_stream(spark, landing.folder.root, "order_history")
+        return Feed("copy", events, target, lambda load, rows: load.append(status.CLEAN_LOG, rows))
+
+    feed(store).drain()
+    without = shutil.ignore_patterns("_progress")
+    damaged = shutil.copytree(store.folder.root, str(tmp_path / "damaged"), ignore=without)
+    with pytest.raises(StreamingQueryException, match="progress of copy was lost"):
+        feed(Warehouse(spark, damaged)).drain()

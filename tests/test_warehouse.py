@@ -133,3 +133,16 @@ def test_a_data_watermark_stays_without_newer_rows(spark):
     rows = spark.sql("VALUES (DATE '2024-01-10'), (NULL) AS t(day)")
     assert data_watermark(rows, "day", datetime(2024, 1, 9, 23)) == datetime(2024, 1, 10)
     assert data_watermark(rows, "day", datetime(2024, 1, 10, 12)) == datetime(2024, 1, 10, 12)
+
+
+def test_a_load_lists_the_markers_only_as_it_begins_and_ends(spark, store, monkeypatch):
+    rows, listed, names = spark.range(3), [], store.folder.names
+    table = Table.like("numbers", rows)
+    monkeypatch.setattr(store.folder, "names", lambda path: listed.append(path) or names(path))
+
+    def work(load):
+        load.append(table, rows.union(load.before(table)))
+        assert load.read(table).count() == load.last_written(table).count() == 3
+
+    store.run("numbers", work)
+    assert listed.count("_loads") == 2
