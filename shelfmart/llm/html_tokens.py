@@ -36,6 +36,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# A name such as "has-sidebar" says what goes with an element, not what it is.
+_QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_][\w-]+")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"""display\s*:\s*none|(?:^|["'])\s*hidden(?:[\s=]|$)""", re.IGNORECASE)
 
@@ -150,7 +152,7 @@ def _element(name: str, attributes: str, start: int) -> Element:
     furniture, article = name in _FURNITURE, name in ("article", "main")
     if attributes and name not in ("html", "body", "main"):
         names = " ".join(_NAMING.findall(attributes))
-        parts = {part.lower() for part in _NAME_PARTS.findall(names)}
+        parts = {part.lower() for part in _NAME_PARTS.findall(_QUALIFIER.sub("", names))}
         furniture = furniture or bool(parts & _FURNITURE_NAMES or _HIDDEN.search(attributes))
         article = article or "articleBody" in names
     return Element(name, start, start, furniture, article)
@@ -164,8 +166,11 @@ def _words_before(tokens: list[Token], furniture: bool) -> list[int]:
 
 
 def _mark_furniture(tokens: list[Token], elements: list[Element]) -> None:
-    """Flag menus, adverts, comments and the like, except wrappers of the headline and most words."""
-    before, done = _words_before(tokens, furniture=True), 0
+    """Flag menus, adverts, comments and the like.
+
+    A wrapper of the headline and most words is spared, and so is the headline of an article.
+    """
+    before, done, article_end = _words_before(tokens, furniture=True), 0, 0
     cores = [e.start for e in elements if e.name in ("h1", "main")]
     for element in elements:
         if element.furniture and element.start >= done:
@@ -175,3 +180,8 @@ def _mark_furniture(tokens: list[Token], elements: list[Element]) -> None:
                 done = element.end
                 for token in tokens[element.start : element.end]:
                     token.furniture = True
+        if element.article and element.start >= done:
+            article_end = max(article_end, element.end)
+        elif element.name == "h1" and element.start < article_end:
+            for token in tokens[element.start : element.end]:
+                token.furniture = False

@@ -20,19 +20,21 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in ra
 LAYOUTS = {
     "declared": f"<header>{NOISE}</header><nav>{MENU}</nav><main><article>{STORY}</article>"
     f"<section id=comments><article><p>{RANT}</p></article></section></main><footer>{NOISE}",
-    "declared among nameless boxes": f"<div><p>{RANT}</p></div><article>{STORY}</article><p>{NOISE}",
+    "declared among boxes": f"<div><p>{RANT}</p></div><article>{STORY}</article><p>{NOISE}",
     "interrupted": f"<article><p>{FIRST}</p><div class='ad-slot'><p>{NOISE}</p>{MENU}</div>"
     f"<form><label>{NOISE}</label><input></form><p><a href=x>{NOISE}</a></p><p>{SECOND}</article>",
-    "named boxes": f"<div id=cookieNotice>{NOISE}</div><div class=menu>{MENU}</div><div>{STORY}</div>"
+    "named": f"<div id=cookieNotice>{NOISE}</div><div class=menu>{MENU}</div><div>{STORY}</div>"
     f"<div class=sidebar><p>{RANT}</p></div><div class=comment-list><p>{RANT}</p></div>",
     "named and interrupted": f"<div><p>{FIRST}</p><div class=promo>{NOISE}</div><p>{SECOND}</div>",
-    "nameless boxes": f"<div><div>{MENU}</div></div><div>{STORY}</div><div>{MENU}</div><div>{NOISE}",
+    "nameless": f"<div><div>{MENU}</div></div><div>{STORY}</div><div>{MENU}</div><div>{NOISE}",
     "table": f"<table><tr><td>{MENU}<td>{FIRST}<br><br>{SECOND}<tr><td>{MENU}{NOISE}</table>",
     "teasers": f"<aside><article>{RANT}</article></aside><div>{STORY}</div><div>{MENU}</div>",
 }
 CASES = {
     **{name: (page, TEXT) for name, page in LAYOUTS.items()},
     "wrapped in a form": (f"<form><nav>{MENU}</nav><h1>A b c</h1>{STORY}</form>", f"A b c\n{TEXT}"),
+    "headline": (f"<article><header><h1>A</h1><p>By B</p></header>{STORY}", f"A\n{TEXT}"),
+    "qualified": (f"<div class='page has-sidebar'>{STORY}</div>", TEXT),
     "references": ("<article><p> a&amp;b &#233;&#x1F4DA;\n\t&lt;p&gt; </article>", "a&b é📚 <p>"),
     "inline": ("<article><p>un<b>bro</b>ken <a title='a>b'>link</a> 1 < 2", "unbroken link 1 < 2"),
     "unread": ("<article>a<script>'</p>x'</script><!-- <p>y --><STYLE>z</STYLE>b</article>", "ab"),
