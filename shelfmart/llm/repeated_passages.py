@@ -14,6 +14,7 @@ only route; equality is always decided on the bytes.
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,8 @@ _Q_GRAM = 8
 _ANCHOR_BYTES = 24
 _SCAN_BYTES = 1 << 15
 _OFFSET_MASK = np.uint64((1 << 24) - 1)
-_COMBINE_BYTES = 1 << 22
+_PART_BYTES = 1 << 17
+_COMBINE_BYTES = 1 << 21
 _SORT_BYTES = 1 << 16
 _SURVEY_SHARE = 0.02
 # A row without a segment is a span that is already known to be repeated.
@@ -66,7 +68,7 @@ def remove_repeated_passages(
     if length < _Q_GRAM:
         raise ValueError(f"passages must have at least {_Q_GRAM} bytes")
     texts = texts_of(documents)
-    sources = texts.where("doc_id IS NOT NULL")
+    sources = _parts(texts.where("doc_id IS NOT NULL"), length)
     crowded = _crowded_anchors(sources, length, crowd)
 
     def repeats_of(wave: int) -> DataFrame:
@@ -106,6 +108,14 @@ def bucket_pointers(data: bytes, depth: int) -> np.ndarray:
         known += offset
 
 
+def _parts(texts: DataFrame, length: int) -> DataFrame:
+    """Long texts in parts from a `base` offset, which overlap so that each passage lies in one."""
+    last = F.greatest(F.length("text") - length, F.lit(0))
+    based = texts.withColumn("base", F.explode(F.sequence(F.lit(0), last, F.lit(_PART_BYTES))))
+    part = F.substring("text", F.col("base") + 1, _PART_BYTES + length - 1)
+    return based.withColumn("text", part)
+
+
 def _crowded_anchors(sources: DataFrame, length: int, crowd: int) -> DataFrame:
     """Anchors with too many different segments for one task, judged from a sample."""
     sample = sources.sample(_SURVEY_SHARE, seed=0)
@@ -170,18 +180,20 @@ def _segments(length: int, wave: int, waves: int, batches: Batches) -> Iterator[
         ends = np.minimum(np.append(starts[1:] + length - 1, len(data)), (begins + sizes)[rows])
         due = (ends - starts >= length) & (anchors % waves == wave)
         starts, ends, rows = starts[due], ends[due], rows[due]
-        cuts = (data[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
-        segments = {
-            "anchor": anchors[due],
-            "doc_id": piece["doc_id"].take(rows),
-            "start": starts - begins[rows],
-            "end": ends - begins[rows],
-            "segment": pa.array(cuts, pa.binary()),
-        }
-        earliest, (ids, starts, ends) = _without_copies(pa.record_batch(segments))
-        yield earliest.columns
-        spread = scrambled(ids.view(np.uint64)).view(np.int64)
-        yield [spread, ids, starts, ends, pa.nulls(len(ids), pa.binary())]
+        anchors, shifts = anchors[due], (piece["base"].to_numpy() - begins)[rows]
+        for part in starmap(slice, bounded_runs(ends - starts, 4 * _COMBINE_BYTES)):
+            cuts = map(slice, starts[part].tolist(), ends[part].tolist())
+            segments = {
+                "anchor": anchors[part],
+                "doc_id": piece["doc_id"].take(rows[part]),
+                "start": starts[part] + shifts[part],
+                "end": ends[part] + shifts[part],
+                "segment": pa.array((data[cut] for cut in cuts), pa.binary()),
+            }
+            earliest, copies = _without_copies(pa.record_batch(segments))
+            yield earliest.columns
+            spread = scrambled(copies[0].view(np.uint64)).view(np.int64)
+            yield [spread, *copies, pa.nulls(len(spread), pa.binary())]
 
 
 def _earliest(classes: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -200,7 +212,10 @@ def _without_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, list[np.n
     ids, starts, ends = (segments[name].to_numpy() for name in _SPAN_COLUMNS)
     first = _earliest(classes, ids, starts)
     once = np.flatnonzero(first)[np.unique(classes[first], return_index=True)[1]]
-    return segments.take(np.sort(once)), [ids[~first], starts[~first], ends[~first]]
+    ids, starts, ends = ids[~first], starts[~first], ends[~first]
+    opens = run_starts(ids)
+    opens[1:] |= (starts[1:] < starts[:-1]) | (starts[1:] > ends[:-1]) | (ends[1:] < ends[:-1])
+    return segments.take(np.sort(once)), [ids[opens], starts[opens], ends[np.roll(opens, -1)]]
 
 
 def _repeats(length: int, batches: Batches) -> Iterator[list]:
@@ -222,7 +237,7 @@ def _repeats(length: int, batches: Batches) -> Iterator[list]:
 
 
 def _overlaps(segments: pa.RecordBatch, length: int) -> Iterator[list]:
-    """The repeated spans among different segments, sorting the suffixes of a few anchors at once."""
+    """The repeated spans among different segments; a few anchors are sorted at a time."""
     _, members = runs(segments["anchor"].to_numpy())
     segments, members = segments.filter(np.repeat(members > 1, members)), members[members > 1]
     bounds = np.append(0, np.cumsum(members))

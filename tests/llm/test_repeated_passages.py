@@ -18,6 +18,7 @@ TEXTS = [
     *[reworded(PASSAGE, 2, seed) for seed in range(20)],
     *[prose(500, 40)] * 30,
     f"{prose(501, 30_000)} {prose(501, 100)}",
+    "z" * 300_000,
 ]
 ROWS = list(zip(random.Random(0).sample(range(-500, 500), len(TEXTS)), TEXTS))
 BITS = [(n, "".join(random.Random(n).choices("01", k=n))) for n in range(70)]
@@ -74,6 +75,6 @@ def test_repeated_rows_are_one_document_and_null_ids_stay_whole(results):
 @given(st.text("ab\0", min_size=1, max_size=30), st.integers(1, 4), st.integers(8, 21))
 def test_pointers_order_suffixes_by_their_first_bytes(unit, repeats, depth):
     data = unit.encode() * repeats
-    starts = range(len(data) - depth + 1)
-    ranked = sorted(set(zip(bucket_pointers(data, depth), [data[at : at + depth] for at in starts])))
+    prefixes = [data[at : at + depth] for at in range(len(data) - depth + 1)]
+    ranked = sorted(set(zip(bucket_pointers(data, depth), prefixes)))
     assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(ranked, ranked[1:]))
