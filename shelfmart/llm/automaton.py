@@ -188,5 +188,6 @@ def _minimal(table: np.ndarray, accepts: np.ndarray, byte_class: np.ndarray) ->
         block = finer
     members = np.unique(block, return_index=True)[1]
     table, accepts = block[table[members]], accepts[members]
-    dead = (state for state, row in enumerate(table) if all(row == state) and not any(accepts[state]))
-    return Automaton(np.ascontiguousarray(table[:, byte_class], np.int32), accepts, next(dead, None))
+    traps = (state for state, row in enumerate(table) if all(row == state))
+    dead = next((state for state in traps if not accepts[state].any()), None)
+    return Automaton(np.ascontiguousarray(table[:, byte_class], np.int32), accepts, dead)

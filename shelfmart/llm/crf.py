@@ -38,7 +38,8 @@ def tokens_of(texts: list[str]) -> Tokens:
     edges = np.flatnonzero(np.diff(characters != SPACE, prepend=False))
     starts, ends = edges[::2], edges[1::2]
     lengths = ends - starts
-    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, begins), append=len(ends)))
+    counts = np.diff(np.searchsorted(starts, begins), append=len(starts))
+    rows = np.repeat(np.arange(len(texts)), counts)
     fours = np.ndarray(len(characters) + 4, "<u8", characters.tobytes() + bytes(16), strides=2)
     masks = np.array([(1 << 16 * count) - 1 for count in range(5)], np.uint64)
 

@@ -30,4 +30,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, limit:
     """
     present = known_labels(labels, column).join(documents.select("doc_id"), "doc_id", "left_semi")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return settled(texts_of(documents).join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"]))
+    sample = texts_of(documents).join(F.broadcast(drawn), "doc_id")
+    return settled(sample.dropDuplicates(["doc_id"]))

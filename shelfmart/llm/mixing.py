@@ -129,8 +129,8 @@ def mix_documents(
     """
     _, _, queue = _plan(documents, weights, budget, max_epochs, seed)
     rows = documents.where("doc_id IS NOT NULL").drop("epoch", "finish_time", "word_offset")
-    packed = rows.select("doc_id", F.xxhash64("source", "text").alias("hash"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("hash"))
+    packed = rows.select("doc_id", F.struct("*").alias("row"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
     single = packed.withColumn("place", place).where("place = 1")
     return single.join(queue, "doc_id").select("row.*", "epoch", "finish_time", "word_offset")
 
@@ -157,7 +157,7 @@ def _keyed(rows: DataFrame) -> DataFrame:
 def _running_total(
     rows: DataFrame, order: Sequence[Column | str], value: Column, total: str
 ) -> DataFrame:
-    """Add `total`: the sum of `value` over all rows up to this one in `order`, which has no ties."""
+    """Add `total`: the sum of `value` up to this row in `order`, which has no ties."""
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample; once materialized, retried tasks see the same ranges.
     ranged = materialize(ranged)

@@ -125,7 +125,8 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
     """`node` and `lowest` for each document whose shingle set also has a lower id."""
     sets = sketches.groupBy("digest").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n"))
     copies = lookup(sketches.select("doc_id", "digest"), sets.where("n > 1"), "digest", "drop")
-    return written(copies.where("lowest < doc_id").selectExpr("doc_id AS node", "lowest").distinct())
+    copies = copies.where("lowest < doc_id").selectExpr("doc_id AS node", "lowest")
+    return written(copies.distinct())
 
 
 def _node(depth: Column) -> Column:

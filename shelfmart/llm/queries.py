@@ -30,7 +30,7 @@ def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per document: its log10 chance by context mixing and by word counts; a seventh is held out."""
+    """Per document: its log10 chance by context mixing and by unigrams; a seventh is held out."""
     documents, held_out = read_table(spark, source_dir, "documents"), in_fold(7, 2)
     training = documents.where(~held_out)
     base = score_unigrams(documents, count_words(training)).withColumnRenamed("doc_id", "_id")
@@ -74,7 +74,7 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: how much is covered by 100 bytes that occur earlier; a digest of the rest."""
-    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    removed = F.aggregate("removed", F.expr("0L"), lambda n, span: n + span.end - span.start)
     return remove_repeated_passages(read_table(spark, source_dir, "documents")).select(
         "doc_id",
         "n_bytes",

@@ -136,7 +136,9 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     return map_texts(texts_of(documents), scan, schema)
 
 
-def mask_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, mask: str = MASK) -> DataFrame:
+def mask_secrets(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, mask: str = MASK
+) -> DataFrame:
     """The documents with each stretch of `text` that `find_secrets` reports replaced by `mask`.
 
     Overlapping findings become one mask. A null text and all other columns stay as they are.

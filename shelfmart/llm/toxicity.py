@@ -180,7 +180,8 @@ def _vocabularies(piece: pa.RecordBatch) -> list:
     tokens, rows, families, terms = tokens_of(decoded(piece)), [], [], []
     for row, own in _by_text(tokens):
         words = tokens.words[own]
-        phrases = scrambled(scrambled(scrambled(words[:-3]) + words[1:-2]) + words[2:-1]) + words[3:]
+        pairs = scrambled(words[:-1]) + words[1:]
+        phrases = scrambled(pairs[:-2]) + pairs[2:]
         found = np.sort(np.append(words, tokens.stems[own])).view(np.int64)
         rows.append(row)
         families.append(phrases.view(np.int64).min(initial=found.sum()))

@@ -43,7 +43,9 @@ def count_words(documents: DataFrame) -> DataFrame:
     return settled(partial_counts.groupBy("word").agg(F.sum("n").alias("count")))
 
 
-def score_unigrams(documents: DataFrame, counts: DataFrame, common_words: int = 250_000) -> DataFrame:
+def score_unigrams(
+    documents: DataFrame, counts: DataFrame, common_words: int = 250_000
+) -> DataFrame:
     """For each document: `doc_id`, `n_tokens`, `n_known`, `train_tokens` and `base_score`.
 
     A text's tokens are its words and one end. Each scores log10((c + 1) / (N + V + 1)), for its

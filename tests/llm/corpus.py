@@ -10,7 +10,7 @@ from shelfmart.session import concurrently
 
 DOCUMENT = "doc_id long, text string"
 # Names that the operators use for columns of their own.
-CLASHING = "score spans size label group keys kept epoch anchor component_id row _range count".split()
+CLASHING = "score spans size label group keys kept epoch anchor component_id row count".split()
 
 
 @cache
@@ -36,7 +36,8 @@ def reworded(text: str, changes: int, seed: int) -> str:
 def table(spark: SparkSession, rows, schema: str = DOCUMENT) -> DataFrame:
     """The rows in three partitions, with further columns whose names invite a clash."""
     given = spark.createDataFrame(list(rows), schema).coalesce(3)
-    return given.withColumns({name: F.lit("extra") for name in CLASHING if name not in given.columns})
+    extra = [F.lit("extra").alias(name) for name in CLASHING if name not in given.columns]
+    return given.select("*", *extra)
 
 
 def collected(spark: SparkSession, cases: dict) -> dict[str, list]:

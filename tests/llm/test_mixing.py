@@ -12,7 +12,7 @@ ROWS = [
     (n, prose(n, 10), source)
     for n, source in enumerate(name for name, size in SOURCES.items() for _ in range(size))
 ]
-ODD = [(1, None, "a"), (2, " \t", "a"), (3, "x\xa0y z", "b"), (3, "x\xa0y z", "b"), (None, "x", "b")]
+ODD = [(1, None, "a"), (2, " \t", "a"), *[(3, "x\xa0y z", "b")] * 2, (None, "x", "b")]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,8 @@ def test_the_mix_is_the_same_however_the_rows_are_partitioned(spark, results, ma
 def test_every_prefix_of_the_mix_holds_the_sources_in_proportion(results):
     mix, words = sorted(results["mix"], key=lambda row: row.word_offset), Counter()
     for row in mix:
-        assert (row.word_offset, row.text, row.size) == (words.total(), ROWS[row.doc_id][1], "extra")
+        assert row.word_offset == words.total()
+        assert (row.text, row.size) == (ROWS[row.doc_id][1], "extra")
         words[row.source] += 10
         assert abs(words["Z"] / 3 - words[None]) <= 10
     assert words == {"Z": 1500, None: 500}

@@ -33,18 +33,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         given.write.parquet(str(tmp_path / f"{name}.parquet"))
     mix = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
-    left = dict(texts)
-    for name, dropped in {"toxicity": TOXIC, "near_duplicates": [12, 13], "decontamination": [20]}.items():
-        left = {n: text for n, text in left.items() if n not in dropped}
-        stage = spark.read.parquet(str(tmp_path / "out" / name))
-        assert stage.dtypes == tables["documents"].dtypes
-        assert dict(rows_of(stage, "doc_id", "text")) == left
+    def output(stage: str):
+        return spark.read.parquet(str(tmp_path / "out" / stage))
+
+    left, dropped = dict(texts), {"toxicity": TOXIC, "near_duplicates": [12, 13]}
+    for stage, ids in {**dropped, "decontamination": [20]}.items():
+        left = {n: text for n, text in left.items() if n not in ids}
+        assert output(stage).dtypes == tables["documents"].dtypes
+        assert dict(rows_of(output(stage), "doc_id", "text")) == left
 
     left[30] = left[30].replace("password=madeup123", "[SECRET]")
-    masked = rows_of(spark.read.parquet(str(tmp_path / "out" / "secrets")), "doc_id", "text", "n_chars")
-    assert len(masked) == len(left)
-    assert all(text == left[n] and size == (text and len(text) or size) for n, text, size in masked)
-    assert {(n, left[n]) for n in left} >= set(rows_of(mix, "doc_id", "text")) >= {(30, left[30])}
+    masked = rows_of(output("secrets"), "doc_id", "text")
+    assert (dict(masked), len(masked)) == (left, len(left))
+    assert output("secrets").where("n_chars <> length(text)").isEmpty()
+    assert set(masked) >= set(rows_of(mix, "doc_id", "text")) >= {(30, left[30])}
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ from tests.comparing import rows_of
 from tests.llm.corpus import collected, prose, table
 
 SITED, LABEL = "doc_id long, text string, url string", "doc_id long, quality int"
-# Each section's share of good documents. Their texts are alike, so only the site can tell.
+# Each section's size and share of good documents. All texts are alike, so only the site can tell.
 SECTIONS = {
     "good.example/news": (60, 0.95),
     "good.example/forum": (60, 0.3),
@@ -28,7 +28,7 @@ def results(spark):
         documents, known = table(spark, rows, SITED), table(spark, labels, LABEL)
         return score_quality(documents, known, url_host("url"), url_section("url"))
 
-    known = [(at, int(n < size * good)) for at, (size, good) in SECTIONS.items() for n in range(size)]
+    known = [(at, int(k < n * good)) for at, (n, good) in SECTIONS.items() for k in range(n)]
     places = [*UNLABELLED, *[at for at, _ in known]]
     rows = [(n, prose(0, 40), f"https://{at}/{n}") for n, at in enumerate(places)]
     labels = [(n, label) for n, (_, label) in enumerate(known, len(UNLABELLED))]
@@ -57,7 +57,7 @@ def test_odd_rows_each_get_a_score(results):
 
 
 def test_a_url_gives_its_host_and_section(spark):
-    urls = spark.sql("VALUES ('https://WWW.a.example/x/y?z'), ('http://b.example'), ('%') AS t(url)")
+    urls = spark.sql("VALUES ('https://WWW.a.example/x/y?z'), ('http://b.example'), ('%') t(url)")
     parts = urls.select(url_host("url"), url_section("url"))
     assert rows_of(parts) == [(None, None), ("a.example", "x"), ("b.example", "")]
 

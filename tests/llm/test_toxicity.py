@@ -46,7 +46,8 @@ def test_marginals_equal_those_of_all_tag_sequences():
         scores = tagger.scores(tokens)[tokens.rows == row]
         paths = np.array(list(product([0, 1], repeat=len(scores))))
         padded = np.pad(paths, [(0, 0), (1, 1)])
-        odds = np.exp(paths @ scores + tagger.transitions[padded[:, :-1], padded[:, 1:]].sum(axis=1))
+        moves = tagger.transitions[padded[:, :-1], padded[:, 1:]]
+        odds = np.exp(paths @ scores + moves.sum(axis=1))
         expected.extend(odds @ paths / odds.sum())
     assert tagger.marginals(tokens) == pytest.approx(expected)
 
