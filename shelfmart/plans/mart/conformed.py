@@ -70,6 +70,6 @@ def open_current_mart(
 def check_keys(mart: Load | Warehouse, rows: Mapping[str, DataFrame]) -> None:
     """Raise `ConstraintViolation` if these rows of mart tables break the mart's constraints."""
     wanted = {name: MART_CONSTRAINTS[name] for name in rows}
-    references = {key for constraints in wanted.values() for key in constraints.foreign_keys.values()}
-    parents = {name: mart.read(MART_TABLES[name]) for name, _ in (r.split(".") for r in references)}
+    names = {key.split(".")[0] for own in wanted.values() for key in own.foreign_keys.values()}
+    parents = {name: mart.read(MART_TABLES[name]) for name in names}
     enforce({**parents, **rows}, wanted)

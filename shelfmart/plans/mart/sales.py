@@ -122,7 +122,8 @@ def _keyed_sales(resolved: DataFrame, day: date, after: int) -> tuple[DataFrame,
 
 def write_sales(load: Load, unseen: DataFrame, day: date, anew: bool = False) -> None:
     """Append resolved lines that are not in the fact, or replace the fact by them."""
-    after, write = (0, load.replace) if anew else (load.warehouse.last_key(FACT_ORDERS), load.append)
+    write = load.replace if anew else load.append
+    after = 0 if anew else load.warehouse.last_key(FACT_ORDERS)
     facts, rejected = _keyed_sales(unseen, day, after)
     concurrently(
         load.spark, lambda: write(FACT_ORDERS, facts), lambda: write(SALES_REJECTS, rejected)

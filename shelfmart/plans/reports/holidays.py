@@ -45,9 +45,13 @@ def trade_by_kind_of_day(mart: Warehouse) -> DataFrame:
         .groupBy("date_sk")
         .agg(F.count("*").alias("line_count"), F.sum("total_revenue").alias("revenue"))
     )
-    roles = "stack(2, order_received_sk, 1, 0, delivered_sk, 0, 1) AS (date_sk, received, delivered)"
-    orders = mart.read(FACT_ORDER_HISTORY).selectExpr(roles).groupBy("date_sk")
-    orders = orders.agg(F.sum("received").alias("received"), F.sum("delivered").alias("delivered"))
+    orders = (
+        mart.read(FACT_ORDER_HISTORY)
+        .selectExpr("stack(2, order_received_sk, 1, 0, delivered_sk, 0, 1)")
+        .toDF("date_sk", "received", "delivered")
+        .groupBy("date_sk")
+        .agg(F.sum("received").alias("received"), F.sum("delivered").alias("delivered"))
+    )
     days = mart.read(DIM_DATE).join(sales, "date_sk", "left").join(orders, "date_sk", "left")
     return days.groupBy("year_number", "is_weekend", "holiday_name", "is_holiday").agg(
         F.count("*").alias("day_count"),

@@ -79,7 +79,8 @@ class Feed:
         loads = self.store.labels()
         self.start(availableNow=True).awaitTermination()
         if self.holds and self.store.labels() == loads:
-            self.store.run(None, self.apply, Table.like(self.name, self.rows).empty(self.store.spark))
+            nothing = Table.like(self.name, self.rows).empty(self.store.spark)
+            self.store.run(None, self.apply, nothing)
 
     def apply_once(self, batch: DataFrame, number: int) -> None:
         query = self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -88,7 +89,7 @@ class Feed:
         def apply(load: Load) -> None:
             earlier = (name for name in load.warehouse.labels() if name.startswith(feed))
             if not all(name.startswith(own) for name in earlier):
-                raise RuntimeError(f"the progress of {self.name} was lost; restore it, or start anew")
+                raise RuntimeError(f"the progress of {self.name} was lost and must be restored")
             self.apply(load, batch)
 
         self.store.run(f"{own}{number}", apply)

@@ -117,7 +117,8 @@ def test_unknown_names_are_refused_before_anything_is_read(spark, tmp_path, requ
 
 def test_none_selects_the_unknown_member_under_its_caption_too(spark, hostile_source):
     def lines(where) -> int:
-        return ad_hoc_cube_query(spark, hostile_source, ["sales.line_count"], [], where, None).first()[0]
+        total = ad_hoc_cube_query(spark, hostile_source, ["sales.line_count"], [], where, None)
+        return total.first().sales_line_count
 
     assert lines({"shipping.name": None}) == lines({"shipping.name": "Unknown"})
     assert lines({"shipping.name": [None]}) >= lines({"shipping.id": None}) > 0
@@ -127,7 +128,11 @@ def test_countries_of_one_name_stay_apart(spark, tmp_path):
     shop = tidy_shop() | {"country": [(1, "Twin", JANUARY), (2, "Twin", JANUARY)]}
     measures = ["sales.revenue", "lifecycle.order_count"]
     cells = ad_hoc_cube_query(spark, write_source(tmp_path, **shop), measures, ["customer.country"])
-    assert rows_of(cells) == [(0, 1, "Twin", 100, 1), (0, 2, "Twin", 70, 1), (1, None, None, 170, 2)]
+    assert rows_of(cells) == [
+        (0, 1, "Twin", 100, 1),
+        (0, 2, "Twin", 70, 1),
+        (1, None, None, 170, 2),
+    ]
 
 
 @pytest.mark.parametrize(

@@ -106,11 +106,11 @@ def test_cleaning_new_events_ends_like_cleaning_the_whole_log(spark, hostile_sou
         assert ours == theirs
 
 
-def test_a_rebuild_keeps_first_values_and_refreshes_continue_from_it(spark, store, target, tmp_path):
+def test_a_rebuild_keeps_first_values_and_a_refresh_can_follow(spark, store, target, tmp_path):
     shop = tidy_shop()
     shop["shipping_method"][1] = (1, "Renamed", Decimal(9), FEBRUARY)
     shop["book_language"][1] = (7, "xx", "Renamed", FEBRUARY)
-    shop["book"][3] = (1, "New title", None, 8, 1, None, "Fox Press", FEBRUARY)
+    shop["book"][3] = (1, "New", None, 8, 1, None, "Fox Press", FEBRUARY)
     shop["customer_address"][2:3] = [(1, 10, 2, FEBRUARY), (1, 20, 1, FEBRUARY)]
     shop["order_line"].append((4, 3, 1, Decimal(1), 1, FEBRUARY))
     shop["cust_order"].append((3, date(2024, 3, 5), 2, 1, MARCH))
@@ -120,7 +120,7 @@ def test_a_rebuild_keeps_first_values_and_refreshes_continue_from_it(spark, stor
 
     assert refreshed_dates(store) == [FEBRUARY, MARCH]
     book = store.read(tables.DIM_BOOK).where("book_id = 1")
-    assert rows_of(book, "title", "language_id", "publisher_name") == [("New title", 7, "Owl Press")]
+    assert rows_of(book, "title", "language_id", "publisher_name") == [("New", 7, "Owl Press")]
     assert store.read(tables.DIM_SHIPPING_METHOD).first().method_name == "Post"
     assert store.read(tables.DIM_LANGUAGE).first().language_name == "English"
     addresses = rows_of(sales.sales_with_ids(store), "line_id", "address_id")

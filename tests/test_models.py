@@ -141,6 +141,7 @@ def test_the_forecast_keeps_a_yearly_peak_at_its_full_height(spark, tmp_path):
     days = [date(2023, 1, 1) + timedelta(days=n) for n in range(1004)]
     placed = [day for day in days for _ in range(20 if day.month == 12 else 1)]
     orders = [(n, day, 1, 1, days[-1]) for n, day in enumerate(placed)]
-    source = write_source(tmp_path, cust_order=orders, shipping_method=[(1, "Post", None, days[-1])])
+    methods = [(1, "Post", None, days[-1])]
+    source = write_source(tmp_path, cust_order=orders, shipping_method=methods)
     december = forecast_daily_orders(spark, source).where("month(forecast_date) = 12")
     assert all(18 < orders < 22 for (orders,) in rows_of(december, "predicted_orders"))

@@ -124,7 +124,8 @@ def test_a_running_stream_follows_the_clock_and_new_files(spark, tidy_source, la
 
 def test_events_show_once_their_order_and_their_time_have_come(spark, tidy_source, landing, store):
     def drained_at(day):
-        status.follow_lifecycle(store, landing.folder.root, landing.folder.root, midnight(day)).drain()
+        source = landing.folder.root
+        status.follow_lifecycle(store, source, source, midnight(day)).drain()
         return rows_of(store.read(status.LIVE_LIFECYCLE), "order_id", "current_status")
 
     extracts = Extracts.at(spark, tidy_source)
