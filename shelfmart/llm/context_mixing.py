@@ -1,45 +1,46 @@
 """Bitwise logistic context mixing (Mahoney, 2005) on arrays.
 
-Each byte is predicted bit by bit. Several *predictors* each hash a different context, together
-with the byte's high half once that is known, to a slot that counts the sixteen half-bytes that
-followed; these counts give the log odds of each next bit. A *mixer* adds the log odds with a set
-of weights that a *gate* selects by how familiar the contexts are. An adaptive map then refines
-the sum. Weights and map are learned online, by predicting first and updating afterwards.
+Each byte is spelled in four-bit *digits* by a Huffman code, mostly in one, and predicted bit by
+bit. Several *predictors* each hash a different context, with the byte's earlier digits, to a slot
+that counts the sixteen digits that followed; these counts give the log odds of each next bit. A
+*mixer* adds the log odds with a set of weights that a *gate* selects by how familiar the contexts
+are. An adaptive map then refines the sum. Weights and map are learned online, by predicting first
+and updating afterwards.
 
 Log odds are always taken in favour of the bit that occurs. The mixer has no bias and the map is
 odd, so the chances of a bit's two values add up to one.
 """
 
+import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from shelfmart.llm.arrays import offsets_of, ranges
+from shelfmart.llm.arrays import offsets_of
 from shelfmart.llm.logistic import sigmoid
 
 # The contexts: the last two bytes, the last four, the word so far, and that with the word before.
 PREDICTORS = 4
-REACH = 32
+REACH = 24
 END = b"\n"
 
 _LEVELS = 3
 _GATES = _LEVELS ** (PREDICTORS - 1)
 _FAMILIAR = 8
-_UNIT = 12
-_LIMIT = 16
-_MAP_STEPS = 32
+# Log odds and weights are whole multiples of these fractions, so that their sums fit 16 bits.
+_ODDS_STEPS, _WEIGHT_STEPS = 12, 64
+_KNOTS = 17
 _SPREAD = np.uint32(0x9E3779B1)
-_COUNT_BYTES = 1 << 16
-_STEP_BYTES = 1 << 14
+_STEP_BYTES = 1 << 16
 _LEARNING_BYTES = 512
 _FIRST_BLOCK, _LAST_BLOCK = 256, 4096
 _ADAPTATION_RATE = 0.02
 
-_HALVES, _BITS = np.arange(16), np.arange(4)[:, None, None]
-# [bit, seen, other]: whether two half-bytes agree up to and including a bit, or first differ there.
-_AGREE = (_HALVES[:, None] ^ _HALVES) >> (3 - _BITS) == 0
-_DIFFER = (_HALVES[:, None] ^ _HALVES) >> (3 - _BITS) == 1
+_DIGITS = np.arange(16)
+# [digit, other, bit]: 0 if two digits agree through that bit, 1 if they first differ in it.
+_DIVERGENCE = (_DIGITS[:, None] ^ _DIGITS)[:, :, None] >> np.arange(3, -1, -1)
+_SIDES = np.array([_DIVERGENCE == 0, _DIVERGENCE == 1], np.float32)
 
 
 def symbols(text: bytes) -> bytes:
@@ -47,36 +48,84 @@ def symbols(text: bytes) -> bytes:
     return END * REACH + b" ".join(text.lower().split()) + END
 
 
-def _cells(blocks: Sequence[bytes], slot_bits: int) -> Iterator[np.ndarray]:
-    """For the high and the low halves of all bytes: `[predictor, byte]` is slot * 16 + half.
+@dataclass(frozen=True)
+class Layout:
+    """Where a text's digits are counted, in tables of 2 ** `slot_bits` slots.
 
-    Each block starts with `REACH` bytes of history, which are not predicted.
+    The bytes have `lengths` digits, whose `steps` of tree node * 16 + digit lie end to end.
     """
-    data = np.frombuffer(b"".join(blocks), np.uint8).astype(np.uint32)
-    sizes = np.array([len(block) for block in blocks])
-    last = ranges(offsets_of(sizes) + REACH - 1, sizes - REACH)
-    pairs = data.copy()
-    pairs[1:] |= data[:-1] << 8
-    terms = pairs * _SPREAD
-    sums = np.cumsum((terms ^ terms >> 15) * _SPREAD, dtype=np.uint32)
-    gaps = np.concatenate([[0, 0], np.flatnonzero((data == ord(" ")) | (data == END[0]))])
-    lengths = np.diff(gaps[1:], append=len(data))
 
-    contexts = np.empty((PREDICTORS, len(last)), np.uint32)
-    contexts[0] = pairs[last]
-    contexts[1] = contexts[0] | pairs[last - 2] << 16
-    contexts[2:] = sums[last]
-    for own, starts in zip(contexts[2:], (gaps[1:], gaps[:-1])):
-        own -= sums[np.maximum(np.repeat(starts, lengths)[last], last - (REACH - 1))]
-    contexts *= _SPREAD
-    contexts ^= contexts >> 16
+    slot_bits: int
+    lengths: np.ndarray
+    steps: np.ndarray
+
+    @classmethod
+    def suiting(cls, sample: Sequence[bytes], slot_bits: int) -> "Layout":
+        """Spell the bytes that are frequent in a sample of `symbols` in the fewest digits."""
+        data = np.frombuffer(b"".join(text[REACH:] for text in sample), np.uint8)
+        trees = sorted((n + 1, [byte]) for byte, n in enumerate(np.bincount(data, minlength=256)))
+        paths = [[] for _ in trees]
+        while (node := len(trees)) > 1:
+            weights, branches = zip(*[heapq.heappop(trees) for _ in _DIGITS])
+            for digit, members in enumerate(branches):
+                for byte in members:
+                    paths[byte].insert(0, node * 16 + digit)
+            heapq.heappush(trees, (sum(weights), sum(branches, [])))
+        return cls(slot_bits, np.array(list(map(len, paths))), np.array(sum(paths, []), np.uint32))
+
+    def no_counts(self, kind: type) -> np.ndarray:
+        return np.zeros((PREDICTORS, 16 << self.slot_bits), kind)
+
+    def cells(self, blocks: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """`[predictor, n]` is slot * 16 + digit for the blocks' nth digit; and where each begins.
+
+        Each block starts with `REACH` bytes of history, which are not predicted.
+        """
+        data = np.frombuffer(b"".join(blocks), np.uint8)
+        begins = offsets_of(np.array([len(block) for block in blocks]))
+        lengths = self.lengths.take(data)
+        lengths[begins[:, None] + np.arange(REACH)] = 0
+        firsts, coded = offsets_of(lengths), np.repeat(np.arange(len(data)), lengths)
+        shifts = offsets_of(self.lengths).take(data) - firsts
+        steps = self.steps.take(shifts.take(coded) + np.arange(len(coded)))
+
+        cells = _contexts(data, begins).take(coded - 1, axis=1)
+        cells += (steps >> 4) * _SPREAD
+        cells *= _SPREAD
+        cells >>= 32 - self.slot_bits
+        cells <<= 4
+        cells |= steps & 15
+        return cells, firsts[begins]
+
+    def add_counts(self, counts: np.ndarray, texts: Sequence[bytes], sign: int = 1) -> None:
+        """Count the digits of `symbols` into `counts[predictor, cell]`, or take them out again."""
+        for bundle in _bundles(texts, _STEP_BYTES):
+            for table, own in zip(counts, self.cells(bundle)[0]):
+                np.add.at(table, own.astype(np.intp), counts.dtype.type(sign))
+
+
+def _contexts(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """`[predictor, n]` hashes the context that ends with the nth byte."""
+    contexts = np.empty((PREDICTORS, len(data)), np.uint32)
+    pairs, fours, word, two_words = contexts
+    pairs[:] = data
+    pairs[1:] |= pairs[:-1] << 8
+    terms = pairs * _SPREAD
+    terms ^= terms >> 15
+    terms *= _SPREAD
+    fours[:] = terms + np.roll(pairs, 2)
 
-    coded = data[last + 1]
-    for salt, half in ((0, coded >> 4), ((coded >> 4) + 1, coded & 15)):
-        yield (contexts + salt * _SPREAD) * _SPREAD >> 32 - slot_bits << 4 | half
+    sums = np.cumsum(terms, dtype=np.uint32)
+    is_gap = (data == ord(" ")) | (data == END[0])
+    is_gap[begins] = is_gap[begins + 1] = True
+    gaps = np.flatnonzero(is_gap)
+    lengths = np.diff(gaps, append=len(data))
+    word[:] = sums - np.repeat(sums[gaps], lengths)
+    two_words[:] = sums - np.repeat(np.roll(sums[gaps], 1), lengths)
+    return contexts
 
 
-def _blocks(texts: Sequence[bytes], size: int) -> Iterator[list[bytes]]:
+def _bundles(texts: Sequence[bytes], size: int) -> Iterator[list[bytes]]:
     """The `symbols` cut into blocks with their history, in bundles of about `size` bytes."""
     bundle, filled = [], 0
     for text in texts:
@@ -90,22 +139,10 @@ def _blocks(texts: Sequence[bytes], size: int) -> Iterator[list[bytes]]:
         yield bundle
 
 
-def _slot_bits(counts: np.ndarray) -> int:
-    return counts.shape[1].bit_length() - 5
-
-
-def add_counts(counts: np.ndarray, texts: Sequence[bytes], sign: int = 1) -> None:
-    """Count the texts' half-bytes into `counts[predictor, cell]`, or take them out again."""
-    for bundle in _blocks(texts, _COUNT_BYTES):
-        for cells in _cells(bundle, _slot_bits(counts)):
-            for table, own in zip(counts, cells):
-                np.add.at(table, own.astype(np.intp), counts.dtype.type(sign))
-
-
-def _log_odds(agreeing: np.ndarray, differing: np.ndarray) -> np.ndarray:
-    """A predictor's opinion from its counts, in steps of one `_UNIT`th."""
-    ratio = np.log(agreeing + np.float32(0.2)) - np.log(differing + np.float32(0.2))
-    return np.clip(np.rint(ratio * _UNIT), -127, 127)
+def _opinions(agreeing: np.ndarray, differing: np.ndarray) -> np.ndarray:
+    """A predictor's log odds from its counts, in `_ODDS_STEPS`."""
+    odds = (agreeing + np.float32(0.2)) / (differing + np.float32(0.2))
+    return np.clip(np.rint(np.log(odds) * _ODDS_STEPS), -127, 127)
 
 
 def _familiarity(totals: np.ndarray) -> np.ndarray:
@@ -115,60 +152,63 @@ def _familiarity(totals: np.ndarray) -> np.ndarray:
 
 
 def _refined(mixed: np.ndarray, corrections: np.ndarray) -> np.ndarray:
-    return mixed + np.sign(mixed) * np.interp(np.abs(mixed), np.arange(_LIMIT + 1), corrections)
+    return mixed + np.sign(mixed) * np.interp(np.abs(mixed), np.arange(_KNOTS), corrections)
 
 
-def learn_online(counts: np.ndarray, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def learn_online(
+    layout: Layout, counts: np.ndarray, texts: Sequence[bytes]
+) -> tuple[np.ndarray, np.ndarray]:
     """Predict texts that `counts` does not hold yet, learn from the errors, and count them in.
 
-    Returns the mixer's `weights[half, predictor, gate]` and the map's corrections.
+    Returns the mixer's `weights[predictor, gate]`, and the cost and the error of each 16-bit sum.
     """
-    weights, corrections = np.full((2, PREDICTORS, _GATES), 0.3), np.zeros(_LIMIT + 1)
+    weights, corrections = np.full((PREDICTORS, _GATES), 0.3), np.zeros(_KNOTS)
     weight_squares, correction_squares = np.ones_like(weights), np.ones_like(corrections)
     slots = counts.reshape(PREDICTORS, -1, 16)
     for text in texts:
-        for bundle in _blocks([text], _LEARNING_BYTES):
-            for half, cells in enumerate(_cells(bundle, _slot_bits(counts))):
-                seen = slots[np.arange(PREDICTORS)[:, None], cells >> 4].transpose(1, 0, 2)
-                sides = (side.transpose(1, 2, 0)[cells[0] & 15] for side in (_AGREE, _DIFFER))
-                inputs = _log_odds(*[seen @ side.astype(np.float32) for side in sides]) / _UNIT
-                gates = _familiarity(seen.sum(axis=2).T).sum(axis=0, dtype=np.intp)
-                mixed = np.einsum("npb,pn->nb", inputs, weights[half][:, gates])
-                errors = sigmoid(-_refined(mixed, corrections))
-
-                pulls = np.einsum("npb,nb->pn", inputs, errors)
-                gradient = np.array([np.bincount(gates, pull, _GATES) for pull in pulls])
-                weight_squares[half] += gradient**2
-                weights[half] += 0.1 * gradient / np.sqrt(weight_squares[half])
-
-                knots = np.minimum(np.rint(np.abs(mixed)), _LIMIT).astype(np.intp).ravel()
-                gradient = np.bincount(knots, (errors * np.sign(mixed)).ravel(), _LIMIT + 1)
-                correction_squares += gradient**2
-                corrections[1:] += 0.03 * (gradient / np.sqrt(correction_squares))[1:]
-        add_counts(counts, [text])
-    return weights, corrections
+        for bundle in _bundles([text], _LEARNING_BYTES):
+            cells, _ = layout.cells(bundle)
+            seen = slots[np.arange(PREDICTORS), cells.T >> 4]
+            inputs = _opinions(*seen @ _SIDES[:, cells[0] & 15]) / _ODDS_STEPS
+            gates = _familiarity(seen.sum(axis=2).T).sum(axis=0, dtype=np.intp)
+            mixed = np.einsum("npb,pn->nb", inputs, weights[:, gates])
+            errors = sigmoid(-_refined(mixed, corrections))
+
+            pulls = np.einsum("npb,nb->pn", inputs, errors)
+            gradient = np.array([np.bincount(gates, pull, _GATES) for pull in pulls])
+            weight_squares += gradient**2
+            weights = np.clip(weights + 0.1 * gradient / np.sqrt(weight_squares), -1, 1)
+
+            knots = np.minimum(np.rint(np.abs(mixed)), _KNOTS - 1).astype(np.intp).ravel()
+            gradient = np.bincount(knots, (errors * np.sign(mixed)).ravel(), _KNOTS)
+            correction_squares += gradient**2
+            corrections[1:] += 0.03 * (gradient / np.sqrt(correction_squares))[1:]
+        layout.add_counts(counts, [text])
+
+    sums = np.arange(1 << 16).astype(np.int16) / (_ODDS_STEPS * _WEIGHT_STEPS)
+    refined = _refined(sums, corrections)
+    return weights, np.array([np.logaddexp(0, -refined) / np.log(2), sigmoid(-refined)], np.float32)
 
 
 def frozen_predictors(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each cell's four log odds packed into one number, and each slot's `_familiarity`."""
-    slots = counts.reshape(-1, 16)
-    sides = [side.transpose(2, 1, 0).reshape(16, 64).astype(np.float32) for side in (_AGREE, _DIFFER)]
+    """Each cell's four `_opinions` packed into one number, and each slot's `_familiarity`."""
+    slots, sides = counts.reshape(-1, 16), _SIDES.reshape(2, 16, 64)
     opinions = np.empty((len(slots), 64), np.int8)
-    for at in range(0, len(slots), _LAST_BLOCK):
-        part = slice(at, at + _LAST_BLOCK)
-        opinions[part] = _log_odds(*[slots[part] @ side for side in sides])
+    for at in range(0, len(slots), 1024):
+        opinions[at : at + 1024] = _opinions(*slots[at : at + 1024] @ sides)
     totals = slots.sum(axis=1).reshape(PREDICTORS, -1)
-    return opinions.view("<i4").reshape(counts.shape), _familiarity(totals)
+    return opinions.view(np.int32).reshape(counts.shape), _familiarity(totals)
 
 
 @dataclass(frozen=True)
 class Coder:
-    """Trained predictors and the weights and map that each text starts from."""
+    """The results of `frozen_predictors` and `learn_online`, from which each text starts."""
 
+    layout: Layout
     opinions: np.ndarray
     familiarity: np.ndarray
     weights: np.ndarray
-    corrections: np.ndarray
+    outcomes: np.ndarray
 
     def bits(self, texts: Sequence[bytes]) -> np.ndarray:
         """The code length of each text's `symbols`.
@@ -176,47 +216,32 @@ class Coder:
         All texts advance together, block by block. After each block, a text adapts its own copy of
         the weights to its errors, so its length does not depend on which texts it is coded with.
         """
-        levels = np.arange(-_LIMIT * _MAP_STEPS, _LIMIT * _MAP_STEPS + 1) / _MAP_STEPS
-        refined = _refined(levels, self.corrections)
-        outcomes = np.logaddexp(0, -refined) / np.log(2) + 1j * sigmoid(-refined)
-        outcomes = outcomes.astype(np.complex64)
-
         lengths = np.array([len(text) - REACH for text in texts])
-        bits, shifts = np.zeros(len(texts)), np.zeros((PREDICTORS, len(texts)), np.float32)
+        bits, shifts = np.zeros(len(texts)), np.zeros((PREDICTORS, len(texts)))
         at = 0
         while len(active := np.flatnonzero(lengths > at)):
             size = min(max(at, _FIRST_BLOCK), _LAST_BLOCK)
             for rows in np.array_split(active, -(-len(active) * size // _STEP_BYTES)):
                 blocks = [texts[row][at : at + REACH + size] for row in rows]
-                costs, gradient = self._code(blocks, shifts[:, rows], outcomes)
+                costs, gradient = self._code(blocks, shifts[:, rows])
                 bits[rows] += costs
                 shifts[:, rows] += np.clip(gradient * (_ADAPTATION_RATE / size), -0.05, 0.05)
             at += size
         return bits
 
-    def _code(
-        self, blocks: list[bytes], shifts: np.ndarray, outcomes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each block's bits, and the gradient of its weights.
-
-        `outcomes` holds, for each level of the mixer, the cost and the error as one complex number.
-        """
-        sizes = np.array([len(block) - REACH for block in blocks])
-        shifts = np.repeat(shifts, sizes, axis=1)
-        inputs = np.empty((PREDICTORS, 4, sizes.sum()), np.float32)
-        costs, pulls = np.float32(0), np.zeros_like(shifts)
-        for weights, cells in zip(self.weights, _cells(blocks, _slot_bits(self.opinions))):
-            gates = sum(table.take(own >> 4) for table, own in zip(self.familiarity, cells[1:]))
-            weights = (weights.take(gates, axis=1) + shifts) * np.float32(_MAP_STEPS / _UNIT)
-            mixed = np.float32(0)
-            for opinions, table, own, weight in zip(inputs, self.opinions, cells, weights):
-                opinions[:] = table.take(own).view(np.int8).reshape(-1, 4).T
-                mixed = mixed + opinions * weight
-            levels = np.rint(mixed).astype(np.intp) + _LIMIT * _MAP_STEPS
-            outcome = outcomes.take(levels, mode="clip")
-            costs, errors = costs + sum(outcome.real), outcome.imag.copy()
-            for pull, opinions in zip(pulls, inputs):
-                pull += sum(opinions * errors)
-        starts = offsets_of(sizes)
-        gradient = np.add.reduceat(pulls, starts, axis=1) / _UNIT
-        return np.add.reduceat(costs.astype(float), starts), gradient
+    def _code(self, blocks: list[bytes], shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each block's bits, and the gradient of its weights."""
+        cells, begins = self.layout.cells(blocks)
+        gates = sum(table.take(own) for table, own in zip(self.familiarity, cells[1:] >> 4))
+        owners = np.repeat(np.arange(len(blocks)), np.diff(begins, append=len(gates)))
+        sets = owners * _GATES + gates
+        weights = np.clip(self.weights[:, None] + shifts[:, :, None], -1, 1) * _WEIGHT_STEPS
+        # Each weight is packed four times into one number, like the opinions on a digit's bits.
+        weights = np.repeat(np.rint(weights).astype(np.int16), 4, axis=2).view(np.int64)
+
+        inputs = [table.take(own).view(np.int8) for table, own in zip(self.opinions, cells)]
+        mixed = sum(own.take(sets).view(np.int16) * odds for own, odds in zip(weights, inputs))
+        sums = mixed.view(np.uint16).astype(np.intp)
+        costs, errors = (table.take(sums) for table in self.outcomes)
+        gradient = [np.add.reduceat(errors * odds, 4 * begins) for odds in inputs]
+        return np.add.reduceat(costs, 4 * begins), np.array(gradient) / _ODDS_STEPS

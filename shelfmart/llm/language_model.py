@@ -7,6 +7,7 @@ Scoring reads every whole text where it lies. A word unigram model gives a basel
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,10 +18,9 @@ from pyspark.sql import functions as F
 
 from shelfmart.llm.batches import Batches, map_batches, map_texts, pieces, texts_of
 from shelfmart.llm.context_mixing import (
-    PREDICTORS,
     REACH,
     Coder,
-    add_counts,
+    Layout,
     frozen_predictors,
     learn_online,
     symbols,
@@ -30,41 +30,54 @@ _SHARDS = 256
 _TASKS_PER_SUM = 1024
 _TUNING_DOCUMENT_BYTES = 1 << 14
 _FLUSH_BYTES = 1 << 30
-_SHARD_SCHEMA = "shard int, counts binary"
+_SHARD_SCHEMA = "shard int, counts array<binary>"
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    layout: Layout
+    tables: Broadcast
+
+    def coder(self) -> Coder:
+        return Coder(self.layout, *self.tables.value)
 
 
 def train_language_model(
     documents: DataFrame, slot_bits: int = 18, tuning_documents: int = 200
-) -> Broadcast:
+) -> LanguageModel:
     """Learn a model from all rows of `doc_id`, `text`; a null text is empty.
 
     Each predictor has 2 ** `slot_bits` slots, and the model takes 260 bytes for each: 68 MB by
-    default, for any corpus. The counts cover every document. The mixer's few hundred weights are
+    default, for any corpus. The counts cover every document. The mixer's hundred or so weights are
     learned online on at most `tuning_documents` texts of up to 16 KB, which are taken out of the
     counts first and put back as they are read. Without documents, every bit has even odds.
     """
     if not 4 <= slot_bits <= 22:
         raise ValueError("slot_bits must lie between 4 and 22")
     texts = texts_of(documents)
-    shards = map_batches(texts.select("text"), partial(_count, slot_bits), _SHARD_SCHEMA)
+    luck = F.xxhash64("doc_id")
+    short = texts.where((luck % 4 == 0) & (F.length("text") <= _TUNING_DOCUMENT_BYTES))
+    drawn = short.orderBy(luck, "text").take(tuning_documents)
+    tuning = [symbols(bytes(row.text)) for row in drawn]
+    layout = Layout.suiting(tuning, slot_bits)
+
+    counts = layout.no_counts(np.float32)
+    size = counts.size // _SHARDS
+    shards = map_batches(texts.select("text"), partial(_count, layout), _SHARD_SCHEMA)
     shards = shards.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
     for keys in (["shard", "tasks"], ["shard"]):
         ordered = shards.repartition(*keys).sortWithinPartitions("shard")
-        shards = map_batches(ordered, partial(_add_shards, slot_bits), _SHARD_SCHEMA)
-    counts = np.zeros((PREDICTORS, 16 << slot_bits), np.float32)
+        shards = map_batches(ordered, partial(_add_shards, size), _SHARD_SCHEMA)
     for shard, packed in shards.collect():
-        counts.reshape(_SHARDS, -1)[shard] = _unpacked(packed, slot_bits)
+        counts.reshape(_SHARDS, size)[shard] = _unpacked(packed, size)
 
-    luck = F.xxhash64("doc_id")
-    drawn = texts.where((luck % 4 == 0) & (F.length("text") <= _TUNING_DOCUMENT_BYTES))
-    tuning = [symbols(bytes(row.text)) for row in drawn.orderBy(luck, "text").take(tuning_documents)]
-    add_counts(counts, tuning, sign=-1)
-    weights, corrections = learn_online(counts, tuning)
-    model = (*frozen_predictors(counts), weights.astype(np.float32), corrections)
-    return documents.sparkSession.sparkContext.broadcast(model)
+    layout.add_counts(counts, tuning, sign=-1)
+    mixer = learn_online(layout, counts, tuning)
+    tables = documents.sparkSession.sparkContext.broadcast((*frozen_predictors(counts), *mixer))
+    return LanguageModel(layout, tables)
 
 
-def score_language(documents: DataFrame, model: Broadcast) -> DataFrame:
+def score_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row of `doc_id`, `text`: the id, `score`, `bits`, `n_bytes` and `bits_per_byte`.
 
     The model reads a text's words, with A-Z in lower case and one space between them, and then an
@@ -75,7 +88,7 @@ def score_language(documents: DataFrame, model: Broadcast) -> DataFrame:
     def code(piece: pa.RecordBatch) -> list:
         texts = [symbols(text) for text in piece["text"].to_pylist()]
         sizes = [len(text) - REACH for text in texts]
-        return [piece["doc_id"], Coder(*model.value).bits(texts), sizes]
+        return [piece["doc_id"], model.coder().bits(texts), sizes]
 
     coded = map_texts(texts_of(documents), code, "doc_id long, bits double, n_bytes long", 1 << 22)
     return coded.select(
@@ -87,20 +100,22 @@ def score_language(documents: DataFrame, model: Broadcast) -> DataFrame:
     )
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    """Compress counts with their bytes ordered by significance, as most of the high ones are 0."""
-    planes = counts.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+def _packed(counts: np.ndarray) -> list[bytes]:
+    """The counts' lowest bytes, their second bytes and so on, each compressed."""
+    shifts = range(0, int(counts.max()).bit_length(), 8)
+    return [pa.compress((counts >> n).astype(np.uint8), "zstd", asbytes=True) for n in shifts]
 
 
-def _unpacked(packed: bytes, slot_bits: int) -> np.ndarray:
-    size = 8 * PREDICTORS * (16 << slot_bits) // _SHARDS
-    planes = np.frombuffer(pa.decompress(packed, size, "zstd"), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<i8").ravel()
+def _unpacked(packed: list[bytes], size: int) -> np.ndarray:
+    counts = np.zeros(size, np.int64)
+    for plane in reversed(packed):
+        counts <<= 8
+        counts |= np.frombuffer(pa.decompress(plane, size, "zstd"), np.uint8)
+    return counts
 
 
-def _count(slot_bits: int, batches: Batches) -> Iterator[list]:
-    counts, counted = np.zeros((PREDICTORS, 16 << slot_bits), np.uint32), 0
+def _count(layout: Layout, batches: Batches) -> Iterator[list]:
+    counts, counted = layout.no_counts(np.uint32), 0
 
     def shards() -> list:
         return [np.arange(_SHARDS), [_packed(shard) for shard in counts.reshape(_SHARDS, -1)]]
@@ -110,13 +125,13 @@ def _count(slot_bits: int, batches: Batches) -> Iterator[list]:
             yield shards()
             counts[:], counted = 0, 0
         texts = [symbols(text) for text in piece["text"].to_pylist()]
-        add_counts(counts, texts)
+        layout.add_counts(counts, texts)
         counted += sum(map(len, texts))
     if counted:
         yield shards()
 
 
-def _add_shards(slot_bits: int, batches: Batches) -> Iterator[list]:
+def _add_shards(size: int, batches: Batches) -> Iterator[list]:
     """Add up the sorted shards, holding one sum at a time."""
     current, total = None, 0
     for batch in batches:
@@ -124,6 +139,6 @@ def _add_shards(slot_bits: int, batches: Batches) -> Iterator[list]:
             if current not in (None, shard):
                 yield [[current], [_packed(total)]]
                 total = 0
-            current, total = shard, total + _unpacked(packed.as_buffer(), slot_bits)
+            current, total = shard, total + _unpacked(packed.as_py(), size)
     if current is not None:
         yield [[current], [_packed(total)]]

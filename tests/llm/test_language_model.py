@@ -35,14 +35,14 @@ def model(spark):
 
 
 def bits(model, *texts: bytes) -> np.ndarray:
-    return mixing.Coder(*model.value).bits(texts)
+    return model.coder().bits(texts)
 
 
 def test_the_counts_cover_every_training_document_once(model):
-    counts = np.zeros((mixing.PREDICTORS, 16 << SLOT_BITS), np.float32)
+    counts = model.layout.no_counts(np.float32)
     for text in TEXTS[:150]:
-        mixing.add_counts(counts, [mixing.symbols(text.encode())])
-    assert np.array_equal(mixing.frozen_predictors(counts)[0], model.value[0])
+        model.layout.add_counts(counts, [mixing.symbols(text.encode())])
+    assert np.array_equal(mixing.frozen_predictors(counts)[0], model.coder().opinions)
 
 
 @pytest.mark.parametrize("length", [0, 5, 300])
@@ -55,7 +55,8 @@ def test_the_chances_of_the_next_byte_add_up_to_one(model, length):
 def test_unseen_text_beats_shuffled_words_which_beat_shuffled_letters(model):
     for text in TEXTS[150:]:
         dice, words = random.Random(0), text.split()
-        variants = text, " ".join(dice.sample(words, len(words))), "".join(dice.sample(text, len(text)))
+        dice.shuffle(words)
+        variants = text, " ".join(words), "".join(dice.sample(text, len(text)))
         natural, reordered, noise = bits(model, *[mixing.symbols(v.encode()) for v in variants])
         assert 1.3 * natural < reordered < noise / 2
 
@@ -97,5 +98,6 @@ def test_the_report_learns_only_from_the_training_fold(spark, tmp_path):
     held_out = {n: zlib.crc32(str(n).encode()) % 7 == 2 for n, _ in rows}
     counts = Counter(word for n, text in rows if not held_out[n] for word in tokens(text))
     report = rows_of(language_model_scores(spark, str(tmp_path)))
-    assert [row[:6] for row in report] == [(n, held_out[n], *by_counting(t, counts)) for n, t in rows]
+    expected = [(n, held_out[n], *by_counting(text, counts)) for n, text in rows]
+    assert [row[:6] for row in report] == expected
     assert all(-math.inf < row[6] < 0 for row in report)
