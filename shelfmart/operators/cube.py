@@ -316,7 +316,7 @@ class _Request:
             needed = _by_dimension([*attributes, *self.slices])[name]
             members = self._sliced(self._members(name, needed), needed)
             pairs = members.select(*on.values(), *[a.column for a in attributes]).distinct()
-            rows = balanced_join(rows, pairs, on)
+            rows = balanced_join(rows, pairs, on, shared=True)
         return rows
 
     def _totalled(self, rows: DataFrame, levels: Sequence[tuple[str, ...]]) -> DataFrame:

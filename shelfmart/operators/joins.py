@@ -49,10 +49,13 @@ def balanced_join(
     on: Keys,
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     where: Column | None = None,
+    shared: bool = False,
 ) -> DataFrame:
     """An equi-join whose hot keys are split across tasks; `where` is a further join condition.
 
-    The result has the left side's columns, then the right side's other than its keys.
+    The result has the left side's columns, then the right side's other than its keys. Null keys
+    are dropped at the scan, except on a left side that is `shared` with another branch of the plan:
+    there the filter would make Spark compute it twice.
     """
     pairs = key_pairs(on)
     hidden = {name: f"_key_{name}" for name in pairs.values()}
@@ -63,7 +66,7 @@ def balanced_join(
     ]
     # Spark cannot tell from the rewritten keys that nulls never match, so they are filtered here.
     right = right.where(_has_key(pairs.values()))
-    if how in ("inner", "left_semi"):
+    if how in ("inner", "left_semi") and not shared:
         left = left.where(_has_key(pairs))
     if where is not None:
         conditions.append(where)
