@@ -3,6 +3,10 @@
 Each operator takes a DataFrame, reads only the columns that it names, and returns its findings
 keyed by the row's id. Spark partitions, shuffles and aggregates; numpy does the arithmetic inside
 the tasks. `queries` applies the operators to the tables of a source folder.
+
+For every operator, a text of any length is read whole, an empty table gives an empty result, and
+further columns are ignored or passed through whatever their names. What becomes of nulls, ties and
+repeated rows is said with each operator.
 """
 
 import sys

@@ -76,7 +76,8 @@ def benchmark_matches(
     edit distance of any matching probe. At most about `block_probes` probes are broadcast at once.
 
     Null and empty texts match nothing. Rows that repeat an id count as one document or item, as
-    do items with a null id; documents with a null id cannot be named and are not searched.
+    do items with a null id; documents with a null id cannot be named and are not searched. Long
+    texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text"))
     probes = written(map_texts(items, partial(_probes, tolerance), "item_id long, probe string"))

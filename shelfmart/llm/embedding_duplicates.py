@@ -76,7 +76,8 @@ def embedding_duplicate_groups(
 
     A row has no links, and is kept, if its id or label is null or its vector is null, empty, zero
     or has a null or non-finite component. Vectors of different lengths are not compared. Rows that
-    repeat an id are taken for copies of one vector and each get its result.
+    repeat an id are taken for copies of one vector and each get its result. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")

@@ -57,7 +57,9 @@ def extract_main_text(pages: DataFrame, weights: Mapping[Traits, float]) -> Data
     The text is that of the blocks in the best run, less any menus, adverts, forms and comments
     within it. Character references are decoded, white space in a block becomes one space, and
     blocks are joined by a line break. Null, empty and broken markup is accepted; without content
-    the text is empty. Pages are read on their own, so null and repeated ids pass through.
+    the text is empty. Pages are read on their own, so null and repeated ids pass through. Of runs
+    that tie, the first wins. Long pages are read whole, other columns are ignored, and an empty
+    table gives no rows.
     """
 
     def extract(piece: pa.RecordBatch) -> list:

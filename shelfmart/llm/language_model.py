@@ -83,6 +83,7 @@ def score_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     The model reads a text's words, with A-Z in lower case and one space between them, and then an
     end mark; `score` is the log10 of the chance that it gives these `n_bytes`. A null text is empty
     and costs its end mark. Rows are scored on their own, so null and repeated ids pass through.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def code(piece: pa.RecordBatch) -> list:

@@ -105,7 +105,8 @@ def mix_report(
 
     Returns `doc_id`, `size`, `source_size`, its source's `target`, the words `taken`, `source` and
     `copies`. `weights` has `source` and `weight`, by default `cycling_weights`; the default budget
-    is the corpus's own size. See `document_sizes` for odd rows; an empty table gives no rows.
+    is the corpus's own size. See `document_sizes` for odd rows and `fair_queue` for ties. A text is
+    taken whole or not at all, other columns are ignored, and an empty table gives no rows.
     """
     sizes, targets, queue = _plan(documents, weights, budget, max_epochs, seed)
     copies = queue.groupBy("doc_id").agg(F.count("*").alias("copies"))

@@ -9,6 +9,8 @@ depth adapts: `MIN_DEPTH` labels where the tree is sparse, more where it is crow
    already joins most of every group of copies.
 3. In each region, documents that are still apart are compared in tiles, so no partner is capped.
 
+Step 3 is quadratic only in documents that share a whole key and yet are not similar enough.
+
 Every link is confirmed on the full shingle sets. A pair at a similarity of 0.8 shares no region
 with a chance of 3 in a million where the forest is sparse, and 3 in a thousand if all its regions
 are crowded; at 0.9, both chances are below one in ten million.
@@ -55,6 +57,7 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and no links. A row with a null id has no links either; it
     is kept. Rows that repeat an id are taken for copies of one document and each get its result.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive and percent between 1 and 100")

@@ -59,7 +59,8 @@ def score_quality(
     else by its text score; a document is left out of its own priors.
 
     A null text is empty, and a text without words scores 0. Null is a host or path like any other.
-    Rows with null or repeated ids are scored like all others. Without labels, odds are even.
+    Rows with null or repeated ids are scored like all others. Without labels, odds are even. Long
+    texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def measure(piece: pa.RecordBatch) -> list:

@@ -63,7 +63,8 @@ def remove_repeated_passages(
     its passages are routed one by one. Neither parameter changes the result.
 
     A null text is empty. Rows that repeat an id are taken for copies of one document and each get
-    its result. A row with a null id is left whole and removes nothing elsewhere.
+    its result. A row with a null id is left whole and removes nothing elsewhere. Long texts are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     if length < _Q_GRAM:
         raise ValueError(f"passages must have at least {_Q_GRAM} bytes")

@@ -116,7 +116,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     drops those that are too short; spans of different rules may overlap.
 
     A null or empty text has no spans. Rows are scanned on their own, so null and repeated ids pass
-    through, and an empty table gives an empty result.
+    through. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     scanner = _scanner(tuple(rules))
 

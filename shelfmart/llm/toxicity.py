@@ -57,7 +57,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     The score lies between 0 and 1, and `toxic_words` is the sum of the marginals. A span runs from
     `start` to `end` in code points over neighbouring words whose marginals are at least one half.
     A null or empty text has no spans and the score of a text without toxic words. Rows are scored
-    on their own, so null and repeated ids pass through.
+    on their own, so null and repeated ids pass through. Long texts are read whole, other columns
+    are ignored, and an empty table gives no rows.
     """
 
     def score(piece: pa.RecordBatch) -> list:
