@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the plan anew after every adaptive step; the long form is costly.
+    "spark.sql.ui.explainMode": "simple",
     # Join by hashing instead of sorting wherever each partition of one side is measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Loads repeat the same plans run after run; keep their generated code compiled.

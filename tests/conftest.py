@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # On a few rows, compiling a whole stage takes longer than running it.
+        "spark.sql.codegen.wholeStage": "false",
         # A zone with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

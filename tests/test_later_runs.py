@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from shelfmart.expected import expected_sql
 from shelfmart.functions.dates import midnight
 from shelfmart.operators.constraints import ConstraintViolation
 from shelfmart.plans.mart import lifecycle, sales, sales_audit, tables
@@ -18,7 +19,7 @@ from shelfmart.sources.extracts import Extracts
 from shelfmart.sources.warehouse import Load, Warehouse
 from shelfmart.sources.watermarks import Watermarks
 from shelfmart.streaming.sales import stream_sales_fact
-from tests.comparing import rows_of, side_by_side
+from tests.comparing import assert_same_table, rows_of, run_sql, side_by_side
 from tests.shop_data import FEBRUARY, JANUARY, MARCH, tidy_shop, until, write_source
 from tests.test_refresh import contents
 
@@ -51,18 +52,19 @@ def reruns(spark, tmp_path_factory):
     early = write_source(folder / "early", **until(JANUARY, growing_shop()))
     whole = write_source(folder / "whole", **growing_shop())
 
-    def run(job, *sources: str) -> list[tuple]:
-        target = str(folder / f"{job.__name__}{len(sources)}")
-        result = [job(spark, source, target) for source in sources][-1]
-        return rows_of(result.drop("order_line_sk", "loaded_on"))
+    def run(job) -> list:
+        target = str(folder / job.__name__)
+        job(spark, early, target)
+        return [job(spark, whole, target).toArrow(), run_sql(whole, expected_sql(job))]
 
-    return side_by_side(lambda job: (run(job, early, whole), run(job, whole)), RERUN)
+    return side_by_side(run, RERUN)
 
 
 @pytest.mark.parametrize("job", RERUN, ids=lambda job: job.__name__)
 def test_a_second_run_ends_like_a_fresh_one(reruns, job):
     second, fresh = reruns[job].result()
-    assert second == fresh
+    lasting = [name for name in fresh.column_names if name not in ("order_line_sk", "loaded_on")]
+    assert_same_table(second.select(lasting), fresh.select(lasting))
 
 
 def test_a_refresh_takes_every_extract_up_to_its_date(spark, tidy_source, tidy_mart, store, target):
