@@ -70,6 +70,11 @@ def clean_new_events(load: Load, extracts: Extracts, previous: date, day: date)
     )
 
 
+def _back_up(load: Load, events: DataFrame) -> None:
+    saved = load.before(BACKUP).select(EXTRACT_DATE).distinct().collect()
+    load.append(BACKUP, events.where(~F.col(EXTRACT_DATE).isin([day for (day,) in saved])))
+
+
 def clean_order_history(
     spark: SparkSession,
     source_dir: str,
@@ -78,12 +83,12 @@ def clean_order_history(
 ) -> DataFrame:
     """Back up the status log, then split it into a clean log and a quarantine.
 
-    Returns both tables as written; clean events have no reason. Each new `as_of` or extract gets
-    a backup of its own, and none is ever overwritten.
+    Returns both tables as written; clean events have no reason. The backup gains each new extract
+    of the log, and nothing in it is ever overwritten.
     """
     extracts, store = Extracts.at(spark, source_dir), Warehouse(spark, target_dir)
     run = extracts.load_label("clean", as_of, ["order_history"])
-    store.run(f"backup-{run}", Load.replace, BACKUP, extracts["order_history"])
+    store.run(f"backup-{run}", _back_up, extracts["order_history"])
     store.run(run, clean_log, extracts, as_of)
     return union_all(store.read(CLEAN_LOG), store.read(QUARANTINE).drop(VERDICT))
 
