@@ -3,7 +3,7 @@
 Two suffixes start with the same passage if they lie in one bucket of a suffix array that is sorted
 to the passage's length. That array is built as by Schürmann and Stoye ("An incomplex algorithm for
 fast suffix array construction", 2007): suffixes are bucketed by their first q-gram, and buckets
-are refined by sorting on the bucket pointers of later offsets, each round reusing the pointers
+are refined by sorting on the bucket pointers of later offsets, each pass reusing the pointers
 that the one before has refined.
 
 To share the array among tasks, each suffix is sent to the *anchor* of its passage, the substring
@@ -43,7 +43,7 @@ _OFFSET_MASK = np.uint64((1 << 24) - 1)
 _PART_BYTES = 1 << 17
 _COMBINE_BYTES = 1 << 21
 _SORT_BYTES = 1 << 16
-_SURVEY_SHARE = 0.02
+_SAMPLE_SHARE = 0.02
 # A row without a segment is a span that is already known to be repeated.
 _SEGMENTS = "anchor long, doc_id long, start int, end int, segment binary"
 _SPAN_COLUMNS = ["doc_id", "start", "end"]
@@ -119,10 +119,10 @@ def _parts(texts: DataFrame, length: int) -> DataFrame:
 
 def _crowded_anchors(sources: DataFrame, length: int, crowd: int) -> DataFrame:
     """Anchors with too many different segments for one task, judged from a sample."""
-    sample = sources.sample(_SURVEY_SHARE, seed=0)
+    sample = sources.sample(_SAMPLE_SHARE, seed=0)
     segments = map_batches(sample, partial(_segments, length, 0, 1), _SEGMENTS).dropna()
     variety = segments.groupBy("anchor").agg(F.count_distinct(F.xxhash64("segment")).alias("n"))
-    crowded = variety.where(F.col("n") > crowd * _SURVEY_SHARE)
+    crowded = variety.where(F.col("n") > crowd * _SAMPLE_SHARE)
     return written(crowded.select("anchor", F.lit(True).alias("crowded")))
 
 
@@ -167,7 +167,21 @@ def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _segments(length: int, wave: int, waves: int, batches: Batches) -> Iterator[list]:
-    """Cut texts into the wave's segments. Copies that meet here already are sent without bytes."""
+    """The wave's segments. Copies that meet here already are sent without their bytes.
+
+    A segment is held back for as long as it keeps recurring, so a task sends a common one once.
+    """
+    held = []
+    for segments in _cut(length, wave, waves, batches):
+        earliest, recurs, copies = _without_copies(pa.concat_batches([*held, segments]))
+        held = [earliest.filter(recurs)]
+        yield earliest.filter(~recurs).columns
+        spread = scrambled(copies[0].view(np.uint64)).view(np.int64)
+        yield [spread, *copies, pa.nulls(len(spread), pa.binary())]
+    yield from (segments.columns for segments in held)
+
+
+def _cut(length: int, wave: int, waves: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, _COMBINE_BYTES):
         data = b"".join(piece["text"].to_pylist())
         if len(data) < length:
@@ -191,10 +205,7 @@ def _segments(length: int, wave: int, waves: int, batches: Batches) -> Iterator[
                 "end": ends[part] + shifts[part],
                 "segment": pa.array((data[cut] for cut in cuts), pa.binary()),
             }
-            earliest, copies = _without_copies(pa.record_batch(segments))
-            yield earliest.columns
-            spread = scrambled(copies[0].view(np.uint64)).view(np.int64)
-            yield [spread, *copies, pa.nulls(len(spread), pa.binary())]
+            yield pa.record_batch(segments)
 
 
 def _earliest(classes: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -207,16 +218,17 @@ def _earliest(classes: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.n
     return first
 
 
-def _without_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, list[np.ndarray]]:
-    """The earliest of each set of equal segments, in their given order, and the others' spans."""
+def _without_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, list]:
+    """The earliest of each set of equal segments, whether it has copies, and the copies' spans."""
     classes = segments["segment"].dictionary_encode().indices.to_numpy()
     ids, starts, ends = (segments[name].to_numpy() for name in _SPAN_COLUMNS)
     first = _earliest(classes, ids, starts)
-    once = np.flatnonzero(first)[np.unique(classes[first], return_index=True)[1]]
+    once = np.sort(np.flatnonzero(first)[np.unique(classes[first], return_index=True)[1]])
+    recurs = np.bincount(classes)[classes[once]] > 1
     ids, starts, ends = ids[~first], starts[~first], ends[~first]
     opens = run_starts(ids)
     opens[1:] |= (starts[1:] < starts[:-1]) | (starts[1:] > ends[:-1]) | (ends[1:] < ends[:-1])
-    return segments.take(np.sort(once)), [ids[opens], starts[opens], ends[np.roll(opens, -1)]]
+    return segments.take(once), recurs, [ids[opens], starts[opens], ends[np.roll(opens, -1)]]
 
 
 def _repeats(length: int, batches: Batches) -> Iterator[list]:
@@ -227,7 +239,7 @@ def _repeats(length: int, batches: Batches) -> Iterator[list]:
     unfinished = []
     for batch in batches:
         yield batch.filter(batch["segment"].is_null()).select(_SPAN_COLUMNS).columns
-        segments, copies = _without_copies(pa.concat_batches([*unfinished, batch.drop_null()]))
+        segments, _, copies = _without_copies(pa.concat_batches([*unfinished, batch.drop_null()]))
         yield copies
         if segments.num_rows:
             last = runs(segments["anchor"].to_numpy())[0][-1]
