@@ -1,10 +1,10 @@
 """Finding benchmark passages in documents by q-gram lemma filtering and banded alignment.
 
 Texts are compared in lower case, with each run of characters other than letters and digits as one
-space. Each benchmark item is cut into overlapping *probes*. By the q-gram lemma, a stretch of text
-within k edits of a probe of m characters shares at least m + 1 - q(k + 1) of its q-grams, all on
-k + 1 neighbouring diagonals. Shared q-grams are therefore counted in overlapping diagonal bands,
-and only the bands that reach this bound are aligned. The filter loses no match.
+space. A *window* is any run of m characters of a benchmark item. By the q-gram lemma, a stretch of
+text within k edits of a window shares at least m + 1 - q(k + 1) of its q-grams, all on k + 1
+neighbouring diagonals. Shared q-grams are therefore counted along overlapping diagonal bands, and
+only the windows that reach this bound in a band are aligned there. The filter loses no match.
 
 The benchmark is indexed in blocks of bounded size, and the corpus is scanned once for each block
 where it lies; texts are never shuffled.
@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.llm.arrays import bounded_runs, ranges, runs
+from shelfmart.llm.arrays import bounded_runs, merged_spans, ranges, runs
 from shelfmart.llm.batches import Batches, decoded, map_batches, map_texts, pieces, texts_of, utf8
 from shelfmart.llm.staging import without_ids, written
 from shelfmart.llm.words import SPACE, folded_characters
@@ -36,10 +37,10 @@ _FAR = 1 << 14
 
 @dataclass(frozen=True)
 class Tolerance:
-    """What counts as a leak: a probe of up to `window` characters with `error_rate` edits.
+    """What counts as a leak: any `window` characters of an item, with `error_rate` edits.
 
-    Probes start every half window, so any stretch of one and a half windows holds a whole one. An
-    item with fewer than `min_length` characters cannot be told from chance and is not sought.
+    A shorter item is sought as a whole. One with fewer than `min_length` characters cannot be told
+    from chance and is not sought.
     """
 
     window: int = 64
@@ -63,29 +64,35 @@ class Tolerance:
         """Bands start this many diagonals apart and are twice as wide."""
         return int(self.window * self.error_rate) + 1
 
+    @property
+    def segment(self) -> int:
+        """Items are indexed in segments of this length; each window lies in exactly one."""
+        return 4 * self.window
+
 
 def benchmark_matches(
     documents: DataFrame,
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
-    block_probes: int = 50_000,
+    block_segments: int = 12_500,
 ) -> DataFrame:
     """One row for each document of `doc_id`, `text` and item of `item_id`, `text` that it leaks.
 
     `start` and `end` enclose the matches in the document's code points, and `edits` is the least
-    edit distance of any matching probe. At most about `block_probes` probes are broadcast at once.
+    edit distance of any matching window. About `block_segments` segments are broadcast at once.
 
     Null and empty texts match nothing. Rows that repeat an id count as one document or item, as
     do items with a null id; documents with a null id cannot be named and are not searched. Long
     texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text"))
-    probes = written(map_texts(items, partial(_probes, tolerance), "item_id long, probe string"))
-    blocks = max(math.ceil(probes.count() / block_probes), 1)
+    cut = partial(_segments, tolerance)
+    segments = written(map_texts(items, cut, "item_id long, segment string"))
+    blocks = max(math.ceil(segments.count() / block_segments), 1)
     texts = texts_of(documents).where("doc_id IS NOT NULL")
 
     def search(block: int) -> DataFrame:
-        own = probes.where(F.pmod(F.xxhash64("item_id", "probe"), F.lit(blocks)) == block)
+        own = segments.where(F.pmod(F.xxhash64("item_id", "segment"), F.lit(blocks)) == block)
         shared = documents.sparkSession.sparkContext.broadcast(own.distinct().toArrow())
         schema = "doc_id long, item_id long, start long, end long, edits int"
         found = written(map_batches(texts, partial(_search, shared, tolerance), schema))
@@ -133,17 +140,17 @@ def _normalised(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return characters[places], places - np.repeat(begins, np.diff(bounds)), bounds
 
 
-def _probes(tolerance: Tolerance, piece: pa.RecordBatch) -> list:
+def _segments(tolerance: Tolerance, piece: pa.RecordBatch) -> list:
     characters, _, bounds = _normalised(decoded(piece))
-    rows, probes = [], []
+    rows, segments = [], []
     for row, own in enumerate(np.split(characters, bounds[1:-1])):
         text = own.tobytes().decode("utf-16-le").rstrip()
         if len(text) >= tolerance.min_length:
-            last = max(len(text) - tolerance.window, 0)
-            for start in [*range(0, last, tolerance.window // 2), last]:
+            windows = max(len(text) - tolerance.window, 0) + 1
+            for start in range(0, windows, tolerance.segment - tolerance.window + 1):
                 rows.append(row)
-                probes.append(text[start : start + tolerance.window])
-    return [piece["item_id"].take(np.array(rows, np.int64)), probes]
+                segments.append(text[start : start + tolerance.segment])
+    return [piece["item_id"].take(np.array(rows, np.int64)), segments]
 
 
 def _gram_slots(characters: np.ndarray, q: int) -> np.ndarray:
@@ -156,28 +163,50 @@ def _gram_slots(characters: np.ndarray, q: int) -> np.ndarray:
     return (hashes >> 32 - _SLOT_BITS).astype(np.intp)
 
 
+class _Regions(NamedTuple):
+    """Runs of `counts` windows from `starts` on, each in a segment and a band of diagonals."""
+
+    segments: np.ndarray
+    diagonals: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+
+    def take(self, chosen: np.ndarray | slice) -> "_Regions":
+        return _Regions(*(column[chosen] for column in self))
+
+    def split(self, most: int) -> Iterator["_Regions"]:
+        """The same windows in runs of at most `most`, as many at a time as can be aligned."""
+        parts = -(-self.counts // most)
+        whole = self.take(np.repeat(np.arange(len(parts)), parts))
+        skipped = ranges(np.zeros_like(parts), parts) * most
+        counts = np.minimum(whole.counts - skipped, most)
+        cut = whole._replace(starts=whole.starts + skipped, counts=counts)
+        for at in range(0, len(counts), _ALIGNMENTS_AT_ONCE):
+            yield cut.take(slice(at, at + _ALIGNMENTS_AT_ONCE))
+
+
 class _Index:
-    """The places of all q-grams in a block of probes."""
+    """The places of all q-grams in a block of segments."""
 
-    def __init__(self, probes: list[str], tolerance: Tolerance):
+    def __init__(self, segments: list[str], tolerance: Tolerance):
         self.tolerance = tolerance
-        self.lengths = np.array([len(probe) for probe in probes], np.int64)
-        self.bounds = tolerance.shared_grams(self.lengths)
-        padded = "".join(probe.ljust(tolerance.window) for probe in probes).encode("utf-16-le")
-        self.characters = np.frombuffer(padded, np.uint16).reshape(-1, tolerance.window)
-
-        slots = _gram_slots(self.characters, tolerance.q)
+        self.lengths = np.array([len(segment) for segment in segments], np.int64)
+        self.windows = np.minimum(self.lengths, tolerance.window)
+        self.bounds = tolerance.shared_grams(self.windows)
+        self.budgets = tolerance.edits(self.windows)
+        padded = "".join(segment.ljust(tolerance.segment) for segment in segments)
+        self.characters = np.frombuffer(padded.encode("utf-16-le"), np.uint16)
+
+        slots = _gram_slots(self.characters.reshape(-1, tolerance.segment), tolerance.q)
         whole = np.arange(slots.shape[1]) + tolerance.q <= self.lengths[:, None]
-        probe, offset = np.nonzero(whole)
         order = np.argsort(slots[whole])
-        self.probes, self.offsets = probe[order].astype(np.int32), offset[order].astype(np.int16)
+        self.segments, self.offsets = (axis[order].astype(np.int32) for axis in np.nonzero(whole))
         counts = np.bincount(slots[whole], minlength=1 << _SLOT_BITS)
         self.used, self.firsts = counts > 0, np.append(0, np.cumsum(counts)).astype(np.int32)
 
-    def bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The probes and first diagonals of the bands that meet the q-gram bound."""
-        step = self.tolerance.band_step
-        overlap = self.tolerance.window + step
+    def hits(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Shared q-grams by their entry and place in the text; a match lies within one batch."""
+        overlap = self.tolerance.window + self.tolerance.band_step
         for at in range(0, len(text), _CHARACTERS_AT_ONCE):
             slots = _gram_slots(text[at : at + _CHARACTERS_AT_ONCE + overlap], self.tolerance.q)
             places = np.flatnonzero(self.used[slots])
@@ -185,56 +214,92 @@ class _Index:
             counts = self.firsts[slots[places] + 1] - firsts
             for low, high in bounded_runs(counts, _HITS_AT_ONCE):
                 part = slice(low, high + overlap)
-                hits = ranges(firsts[part], counts[part])
-                diagonals = np.repeat(places[part] + at, counts[part]) - self.offsets[hits]
-                cells = (self.probes[hits].astype(np.int64) << 32) + diagonals // step + overlap
-                cells = np.sort(np.append(cells, cells - 1))
-                starts, shared = runs(cells)
-                likely = shared >= self.bounds.min()
-                probes, bands = np.divmod(cells[starts[likely]], 1 << 32)
-                passed = shared[likely] >= self.bounds[probes]
-                yield probes[passed], (bands[passed] - overlap) * step
+                yield ranges(firsts[part], counts[part]), np.repeat(places[part] + at, counts[part])
+
+    def regions(self, entries: np.ndarray, places: np.ndarray) -> _Regions:
+        """The windows in which these hits meet the q-gram bound within one band."""
+        q, step, size = self.tolerance.q, self.tolerance.band_step, self.tolerance.segment
+        offsets = self.offsets[entries]
+        bands = (self.segments[entries].astype(np.int64) << 32) + (places - offsets) // step + size
+        # Hits are sorted by band and offset on one scale, with more than a window between bands.
+        room = 2 * size
+        keys = bands * room + offsets
+        keys = np.sort(np.append(keys, keys - room))
+
+        ahead = keys[self.bounds.min() - 1 :]
+        first = np.flatnonzero(ahead - keys[: len(ahead)] <= self.tolerance.window - q)
+        origins = keys[first] - keys[first] % room
+        segments = origins // room >> 32
+        last = first + self.bounds[segments] - 1
+        low = np.maximum(keys.take(last, mode="clip") + q - self.windows[segments], origins)
+        high = np.minimum(keys[first], origins + (self.lengths - self.windows)[segments])
+        met = (last < len(keys)) & (low <= high)
+
+        low, end = merged_spans(low[met], high[met] + 1)
+        segments, bands = np.divmod(low // room, 1 << 32)
+        return _Regions(segments, (bands - size) * step, low % room, end - low)
 
     def align(
-        self, probes: np.ndarray, diagonals: np.ndarray, text: np.ndarray, limits: np.ndarray
+        self, regions: _Regions, text: np.ndarray, limits: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each probe's least edit distance in its band and within its limits, and where it ends."""
+        """The least edit distance of what each region's windows share, and where that ends.
+
+        No window of the region has a smaller distance. Only text within the limits can match.
+        """
+        starts = regions.starts + regions.counts - 1
+        lengths = self.windows[regions.segments] - regions.counts + 1
+        rows = np.arange(lengths.max())[:, None] + regions.segments * self.tolerance.segment
         lanes = np.arange(2 * self.tolerance.band_step, dtype=np.int16)[:, None]
-        places = np.arange(self.tolerance.window + len(lanes))[:, None] + diagonals
-        inside = (limits[0] <= places) & (places < limits[1])
-        stretch, lengths = text.take(places, mode="clip") * inside, self.lengths[probes]
-        costs = np.zeros((len(lanes), len(probes)), np.int16)
+        places = np.arange(len(rows) + len(lanes))[:, None] + (regions.diagonals + starts)
+        stretch = text.take(places, mode="clip") * ((limits[0] <= places) & (places < limits[1]))
+        costs = np.zeros((len(lanes), len(starts)), np.int16)
         final = np.full_like(costs, _FAR)
-        for row, sought in enumerate(self.characters[probes].T):
+        for row, sought in enumerate(self.characters.take(rows + starts, mode="clip")):
             skipped = costs[1:] + 1
             costs += stretch[row : row + len(lanes)] != sought
             np.minimum(costs[:-1], skipped, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - lanes) + lanes
-            np.copyto(final, costs, where=lengths == row + 1)
-        return final.min(axis=0), diagonals + lengths + final.argmin(axis=0)
+            for gap in (1 << power for power in range((len(lanes) - 1).bit_length())):
+                np.minimum(costs[gap:], costs[:-gap] + gap, out=costs[gap:])
+            if (ended := lengths == row + 1).any():
+                final[:, ended] = costs[:, ended]
+        return final.min(axis=0), places[0] + lengths + final.argmin(axis=0)
+
+    def candidates(self, text: np.ndarray) -> Iterator[_Regions]:
+        """Single windows that may match; one alignment rules out many neighbours at once."""
+        for entries, places in self.hits(text):
+            for regions in self.regions(entries, places).split(self.tolerance.window // 4 + 1):
+                edits, _ = self.align(regions, text, np.array([0, len(text)]))
+                yield from regions.take(edits <= self.budgets[regions.segments]).split(1)
 
     def matches(self, text: np.ndarray, bounds: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """The verified matches in texts that lie end to end: text, probe, first, last, edits."""
+        """The verified windows in texts that lie end to end: text, segment, first, last, edits."""
         reach = self.tolerance.window + 2 * self.tolerance.band_step
-        for probes, diagonals in self.bands(text):
+        for windows in self.candidates(text):
             # A band may touch several texts; it is aligned within each of them.
-            low, high = np.searchsorted(bounds[1:-1], [diagonals, diagonals + reach], side="right")
-            touched = high - low + 1
-            trials = ranges(low, touched), np.repeat(probes, touched), np.repeat(diagonals, touched)
-            for at in range(0, touched.sum(), _ALIGNMENTS_AT_ONCE):
-                rows, sought, starts = (part[at : at + _ALIGNMENTS_AT_ONCE] for part in trials)
-                limits = np.array([bounds[rows], bounds[rows + 1] - 1])
-                edits, ends = self.align(sought, starts, text, limits)
-                first, last = np.clip([ends - self.lengths[sought], ends - 1], *limits - [[0], [1]])
-                good = edits <= self.tolerance.edits(self.lengths[sought])
-                yield [column[good] for column in (rows, sought, first, last, edits)]
+            begins = windows.diagonals + windows.starts
+            low, high = np.searchsorted(bounds[1:-1], [begins, begins + reach], side="right")
+            rows = ranges(low, high - low + 1)
+            trials = windows.take(np.repeat(np.arange(len(low)), high - low + 1))
+            limits = np.array([bounds[rows], bounds[rows + 1] - 1])
+            edits, ends = self.align(trials, text, limits)
+            extent = [ends - self.windows[trials.segments], ends - 1]
+            first, last = np.clip(extent, *limits - [[0], [1]])
+            good = edits <= self.budgets[trials.segments]
+            yield [column[good] for column in (rows, trials.segments, first, last, edits)]
 
 
 def _search(block: Broadcast, tolerance: Tolerance, batches: Batches) -> Iterator[list]:
-    index = _Index(block.value["probe"].to_pylist(), tolerance)
+    """The matches of a block, with one row for each run of windows of a document and segment."""
+    index = _Index(block.value["segment"].to_pylist(), tolerance)
     items = block.value["item_id"].combine_chunks()
     for piece in pieces(batches):
         text, offsets, bounds = _normalised(decoded(piece))
-        for rows, probes, first, last, edits in index.matches(text, bounds):
-            ids = piece["doc_id"].take(rows)
-            yield [ids, items.take(probes), offsets[first], offsets[last] + 1, edits]
+        for rows, segments, first, last, edits in index.matches(text, bounds):
+            heads, _ = runs(rows * len(items) + segments)
+            yield [
+                piece["doc_id"].take(rows[heads]),
+                items.take(segments[heads]),
+                offsets[np.minimum.reduceat(first, heads)],
+                offsets[np.maximum.reduceat(last, heads)] + 1,
+                np.minimum.reduceat(edits, heads),
+            ]

@@ -29,8 +29,8 @@ def mistyped(text: str, edits: int, dice: random.Random) -> str:
     return text
 
 
-@pytest.mark.parametrize("block_probes", [3, 1000])
-def test_the_filter_loses_no_match_within_the_edit_budget(spark, block_probes):
+@pytest.mark.parametrize("block_segments", [3, 1000])
+def test_the_filter_loses_no_match_within_the_edit_budget(spark, block_segments):
     dice, tolerance = random.Random(0), Tolerance(window=30, error_rate=0.14, q=4, min_length=20)
 
     def noise(length: int) -> str:
@@ -41,7 +41,7 @@ def test_the_filter_loses_no_match_within_the_edit_budget(spark, block_probes):
     texts = [noise(dice.choice([0, 1, 30])) + leak + noise(dice.choice([0, 9])) for leak in leaks]
     texts += [items[2][:15], items[2][15:], "", "a"]
     documents, benchmark = table(spark, enumerate(texts)), table(spark, enumerate(items), ITEM)
-    found = benchmark_matches(documents, benchmark, tolerance, block_probes)
+    found = benchmark_matches(documents, benchmark, tolerance, block_segments)
     assert rows_of(found, "doc_id", "item_id", "edits") == [
         (doc_id, item_id, edits)
         for doc_id, text in enumerate(texts)
@@ -50,6 +50,26 @@ def test_the_filter_loses_no_match_within_the_edit_budget(spark, block_probes):
     ]
 
 
+def test_every_window_of_a_long_item_is_sought_within_the_edit_budget(spark):
+    dice, tolerance = random.Random(1), Tolerance(window=20, error_rate=0.1, q=5, min_length=20)
+    item = "".join(dice.choices("abcd", k=200))
+    windows = [item[at : at + 20] for at in range(len(item) - 19)]
+    texts = [mistyped(window, at % 4, dice) for at, window in enumerate(windows)]
+    documents, benchmark = table(spark, enumerate(texts)), table(spark, [(1, item)], ITEM)
+    assert rows_of(benchmark_matches(documents, benchmark, tolerance), "doc_id", "edits") == [
+        (doc_id, edits)
+        for doc_id, text in enumerate(texts)
+        if (edits := min(least_edits(window, text) for window in windows)) <= 2
+    ]
+
+
+def test_a_passage_of_one_window_is_found_wherever_it_starts(spark):
+    item = prose(6, 100)
+    texts = [f"{prose(at, 5)} {item[at : at + 64]}" for at in range(len(item) - 63)]
+    found = benchmark_matches(table(spark, enumerate(texts)), table(spark, [(1, item)], ITEM))
+    assert found.count() == len(texts)
+
+
 def test_leaks_are_found_in_any_dress_and_clean_texts_are_left(spark):
     leaks = [
         f"📚é {QUESTION} and more",
