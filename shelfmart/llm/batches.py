@@ -5,7 +5,7 @@ schema; a column is a list, a numpy array or an Arrow array.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfmart.llm.arrays import bounded_runs
+from shelfmart.llm.arrays import bounded_runs, offsets_of
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -85,6 +85,24 @@ def text_function(function: Callable[[pa.RecordBatch], Sequence], kind: str) ->
     return lambda column: apply(utf8(column))
 
 
+def map_whole_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.RecordBatch, np.ndarray], Iterable[Sequence]],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to batches of whole groups, which lie end to end, and to their sizes.
+
+    Groups must be bounded and keys never null.
+    """
+
+    def run(batches: Batches) -> Iterator[Sequence]:
+        for groups, sizes in _whole_groups(batches, keys):
+            yield from function(groups, sizes)
+
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -96,25 +114,24 @@ def map_groups(
     Unlike `applyInArrow`, this sends many small groups to Python in one batch.
     """
 
-    def run(batches: Batches) -> Iterator[Sequence]:
-        results = []
-        for group in _groups(batches, keys):
-            results.append(function(group))
-            if len(results) == _GROUPS_PER_BATCH:
-                yield [np.concatenate(column) for column in zip(*results)]
-                results = []
-        yield [np.concatenate(column) for column in zip(*results)]
+    def run(groups: pa.RecordBatch, sizes: np.ndarray) -> Iterator[Sequence]:
+        results = map(function, map(groups.slice, offsets_of(sizes), sizes))
+        while some := list(islice(results, _GROUPS_PER_BATCH)):
+            yield [np.concatenate(column) for column in zip(*some)]
 
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
+    return map_whole_groups(rows, keys, run, schema)
 
 
-def _groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _whole_groups(
+    batches: Batches, keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
         changes = [np.asarray(pc.not_equal(rows[key][1:], rows[key][:-1])) for key in keys]
-        starts = [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1)]
-        for start, end in pairwise(starts):
-            yield rows.slice(start, end - start)
+        starts = np.append(0, np.flatnonzero(np.any(changes, axis=0)) + 1)
+        if starts[-1]:
+            yield rows.slice(0, starts[-1]), np.diff(starts)
         unfinished = [rows.slice(starts[-1])]
-    yield from unfinished
+    for rows in unfinished:
+        yield rows, np.array([rows.num_rows])

@@ -5,6 +5,10 @@ the unit vectors by several quantised Gaussian projections, and the members of a
 compared by their exact cosine. A pair is counted in the first table in which it meets, so links
 are counted without ever being listed. Identical vectors are collapsed first, and large buckets are
 compared in tiles.
+
+Vectors are large and tables many, so a tile first sees only 32 bytes of each member, the signs of
+further projections. It is sent a member's vector only if these show a likely partner there, and
+only in the first table that offers the member that very set of partners.
 """
 
 import math
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.llm.arrays import scrambled, spanning_links
-from shelfmart.llm.batches import Batches, map_batches, map_groups
+from shelfmart.llm.batches import Batches, map_batches, map_groups, map_whole_groups
 from shelfmart.llm.grouping import lowest_reachable, relabelled
 from shelfmart.llm.staging import settled, written
 from shelfmart.llm.tiles import TILE, blocks_for, tiled
@@ -29,6 +33,10 @@ from shelfmart.operators.joins import lookup
 _SLOT_WIDTHS = 4.0
 _SAME_SLOT = 0.8005
 _ROWS_AT_ONCE = 512
+_SIGN_WORDS = 4
+_SIGNS = 64 * _SIGN_WORDS
+# The share of the allowed misses that goes to the test of signs; the tables get the rest.
+_SIGN_MISSES = 0.001
 # On this grid, products and their sums are exact, so every task finds the same buckets.
 _GRID = 2.0**20
 
@@ -46,7 +54,8 @@ class HashFamily:
     def for_recall(cls, threshold: float, recall: float, rows: int) -> "HashFamily":
         """Enough projections to keep chance meetings few, and enough tables for the recall."""
         projections = max(math.ceil(math.log(max(rows, 1), 3)), 4)
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-(_SAME_SLOT**projections)))
+        misses = (1 - recall) * (1 - _SIGN_MISSES)
+        tables = math.ceil(math.log(misses) / math.log1p(-(_SAME_SLOT**projections)))
         return cls(tables, projections, _SLOT_WIDTHS * math.sqrt(max(2 - 2 * threshold, 1e-6)))
 
     def planes(self, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +98,10 @@ def embedding_duplicate_groups(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
     family = HashFamily.for_recall(threshold, recall, distinct.count())
-    tiles = _tiles(distinct, family, block_size)
+    sketches = _sketches(distinct, family)
+    tolerance = differing_signs(threshold, (1 - recall) * _SIGN_MISSES)
+    suspects = _suspects(_tiles(sketches, block_size), sketches, tolerance)
+    tiles = lookup(suspects, distinct.drop("digest"), "node", on_miss="drop")
     compare = partial(_compare, family, {}, threshold)
     schema = "node long, lowest long, links long"
     found = settled(map_groups(tiles, ["bucket", "table", "space", *TILE], compare, schema))
@@ -107,6 +119,16 @@ def embedding_duplicate_groups(
     )
 
 
+def differing_signs(cosine: float, misses: float) -> int:
+    """In how many signs two vectors at this cosine differ at most, but for the chance `misses`."""
+    flip, tail = math.acos(cosine) / math.pi, 0.0
+    for count in range(_SIGNS, 0, -1):
+        tail += math.comb(_SIGNS, count) * flip**count * (1 - flip) ** (_SIGNS - count)
+        if tail > misses:
+            return count
+    return 0
+
+
 def _with_digests(embeddings: DataFrame) -> DataFrame:
     """`vec_id`, `vector`, the `space` of its label and length, and a `digest` if it can link."""
     rows = embeddings.select(
@@ -126,25 +148,35 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _tiles(distinct: DataFrame, family: HashFamily, block_size: int) -> DataFrame:
-    """The tiles of all buckets with several members. Only these are sent any vectors."""
+def _sketches(distinct: DataFrame, family: HashFamily) -> DataFrame:
+    """Each `node` with its `space`, its `buckets` in all tables, and its `signs`."""
 
     def hashed(batches: Batches) -> Iterator[list]:
         for batch in batches:
             lengths = batch["vector"].value_lengths().to_numpy()
             for length in np.unique(lengths):
                 alike, planes = batch.filter(lengths == length), family.planes(length)
+                normals = np.random.default_rng(family.seed + 1).standard_normal((length, _SIGNS))
                 for at in range(0, alike.num_rows, _ROWS_AT_ONCE):
                     part = alike.slice(at, _ROWS_AT_ONCE)
-                    buckets = family.buckets(_matrix(part["vector"]), planes, family.tables)
-                    buckets = pa.FixedSizeListArray.from_arrays(buckets.ravel(), family.tables)
-                    yield [part["node"], part["space"], buckets]
-
-    schema = "node long, space string, buckets array<long>"
-    keys = written(map_batches(distinct.select("node", "space", "vector"), hashed, schema))
-    entries = keys.select("node", "space", F.posexplode("buckets").alias("table", "slots")).select(
-        "node", "table", F.xxhash64("space", "table", "slots").alias("bucket")
-    )
+                    vectors = _matrix(part["vector"])
+                    buckets = family.buckets(vectors, planes, family.tables)
+                    signs = np.packbits(vectors @ normals > 0).view(np.int64)
+                    yield [
+                        part["node"],
+                        part["space"],
+                        pa.FixedSizeListArray.from_arrays(buckets.ravel(), family.tables),
+                        pa.FixedSizeListArray.from_arrays(signs, _SIGN_WORDS),
+                    ]
+
+    schema = "node long, space string, buckets array<long>, signs array<long>"
+    return written(map_batches(distinct.select("node", "space", "vector"), hashed, schema))
+
+
+def _tiles(sketches: DataFrame, block_size: int) -> DataFrame:
+    """The tiles of all buckets with several members."""
+    slots = sketches.select("node", "space", F.posexplode("buckets").alias("table", "slots"))
+    entries = slots.select("node", "table", F.xxhash64("space", "table", "slots").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     layout = {
         "settled": F.lit(False),
@@ -152,8 +184,48 @@ def _tiles(distinct: DataFrame, family: HashFamily, block_size: int) -> DataFram
         "settled_blocks": F.lit(0),
     }
     members = lookup(entries, sizes, "bucket", on_miss="drop").withColumns(layout)
-    tiles = tiled(members, "node", ["bucket", "table"])
-    return lookup(tiles, distinct.drop("digest"), "node", on_miss="drop")
+    return tiled(members, "node", ["bucket", "table"])
+
+
+def _suspects(tiles: DataFrame, sketches: DataFrame, tolerance: int) -> DataFrame:
+    """The members of tiles whose likely partners there are not those of an earlier table.
+
+    Where a pair first meets, each of the two has a partner that it never had, so both stay.
+    """
+    place = ["table", "bucket", *TILE, "block"]
+
+    def screen(members: pa.RecordBatch, sizes: np.ndarray) -> Iterator[list]:
+        marks = members["mark"].to_numpy()
+        partners, chosen = np.zeros_like(marks), np.zeros(len(marks), bool)
+        for left, right in _likely_pairs(members, sizes, tolerance):
+            partners[left] += marks[right]
+            partners[right] += marks[left]
+            chosen[left] = chosen[right] = True
+        yield [partners[chosen], *members.select(["node", *place]).filter(chosen).columns]
+
+    signs = sketches.select("node", "signs", F.xxhash64("node").alias("mark"))
+    schema = (
+        "partners long, node long, table int, bucket long, low_block int, high_block int, block int"
+    )
+    members = lookup(tiles, signs, "node", on_miss="drop")
+    found = map_whole_groups(members, ["bucket", "table", *TILE], screen, schema)
+    first = found.groupBy("node", "partners").agg(F.min(F.struct(*place)).alias("first"))
+    return first.select("node", "first.*")
+
+
+def _likely_pairs(
+    members: pa.RecordBatch, sizes: np.ndarray, tolerance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows that their tile compares and whose signs nearly agree, in many tiles at once."""
+    signs = members["signs"].flatten().to_numpy().view(np.uint64).reshape(-1, _SIGN_WORDS)
+    blocks, low, high = (members[name].to_numpy() for name in ("block", *TILE))
+    ends, left = np.repeat(np.cumsum(sizes), sizes), np.arange(len(signs))
+    for distance in range(1, sizes.max()):
+        left = left[left + distance < ends[left]]
+        right = left + distance
+        likely = np.bitwise_count(signs[left] ^ signs[right]).sum(axis=1) <= tolerance
+        likely &= (low[left] == high[left]) | (blocks[left] != blocks[right])
+        yield left[likely], right[likely]
 
 
 def _compare(

@@ -3,7 +3,11 @@ import math
 import numpy as np
 import pytest
 
-from shelfmart.llm.embedding_duplicates import HashFamily, embedding_duplicate_groups
+from shelfmart.llm.embedding_duplicates import (
+    HashFamily,
+    differing_signs,
+    embedding_duplicate_groups,
+)
 from tests.llm.corpus import collected, lowest_linked, table
 
 VECTOR = "vec_id long, embedding array<double>, label int"
@@ -69,3 +73,9 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised(rows):
     family = HashFamily.for_recall(0.93, 0.99, rows)
     buckets = [family.buckets(side, family.planes(64), family.tables) for side in (first, second)]
     assert (buckets[0] == buckets[1]).any(axis=1).mean() > 0.98
+
+
+def test_the_test_of_signs_misses_no_more_than_allowed():
+    differing = np.random.default_rng(2).binomial(256, math.acos(0.93) / math.pi, 200_000)
+    tolerance = differing_signs(0.93, misses=0.01)
+    assert (differing > tolerance).mean() <= 0.01 < (differing >= tolerance).mean()
