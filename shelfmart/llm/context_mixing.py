@@ -1,11 +1,13 @@
 """Bitwise logistic context mixing (Mahoney, 2005) on arrays.
 
 Each byte is spelled in four-bit *digits* by a Huffman code, mostly in one, and predicted bit by
-bit. Several *predictors* each hash a different context, with the byte's earlier digits, to a slot
-that counts the sixteen digits that followed; these counts give the log odds of each next bit. A
-*mixer* adds the log odds with a set of weights that a *gate* selects by how familiar the contexts
-are. An adaptive map then refines the sum. Weights and map are learned online, by predicting first
-and updating afterwards.
+bit. Several *predictors* each hash a different context, with the byte's earlier digits, to 60 bits.
+With the digit that follows, these name a *cell*, and the counts of a context's sixteen cells give
+the log odds of each next bit. A *mixer* adds the log odds with a set of weights that a *gate*
+selects by how familiar the contexts are. An adaptive map then refines the sum. Weights and map are
+learned online, by predicting first and updating afterwards.
+
+A *tally* is an array of two rows: distinct cells in rising order, and their counts.
 
 Log odds are always taken in favour of the bit that occurs. The mixer has no bias and the map is
 odd, so the chances of a bit's two values add up to one.
@@ -14,16 +16,20 @@ odd, so the chances of a bit's two values add up to one.
 import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
 
-from shelfmart.llm.arrays import offsets_of
+from shelfmart.llm.arrays import offsets_of, ranges, run_starts, scrambled
 from shelfmart.llm.logistic import sigmoid
 
 # The contexts: the last two bytes, the last four, the word so far, and that with the word before.
 PREDICTORS = 4
 REACH = 24
 END = b"\n"
+# What the counts say of a cell: the log odds of its four bits, and how familiar its context is.
+VERDICT_BYTES = 5
 
 _LEVELS = 3
 _GATES = _LEVELS ** (PREDICTORS - 1)
@@ -31,16 +37,17 @@ _FAMILIAR = 8
 # Log odds and weights are whole multiples of these fractions, so that their sums fit 16 bits.
 _ODDS_STEPS, _WEIGHT_STEPS = 12, 64
 _KNOTS = 17
-_SPREAD = np.uint32(0x9E3779B1)
 _STEP_BYTES = 1 << 16
-_LEARNING_BYTES = 512
+_STEPS_PER_STRETCH = 40
 _FIRST_BLOCK, _LAST_BLOCK = 256, 4096
 _ADAPTATION_RATE = 0.02
+# The weight that is assumed without evidence, and how firmly it and a flat map are held.
+_FIRST_WEIGHT, _FIRMNESS = 0.3, 30.0
 
 _DIGITS = np.arange(16)
-# [digit, other, bit]: 0 if two digits agree through that bit, 1 if they first differ in it.
-_DIVERGENCE = (_DIGITS[:, None] ^ _DIGITS)[:, :, None] >> np.arange(3, -1, -1)
-_SIDES = np.array([_DIVERGENCE == 0, _DIVERGENCE == 1], np.float32)
+# The sizes of the four sums that `learn_online` returns end to end.
+_LESSON = (_GATES * PREDICTORS**2, _GATES * PREDICTORS, _KNOTS, _KNOTS)
+LESSON_SIZE = sum(_LESSON)
 
 
 def symbols(text: bytes) -> bytes:
@@ -48,19 +55,32 @@ def symbols(text: bytes) -> bytes:
     return END * REACH + b" ".join(text.lower().split()) + END
 
 
+@dataclass(frozen=True)
+class Evidence:
+    """The predictors' view of some texts of `sizes` bytes, which lie end to end.
+
+    `opinions[predictor, n]` packs the log odds of the nth digit's four bits into one number, and
+    `gates[n]` selects its weights. The digits of the kth byte begin at `firsts[k]`.
+    """
+
+    sizes: np.ndarray
+    firsts: np.ndarray
+    opinions: np.ndarray
+    gates: np.ndarray
+
+
 @dataclass(frozen=True)
 class Layout:
-    """Where a text's digits are counted, in tables of 2 ** `slot_bits` slots.
+    """The cells in which a text's digits are counted.
 
     The bytes have `lengths` digits, whose `steps` of tree node * 16 + digit lie end to end.
     """
 
-    slot_bits: int
     lengths: np.ndarray
     steps: np.ndarray
 
     @classmethod
-    def suiting(cls, sample: Sequence[bytes], slot_bits: int) -> "Layout":
+    def suiting(cls, sample: Sequence[bytes]) -> "Layout":
         """Spell the bytes that are frequent in a sample of `symbols` in the fewest digits."""
         data = np.frombuffer(b"".join(text[REACH:] for text in sample), np.uint8)
         trees = sorted((n + 1, [byte]) for byte, n in enumerate(np.bincount(data, minlength=256)))
@@ -71,13 +91,10 @@ class Layout:
                 for byte in members:
                     paths[byte].insert(0, node * 16 + digit)
             heapq.heappush(trees, (sum(weights), sum(branches, [])))
-        return cls(slot_bits, np.array(list(map(len, paths))), np.array(sum(paths, []), np.uint32))
-
-    def no_counts(self, kind: type) -> np.ndarray:
-        return np.zeros((PREDICTORS, 16 << self.slot_bits), kind)
+        return cls(np.array(list(map(len, paths))), np.array(sum(paths, []), np.uint32))
 
-    def cells(self, blocks: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """`[predictor, n]` is slot * 16 + digit for the blocks' nth digit; and where each begins.
+    def cells(self, blocks: Sequence[bytes]) -> np.ndarray:
+        """`[predictor, n]` is the context's hash * 16 + digit for the blocks' nth digit.
 
         Each block starts with `REACH` bytes of history, which are not predicted.
         """
@@ -90,38 +107,60 @@ class Layout:
         steps = self.steps.take(shifts.take(coded) + np.arange(len(coded)))
 
         cells = _contexts(data, begins).take(coded - 1, axis=1)
-        cells += (steps >> 4) * _SPREAD
-        cells *= _SPREAD
-        cells >>= 32 - self.slot_bits
-        cells <<= 4
+        cells += (steps >> 4).astype(np.uint64) << 32
+        cells = scrambled(cells)
+        cells &= ~np.uint64(15)
         cells |= steps & 15
-        return cells, firsts[begins]
-
-    def add_counts(self, counts: np.ndarray, texts: Sequence[bytes], sign: int = 1) -> None:
-        """Count the digits of `symbols` into `counts[predictor, cell]`, or take them out again."""
-        for bundle in _bundles(texts, _STEP_BYTES):
-            for table, own in zip(counts, self.cells(bundle)[0]):
-                np.add.at(table, own.astype(np.intp), counts.dtype.type(sign))
+        return cells
+
+    def tally(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The tally of all digits of some `symbols`."""
+        found = (np.unique(cells, return_counts=True) for cells in self._stretches(texts))
+        tallies = [np.array(pair, np.uint64) for pair in found]
+        return tallies[0] if len(tallies) == 1 else _added(*np.hstack(tallies))[0]
+
+    def evidence(self, texts: Sequence[bytes], verdicts: np.ndarray) -> Evidence:
+        """Spread the verdicts on the cells of the texts' `tally` over their digits."""
+        coded = [pa.array(cells.ravel()).dictionary_encode() for cells in self._stretches(texts)]
+        distinct = [stretch.dictionary.to_numpy() for stretch in coded]
+        places = np.unique(np.concatenate(distinct), return_inverse=True)[1]
+        odds = np.ascontiguousarray(verdicts[:4].T).view(np.int32).ravel()
+        opinions, gates = [], []
+        for stretch, own in zip(coded, _split_like(places, distinct)):
+            cells = stretch.indices.to_numpy().reshape(PREDICTORS, -1)
+            opinions.append(odds[own][cells])
+            levels = verdicts[4][own][cells[1:]]
+            gates.append(sum(level * _LEVELS**n for n, level in enumerate(levels)))
+        data = np.frombuffer(b"".join(text[REACH:] for text in texts), np.uint8)
+        sizes = np.array([len(text) - REACH for text in texts])
+        firsts = np.append(0, np.cumsum(self.lengths.take(data)))
+        return Evidence(sizes, firsts, np.hstack(opinions), np.concatenate(gates))
+
+    def _stretches(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+        """The texts' `cells`, a few megabytes of text at a time; one empty array if none."""
+        bundles = chain(_bundles(texts, _STEP_BYTES), [[END * REACH]])
+        while some := list(islice(bundles, _STEPS_PER_STRETCH)):
+            yield np.hstack([self.cells(bundle) for bundle in some])
 
 
 def _contexts(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """`[predictor, n]` hashes the context that ends with the nth byte."""
-    contexts = np.empty((PREDICTORS, len(data)), np.uint32)
+    """`[predictor, n]` stands for the predictor and its context that ends with the nth byte."""
+    contexts = np.empty((PREDICTORS, len(data)), np.uint64)
     pairs, fours, word, two_words = contexts
     pairs[:] = data
     pairs[1:] |= pairs[:-1] << 8
-    terms = pairs * _SPREAD
-    terms ^= terms >> 15
-    terms *= _SPREAD
-    fours[:] = terms + np.roll(pairs, 2)
+    fours[:] = pairs | np.roll(pairs, 2) << 16
 
-    sums = np.cumsum(terms, dtype=np.uint32)
     is_gap = (data == ord(" ")) | (data == END[0])
     is_gap[begins] = is_gap[begins + 1] = True
     gaps = np.flatnonzero(is_gap)
     lengths = np.diff(gaps, append=len(data))
+    places = np.arange(len(data)) - np.repeat(gaps, lengths)
+    sums = np.cumsum(scrambled(scrambled((places << 8 | data).view(np.uint64))))
     word[:] = sums - np.repeat(sums[gaps], lengths)
-    two_words[:] = sums - np.repeat(np.roll(sums[gaps], 1), lengths)
+    before = scrambled(scrambled(sums[gaps] - np.roll(sums[gaps], 1)))
+    two_words[:] = word + np.repeat(before, lengths)
+    contexts += np.arange(PREDICTORS, dtype=np.uint64)[:, None] << 48
     return contexts
 
 
@@ -145,101 +184,153 @@ def _opinions(agreeing: np.ndarray, differing: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(np.log(odds) * _ODDS_STEPS), -127, 127)
 
 
-def _familiarity(totals: np.ndarray) -> np.ndarray:
-    """What the slots of all predictors but the first add to the number of the gate."""
-    levels = (totals[1:] > 0).astype(np.uint8) + (totals[1:] >= _FAMILIAR)
-    return levels * (_LEVELS ** np.arange(PREDICTORS - 1, dtype=np.uint8))[:, None]
+def _split_like(values: np.ndarray, arrays: Sequence[np.ndarray]) -> list[np.ndarray]:
+    return np.split(values, np.cumsum([array.shape[-1] for array in arrays[:-1]], dtype=int), -1)
+
+
+def _added(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tally of cells that may recur, and the place of each in it."""
+    distinct, places = np.unique(cells, return_inverse=True)
+    return np.array([distinct, np.bincount(places, counts).astype(np.uint64)]), places
+
+
+def _branches(tally: np.ndarray, begins: np.ndarray | int = 0) -> Iterator[np.ndarray]:
+    """How often each cell's context went on with the first 0, 1, 2, 3 and 4 bits of its digit.
+
+    Several tallies may lie end to end, from their `begins`.
+    """
+    cells, counts = tally[0], tally[1].astype(float)
+    for shift in range(4, -1, -1):
+        starts = run_starts(cells >> shift)
+        starts[begins] = True
+        branches = np.cumsum(starts)
+        yield np.bincount(branches, counts).take(branches)
+
+
+def _verdicts(branches: Iterator[np.ndarray]) -> np.ndarray:
+    reached = next(branches)
+    verdicts = np.empty((VERDICT_BYTES, len(reached)), np.int8)
+    verdicts[4] = (reached > 0).astype(np.int8) + (reached >= _FAMILIAR)
+    for odds, agreeing in zip(verdicts, branches):
+        odds[:] = _opinions(agreeing.astype(np.float32), (reached - agreeing).astype(np.float32))
+        reached = agreeing
+    return verdicts
+
+
+def judged_by(counts: np.ndarray, wanted: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The verdicts of the tally `counts` on each array of cells."""
+    cells = np.concatenate([counts[0], *wanted])
+    known = counts.shape[1]
+    total, places = _added(cells, np.pad(counts[1], (0, len(cells) - known)))
+    return _split_like(_verdicts(_branches(total)).take(places[known:], axis=1), wanted)
+
+
+def judged_by_others(tallies: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sum of the tallies, and for each the verdicts of all the others on its cells."""
+    joined = np.hstack(tallies)
+    total, places = _added(*joined)
+    own = _branches(joined, offsets_of(np.array([tally.shape[1] for tally in tallies])))
+    others = (whole.take(places) - part for whole, part in zip(_branches(total), own))
+    return total, _split_like(_verdicts(others), tallies)
 
 
 def _refined(mixed: np.ndarray, corrections: np.ndarray) -> np.ndarray:
     return mixed + np.sign(mixed) * np.interp(np.abs(mixed), np.arange(_KNOTS), corrections)
 
 
-def learn_online(
-    layout: Layout, counts: np.ndarray, texts: Sequence[bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Predict texts that `counts` does not hold yet, learn from the errors, and count them in.
+def learn_online(evidence: Evidence) -> np.ndarray:
+    """Predict texts that the counts did not hold, and take a Newton step after each block.
 
-    Returns the mixer's `weights[predictor, gate]`, and the cost and the error of each 16-bit sum.
+    Returns a *lesson*: the sums of the loss's curvature and of the pull on the weights, and the
+    same for the map. Lessons from different texts add up to the lesson of them all.
     """
-    weights, corrections = np.full((PREDICTORS, _GATES), 0.3), np.zeros(_KNOTS)
-    weight_squares, correction_squares = np.ones_like(weights), np.ones_like(corrections)
-    slots = counts.reshape(PREDICTORS, -1, 16)
-    for text in texts:
-        for bundle in _bundles([text], _LEARNING_BYTES):
-            cells, _ = layout.cells(bundle)
-            seen = slots[np.arange(PREDICTORS), cells.T >> 4]
-            inputs = _opinions(*seen @ _SIDES[:, cells[0] & 15]) / _ODDS_STEPS
-            gates = _familiarity(seen.sum(axis=2).T).sum(axis=0, dtype=np.intp)
-            mixed = np.einsum("npb,pn->nb", inputs, weights[:, gates])
-            errors = sigmoid(-_refined(mixed, corrections))
-
-            pulls = np.einsum("npb,nb->pn", inputs, errors)
-            gradient = np.array([np.bincount(gates, pull, _GATES) for pull in pulls])
-            weight_squares += gradient**2
-            weights = np.clip(weights + 0.1 * gradient / np.sqrt(weight_squares), -1, 1)
-
-            knots = np.minimum(np.rint(np.abs(mixed)), _KNOTS - 1).astype(np.intp).ravel()
-            gradient = np.bincount(knots, (errors * np.sign(mixed)).ravel(), _KNOTS)
-            correction_squares += gradient**2
-            corrections[1:] += 0.03 * (gradient / np.sqrt(correction_squares))[1:]
-        layout.add_counts(counts, [text])
-
-    sums = np.arange(1 << 16).astype(np.int16) / (_ODDS_STEPS * _WEIGHT_STEPS)
-    refined = _refined(sums, corrections)
-    return weights, np.array([np.logaddexp(0, -refined) / np.log(2), sigmoid(-refined)], np.float32)
-
-
-def frozen_predictors(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each cell's four `_opinions` packed into one number, and each slot's `_familiarity`."""
-    slots, sides = counts.reshape(-1, 16), _SIDES.reshape(2, 16, 64)
-    opinions = np.empty((len(slots), 64), np.int8)
-    for at in range(0, len(slots), 1024):
-        opinions[at : at + 1024] = _opinions(*slots[at : at + 1024] @ sides)
-    totals = slots.sum(axis=1).reshape(PREDICTORS, -1)
-    return opinions.view(np.int32).reshape(counts.shape), _familiarity(totals)
+    lesson, at = np.zeros(LESSON_SIZE), 0
+    curvatures, pulls, map_curvatures, map_pulls = _sums(lesson)
+    while at < len(evidence.gates):
+        block = slice(at, at + min(max(at // 2, _FIRST_BLOCK), _STEP_BYTES))
+        weights, corrections = _fitted(lesson)
+        gates, opinions = evidence.gates[block], evidence.opinions[:, block].copy()
+        for gate in np.flatnonzero(np.bincount(gates)):
+            odds = opinions.compress(gates == gate, axis=1).view(np.int8)
+            inputs = odds / np.float32(_ODDS_STEPS)
+            mixed = weights[gate].astype(np.float32) @ inputs
+            errors = sigmoid(-mixed)
+            spread = errors * (1 - errors)
+            curvatures[gate] += np.einsum("pn,qn->pq", inputs * spread, inputs)
+            pulls[gate] += inputs @ (errors + spread * mixed)
+
+            knots = np.minimum(np.rint(np.abs(mixed)), _KNOTS - 1).astype(np.intp)
+            signs, shifts = np.sign(mixed), corrections.astype(np.float32).take(knots)
+            errors = sigmoid(-mixed - signs * shifts)
+            spread = errors * (1 - errors)
+            map_curvatures += np.bincount(knots, spread, _KNOTS)
+            map_pulls += np.bincount(knots, errors * signs + spread * shifts, _KNOTS)
+        at = block.stop
+    return lesson
+
+
+def _sums(lesson: np.ndarray) -> list[np.ndarray]:
+    curvatures, pulls, *of_map = np.split(lesson, np.cumsum(_LESSON[:-1]))
+    return [curvatures.reshape(_GATES, PREDICTORS, -1), pulls.reshape(_GATES, -1), *of_map]
+
+
+def _fitted(lesson: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The `weights[gate, predictor]` and the map's corrections that suit a lesson best."""
+    curvatures, pulls, map_curvatures, map_pulls = _sums(lesson)
+    weights = np.linalg.solve(
+        curvatures + _FIRMNESS * np.eye(PREDICTORS), (pulls + _FIRMNESS * _FIRST_WEIGHT)[..., None]
+    )
+    corrections = map_pulls / (map_curvatures + _FIRMNESS)
+    corrections[0] = 0
+    return np.clip(weights[..., 0], -1, 1), corrections
 
 
 @dataclass(frozen=True)
-class Coder:
-    """The results of `frozen_predictors` and `learn_online`, from which each text starts."""
+class Mixer:
+    """The `weights[predictor, gate]` that each text starts from; each sum's cost and error."""
 
-    layout: Layout
-    opinions: np.ndarray
-    familiarity: np.ndarray
     weights: np.ndarray
     outcomes: np.ndarray
 
-    def bits(self, texts: Sequence[bytes]) -> np.ndarray:
+    @classmethod
+    def taught(cls, lesson: np.ndarray) -> "Mixer":
+        weights, corrections = _fitted(lesson)
+        sums = np.arange(1 << 16).astype(np.int16) / (_ODDS_STEPS * _WEIGHT_STEPS)
+        refined = _refined(sums, corrections)
+        outcomes = [np.logaddexp(0, -refined) / np.log(2), sigmoid(-refined)]
+        return cls(weights.T.copy(), np.array(outcomes, np.float32))
+
+    def bits(self, evidence: Evidence) -> np.ndarray:
         """The code length of each text's `symbols`.
 
         All texts advance together, block by block. After each block, a text adapts its own copy of
         the weights to its errors, so its length does not depend on which texts it is coded with.
         """
-        lengths = np.array([len(text) - REACH for text in texts])
-        bits, shifts = np.zeros(len(texts)), np.zeros((PREDICTORS, len(texts)))
+        lengths, offsets = evidence.sizes, offsets_of(evidence.sizes)
+        bits, shifts = np.zeros(len(lengths)), np.zeros((PREDICTORS, len(lengths)))
         at = 0
         while len(active := np.flatnonzero(lengths > at)):
             size = min(max(at, _FIRST_BLOCK), _LAST_BLOCK)
             for rows in np.array_split(active, -(-len(active) * size // _STEP_BYTES)):
-                blocks = [texts[row][at : at + REACH + size] for row in rows]
-                costs, gradient = self._code(blocks, shifts[:, rows])
+                starts = evidence.firsts[offsets[rows] + at]
+                ends = evidence.firsts[offsets[rows] + np.minimum(lengths[rows], at + size)]
+                costs, gradient = self._code(evidence, starts, ends - starts, shifts[:, rows])
                 bits[rows] += costs
                 shifts[:, rows] += np.clip(gradient * (_ADAPTATION_RATE / size), -0.05, 0.05)
             at += size
         return bits
 
-    def _code(self, blocks: list[bytes], shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each block's bits, and the gradient of its weights."""
-        cells, begins = self.layout.cells(blocks)
-        gates = sum(table.take(own) for table, own in zip(self.familiarity, cells[1:] >> 4))
-        owners = np.repeat(np.arange(len(blocks)), np.diff(begins, append=len(gates)))
-        sets = owners * _GATES + gates
+    def _code(
+        self, evidence: Evidence, starts: np.ndarray, lengths: np.ndarray, shifts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The bits of each block of digits, and the gradient of its weights."""
+        digits, begins = ranges(starts, lengths), offsets_of(lengths)
+        sets = np.repeat(np.arange(len(starts)) * _GATES, lengths) + evidence.gates.take(digits)
         weights = np.clip(self.weights[:, None] + shifts[:, :, None], -1, 1) * _WEIGHT_STEPS
         # Each weight is packed four times into one number, like the opinions on a digit's bits.
         weights = np.repeat(np.rint(weights).astype(np.int16), 4, axis=2).view(np.int64)
 
-        inputs = [table.take(own).view(np.int8) for table, own in zip(self.opinions, cells)]
+        inputs = [own.take(digits).view(np.int8) for own in evidence.opinions]
         mixed = sum(own.take(sets).view(np.int16) * odds for own, odds in zip(weights, inputs))
         sums = mixed.view(np.uint16).astype(np.intp)
         costs, errors = (table.take(sums) for table in self.outcomes)

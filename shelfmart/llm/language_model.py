@@ -1,80 +1,88 @@
 """Scoring documents with a context-mixing language model that is learned from the corpus.
 
-Every task counts the contexts of its training documents, and Spark adds the tables shard by shard.
-The mixer is then trained online and the model, whose size is fixed by a parameter, is broadcast.
-Scoring reads every whole text where it lies. A word unigram model gives a baseline beside it.
+The context counts are a Spark table that grows with the corpus, in *shards* by the context's hash.
+Texts are gathered into *parts* of bounded size. A part sends each of its distinct cells once to its
+shard, so a frequent context crowds no task, and gets the verdicts of the counts back in the same
+order. No process holds all counts. A word unigram model gives a baseline beside it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.llm.batches import Batches, map_batches, map_texts, pieces, texts_of
+from shelfmart.llm.batches import Batches, map_batches, pieces, texts_of
 from shelfmart.llm.context_mixing import (
-    REACH,
-    Coder,
+    LESSON_SIZE,
+    VERDICT_BYTES,
+    Evidence,
     Layout,
-    frozen_predictors,
+    Mixer,
+    judged_by,
+    judged_by_others,
     learn_online,
     symbols,
 )
+from shelfmart.llm.staging import settled
 
-_SHARDS = 256
-_TASKS_PER_SUM = 1024
+# The bytes of text in a part, and those for which there is one more shard or fold.
+_PART_BYTES = 1 << 21
+_SHARD_BYTES = 1 << 20
+_FOLD_BYTES = 1 << 24
+_MIN_FOLDS = 16
 _TUNING_DOCUMENT_BYTES = 1 << 14
-_FLUSH_BYTES = 1 << 30
-_SHARD_SCHEMA = "shard int, counts array<binary>"
+# A row passes between a part and a shard. Without a shard it holds the part's texts, and without a
+# part the shard's counts.
+_ROW_SCHEMA = "shard int, part long, data binary"
+_NONE = -1
+_TEXTS = pa.schema({"doc_id": pa.int64(), "text": pa.large_binary()})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     layout: Layout
-    tables: Broadcast
+    shards: int
+    counts: DataFrame
+    mixer: Mixer
 
-    def coder(self) -> Coder:
-        return Coder(self.layout, *self.tables.value)
 
-
-def train_language_model(
-    documents: DataFrame, slot_bits: int = 18, tuning_documents: int = 200
-) -> LanguageModel:
+def train_language_model(documents: DataFrame, tuning_documents: int = 200) -> LanguageModel:
     """Learn a model from all rows of `doc_id`, `text`; a null text is empty.
 
-    Each predictor has 2 ** `slot_bits` slots, and the model takes 260 bytes for each: 68 MB by
-    default, for any corpus. The counts cover every document. The mixer's hundred or so weights are
-    learned online on at most `tuning_documents` texts of up to 16 KB, which are taken out of the
-    counts first and put back as they are read. Without documents, every bit has even odds.
+    Every context of every document has counts of its own, in a table in shared storage. The mixer
+    learns from at most `tuning_documents` texts of up to 16 KB, which are predicted by the counts
+    of the others. Without documents, every bit has even odds.
     """
-    if not 4 <= slot_bits <= 22:
-        raise ValueError("slot_bits must lie between 4 and 22")
     texts = texts_of(documents)
     luck = F.xxhash64("doc_id")
     short = texts.where((luck % 4 == 0) & (F.length("text") <= _TUNING_DOCUMENT_BYTES))
     drawn = short.orderBy(luck, "text").take(tuning_documents)
-    tuning = [symbols(bytes(row.text)) for row in drawn]
-    layout = Layout.suiting(tuning, slot_bits)
+    layout = Layout.suiting([symbols(bytes(row.text)) for row in drawn])
+    size = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    shards, folds = size // _SHARD_BYTES + 1, max(size // _FOLD_BYTES, _MIN_FOLDS)
+
+    # Dealt by their content, the same rows make the same parts however they were partitioned.
+    luck = F.xxhash64("doc_id", "text")
+    fold = F.when(F.col("doc_id").isin([row.doc_id for row in drawn]), _NONE)
+    dealt = texts.withColumn("fold", fold.otherwise(F.pmod(luck, F.lit(folds)))).repartition("fold")
+    parts = _parts(dealt.sortWithinPartitions("fold", luck))
+    tallies = map_batches(parts, partial(_deal, layout, shards, True), _ROW_SCHEMA)
+    summed = settled(_map_by("shard", "part", tallies, _add_up, _ROW_SCHEMA))
 
-    counts = layout.no_counts(np.float32)
-    size = counts.size // _SHARDS
-    shards = map_batches(texts.select("text"), partial(_count, layout), _SHARD_SCHEMA)
-    shards = shards.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
-    for keys in (["shard", "tasks"], ["shard"]):
-        ordered = shards.repartition(*keys).sortWithinPartitions("shard")
-        shards = map_batches(ordered, partial(_add_shards, size), _SHARD_SCHEMA)
-    for shard, packed in shards.collect():
-        counts.reshape(_SHARDS, size)[shard] = _unpacked(packed, size)
+    def learn(_: int, rows: dict[int, bytes]) -> Iterator[list]:
+        yield [np.arange(LESSON_SIZE), learn_online(_evidence(layout, rows)[1])]
 
-    layout.add_counts(counts, tuning, sign=-1)
-    mixer = learn_online(layout, counts, tuning)
-    tables = documents.sparkSession.sparkContext.broadcast((*frozen_predictors(counts), *mixer))
-    return LanguageModel(layout, tables)
+    judged = parts.drop("fold").unionByName(summed.where(F.col("part") != _NONE))
+    judged = judged.join(parts.where(F.col("fold") == _NONE), "part", "left_semi")
+    lesson = _totals(_map_by("part", "shard", judged, learn, "at int, value double"), LESSON_SIZE)
+    return LanguageModel(layout, shards, summed.where(F.col("part") == _NONE), Mixer.taught(lesson))
 
 
 def score_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -85,13 +93,17 @@ def score_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     and costs its end mark. Rows are scored on their own, so null and repeated ids pass through.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
+    layout, mixer = model.layout, model.mixer
 
-    def code(piece: pa.RecordBatch) -> list:
-        texts = [symbols(text) for text in piece["text"].to_pylist()]
-        sizes = [len(text) - REACH for text in texts]
-        return [piece["doc_id"], model.coder().bits(texts), sizes]
+    def code(_: int, rows: dict[int, bytes]) -> Iterator[list]:
+        ids, evidence = _evidence(layout, rows)
+        yield [ids, mixer.bits(evidence), evidence.sizes]
 
-    coded = map_texts(texts_of(documents), code, "doc_id long, bits double, n_bytes long", 1 << 22)
+    parts = _parts(texts_of(documents, F.lit(0).alias("fold"))).drop("fold")
+    wanted = map_batches(parts, partial(_deal, layout, model.shards, False), _ROW_SCHEMA)
+    verdicts = _map_by("shard", "part", model.counts.unionByName(wanted), _look_up, _ROW_SCHEMA)
+    schema = "doc_id long, bits double, n_bytes long"
+    coded = _map_by("part", "shard", parts.unionByName(verdicts), code, schema)
     return coded.select(
         "doc_id",
         (F.col("bits") * -math.log10(2)).alias("score"),
@@ -101,45 +113,114 @@ def score_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _packed(counts: np.ndarray) -> list[bytes]:
-    """The counts' lowest bytes, their second bytes and so on, each compressed."""
-    shifts = range(0, int(counts.max()).bit_length(), 8)
-    return [pa.compress((counts >> n).astype(np.uint8), "zstd", asbytes=True) for n in shifts]
+def _totals(rows: DataFrame, size: int) -> np.ndarray:
+    """The sum of `value` for each `at` below `size`."""
+    totals = np.zeros(size)
+    for at, total in rows.groupBy("at").sum("value").collect():
+        totals[at] = total
+    return totals
+
+
+def _map_by(
+    key: str,
+    other: str,
+    rows: DataFrame,
+    function: Callable[[int, dict[int, bytes]], Iterable[Sequence]],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to each `key` and its rows' `data`, which come in the order of `other`."""
+
+    def run(batches: Batches) -> Iterator[Sequence]:
+        columns = ((b[key].to_pylist(), b[other].to_pylist(), b["data"]) for b in batches)
+        for name, group in groupby((row for some in columns for row in zip(*some)), itemgetter(0)):
+            yield from function(name, {partner: data.as_py() for _, partner, data in group})
+
+    return map_batches(rows.repartition(key).sortWithinPartitions(key, other), run, schema)
+
+
+def _compressed(data: bytes | pa.Buffer) -> bytes:
+    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+
+
+def _expanded(data: bytes) -> pa.Buffer:
+    return pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd")
+
+
+def _packed(tally: np.ndarray) -> bytes:
+    """Cells become their differences, and bytes of equal rank lie together, to compress well."""
+    small = tally.copy()
+    small[0, 1:] -= tally[0, :-1]
+    return _compressed(small.view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
-def _unpacked(packed: list[bytes], size: int) -> np.ndarray:
-    counts = np.zeros(size, np.int64)
-    for plane in reversed(packed):
-        counts <<= 8
-        counts |= np.frombuffer(pa.decompress(plane, size, "zstd"), np.uint8)
-    return counts
+def _unpacked(data: bytes, rows: int = 2) -> np.ndarray:
+    planes = np.frombuffer(_expanded(data), np.uint8).reshape(8, -1)
+    tally = planes.T.copy().view(np.uint64).reshape(rows, -1)
+    np.cumsum(tally[0], out=tally[0])
+    return tally
 
 
-def _count(layout: Layout, batches: Batches) -> Iterator[list]:
-    counts, counted = layout.no_counts(np.uint32), 0
+def _parts(texts: DataFrame) -> DataFrame:
+    """A row for each run of texts of one `fold` that fits `_PART_BYTES`, or for a longer text."""
 
-    def shards() -> list:
-        return [np.arange(_SHARDS), [_packed(shard) for shard in counts.reshape(_SHARDS, -1)]]
+    def gather(batches: Batches) -> Iterator[list]:
+        def part() -> list:
+            return [[fold], [_compressed(pa.record_batch([ids, held], schema=_TEXTS).serialize())]]
 
-    for piece in pieces(batches):
-        if counted > _FLUSH_BYTES:
-            yield shards()
-            counts[:], counted = 0, 0
-        texts = [symbols(text) for text in piece["text"].to_pylist()]
-        layout.add_counts(counts, texts)
-        counted += sum(map(len, texts))
-    if counted:
-        yield shards()
+        rows = (row for piece in pieces(batches) for row in piece.to_pylist())
+        for fold, members in groupby(rows, itemgetter("fold")):
+            ids, held, size = [], [], 0
+            for row in members:
+                text = symbols(row["text"])
+                if held and size + len(text) > _PART_BYTES:
+                    yield part()
+                    ids, held, size = [], [], 0
+                ids.append(row["doc_id"])
+                held.append(text)
+                size += len(text)
+            yield part()
 
+    keys = F.lit(_NONE).alias("shard"), F.monotonically_increasing_id().alias("part")
+    return settled(map_batches(texts, gather, "fold long, data binary").select(*keys, "*"))
 
-def _add_shards(size: int, batches: Batches) -> Iterator[list]:
-    """Add up the sorted shards, holding one sum at a time."""
-    current, total = None, 0
+
+def _opened(part: bytes) -> tuple[pa.Array, list[bytes]]:
+    rows = pa.ipc.read_record_batch(_expanded(part), _TEXTS)
+    return rows["doc_id"], rows["text"].to_pylist()
+
+
+def _deal(layout: Layout, shards: int, with_counts: bool, batches: Batches) -> Iterator[list]:
+    """Cut each part's tally, or only its cells, into a row for each shard that it touches."""
+    edges = (np.arange(1, shards, dtype=np.uint64) << 32) // shards << 32
     for batch in batches:
-        for shard, packed in zip(batch["shard"].to_pylist(), batch["counts"]):
-            if current not in (None, shard):
-                yield [[current], [_packed(total)]]
-                total = 0
-            current, total = shard, total + _unpacked(packed.as_py(), size)
-    if current is not None:
-        yield [[current], [_packed(total)]]
+        for part, data in zip(batch["part"].to_pylist(), batch["data"]):
+            tally = layout.tally(_opened(data.as_py())[1])
+            shares = np.split(tally if with_counts else tally[:1], tally[0].searchsorted(edges), 1)
+            used = [shard for shard, share in enumerate(shares) if share.size]
+            yield [used, [part] * len(used), [_packed(shares[shard]) for shard in used]]
+
+
+def _replies(shard: int, parts: Iterable[int], verdicts: list[np.ndarray]) -> list:
+    return [[shard] * len(verdicts), list(parts), [_compressed(own.tobytes()) for own in verdicts]]
+
+
+def _add_up(shard: int, rows: dict[int, bytes]) -> Iterator[list]:
+    """The shard's counts, and for each part the verdicts of the counts without its own."""
+    total, verdicts = judged_by_others([_unpacked(data) for data in rows.values()])
+    yield [[shard], [_NONE], [_packed(total)]]
+    yield _replies(shard, rows, verdicts)
+
+
+def _look_up(shard: int, rows: dict[int, bytes]) -> Iterator[list]:
+    stored = rows.pop(_NONE, None)
+    if rows:
+        counts = _unpacked(stored) if stored else np.empty((2, 0), np.uint64)
+        wanted = [_unpacked(data, rows=1)[0] for data in rows.values()]
+        yield _replies(shard, rows, judged_by(counts, wanted))
+
+
+def _evidence(layout: Layout, rows: dict[int, bytes]) -> tuple[pa.Array, Evidence]:
+    """A part's ids, and what the shards' verdicts say of its texts."""
+    ids, texts = _opened(rows.pop(_NONE))
+    verdicts = [np.frombuffer(_expanded(data), np.int8) for data in rows.values()]
+    return ids, layout.evidence(texts, np.hstack([v.reshape(VERDICT_BYTES, -1) for v in verdicts]))

@@ -2,18 +2,19 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 
 from shelfmart.llm import context_mixing as mixing
+from shelfmart.llm import language_model
 from shelfmart.llm.language_model import score_language, train_language_model
 from shelfmart.llm.queries import language_model_scores
 from shelfmart.llm.unigrams import count_words, score_unigrams
 from tests.comparing import rows_of
 from tests.llm.corpus import prose, table
 
-SLOT_BITS = 15
 PHRASES = [prose(seed, 6) for seed in range(40)]
 TEXTS = [" ".join(random.Random(seed).choices(PHRASES, k=12)) for seed in range(160)]
 ODD = [None, "", " \n\t", "É\xa0é A\x1cB", TEXTS[0], "x" * 70_000, prose(1, 30_000)]
@@ -31,18 +32,68 @@ def by_counting(text: str | None, counts: Counter) -> tuple:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(table(spark, enumerate(TEXTS[:150])), SLOT_BITS)
+    return train_language_model(table(spark, enumerate(TEXTS[:150])))
+
+
+@cache
+def stored(counts) -> np.ndarray:
+    return np.hstack([language_model._unpacked(row.data) for row in sorted(counts.collect())])
 
 
 def bits(model, *texts: bytes) -> np.ndarray:
-    return model.coder().bits(texts)
+    (verdicts,) = mixing.judged_by(stored(model.counts), [model.layout.tally(texts)[0]])
+    return model.mixer.bits(model.layout.evidence(texts, verdicts))
+
+
+def spelled_out(layout, text: str):
+    """For each digit of a text: its four contexts in full, without any hash, and the digit."""
+    spellings = np.split(layout.steps, np.cumsum(layout.lengths))
+    data, before, word = mixing.symbols(text.encode()), b"", b""
+    for at in range(mixing.REACH, len(data)):
+        contexts = data[at - 2 : at], data[at - 4 : at], word, (before, word)
+        for step in spellings[data[at]].tolist():
+            yield [(*context, step >> 4) for context in enumerate(contexts)], step & 15
+        before, word = (word, b"") if data[at] == ord(" ") else (before, word + data[at : at + 1])
+
+
+def counted_in_full(layout, texts: list[str]) -> Counter:
+    digits = (pair for text in texts for pair in spelled_out(layout, text))
+    return Counter((context, digit) for contexts, digit in digits for context in contexts)
 
 
 def test_the_counts_cover_every_training_document_once(model):
-    counts = model.layout.no_counts(np.float32)
+    counts = Counter()
     for text in TEXTS[:150]:
-        model.layout.add_counts(counts, [mixing.symbols(text.encode())])
-    assert np.array_equal(mixing.frozen_predictors(counts)[0], model.coder().opinions)
+        counts.update(model.layout.cells([mixing.symbols(text.encode())]).ravel().tolist())
+    assert list(zip(*stored(model.counts).tolist())) == sorted(counts.items())
+
+
+def test_every_context_has_counts_of_its_own_in_any_number_of_shards(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_SHARD_BYTES", 5_000)
+    texts = [*[prose(seed, 400) for seed in range(40)], "abacad acabad"]
+    model = train_language_model(table(spark, enumerate(texts)))
+    counts = counted_in_full(model.layout, texts)
+    assert model.counts.count() == model.shards > 10
+    assert sorted(stored(model.counts)[1].tolist()) == sorted(counts.values())
+
+    unseen = f"{prose(99, 60)} xyz abacad"
+    text, expected = mixing.symbols(unseen.encode()), []
+    for contexts, digit in spelled_out(model.layout, unseen):
+        seen = np.array([[counts[context, other] for other in range(16)] for context in contexts])
+        apart = (np.arange(16)[:, None] ^ digit) >> np.arange(3, -1, -1)
+        expected.append(12 * np.log((seen @ (apart == 0) + 0.2) / (seen @ (apart == 1) + 0.2)))
+    (verdicts,) = mixing.judged_by(stored(model.counts), [model.layout.tally([text])[0]])
+    opinions = model.layout.evidence([text], verdicts).opinions.view(np.int8)
+    assert opinions == pytest.approx(np.clip(np.hstack(expected), -127, 127), abs=0.501)
+    assert score_language(table(spark, [(1, unseen)]), model).first().bits == bits(model, text)[0]
+
+
+def test_training_texts_are_judged_without_their_own_counts(model):
+    texts = [mixing.symbols(text.encode()) for text in [*TEXTS[:3], "", ""]]
+    tallies = [model.layout.tally([text]) for text in texts]
+    for n, verdicts in enumerate(mixing.judged_by_others(tallies)[1]):
+        others = model.layout.tally(texts[:n] + texts[n + 1 :])
+        assert np.array_equal(verdicts, mixing.judged_by(others, [tallies[n][0]])[0])
 
 
 @pytest.mark.parametrize("length", [0, 5, 300])
@@ -79,7 +130,7 @@ def test_scores_do_not_depend_on_the_other_rows(spark, model):
 
 def test_without_training_every_byte_costs_eight_bits(spark):
     nothing, one = table(spark, []), table(spark, [(1, "abc")])
-    model = train_language_model(nothing, slot_bits=4)
+    model = train_language_model(nothing)
     assert score_language(one, model).first().bits == pytest.approx(32)
     assert score_language(nothing, model).isEmpty()
     assert rows_of(score_unigrams(one, count_words(nothing))) == [(1, 2, 0, 0, 0.0)]
