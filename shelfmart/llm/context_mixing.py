@@ -80,10 +80,9 @@ class Layout:
     steps: np.ndarray
 
     @classmethod
-    def suiting(cls, sample: Sequence[bytes]) -> "Layout":
-        """Spell the bytes that are frequent in a sample of `symbols` in the fewest digits."""
-        data = np.frombuffer(b"".join(text[REACH:] for text in sample), np.uint8)
-        trees = sorted((n + 1, [byte]) for byte, n in enumerate(np.bincount(data, minlength=256)))
+    def suiting(cls, frequencies: np.ndarray) -> "Layout":
+        """Spell the most frequent of the 256 bytes in the fewest digits."""
+        trees = sorted((n + 1, [byte]) for byte, n in enumerate(frequencies))
         paths = [[] for _ in trees]
         while (node := len(trees)) > 1:
             weights, branches = zip(*[heapq.heappop(trees) for _ in _DIGITS])

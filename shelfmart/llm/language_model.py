@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfmart.llm.batches import Batches, map_batches, pieces, texts_of
 from shelfmart.llm.context_mixing import (
     LESSON_SIZE,
+    REACH,
     VERDICT_BYTES,
     Evidence,
     Layout,
@@ -37,11 +38,11 @@ _PART_BYTES = 1 << 21
 _SHARD_BYTES = 1 << 20
 _FOLD_BYTES = 1 << 24
 _MIN_FOLDS = 16
-_TUNING_DOCUMENT_BYTES = 1 << 14
 # A row passes between a part and a shard. Without a shard it holds the part's texts, and without a
 # part the shard's counts.
 _ROW_SCHEMA = "shard int, part long, data binary"
 _NONE = -1
+_SUM_SCHEMA = "at int, value double"
 _TEXTS = pa.schema({"doc_id": pa.int64(), "text": pa.large_binary()})
 
 
@@ -53,25 +54,21 @@ class LanguageModel:
     mixer: Mixer
 
 
-def train_language_model(documents: DataFrame, tuning_documents: int = 200) -> LanguageModel:
+def train_language_model(documents: DataFrame) -> LanguageModel:
     """Learn a model from all rows of `doc_id`, `text`; a null text is empty.
 
     Every context of every document has counts of its own, in a table in shared storage. The mixer
-    learns from at most `tuning_documents` texts of up to 16 KB, which are predicted by the counts
-    of the others. Without documents, every bit has even odds.
+    learns from all whole texts too: each part is predicted by the counts of the other parts, and
+    their lessons are added up. Without documents, every bit has even odds.
     """
     texts = texts_of(documents)
-    luck = F.xxhash64("doc_id")
-    short = texts.where((luck % 4 == 0) & (F.length("text") <= _TUNING_DOCUMENT_BYTES))
-    drawn = short.orderBy(luck, "text").take(tuning_documents)
-    layout = Layout.suiting([symbols(bytes(row.text)) for row in drawn])
-    size = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    frequencies = _totals(map_batches(texts.select("text"), _count_bytes, _SUM_SCHEMA), 256)
+    layout, size = Layout.suiting(frequencies), int(frequencies.sum())
     shards, folds = size // _SHARD_BYTES + 1, max(size // _FOLD_BYTES, _MIN_FOLDS)
 
     # Dealt by their content, the same rows make the same parts however they were partitioned.
     luck = F.xxhash64("doc_id", "text")
-    fold = F.when(F.col("doc_id").isin([row.doc_id for row in drawn]), _NONE)
-    dealt = texts.withColumn("fold", fold.otherwise(F.pmod(luck, F.lit(folds)))).repartition("fold")
+    dealt = texts.withColumn("fold", F.pmod(luck, F.lit(folds))).repartition("fold")
     parts = _parts(dealt.sortWithinPartitions("fold", luck))
     tallies = map_batches(parts, partial(_deal, layout, shards, True), _ROW_SCHEMA)
     summed = settled(_map_by("shard", "part", tallies, _add_up, _ROW_SCHEMA))
@@ -79,9 +76,8 @@ def train_language_model(documents: DataFrame, tuning_documents: int = 200) -> L
     def learn(_: int, rows: dict[int, bytes]) -> Iterator[list]:
         yield [np.arange(LESSON_SIZE), learn_online(_evidence(layout, rows)[1])]
 
-    judged = parts.drop("fold").unionByName(summed.where(F.col("part") != _NONE))
-    judged = judged.join(parts.where(F.col("fold") == _NONE), "part", "left_semi")
-    lesson = _totals(_map_by("part", "shard", judged, learn, "at int, value double"), LESSON_SIZE)
+    judged = parts.unionByName(summed.where(F.col("part") != _NONE))
+    lesson = _totals(_map_by("part", "shard", judged, learn, _SUM_SCHEMA), LESSON_SIZE)
     return LanguageModel(layout, shards, summed.where(F.col("part") == _NONE), Mixer.taught(lesson))
 
 
@@ -99,7 +95,7 @@ def score_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
         ids, evidence = _evidence(layout, rows)
         yield [ids, mixer.bits(evidence), evidence.sizes]
 
-    parts = _parts(texts_of(documents, F.lit(0).alias("fold"))).drop("fold")
+    parts = _parts(texts_of(documents, F.lit(0).alias("fold")))
     wanted = map_batches(parts, partial(_deal, layout, model.shards, False), _ROW_SCHEMA)
     verdicts = _map_by("shard", "part", model.counts.unionByName(wanted), _look_up, _ROW_SCHEMA)
     schema = "doc_id long, bits double, n_bytes long"
@@ -113,6 +109,14 @@ def score_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _count_bytes(batches: Batches) -> Iterator[list]:
+    counts = np.zeros(256)
+    for piece in pieces(batches):
+        data = b"".join(symbols(text)[REACH:] for text in piece["text"].to_pylist())
+        counts += np.bincount(np.frombuffer(data, np.uint8), minlength=256)
+    yield [np.arange(256), counts]
+
+
 def _totals(rows: DataFrame, size: int) -> np.ndarray:
     """The sum of `value` for each `at` below `size`."""
     totals = np.zeros(size)
@@ -165,10 +169,10 @@ def _parts(texts: DataFrame) -> DataFrame:
 
     def gather(batches: Batches) -> Iterator[list]:
         def part() -> list:
-            return [[fold], [_compressed(pa.record_batch([ids, held], schema=_TEXTS).serialize())]]
+            return [[_compressed(pa.record_batch([ids, held], schema=_TEXTS).serialize())]]
 
         rows = (row for piece in pieces(batches) for row in piece.to_pylist())
-        for fold, members in groupby(rows, itemgetter("fold")):
+        for _, members in groupby(rows, itemgetter("fold")):
             ids, held, size = [], [], 0
             for row in members:
                 text = symbols(row["text"])
@@ -181,7 +185,7 @@ def _parts(texts: DataFrame) -> DataFrame:
             yield part()
 
     keys = F.lit(_NONE).alias("shard"), F.monotonically_increasing_id().alias("part")
-    return settled(map_batches(texts, gather, "fold long, data binary").select(*keys, "*"))
+    return settled(map_batches(texts, gather, "data binary").select(*keys, "data"))
 
 
 def _opened(part: bytes) -> tuple[pa.Array, list[bytes]]:

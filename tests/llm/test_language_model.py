@@ -96,6 +96,22 @@ def test_training_texts_are_judged_without_their_own_counts(model):
         assert np.array_equal(verdicts, mixing.judged_by(others, [tallies[n][0]])[0])
 
 
+@pytest.mark.parametrize("phrases", [12, 600])
+def test_the_mixer_and_the_byte_code_learn_from_any_id_and_length(spark, phrases):
+    ids = [row.id for row in spark.range(40).where("xxhash64(id) % 4 <> 0").take(12)]
+    texts = [" ".join(random.Random(n).choices(PHRASES, k=phrases)) for n in ids]
+    model = train_language_model(table(spark, zip(ids, texts)))
+    assert np.abs(model.mixer.weights - 0.3).max() > 0.1
+    data = np.frombuffer("".join(f"{text}\n" for text in texts).encode(), np.uint8)
+    expected = mixing.Layout.suiting(np.bincount(data, minlength=256))
+    assert np.array_equal(model.layout.steps, expected.steps)
+
+
+def test_the_mixer_does_not_depend_on_the_partitioning(spark, model):
+    again = train_language_model(table(spark, enumerate(TEXTS[:150])).repartition(7))
+    assert again.mixer.weights == pytest.approx(model.mixer.weights)
+
+
 @pytest.mark.parametrize("length", [0, 5, 300])
 def test_the_chances_of_the_next_byte_add_up_to_one(model, length):
     start = mixing.symbols(TEXTS[155].encode())[: mixing.REACH + length]
