@@ -16,16 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.llm.arrays import run_starts, runs, scrambled
-from shelfmart.llm.batches import decoded, map_texts, text_function, texts_of
+from shelfmart.llm.batches import decoded, map_batches, map_texts, text_function, texts_of
 from shelfmart.llm.crf import STEM_BITS, Tagger, Tokens, fit_tagger, tokens_of
 from shelfmart.llm.labelled import labelled_sample
 from shelfmart.llm.logistic import Logistic, fit_logistic, sigmoid
 from shelfmart.llm.staging import settled
 
 _SPANS = "array<struct<start: long, end: long>>"
-_CANDIDATE_CUES = 5_000
 _PASSAGE_WORDS = 16
-_PASSAGE_CHARACTERS = 1_000
+_MAX_PASSAGES = 6_000
 
 
 @dataclass(frozen=True)
@@ -42,13 +41,19 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 20_000
+    documents: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 20_000,
+    max_passages: int | None = _MAX_PASSAGES,
 ) -> ToxicityModel:
     """Learn from at most `max_documents` documents that `labels` marks as `toxic`, 0 or 1.
 
+    Every word with enough evidence is marked in them. The field is then fitted on at most
+    `max_passages` passages of each kind that `fit_toxicity` names, or with `None` on all of them.
     See `labelled_sample` for odd rows. Without any toxic example, all scores are near 0.
     """
-    return fit_toxicity(label_spans(labelled_sample(documents, labels, "toxic", max_documents)))
+    examples = labelled_sample(documents, labels, "toxic", max_documents)
+    return fit_toxicity(label_spans(examples), max_passages)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -94,21 +99,23 @@ def label_spans(examples: DataFrame) -> DataFrame:
     return map_texts(texts_of(examples, "label"), mark, schema)
 
 
-def fit_toxicity(examples: DataFrame, max_passages: int = 6_000) -> ToxicityModel:
+def fit_toxicity(examples: DataFrame, max_passages: int | None = _MAX_PASSAGES) -> ToxicityModel:
     """Learn from a bounded sample of `doc_id`, `text`, `label` and the `spans` of toxic words.
 
-    The field is fitted on short passages, up to `max_passages` of each of three kinds: those with a
-    span, those with a harmless word of the same stem as a toxic one, and others. The calibration
-    is fitted on three numbers for each example.
+    The field is fitted on passages of up to 16 words, however long, of three kinds: those with a
+    span, those with a harmless word of the same stem as a toxic one, and others, of which an
+    example gives at most one. Up to `max_passages` of each kind are drawn by a hash, or all for
+    `None`. The calibration is fitted on three numbers for each example.
     """
 
     def drawn(stems: np.ndarray, kinds: list[str]) -> pa.Table:
         schema = "kind string, passage string, tags array<boolean>"
         passages = map_texts(texts_of(examples, "spans"), partial(_passages, stems), schema)
-        passages = passages.where(F.col("kind").isin(kinds))
-        passages = settled(passages.where(F.length("passage") <= _PASSAGE_CHARACTERS).distinct())
+        passages = settled(passages.where(F.col("kind").isin(kinds)).distinct())
         shuffled = passages.orderBy(F.xxhash64("passage", "tags"))
-        parts = [shuffled.where(F.col("kind") == kind).limit(max_passages) for kind in kinds]
+        parts = [shuffled.where(F.col("kind") == kind) for kind in kinds]
+        if max_passages is not None:
+            parts = [part.limit(max_passages) for part in parts]
         return pa.concat_tables(part.toArrow() for part in parts)
 
     def tagged(passages: pa.Table) -> tuple[Tokens, np.ndarray]:
@@ -197,6 +204,21 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndar
     return toxic * np.log(share / base_rate) + clean * np.log((1 - share) / (1 - base_rate))
 
 
+def _explaining(candidates: pa.Table, n_toxic: int, n_clean: int, needed: float) -> list[int]:
+    """One by one, the term with most evidence among the toxic `families` still unexplained."""
+    candidates = candidates.sort_by("term")
+    families, clean = candidates["families"].combine_chunks(), candidates["clean"].to_numpy()
+    owners, holders = families.value_parent_indices().to_numpy(), families.flatten().to_numpy()
+    chosen = np.zeros(len(clean), bool)
+    while (left := n_toxic - len(explained := np.unique(holders[chosen[owners]]))) and len(clean):
+        toxic = np.bincount(owners[~np.isin(holders, explained)], minlength=len(clean))
+        evidence = _evidence(toxic, clean, left / (left + n_clean)) * (toxic > 1)
+        if evidence.max() < needed:
+            break
+        chosen[evidence.argmax()] = True
+    return candidates["term"].to_numpy()[chosen].tolist()
+
+
 def _cues(examples: DataFrame) -> np.ndarray:
     """The hashes of the words and stems that mark toxic documents.
 
@@ -216,28 +238,34 @@ def _cues(examples: DataFrame) -> np.ndarray:
     uses = firsts.select("family", "label", F.explode("terms").alias("term"))
     counts = uses.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
     counts = settled(counts.where("all > 1"))
+    chance = np.log(max(counts.count(), 2))
+
+    def weigh(batch: pa.RecordBatch) -> list:
+        toxic, clean = batch["toxic"].to_numpy(), batch["clean"].to_numpy()
+        return [batch["term"], clean, _evidence(toxic, clean, base_rate)]
+
     telling = counts.where(F.col("toxic") >= F.col("all") * (1 + base_rate) / 2)
-    telling = telling.orderBy(F.desc("toxic"), "term").limit(_CANDIDATE_CUES)
+    telling = telling.selectExpr("term", "toxic", "all - toxic AS clean")
+    schema = "term long, clean long, overall double"
+    telling = settled(map_batches(telling, partial(map, weigh), schema))
+    toxic_uses = uses.where("label = 1").join(telling, "term")
+    # Of the terms that explain the same documents equally well, only the first can be chosen.
     candidates = (
-        uses.where("label = 1")
-        .join(F.broadcast(telling), "term")
-        .groupBy("term", F.expr("all - toxic").alias("clean"))
-        .agg(F.collect_list("family").alias("families"))
-        .toArrow()
-        .sort_by("term")
+        toxic_uses.groupBy("family")
+        .agg(F.max("overall").alias("best"), F.expr("collect_list((term, clean)) AS terms"))
+        .where(F.col("best") < float(chance))
+        .selectExpr("family", "inline(terms)")
+        .groupBy("term", "clean")
+        .agg(F.sort_array(F.collect_list("family")).alias("families"))
+        .where("size(families) > 1")
+        .groupBy("families", "clean")
+        .agg(F.min("term").alias("term"))
     )
-    families, clean = candidates["families"].combine_chunks(), candidates["clean"].to_numpy()
-    owners, holders = families.value_parent_indices().to_numpy(), families.flatten().to_numpy()
-    chance = np.log(max(counts.count(), 2))
+    explained = toxic_uses.where(F.col("overall") >= float(chance)).select("family").distinct()
+    further = _explaining(candidates.toArrow(), n_toxic - explained.count(), n_clean, 0.75 * chance)
 
-    terms = candidates["term"].to_numpy().view(np.uint64)
-    overall = _evidence(np.bincount(owners), clean, base_rate)
-    chosen = overall >= chance
-    while (left := n_toxic - len(explained := np.unique(holders[chosen[owners]]))) and len(clean):
-        toxic = np.bincount(owners[~np.isin(holders, explained)], minlength=len(clean))
-        evidence = _evidence(toxic, clean, left / (left + n_clean)) * (toxic > 1)
-        if evidence.max() < 0.75 * chance:
-            break
-        chosen[evidence.argmax()] = True
+    likely = telling.where((F.col("overall") >= float(chance / 3)) | F.col("term").isin(further))
+    terms, overall = map(np.asarray, likely.select("term", "overall").toArrow().columns)
+    chosen, terms = (overall >= chance) | np.isin(terms, further), terms.view(np.uint64)
     stems, cues = np.unique(terms[chosen] & STEM_BITS, return_counts=True)
     return terms[chosen | np.isin(terms & STEM_BITS, stems[cues > 1]) & (overall >= chance / 3)]

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmart.llm.crf import fit_tagger, tokens_of
+from shelfmart.llm.labelled import labelled_sample
 from shelfmart.llm.queries import read_table, toxicity_scores
-from shelfmart.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from shelfmart.llm.toxicity import drop_toxic, label_spans, score_toxicity, train_toxicity
 from tests.comparing import rows_of
 from tests.llm.corpus import prose, reworded, table
 
@@ -79,6 +80,27 @@ def test_length_and_odd_rows_do_not_mislead(spark, model):
     assert kept == [(n, "extra") for n in range(len(clean))]
 
 
+def labelled(spark, toxic: list[str]) -> tuple:
+    texts = [*toxic, *[prose(seed, 60) for seed in range(100, 200)]]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    return table(spark, enumerate(texts)), table(spark, labels, LABEL)
+
+
+def test_every_word_of_a_wide_toxic_vocabulary_is_marked(spark):
+    insults = [f"x{n:04}" for n in range(6_000)]
+    rants = [" ".join(random.Random(seed).sample(insults, len(insults))) for seed in range(8)]
+    marked = label_spans(labelled_sample(*labelled(spark, rants), "toxic", 1_000))
+    assert [row.spans for row in marked.where("label = 1").collect()] == [[(0, len(rants[0]))]] * 8
+
+
+def test_long_passages_are_learned_from_up_to_the_given_number(spark):
+    rants = [f"{prose(seed, 5)} wretchwit {'-' * 1_200} {prose(-seed, 5)}" for seed in range(20)]
+    examples, rant = labelled(spark, rants), f"{prose(50, 5)} wretchwit {prose(51, 5)}"
+    for bound, found in [({}, [5]), ({"max_passages": None}, [5]), ({"max_passages": 0}, [])]:
+        marginals = train_toxicity(*examples, **bound).judge([rant])[2]
+        assert np.flatnonzero(marginals >= 0.5).tolist() == found
+
+
 def test_without_examples_nothing_is_toxic(spark):
     blank = train_toxicity(table(spark, []), table(spark, [], LABEL))
     assert score_toxicity(table(spark, [(1, insulting(0))]), blank).first().score < 0.1
