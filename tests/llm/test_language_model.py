@@ -144,6 +144,16 @@ def test_scores_do_not_depend_on_the_other_rows(spark, model):
         assert row.score == pytest.approx(-row.bits_per_byte * row.n_bytes * math.log10(2))
 
 
+def test_kept_training_texts_score_as_if_they_were_sent_again(spark, model, monkeypatch):
+    monkeypatch.setattr(language_model, "_SHARD_BYTES", 5_000)
+    rows = list(enumerate(TEXTS[:40] + ODD[:5]))
+    kept = train_language_model(table(spark, rows[5:]), keep_training=True)
+    scores = score_language(table(spark, rows[:5]), kept, with_training=True)
+    assert rows_of(scores) == rows_of(score_language(table(spark, rows), kept))
+    with pytest.raises(ValueError, match="keep_training"):
+        score_language(table(spark, rows), model, with_training=True)
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     nothing, one = table(spark, []), table(spark, [(1, "abc")])
     model = train_language_model(nothing)
