@@ -5,6 +5,8 @@ from decimal import Decimal
 
 import pytest
 
+from shelfmart.operators.id_sets import IdSet
+from shelfmart.operators.quarantine import split_copies
 from shelfmart.plans.mart.refresh import refresh
 from shelfmart.plans.reports import questions
 from shelfmart.sources.warehouse import Warehouse
@@ -57,3 +59,22 @@ def test_questions_shuffle_sums_and_not_lines(busy_mart):
     assert shuffled_rows(languages) < FEW
     assert rows_of(languages, "country_id", "revenue") == [(1, 2600), (2, 2570)]
     assert shuffled_rows(questions.best_books(busy_mart)) < FEW
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_an_id_set_is_exact_for_any_ids(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    held, others = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1], [None, -64, -2, 1, 62, 127, 2**40]
+    ids = IdSet(spark.createDataFrame([(n,) for n in [None, *held, *held]], "id long"), "id")
+    rows = spark.createDataFrame([(n,) for n in held + others], "id long")
+    assert rows_of(ids.inside(rows)) == [(n,) for n in held]
+    assert rows_of(ids.outside(rows)) == [(n,) for n in others]
+
+
+def test_only_rows_with_a_copy_are_shuffled_whole(spark):
+    different = [(None, 1), (1, None), *[(n, n) for n in range(2, ORDERS)]]
+    rows = spark.createDataFrame([*different, (1, None), (7, 7), (7, 7)], "a long, b long")
+    once, copies = split_copies(rows)
+    assert shuffled_rows(once) + shuffled_rows(copies) < FEW
+    assert rows_of(once) == different
+    assert rows_of(copies) == [(1, None), (7, 7), (7, 7)]
