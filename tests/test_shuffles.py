@@ -7,9 +7,11 @@ import pytest
 
 from shelfmart.operators.id_sets import IdSet
 from shelfmart.operators.quarantine import split_copies
+from shelfmart.plans.mart.recovery import rejection_trail
 from shelfmart.plans.mart.refresh import refresh
+from shelfmart.plans.mart.tables import FACT_ORDERS, SALES_REJECTS
 from shelfmart.plans.reports import questions
-from shelfmart.sources.warehouse import Warehouse
+from shelfmart.sources.warehouse import Load, Warehouse
 from tests.comparing import rows_of
 from tests.shop_data import FEBRUARY, JANUARY, tidy_shop, write_source
 
@@ -78,3 +80,19 @@ def test_only_rows_with_a_copy_are_shuffled_whole(spark):
     assert shuffled_rows(once) + shuffled_rows(copies) < FEW
     assert rows_of(once) == different
     assert rows_of(copies) == [(1, None), (7, 7), (7, 7)]
+
+
+@pytest.fixture
+def only_sets_are_small(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+
+
+def test_the_trail_of_rejects_does_not_shuffle_the_fact(
+    spark, busy_mart, store, only_sets_are_small
+):
+    sale = busy_mart.read(FACT_ORDERS).limit(1).drop("line_id")
+    store.run(None, Load.append, FACT_ORDERS, sale.crossJoin(spark.range(9000).toDF("line_id")))
+    store.run(None, Load.append, SALES_REJECTS, busy_mart.read(SALES_REJECTS))
+    trail = rejection_trail(store)
+    assert shuffled_rows(trail) < FEW
+    assert rows_of(trail.dropna(), "line_id", "reject_reason") == [(50, "book")]
