@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from shelfmart.operators.constraints import Constraints, constraint_report
 from shelfmart.operators.id_sets import IdSet
 from shelfmart.operators.quarantine import split_copies
 from shelfmart.plans.mart.recovery import rejection_trail
@@ -96,3 +97,10 @@ def test_the_trail_of_rejects_does_not_shuffle_the_fact(
     trail = rejection_trail(store)
     assert shuffled_rows(trail) < FEW
     assert rows_of(trail.dropna(), "line_id", "reject_reason") == [(50, "book")]
+
+
+def test_integer_keys_are_checked_in_blocks(spark):
+    keys = spark.range(-ORDERS, ORDERS).union(spark.sql("VALUES (-1), (63), (63), (NULL), (NULL)"))
+    report = constraint_report({"keys": keys}, {"keys": Constraints(unique={"id": ["id"]})})
+    assert shuffled_rows(report) < FEW
+    assert rows_of(report, "violations") == [(4,)]
