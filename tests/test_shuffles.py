@@ -8,6 +8,7 @@ import pytest
 from shelfmart.operators.constraints import Constraints, constraint_report
 from shelfmart.operators.id_sets import IdSet
 from shelfmart.operators.quarantine import split_copies
+from shelfmart.plans import status_log
 from shelfmart.plans.mart.recovery import rejection_trail
 from shelfmart.plans.mart.refresh import refresh
 from shelfmart.plans.mart.tables import FACT_ORDERS, SALES_REJECTS
@@ -104,3 +105,26 @@ def test_integer_keys_are_checked_in_blocks(spark):
     report = constraint_report({"keys": keys}, {"keys": Constraints(unique={"id": ["id"]})})
     assert shuffled_rows(report) < FEW
     assert rows_of(report, "violations") == [(4,)]
+
+
+@pytest.fixture
+def long_log(spark):
+    """Six events for each order, then a repeat, an early event and an orphan; and the orders."""
+    events = spark.range(6 * ORDERS, numPartitions=1).selectExpr(
+        "id AS history_id",
+        "id DIV 6 AS order_id",
+        "int(id % 6 + 1) AS status_id",
+        "TIMESTAMP_NTZ '2024-01-06' AS status_date",
+    )
+    faults = "(9001, 1, 1, '2024-01-06'), (9002, 2, 7, '2024-01-04'), (9003, -1, 1, '2024-01-06')"
+    faults = spark.sql(f"SELECT col1, col2, col3, to_timestamp_ntz(col4) FROM VALUES {faults}")
+    orders = spark.range(ORDERS).selectExpr("id AS order_id", "DATE '2024-01-05' AS order_date")
+    return events.union(faults), orders
+
+
+def test_only_the_events_of_doubtful_orders_are_shuffled(long_log):
+    inspected = status_log.inspect_log(*long_log)
+    assert shuffled_rows(inspected) < FEW
+    assert inspected.count() == 6 * ORDERS + 3
+    faulty = inspected.where("is_repeat OR NOT has_order OR status_date < order_date")
+    assert rows_of(faulty, "history_id") == [(9001,), (9002,), (9003,)]
