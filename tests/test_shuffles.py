@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from shelfmart.operators.constraints import Constraints, constraint_report
+from shelfmart.operators.dimensions import Versioning, _unsettled, overwrite_changes
 from shelfmart.operators.id_sets import IdSet
 from shelfmart.operators.quarantine import split_copies
 from shelfmart.plans import status_log
@@ -128,3 +129,20 @@ def test_only_the_events_of_doubtful_orders_are_shuffled(long_log):
     assert inspected.count() == 6 * ORDERS + 3
     faulty = inspected.where("is_repeat OR NOT has_order OR status_date < order_date")
     assert rows_of(faulty, "history_id") == [(9001,), (9002,), (9003,)]
+
+
+def test_unchanged_members_are_not_shuffled_to_be_rewritten(spark, only_sets_are_small):
+    stored = spark.range(1, 9001).selectExpr("id AS sk", "id", "'old' AS name")
+    delivery = spark.range(1, 9002).selectExpr("id", "if(id IN (7, 9001), 'new', 'old') AS name")
+    members = overwrite_changes(stored, delivery, ["id"], "sk", ["name"])
+    assert shuffled_rows(members) < FEW
+    assert rows_of(members) == rows_of(delivery.selectExpr("id AS sk", "*"))
+
+
+def test_only_members_with_a_difference_are_compared_in_full(spark):
+    held = "(1, 'a', 'b'), (2, 'a', NULL), (3, 'a', 'b'), (4, 'a', 'b'), (NULL, 'a', 'b')"
+    sent = "(1, 'a', 'b'), (2, NULL, 'a'), (3, 'a', 'c'), (4, 'a', 'b'), (NULL, 'a', 'b')"
+    stored, delivery = (spark.sql(f"VALUES {rows} AS t(id, city, name)") for rows in (held, sent))
+    stored = stored.selectExpr("*", "if(id = 4, DATE '2024-01-01', NULL) AS end_date")
+    for rows in _unsettled(stored, delivery, Versioning(("id",), "sk", ("city",), ("name",))):
+        assert rows_of(rows, "id") == [(None,), (2,), (3,), (4,)]
