@@ -8,7 +8,7 @@ import pytest
 from shelfmart.operators.constraints import Constraints, constraint_report
 from shelfmart.operators.dimensions import Versioning, _unsettled, overwrite_changes
 from shelfmart.operators.id_sets import IdSet
-from shelfmart.operators.quarantine import split_copies
+from shelfmart.operators.quarantine import only_for_rejects, split_copies, unresolved
 from shelfmart.plans import status_log
 from shelfmart.plans.mart.recovery import rejection_trail
 from shelfmart.plans.mart.refresh import refresh
@@ -146,3 +146,11 @@ def test_only_members_with_a_difference_are_compared_in_full(spark):
     stored = stored.selectExpr("*", "if(id = 4, DATE '2024-01-01', NULL) AS end_date")
     for rows in _unsettled(stored, delivery, Versioning(("id",), "sk", ("city",), ("name",))):
         assert rows_of(rows, "id") == [(None,), (2,), (3,), (4,)]
+
+
+def test_facts_are_sorted_and_stored_compactly(spark, busy_mart):
+    rows = spark.sql("VALUES (1, 10), (2, NULL) AS t(book_id, book_sk)")
+    slim = only_for_rejects(rows, [unresolved("book_sk", "book")], ["book_id"])
+    assert rows_of(slim) == [(None, 10), (2, None)]
+    assert rows_of(busy_mart.read(SALES_REJECTS), "book_id", "customer_id") == [(99, 1)]
+    assert all(".zstd." in name for name in busy_mart.read(FACT_ORDERS).inputFiles())
