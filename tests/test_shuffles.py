@@ -154,3 +154,9 @@ def test_facts_are_sorted_and_stored_compactly(spark, busy_mart):
     assert rows_of(slim) == [(None, 10), (2, None)]
     assert rows_of(busy_mart.read(SALES_REJECTS), "book_id", "customer_id") == [(99, 1)]
     assert all(".zstd." in name for name in busy_mart.read(FACT_ORDERS).inputFiles())
+
+
+def test_clean_events_of_sound_orders_are_not_shuffled(long_log):
+    clean = status_log.clean_events(*long_log, datetime(2024, 2, 1))
+    assert shuffled_rows(clean) < FEW
+    assert rows_of(clean, "history_id") == [(n,) for n in range(6 * ORDERS)]
