@@ -12,6 +12,7 @@ from shelfmart.operators.quarantine import only_for_rejects, split_copies, unres
 from shelfmart.plans import status_log
 from shelfmart.plans.mart.recovery import rejection_trail
 from shelfmart.plans.mart.refresh import refresh
+from shelfmart.plans.mart.sales import lines_without_order
 from shelfmart.plans.mart.tables import FACT_ORDERS, SALES_REJECTS
 from shelfmart.plans.reports import questions
 from shelfmart.sources.warehouse import Load, Warehouse
@@ -160,3 +161,10 @@ def test_clean_events_of_sound_orders_are_not_shuffled(long_log):
     clean = status_log.clean_events(*long_log, datetime(2024, 2, 1))
     assert shuffled_rows(clean) < FEW
     assert rows_of(clean, "history_id") == [(n,) for n in range(6 * ORDERS)]
+
+
+def test_lines_that_await_their_order_are_found_without_a_shuffle(spark, only_sets_are_small):
+    lines = spark.range(9002).selectExpr("id AS line_id", "nullif(id, 9001) AS order_id")
+    early = lines_without_order(lines, spark.range(9000).toDF("order_id"))
+    assert shuffled_rows(early) == 0
+    assert rows_of(early) == [(9000, 9000)]
