@@ -1,17 +1,21 @@
 """A stored sales aggregate that each run extends with just its own lines."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.functions.amounts import line_revenue
 from shelfmart.functions.dates import date_literal
+from shelfmart.operators.id_sets import IdSet
 from shelfmart.operators.joins import lookup, lookup_split
 from shelfmart.operators.rows import add_up, union_all
 from shelfmart.plans import shop
 from shelfmart.session import concurrently
 from shelfmart.sources.extracts import Extracts
+from shelfmart.sources.scratch import measured
 from shelfmart.sources.tables import Table
 from shelfmart.sources.warehouse import Load, Warehouse, writes
 
@@ -35,7 +39,8 @@ def merge_monthly_sales(load: Load, extracts: Extracts, day: date) -> None:
     orders = extracts.through(day)["cust_order"]
     months = orders.selectExpr("order_id", "trunc(order_date, 'month') AS order_month")
     pending = union_all(load.before(UNPLACED_SALES), arrived)
-    entering, waiting = lookup_split(pending, months, "order_id")
+    months = IdSet(pending, "order_id").inside(months)
+    entering, waiting = lookup_split(pending, months, "order_id", IdSet(orders, "order_id").outside)
     stored = load.before(MONTHLY_SALES)
     merged = add_up([stored, entering], ["order_month", "book_id"], shop.SALES_TOTALS)
     concurrently(
@@ -45,11 +50,12 @@ def merge_monthly_sales(load: Load, extracts: Extracts, day: date) -> None:
     )
 
 
-def _merge_and_roll_up(load: Load, extracts: Extracts, day: date) -> None:
+def _merge_and_roll_up(
+    load: Load, extracts: Extracts, languages: Callable[[], DataFrame], day: date
+) -> None:
     merge_monthly_sales(load, extracts, day)
-    languages = extracts.earliest()["book"].select("book_id", "language_id")
-    cells = lookup(load.read(MONTHLY_SALES), languages, "book_id")
-    cells = cells.selectExpr("*", "year(order_month) AS order_year")
+    cells = load.read(MONTHLY_SALES).selectExpr("*", "year(order_month) AS order_year")
+    cells = lookup(cells, languages(), "book_id")
     answer = add_up([cells], ["order_year", "language_id"], shop.SALES_TOTALS)
     load.append(LANGUAGE_SALES, answer.withColumn("run_date", date_literal(day)))
 
@@ -62,6 +68,7 @@ def refresh_sales_aggregate(
     Returns sales by year and language after each run, computed from the stored sums alone.
     """
     extracts, store = Extracts.at(spark, source_dir), Warehouse(spark, target_dir)
+    languages = cache(lambda: measured(extracts.earliest()["book"]["book_id", "language_id"]))
     for day in extracts.run_dates("cust_order", "order_line"):
-        store.run(f"{MONTHLY_SALES.name}-{day}", _merge_and_roll_up, extracts, day)
+        store.run(f"{MONTHLY_SALES.name}-{day}", _merge_and_roll_up, extracts, languages, day)
     return store.read(LANGUAGE_SALES)

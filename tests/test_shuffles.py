@@ -14,7 +14,9 @@ from shelfmart.plans.mart.recovery import rejection_trail
 from shelfmart.plans.mart.refresh import refresh
 from shelfmart.plans.mart.sales import lines_without_order
 from shelfmart.plans.mart.tables import FACT_ORDERS, SALES_REJECTS
+from shelfmart.plans.olap.aggregates import UNPLACED_SALES, merge_monthly_sales
 from shelfmart.plans.reports import questions
+from shelfmart.sources.extracts import Extracts
 from shelfmart.sources.warehouse import Load, Warehouse
 from tests.comparing import rows_of
 from tests.shop_data import FEBRUARY, JANUARY, tidy_shop, write_source
@@ -168,3 +170,13 @@ def test_lines_that_await_their_order_are_found_without_a_shuffle(spark, only_se
     early = lines_without_order(lines, spark.range(9000).toDF("order_id"))
     assert shuffled_rows(early) == 0
     assert rows_of(early) == [(9000, 9000)]
+
+
+def test_sales_that_enter_the_aggregate_are_not_shuffled_again(
+    spark, busy_source, store, monkeypatch, only_sets_are_small
+):
+    outputs = {}
+    monkeypatch.setattr(Load, "replace", lambda _, table, rows: outputs.update({table.name: rows}))
+    merge_monthly_sales(store.begin("sales"), Extracts.at(spark, busy_source), JANUARY)
+    assert shuffled_rows(outputs[UNPLACED_SALES.name]) < 2 * ORDERS
+    assert rows_of(outputs[UNPLACED_SALES.name], "order_id") == [(99,)]
