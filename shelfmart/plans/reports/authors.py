@@ -9,6 +9,7 @@ from shelfmart.operators.ordering import top_n
 from shelfmart.plans import shop
 from shelfmart.plans.olap.cubes import authorship_cube, sales_cube
 from shelfmart.plans.olap.stars import LiveStar
+from shelfmart.sources.sizing import sized_session
 
 
 def top_authors_by_revenue(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
@@ -42,6 +43,8 @@ def sales_by_author_with_totals(spark: SparkSession, source_dir: str) -> DataFra
         "all": [],
     }
     by = {"author_name": "author.name", "order_year": "date.year"}
+    sources = ["order_line", "cust_order", "book", "author", "book_author"]
+    spark = sized_session(spark, source_dir, sources)
     return sales_cube(LiveStar.at(spark, source_dir)).query([*shop.SALES_TOTALS], by, totals=levels)
 
 

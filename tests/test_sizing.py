@@ -6,6 +6,7 @@ from shelfmart.sources import sizing
 SIZED_JOBS = [
     "land_source_extracts",
     "best_books_by_period",
+    "sales_by_author_with_totals",
 ]
 
 
