@@ -7,6 +7,7 @@ SIZED_JOBS = [
     "land_source_extracts",
     "best_books_by_period",
     "sales_by_author_with_totals",
+    "approx_distinct_buyers",
 ]
 
 
