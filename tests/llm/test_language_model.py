@@ -3,12 +3,14 @@ import random
 import zlib
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from shelfmart.llm import context_mixing as mixing
 from shelfmart.llm import language_model
+from shelfmart.llm.digit_paths import Paths
 from shelfmart.llm.language_model import score_language, train_language_model
 from shelfmart.llm.queries import language_model_scores
 from shelfmart.llm.unigrams import count_words, score_unigrams
@@ -154,6 +156,53 @@ def test_kept_training_texts_score_as_if_they_were_sent_again(spark, model, monk
         score_language(table(spark, rows), model, with_training=True)
 
 
+def test_a_model_of_varied_text_takes_a_few_times_its_space(spark):
+    dice, folder = random.Random(0), Path(spark.conf.get("spark.checkpoint.dir"))
+    # Random letters, made up for the test, so that most pairs of words occur once.
+    words = ["".join(dice.choices("abcdefghijklm", k=7)) for _ in range(300)]
+    texts = [" ".join(dice.choices(words, k=500)) for _ in range(100)]
+    earlier = set(folder.glob("*/rdd-*"))
+    kept = train_language_model(table(spark, enumerate(texts)), keep_training=True)
+    files = [file for made in set(folder.glob("*/rdd-*")) - earlier for file in made.iterdir()]
+    assert 0 < sum(file.stat().st_size for file in files) < 4 * sum(map(len, texts))
+    assert score_language(table(spark, []), kept, with_training=True).count() == len(texts)
+
+
+def test_scores_are_the_same_in_any_number_of_waves(spark, model, monkeypatch):
+    expected = rows_of(score_language(table(spark, enumerate(TEXTS)), model, waves=1))
+    for name, value in {"_SHARD_BYTES": 20_000, "_WAVE_BYTES": 1000, "_BATCH_PATHS": 1000}.items():
+        monkeypatch.setattr(language_model, name, value)
+    rows = list(enumerate(TEXTS))
+    in_waves = train_language_model(table(spark, rows[:150]), keep_training=True, waves=7)
+    assert np.array_equal(*(np.sort(stored(own.counts)) for own in (in_waves, model)))
+    scores = score_language(table(spark, rows[150:]), in_waves, with_training=True, waves=3)
+    assert rows_of(scores) == [pytest.approx(row, rel=1e-9) for row in expected]
+    with pytest.raises(ValueError, match="waves"):
+        score_language(table(spark, rows), model, waves=0)
+
+
+def test_paths_give_the_verdicts_of_single_cells(model):
+    layout, long_words = model.layout, "abcdefghijklmnopq " * 8_000
+    groups = [TEXTS[:3] + ODD, [*TEXTS[2:6], long_words], [long_words[5:], "x" * 30], [""]]
+    groups = [[mixing.symbols((text or "").encode()) for text in texts] for texts in groups]
+    _, by_others, by_all = mixing.judged_by_others([layout.tally(texts) for texts in groups])
+    paths = [Paths.unpacked(layout.reading(texts).paths.packed()) for texts in groups]
+    uncounted = [own._replace(counts=0 * own.counts) for own in paths]
+    total = Paths.joined(paths).added()[0]
+    for wanted, by_cell in (paths, by_others), (uncounted, by_all):
+        for texts, along, cells in zip(groups, mixing.judged_along(total, wanted), by_cell):
+            found, expected = layout.evidence_along(texts, along), layout.evidence(texts, cells)
+            assert np.array_equal(found.opinions, expected.opinions)
+            assert np.array_equal(found.gates, expected.gates)
+
+
+def test_a_word_across_two_blocks_is_counted_once(model, monkeypatch):
+    monkeypatch.setattr(mixing, "_STEP_BYTES", 37)
+    text = " ".join(word[:9] for word in prose(3, 300).split())
+    tally = model.layout.tally([mixing.symbols(text.encode())])
+    assert sorted(tally[1].tolist()) == sorted(counted_in_full(model.layout, [text]).values())
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     nothing, one = table(spark, []), table(spark, [(1, "abc")])
     model = train_language_model(nothing)
