@@ -26,3 +26,10 @@ def test_a_sized_session_keeps_the_callers_settings(spark, tidy_source, configur
     assert conf.get("spark.sql.session.timeZone") == "UTC"
     assert conf.get("spark.sql.files.maxPartitionBytes") == str(1 << 20)
     assert conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(sizing.TASK_BYTES)
+
+
+def test_settings_of_the_whole_application_are_not_copied(spark, tmp_path):
+    name, caller = "spark.checkpoint.dir", spark.newSession()
+    caller._jsparkSession.sessionState().conf().setConfString(name, str(tmp_path))
+    sized = sizing.sized_session(caller, str(tmp_path), [])
+    assert sized.conf.get(name) == spark.conf.get(name)
